@@ -15,7 +15,7 @@ from loadgate.operators.keys import repeated_keys
 from loadgate.operators.merge import UnfitCell, append_cast_rows
 from loadgate.operators.profiles import cast_cells
 from loadgate.operators.target import Target
-from loadgate.plans.importer import OUTCOMES
+from loadgate.plans.importer import recorded_outcomes
 from loadgate.session import side_by_side
 from loadgate.sources.warehouse import Snapshot
 from loadgate.sources.workspace import Workspace
@@ -144,7 +144,7 @@ def concurrent_imports(
     repeats = repeated_keys(trees, TREE_KEY, TREES.primary_key).count()
     totals = (f"{rows}L AS table_rows", f"{ids}L AS distinct_ids", f"{repeats}L AS repeated_keys")
     return (
-        tables[OUTCOMES]
+        recorded_outcomes(tables)
         .groupBy("upload_id", "user_login", F.expr(f"int({writer}) AS writer_no"), "status")
         .agg(F.expr("count(*) AS times_recorded"))
         .selectExpr("*", *totals)
@@ -154,4 +154,4 @@ def concurrent_imports(
 def _outcomes_with_rows(register: Register, tables: Snapshot, layer: Layer) -> DataFrame:
     written = register.with_last_write(tables, layer).groupBy("upload_id")
     counts = written.agg(F.expr("count(*) AS rows_in_table"))
-    return tables[OUTCOMES].join(counts, "upload_id", "left").fillna({"rows_in_table": 0})
+    return recorded_outcomes(tables).join(counts, "upload_id", "left").fillna({"rows_in_table": 0})

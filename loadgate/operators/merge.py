@@ -32,7 +32,7 @@ class UnfitCell(ValueError):
 
 @dataclass(frozen=True)
 class Changes:
-    """Whole rows of a target: those to add, and those to put in place of their stored selves."""
+    """Whole rows of a target: those to add, and the new state of stored or added ones."""
 
     added: DataFrame | None = None
     rewritten: DataFrame | None = None
@@ -148,18 +148,19 @@ def _rewritten(
 
 def write_changes(transaction: Transaction, layer: Layer, changes: Changes) -> None:
     """Append the added rows, and rewrite just the files that hold a rewritten one."""
-    written = [rows for rows in (changes.rewritten, changes.added) if rows is not None]
+    added = [] if changes.added is None else [changes.added]
     if changes.rewritten is None:
-        if written:
+        if added:
             transaction.append(layer.name, changes.added)
         return
     keys = changes.rewritten.selectExpr(f"{quoted(layer.primary_key)} AS _rewritten")
     is_rewritten = F.expr(f"{quoted(layer.primary_key)} = _rewritten")
-    transaction.rewrite(
-        layer.name,
-        lambda rows: rows.join(keys, is_rewritten, "semi"),
-        lambda rows: union_all([with_lineage_column(rows).join(keys, is_rewritten, "anti"), *written]),
-    )
+
+    def change(stored: DataFrame) -> DataFrame:
+        kept = union_all([with_lineage_column(stored), *added]).join(keys, is_rewritten, "anti")
+        return kept.unionByName(changes.rewritten)
+
+    transaction.rewrite(layer.name, lambda stored: stored.join(keys, is_rewritten, "semi"), change)
 
 
 def append_cast_rows(
@@ -191,9 +192,8 @@ def delete_batches(
 
     Rows that a batch only updated go too, unless ``keep_updated`` is set.
     """
-    spark = transaction[table].sparkSession
     if not isinstance(batch_names, DataFrame):
-        batch_names = local_table(spark, zip(batch_names), "batch_name STRING")
+        batch_names = local_table(transaction.spark, zip(batch_names), "batch_name STRING")
     doomed = batch_names.toDF("_batch").where("_batch IS NOT NULL").distinct()
     batch = "_lineage.import_temp_table"
     if keep_updated:

@@ -9,6 +9,7 @@ from loadgate.functions import lineage
 from loadgate.operators.rules import RuleBook
 from loadgate.plans.queue import import_in_order
 from loadgate.session import side_by_side
+from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse, WriteConflict
 from loadgate.sources.workspace import Workspace
 
@@ -17,6 +18,17 @@ OUTCOMES = "import_outcomes"
 RULE_FAILURES = "import_rule_failures"
 REFUSED_ROWS = "import_refused_rows"
 
+_OUTCOME_COLUMNS = (
+    "upload_id BIGINT, submitted_at TIMESTAMP_NTZ, user_login STRING, table_name STRING, "
+    "data_rows BIGINT, failing_rows BIGINT, status STRING, inserted BIGINT, updated BIGINT, "
+    "batch_name STRING, version INT"
+)
+
+
+def recorded_outcomes(tables: Snapshot) -> DataFrame:
+    """What became of each upload so far, and the ``version`` of the warehouse that settled it."""
+    return tables[OUTCOMES] if OUTCOMES in tables else local_table(tables.spark, [], _OUTCOME_COLUMNS)
+
 
 class Importer:
     """Imports uploads into a warehouse, each exactly once and each wholly or not at all.

@@ -315,12 +315,15 @@ class _Merge:
 
 
 def _tally(cancelled: DataFrame, counted: list[DataFrame]) -> DataFrame:
-    problems = f"array({', '.join(map(repr, PROBLEMS))})"
-    events = [rows.selectExpr("*", "int(NULL) AS rank") for rows in counted]
-    rank = f"int(array_position({problems}, problem)) AS rank"
-    events.append(cancelled.selectExpr("upload_id", "0 AS inserted", "0 AS updated", rank))
-    return union_all(events).groupBy("upload_id").agg(
-        F.expr(f"element_at({problems}, min(rank)) AS problem"),
-        F.expr("sum(inserted) AS inserted"),
-        F.expr("sum(updated) AS updated"),
+    events = [rows.selectExpr("*", "string(NULL) AS problem") for rows in counted]
+    events.append(cancelled.selectExpr("*", "0 AS inserted", "0 AS updated"))
+    gravest = " ".join(f"WHEN bool_or(problem = '{name}') THEN '{name}'" for name in PROBLEMS)
+    return (
+        union_all(events)
+        .groupBy("upload_id")
+        .agg(
+            F.expr(f"CASE {gravest} END AS problem"),
+            F.expr("sum(inserted) AS inserted"),
+            F.expr("sum(updated) AS updated"),
+        )
     )

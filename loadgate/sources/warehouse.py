@@ -58,6 +58,7 @@ class Snapshot(Mapping[str, DataFrame]):
     """The tables of one version, by name."""
 
     def __init__(self, warehouse: Warehouse, version: int, manifest: dict):
+        self.spark = warehouse.spark
         self.version = version
         self._warehouse = warehouse
         self._manifest = manifest
@@ -91,7 +92,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        return self._warehouse.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -105,9 +106,8 @@ class Transaction(Snapshot):
 
         The data stays where it is, unless it is partitioned into folders; then it is copied.
         """
-        spark = self._warehouse.spark
-        path = FileSystem(spark, path).qualify(path)
-        rows = spark.read.parquet(path)
+        path = FileSystem(self.spark, path).qualify(path)
+        rows = self.spark.read.parquet(path)
         if any("/" in _plain(file)[len(path) + 1 :] for file in rows.inputFiles()):
             self.replace(name, rows)
         else:
@@ -158,7 +158,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{self._warehouse.root}/tables/{name}/{uuid.uuid4().hex}"
-        written = write_table(rows, folder, self._warehouse.spark)
+        written = write_table(rows, folder, self.spark)
         self._record(name, written.schema, [*kept, folder])
         return written
 
