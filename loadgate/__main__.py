@@ -4,11 +4,10 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from loadgate.functions.cells import SEPARATORS
 from loadgate.jobs.register import Register
 from loadgate.plans.request import Request, handle
+from loadgate.session import session_builder
 
 _SUMMARY = "to_json(struct(upload_id, action, status, status_check, status_import, nb, message))"
 
@@ -42,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         user_login=options.login,
         separator_name=options.separator,
     )
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     importer = Register(spark, options.register).importer(options.warehouse)
     answer = handle(request, importer, options.report)
     summary, status = answer.selectExpr(_SUMMARY, "status").first()

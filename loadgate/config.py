@@ -17,6 +17,9 @@ SCOPE = ("table_schema", "table_name", "repository", "project")
 # Configuration is compiled into query plans and broadcast, so its size is checked when it is read.
 MAX_CONFIGURATION_ROWS = 100_000
 
+# A table's schema and name.
+Table = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -57,7 +60,7 @@ class Destination:
         return self.import_type in MODES and self.geometry_source in GEOMETRY_COLUMNS
 
     @property
-    def table(self) -> tuple[str, str]:
+    def table(self) -> Table:
         return self.table_schema, self.table_name
 
     @property
@@ -113,6 +116,10 @@ class Rule:
     repository: str | None = None
     project: str | None = None
 
+    @property
+    def table(self) -> Table:
+        return self.table_schema, self.table_name
+
     @property
     def shown_label(self) -> str:
         return self.rule_description or self.rule_label
@@ -120,7 +127,7 @@ class Rule:
     def applies_to(self, destination: Destination) -> bool:
         return (
             self.criteria_type in CRITERIA_TYPES
-            and (self.table_schema, self.table_name) == destination.table
+            and self.table == destination.table
             and self.repository in (None, destination.repository)
             and self.project in (None, destination.project)
         )

@@ -12,7 +12,7 @@ from loadgate.operators.rules import RuleBook
 from loadgate.operators.staging import Staged, clean_cells, stage_table
 from loadgate.operators.target import Target, with_lineage_column
 from loadgate.plans.importer import Importer
-from loadgate.session import prepare, side_by_side
+from loadgate.session import prepare, side_by_side, together
 from loadgate.sources.archive import file_uploads, restore_files
 from loadgate.sources.delimited import read_files
 from loadgate.sources.tables import ParquetTables
@@ -59,10 +59,10 @@ class Register:
 
     @cached_property
     def config(self) -> Configuration:
-        destinations, rules = side_by_side(
+        destinations, rules = together(
             self.spark,
-            lambda source: source[0](self.tables[source[1]]),
-            [(read_destinations, "destinations"), (read_rules, "field_rules")],
+            lambda: read_destinations(self.tables["destinations"]),
+            lambda: read_rules(self.tables["field_rules"]),
         )
         return Configuration(destinations, rules)
 
@@ -77,8 +77,8 @@ class Register:
         """A table of split uploads, with clean cells."""
         return clean_cells(self.tables[staged_table])
 
-    def stage(self, staged_table: str, config: Configuration) -> Staged:
-        return stage_table(self.tables[staged_table], self.uploads, config)
+    def stage(self, staged_table: str, config: Configuration, work: Workspace) -> Staged:
+        return stage_table(self.tables[staged_table], self.uploads, config, work)
 
     def file_uploads(self, layer: Layer | None = None, *scopes: str) -> DataFrame:
         """The uploads that came as files: all, or those for a layer, in scopes like town/census."""
@@ -99,7 +99,7 @@ class Register:
         uploads = work.save(uploads, "uploads")
         folder = work.folder("files")
         restore_files(uploads, self.lines, folder)
-        return read_files(self.spark, folder), uploads
+        return read_files(folder, work), uploads
 
     def output(self, chosen: str | None) -> str:
         """The folder for a job's results."""

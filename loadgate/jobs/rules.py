@@ -88,11 +88,8 @@ def rule_user_function(
 def rule_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule for trees tried on all uploaded trees, to show those that imports would skip."""
     register = Register(spark, folder)
-    rules = [
-        rule
-        for rule in read_rules(register.tables["field_rules"])
-        if (rule.table_schema, rule.table_name) == (TREES.schema, TREES.name)
-    ]
+    configured = read_rules(register.tables["field_rules"])
+    rules = [rule for rule in configured if rule.table == (TREES.schema, TREES.name)]
     trees = register.tables["staged_trees"]
     rows = stage_all_cells(trees).selectExpr("*", "string(NULL) AS row_id")
     return register.book.try_out(rows, rules, cell_names(trees))
@@ -117,7 +114,7 @@ def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     config, book = register.config, register.book
 
     def count(table: str) -> DataFrame:
-        staged = register.stage(table, config)
+        staged = register.stage(table, config, work)
         checks = book.checks(config, staged.destinations)
         return reports.failure_counts(staged.rows, checks, book.evaluate(staged.rows, checks, work))
 
@@ -127,12 +124,10 @@ def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fails on uploaded trees, estimated from a tenth of the rows."""
-    register = Register(spark, folder)
-    staged = register.stage("staged_trees", register.config)
+    register, work = Register(spark, folder), Workspace(spark)
+    staged = register.stage("staged_trees", register.config, work)
     checks = register.book.checks(register.config, staged.destinations)
-    return reports.sampled_failure_shares(
-        staged.rows, checks, register.book, Workspace(spark), SAMPLE_CHANCE
-    )
+    return reports.sampled_failure_shares(staged.rows, checks, register.book, work, SAMPLE_CHANCE)
 
 
 def _failures(
@@ -142,7 +137,7 @@ def _failures(
     wanted: Callable[[Rule], bool] = lambda rule: True,
     partners: str | None = None,
 ) -> DataFrame:
-    staged = register.stage(table, register.config)
+    staged = register.stage(table, register.config, work)
     checks = register.book.checks(register.config, staged.destinations, wanted)
     return register.book.evaluate(staged.rows, checks, work, partners).failures
 

@@ -26,7 +26,6 @@ def split_rows(
     One job writes both shelves, so no row is ever on both or on neither. Returns them, read back.
     """
     spark = table.sparkSession
-    staged = stage_table(table, uploads, config)
     routes = with_destination(uploads, config).select("upload_id", "destination_id")
     verdict = "if(destination_id IS NULL, 'no_destination', coalesce(verdict, 'accepted'))"
     cells = (
@@ -34,6 +33,7 @@ def split_rows(
         for name in map(quoted, cell_names(table))
     )
     with Workspace(spark) as work:
+        staged = stage_table(table, uploads, config, work)
         findings = book.evaluate(staged.rows, book.checks(config, staged.destinations), work)
         shelved = (
             table.join(routes, "upload_id")

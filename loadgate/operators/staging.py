@@ -78,11 +78,15 @@ def stage_all_cells(table: DataFrame) -> DataFrame:
     return table.selectExpr(*ROW_KEY, *cleaned)
 
 
-def stage_table(table: DataFrame, uploads: DataFrame, config: Configuration) -> Staged:
+def stage_table(
+    table: DataFrame, uploads: DataFrame, config: Configuration, work: Workspace
+) -> Staged:
     """Stage uploads that are already split into cells. Those without a destination drop out."""
-    routes = with_destination(uploads, config).select("upload_id", "destination_id")
-    routed = table.join(routes.where("destination_id IS NOT NULL"), "upload_id")
-    destinations = _destinations_in(routed, config)
+    with_rows = uploads.join(table.select("upload_id").distinct(), "upload_id", "semi")
+    routes = with_destination(with_rows, config).select("upload_id", "destination_id").dropna()
+    routes = work.save(routes, "routes")
+    routed = table.join(routes, "upload_id")
+    destinations = _destinations_in(routes, config)
     present = set(cell_names(table))
 
     def raw_cell(name: str) -> str:
@@ -113,7 +117,7 @@ def stage_files(
         "if(data_rows = 0 OR size(array_distinct(header)) < size(header), 'bad_shape', NULL))"
     )
     routed = with_destination(uploads, config, HEADER_NEEDS)
-    index = work.save(index_pieces(pieces, routed).withColumn("status", F.expr(status)), "pieces")
+    index = work.save(index_pieces(pieces, routed).withColumn("status", F.expr(status)), "index")
     readable = index.where("status IS NULL")
     destinations = _destinations_in(readable, config)
 

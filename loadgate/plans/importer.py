@@ -1,24 +1,18 @@
-"""The importer: check, preview or import files against the tables of a warehouse."""
+"""Import files into the tables of a warehouse, exactly once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from loadgate.config import Configuration, Layer
-from loadgate.functions import lineage
 from loadgate.operators.rules import RuleBook
-from loadgate.plans.queue import import_in_order
-from loadgate.session import side_by_side
+from loadgate.plans.queue import OUTCOMES, Queue
 from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse, WriteConflict
 from loadgate.sources.workspace import Workspace
 
-# The tables in which a warehouse records what became of each upload.
-OUTCOMES = "import_outcomes"
-RULE_FAILURES = "import_rule_failures"
-REFUSED_ROWS = "import_refused_rows"
-
-_OUTCOME_COLUMNS = (
+_OUTCOME = (
     "upload_id BIGINT, submitted_at TIMESTAMP_NTZ, user_login STRING, table_name STRING, "
     "data_rows BIGINT, failing_rows BIGINT, status STRING, inserted BIGINT, updated BIGINT, "
     "batch_name STRING, version INT"
@@ -27,9 +21,10 @@ _OUTCOME_COLUMNS = (
 
 def recorded_outcomes(tables: Snapshot) -> DataFrame:
     """What became of each upload so far, and the ``version`` of the warehouse that settled it."""
-    return tables[OUTCOMES] if OUTCOMES in tables else local_table(tables.spark, [], _OUTCOME_COLUMNS)
+    return tables[OUTCOMES] if OUTCOMES in tables else local_table(tables.spark, [], _OUTCOME)
 
 
+@dataclass(frozen=True)
 class Importer:
     """Imports uploads into a warehouse, each exactly once and each wholly or not at all.
 
@@ -40,13 +35,10 @@ class Importer:
     settle them all.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, config: Configuration, layers: Sequence[Layer], book: RuleBook
-    ):
-        self.warehouse = warehouse
-        self.config = config
-        self.layers = layers
-        self.book = book
+    warehouse: Warehouse
+    config: Configuration
+    layers: Sequence[Layer]
+    book: RuleBook
 
     def run(self, pieces: DataFrame, uploads: DataFrame) -> Snapshot:
         """Import the uploads in the order in which they were submitted.
@@ -55,29 +47,20 @@ class Importer:
         such conflict is somebody's success, so the writers as a whole always make progress.
         """
         while True:
+            transaction = self.prepare(pieces, uploads)
             try:
-                return self.prepare(pieces, uploads).commit()
+                return transaction.commit() if transaction.has_changes else transaction
             except WriteConflict:
                 continue
 
     def prepare(self, pieces: DataFrame, uploads: DataFrame) -> Transaction:
         """Do all of ``run`` but the commit. Until then no reader sees anything of it."""
-        spark = self.warehouse.spark
         transaction = self.warehouse.begin()
         if OUTCOMES in transaction:
             uploads = uploads.join(transaction[OUTCOMES].select("upload_id"), "upload_id", "anti")
-        with Workspace(spark) as work:
-            settled = import_in_order(
-                pieces, uploads, self.config, self.layers, self.book, transaction, work
-            )
-            records = {
-                OUTCOMES: settled.outcomes.selectExpr(
-                    "*",
-                    f"{lineage.batch_name('upload_id', transaction.series)} AS batch_name",
-                    f"{transaction.version + 1} AS version",
-                ),
-                RULE_FAILURES: settled.failures,
-                REFUSED_ROWS: settled.refused_rows,
-            }
-            side_by_side(spark, lambda record: transaction.append(*record), records.items())
+            if uploads.isEmpty():
+                return transaction
+        with Workspace(transaction.spark) as work:
+            queue = Queue(pieces, uploads, self.config, self.layers, self.book, transaction, work)
+            queue.import_in_order()
         return transaction

@@ -3,20 +3,20 @@
 After the dry run's statuses an upload can meet these, in order: checked (it asked for no more),
 no_login, bad_target, duplicates, missing_ids, merge_failed. Otherwise it is imported.
 
-The whole queue is normally settled in one pass, with its tables side by side. Only where an upload
-depends on an earlier one in a way that no join can trace, such as a rewritten key, is the queue
-cut there, and the rest meets the written tables in a further pass.
+The number of Spark jobs doesn't depend on the number of uploads: the whole queue is settled in
+one pass, with its tables side by side, unless ``passes`` finds that it must be cut.
 """
 
 from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.config import Configuration, Destination, Layer
-from loadgate.functions import conditions
+from loadgate.config import Configuration, Destination, Layer, Table
+from loadgate.functions import lineage
 from loadgate.functions.sqltext import quoted
 from loadgate.operators.joins import union_all
 from loadgate.operators.keys import repeated_keys
@@ -26,16 +26,21 @@ from loadgate.operators.routing import UPLOAD_ORDER
 from loadgate.operators.rules import Check, RuleBook
 from loadgate.operators.staging import Staged, goes_to
 from loadgate.operators.target import Target
+from loadgate.plans import passes
 from loadgate.plans.check import apply_failures, screen_files
-from loadgate.plans.table_merge import REFUSED_ROWS, can_share_pass, merge_uploads
-from loadgate.session import side_by_side
+from loadgate.plans.table_merge import REFUSED_ROW, merge_uploads
+from loadgate.session import side_by_side, together
 from loadgate.sources.tables import local_table
-from loadgate.sources.warehouse import Transaction
+from loadgate.sources.warehouse import Snapshot, Transaction
 from loadgate.sources.workspace import Workspace
 
-_OUTCOME = ("upload_id", "submitted_at", "user_login", "table_name", "data_rows")
-_FAILURES = "upload_id BIGINT, row_no BIGINT, row_id STRING, rule_id BIGINT, pairs BIGINT"
-_NOT_ASKED = (
+# The tables in which a warehouse records what became of each upload.
+OUTCOMES = "import_outcomes"
+RULE_FAILURES = "import_rule_failures"
+REFUSED_ROWS = "import_refused_rows"
+
+_FACTS = ("upload_id", "submitted_at", "user_login", "table_name", "data_rows", "failing_rows")
+_NOT_ALLOWED = (
     "CASE WHEN check_or_import IS DISTINCT FROM 'import' THEN 'checked' "
     "WHEN coalesce(user_login, '') = '' THEN 'no_login' END"
 )
@@ -43,7 +48,7 @@ _NOT_ASKED = (
 
 @dataclass(frozen=True)
 class Settled:
-    """What became of a queue; valid for as long as the workspace is.
+    """What became of some uploads; valid for as long as the workspace is.
 
     ``outcomes`` has one row per upload, with its ``status`` and its counts. ``failures`` are the
     rule failures, and ``refused_rows`` the duplicate or missing ids, that cancelled uploads.
@@ -53,270 +58,234 @@ class Settled:
     failures: DataFrame
     refused_rows: DataFrame
 
-
-def judge_alone(
-    pieces: DataFrame,
-    uploads: DataFrame,
-    config: Configuration,
-    layers: Sequence[Layer],
-    book: RuleBook,
-    tables: Mapping[str, DataFrame],
-    work: Workspace,
-) -> Settled:
-    """Say what would become of each upload if it were the only one. Nothing is changed."""
-    return _Queue(config, layers, book, tables, work, None).settle(pieces, uploads)
-
-
-def import_in_order(
-    pieces: DataFrame,
-    uploads: DataFrame,
-    config: Configuration,
-    layers: Sequence[Layer],
-    book: RuleBook,
-    transaction: Transaction,
-    work: Workspace,
-) -> Settled:
-    """Import uploads as if one after another, writing the tables into the transaction."""
-    return _Queue(config, layers, book, transaction, work, transaction).settle(pieces, uploads)
+    @staticmethod
+    def union(parts: Sequence["Settled"]) -> "Settled":
+        return Settled(
+            union_all([part.outcomes for part in parts]),
+            union_all([part.failures for part in parts]),
+            union_all([part.refused_rows for part in parts]),
+        )
 
 
 @dataclass(frozen=True)
-class _TableResult:
+class _TablePass:
+    """One table's share of a pass: its uploads' fates, and what is to be written through whom."""
+
     settled: Settled
-    changes: Changes = Changes()
+    writers: Sequence[Destination] = ()
+    changes: Changes = field(default_factory=Changes)
     grown: DataFrame | None = None
 
 
-class _Queue:
+class Queue:
+    """A queue of uploads, screened and staged. Call one of its two public methods, once."""
+
     def __init__(
         self,
+        pieces: DataFrame,
+        uploads: DataFrame,
         config: Configuration,
         layers: Sequence[Layer],
         book: RuleBook,
         tables: Mapping[str, DataFrame],
         work: Workspace,
-        transaction: Transaction | None,
     ):
-        self.spark = work.spark
-        self.config = config
-        self.layers = {(item.schema, item.name): item for item in layers if item.name in tables}
-        self.book = book.with_targets(tables)
-        self.tables = tables
-        self.work = work
-        self.transaction = transaction
-        self.length = 0
-
-    def settle(self, pieces: DataFrame, uploads: DataFrame) -> Settled:
-        files, staged = screen_files(pieces, uploads, self.config, self.work)
-        checks = self.book.checks(self.config, staged.destinations)
-        if self.transaction is None:
-            files = self.work.save(files.selectExpr("*", "1L AS position"), "screened")
-            results = self._one_pass(files.where("status IS NULL"), staged, checks)
-        else:
-            files, self.length = number_rows(files, UPLOAD_ORDER, "position", self.work)
-            results = self._all_passes(files.where("status IS NULL"), staged, checks)
-
-        unsound = files.where("status IS NOT NULL").selectExpr("*", "bigint(NULL) AS failing_rows")
-        results.append(self._unmerged(unsound, local_table(self.spark, [], _FAILURES)))
-        return Settled(
-            union_all([result.outcomes for result in results]),
-            union_all([result.failures for result in results]),
-            union_all([result.refused_rows for result in results]),
-        )
-
-    def _all_passes(self, files: DataFrame, staged: Staged, checks: list[Check]) -> list[Settled]:
-        barriers = self._barriers(staged.destinations, checks)
+        self._spark = work.spark
+        self._work = work
+        self._tables = tables
+        self._layers = {(item.schema, item.name): item for item in layers if item.name in tables}
+        self._book = book.with_targets(tables)
+        self._files, self._staged = screen_files(pieces, uploads, config, work)
+        self._checks = self._book.checks(config, self._staged.destinations)
+        self._series: str | None = None
+        self._length = 0
+        self._fixed_failures: DataFrame | None = None
+        self._moving_checks: list[Check] = []
+        self._notes: dict[str, dict] = defaultdict(dict)
+
+    def judge_alone(self) -> Settled:
+        """Say what would become of each upload if it were the only one. Nothing is changed."""
+        files = self._files.selectExpr("*", "1L AS position")
+        files = self._start(lambda: self._work.save(files, "screened"))
+        done = self._one_pass(files.where("status IS NULL"), self._staged)
+        return Settled.union([self._unsound(files), *(item.settled for item in done.values())])
+
+    def import_in_order(self) -> None:
+        """Import the uploads as if one after another, into tables that are a ``Transaction``.
+
+        The transaction also gets the record of what became of each upload.
+        """
+        transaction: Transaction = self._tables
+        self._series = transaction.series
+        by_table = _by_table(self._staged.destinations)
+        writers = {
+            layer: list(filter(self._target(table).suits, by_table[table]))
+            for table, layer in self._layers.items()
+            if table in by_table
+        }
+        moving = {layer.name for layer in writers}
+        self._moving_checks = [check for check in self._checks if moving.intersection(check.tables)]
+        line_up = partial(number_rows, self._files, UPLOAD_ORDER, "position", self._work)
+        files, self._length = self._start(line_up)
+
+        sound, unrecorded = files.where("status IS NULL"), [self._unsound(files)]
+        barriers = passes.find_barriers(writers, self._moving_checks, self._book)
         if not barriers:
-            return self._one_pass(files, staged, checks)
-        results, start = [], 1
-        while start is not None:
-            rest = files.where(f"position >= {start}")
-            start = self._next_cut(rest, barriers)
-            part = rest if start is None else rest.where(f"position < {start}")
-            wishes = F.expr(f"bool_or({_NOT_ASKED} IS NULL)")
-            imports = dict(part.groupBy("destination_id").agg(wishes).collect())
-            present = [item for item in staged.destinations if item.destination_id in imports]
-            rows = staged.rows.join(part.select("upload_id"), "upload_id", "semi")
-            idle = [item for item in present if not imports[item.destination_id]]
-            results += self._one_pass(part, Staged(rows, present), checks, idle)
-        return results
-
-    def _barriers(
-        self, destinations: Sequence[Destination], checks: list[Check]
-    ) -> dict[int, list[int]]:
-        """For each destination that has any, those that its uploads cannot follow in one pass."""
-        order = list(self.layers)
-        barriers = defaultdict(list)
-        for table, group in _by_table(destinations).items():
-            if table not in self.layers:
-                continue
-            target = self._target(table)
-            name = target.layer.name
-            readers = [check for check in checks if name in check.tables]
-            traceable = [
-                check
-                for check in readers
-                if _table_of(check) not in order[: order.index(table) + 1]
-                and self.book.dated(check, [name])
-            ]
-            for earlier in filter(target.suits, group):
-                later = {
-                    item.destination_id for item in group if not can_share_pass(earlier, item, target)
-                }
-                overwritten = earlier.overwritten_columns(target.layer)
-                for check in readers:
-                    if (earlier.adds_rows and check not in traceable) or _sees(check, overwritten):
-                        later.update(check.destination_ids)
-                for destination_id in later:
-                    barriers[destination_id].append(earlier.destination_id)
-        return barriers
-
-    def _next_cut(self, files: DataFrame, barriers: dict[int, list[int]]) -> int | None:
-        """The position of the first upload that must wait for an earlier one to be written."""
-        imports = files.where(f"{_NOT_ASKED} IS NULL")
-        first = dict(imports.groupBy("destination_id").min("position").collect())
-        waits = [
-            f"destination_id = {later} AND position > {min(starts)}"
-            for later, earlier in barriers.items()
-            if (starts := [first[item] for item in earlier if item in first])
-        ]
-        return files.where(" OR ".join(waits) or "false").agg(F.min("position")).first()[0]
+            self._write(self._one_pass(sound, self._staged), unrecorded)
+            return
+        may_write = f"{_NOT_ALLOWED} IS NULL"
+        for part in passes.cut_into_passes(sound, may_write, barriers):
+            writes = dict(part.groupBy("destination_id").agg(F.expr(f"max({may_write})")).collect())
+            present = [item for item in self._staged.destinations if item.destination_id in writes]
+            idle = [item for item in present if not writes[item.destination_id]]
+            rows = self._staged.rows.join(part.select("upload_id"), "upload_id", "semi")
+            self._write(self._one_pass(part, Staged(rows, present), idle), unrecorded)
+            unrecorded = []
+
+    def _start(self, line_up):
+        """Line the files up while doing what doesn't depend on their order."""
+        fixed = [check for check in self._checks if check not in self._moving_checks]
+        lined_up, findings, *_ = together(
+            self._spark,
+            line_up,
+            partial(self._book.evaluate, self._staged.rows, fixed, self._work),
+            *(partial(self._usable, group) for group in _by_table(self._staged.destinations).values()),
+        )
+        self._fixed_failures = findings.failures
+        return lined_up
 
     def _one_pass(
-        self,
-        files: DataFrame,
-        staged: Staged,
-        checks: list[Check],
-        idle: Sequence[Destination] = (),
-    ) -> list[Settled]:
-        """Settle sound files. A table waits only for the tables that its rules read."""
-        pending = _by_table(staged.destinations)
-        results: dict[tuple[str, str], _TableResult] = {}
+        self, files: DataFrame, staged: Staged, idle: Sequence[Destination] = ()
+    ) -> dict[Table, _TablePass]:
+        """Settle sound files. A table waits only for the earlier layers that its rules read."""
+        pending, done = _by_table(staged.destinations), {}
         while pending:
-            ready = [table for table in pending if not self._waits(table, pending, checks)]
-            grown = {table[1]: done.grown for table, done in results.items() if done.grown is not None}
-            settled = side_by_side(
-                self.spark,
-                lambda group, grown=grown: self._one_table(
-                    files.where(goes_to(group)), staged.only(group), checks, idle, grown
-                ),
-                [pending.pop(table) for table in ready],
-            )
-            results.update(zip(ready, settled, strict=True))
-        if self.transaction is not None:
-            side_by_side(
-                self.spark,
-                lambda table: write_changes(self.transaction, self.layers[table], results[table].changes),
-                [table for table in results if table in self.layers],
-            )
-        return [result.settled for result in results.values()]
-
-    def _waits(self, table: tuple[str, str], pending: Mapping, checks: list[Check]) -> bool:
-        if self.transaction is None:
-            return False
-        order = [*self.layers, table]
-        parents = {other[1] for other in order[: order.index(table)] if other in pending}
-        return any(_table_of(check) == table and parents & set(check.tables) for check in checks)
+            ready = [table for table in pending if not self._waits(table, pending)]
+            grown = {name: item.grown for (_, name), item in done.items() if item.grown is not None}
+            settle = partial(self._one_table, files, idle=idle, grown=grown)
+            shares = [staged.only(pending.pop(table)) for table in ready]
+            done.update(zip(ready, side_by_side(self._spark, settle, shares), strict=True))
+        return done
+
+    def _waits(self, table: Table, pending: Mapping[Table, object]) -> bool:
+        order = [*self._layers, table]
+        earlier = {other[1] for other in order[: order.index(table)] if other in pending}
+        own_checks = (check for check in self._moving_checks if check.rule.table == table)
+        return any(earlier.intersection(check.tables) for check in own_checks)
 
     def _one_table(
         self,
         files: DataFrame,
         staged: Staged,
-        checks: list[Check],
         idle: Sequence[Destination],
-        grown: dict[str, DataFrame],
-    ) -> _TableResult:
-        table = staged.destinations[0].table
-        active = [item for item in staged.destinations if item not in idle]
-        failures, usable = side_by_side(
-            self.spark,
-            lambda step: step(),
-            [lambda: self._rule_failures(files, staged, checks, grown), lambda: self._usable(active)],
-        )
-        gates = f"coalesce({_NOT_ASKED}, if({goes_to(usable)}, NULL, 'bad_target'))"
-        checked = apply_failures(files, failures, self.work, otherwise=gates)
+        grown: Mapping[str, DataFrame],
+    ) -> _TablePass:
+        files = files.where(goes_to(staged.destinations))
+        usable = self._usable([item for item in staged.destinations if item not in idle])
+        failures = union_all([self._fixed_failures, *self._moving_failures(files, staged, grown)])
+        gates = f"coalesce({_NOT_ALLOWED}, if({goes_to(usable)}, NULL, 'bad_target'))"
+        checked = apply_failures(files, failures, self._work, otherwise=gates)
         if not usable:
-            return _TableResult(self._unmerged(checked.files, checked.failures))
+            return _TablePass(self._unmerged(checked.files, checked.failures))
 
         admitted = checked.files.where("status IS NULL")
         senders = admitted.select(*UPLOAD_ORDER, "position", "user_login")
-        merged = merge_uploads(
-            self._target(table),
-            Staged(staged.only(usable).rows.join(senders, "upload_id"), usable),
-            self.work,
-            None if self.transaction is None else self.transaction.series,
-            self.length,
-        )
+        rows = Staged(staged.only(usable).rows.join(senders, "upload_id"), usable)
+        target = self._target(usable[0].table)
+        merged = merge_uploads(target, rows, self._work, self._series, self._length)
         outcomes = checked.files.join(merged.outcomes, "upload_id", "left").selectExpr(
-            *_OUTCOME,
-            "failing_rows",
+            *_FACTS,
             "coalesce(status, problem, 'imported') AS status",
             "coalesce(inserted, 0) AS inserted",
             "coalesce(updated, 0) AS updated",
         )
-        return _TableResult(
-            Settled(outcomes, checked.failures, merged.refused_rows),
-            merged.changes,
-            None if merged.changes.added is None else merged.grown,
-        )
+        settled = Settled(outcomes, checked.failures, merged.refused_rows)
+        return _TablePass(settled, usable, merged.changes, merged.grown)
 
-    def _rule_failures(
-        self, files: DataFrame, staged: Staged, checks: list[Check], grown: dict[str, DataFrame]
-    ) -> DataFrame:
-        """Run the rules, showing each upload the rows that earlier ones added to other tables."""
+    def _moving_failures(
+        self, files: DataFrame, staged: Staged, grown: Mapping[str, DataFrame]
+    ) -> list[DataFrame]:
+        """Run the rules that read a changing table, showing each upload what came before it."""
         ids = {item.destination_id for item in staged.destinations}
-        current, dated = [], []
-        for check in checks:
-            if users := ids.intersection(check.destination_ids):
-                check = replace(check, destination_ids=tuple(sorted(users)))
-                # Where a table's growth cannot be traced, a cut has put it after these uploads.
-                traced = [name for name in grown if name in check.tables and self.book.dated(check, [name])]
-                (dated if traced else current).append(self.book.dated(check, traced))
-
-        def evaluate(group: list[Check]) -> DataFrame:
-            if group is current:
-                return self.book.evaluate(staged.rows, group, self.work).failures
-            tables = ChainMap({name: grown[name] for name in group[0].growing}, self.tables)
-            rows = staged.rows.join(files.select("upload_id", "position"), "upload_id")
-            return self.book.with_targets(tables).evaluate(rows, group, self.work).failures
-
-        return union_all(side_by_side(self.spark, evaluate, [current, *([check] for check in dated)]))
+
+        def evaluate(check: Check) -> DataFrame:
+            # Growth that a check cannot trace has been put after its uploads by a cut.
+            traced = {name: rows for name, rows in grown.items() if self._book.dated(check, [name])}
+            check = self._book.dated(check, traced)
+            rows = staged.rows
+            if check.growing:
+                rows = rows.join(files.select("upload_id", "position"), "upload_id")
+            book = self._book.with_targets(ChainMap(traced, self._tables))
+            return book.evaluate(rows, [check], self._work).failures
+
+        own = [check for check in self._moving_checks if ids.intersection(check.destination_ids)]
+        return side_by_side(self._spark, evaluate, own)
 
     def _usable(self, destinations: Sequence[Destination]) -> list[Destination]:
         """Those of a table's destinations that suit it and whose business key it doesn't repeat."""
-        if not destinations or destinations[0].table not in self.layers:
+        if not destinations or destinations[0].table not in self._layers:
             return []
         target = self._target(destinations[0].table)
-        suited = [item for item in destinations if target.suits(item)]
-        keys = list({item.duplicate_check_fields for item in suited})
+        suited = list(filter(target.suits, destinations))
+        notes = self._notes_on(target.layer)
+
+        def look_for_repeats(key: tuple[str, ...]) -> None:
+            if _uniqueness(key) not in notes:
+                repeats = repeated_keys(target.rows, [*map(quoted, key)], target.primary_key)
+                notes[_uniqueness(key)] = repeats.isEmpty()
+
+        side_by_side(self._spark, look_for_repeats, {item.duplicate_check_fields for item in suited})
+        return [item for item in suited if notes[_uniqueness(item.duplicate_check_fields)]]
+
+    def _write(self, done: Mapping[Table, _TablePass], unrecorded: list[Settled]) -> None:
+        transaction: Transaction = self._tables
+        settled = Settled.union([*unrecorded, *(item.settled for item in done.values())])
+        outcomes = settled.outcomes.selectExpr(
+            "*",
+            f"{lineage.batch_name('upload_id', transaction.series)} AS batch_name",
+            f"{transaction.version + 1} AS version",
+        )
+        together(
+            self._spark,
+            *(partial(self._write_table, item) for item in done.values() if item.writers),
+            partial(transaction.append, OUTCOMES, outcomes),
+            partial(transaction.append, RULE_FAILURES, settled.failures),
+            partial(transaction.append, REFUSED_ROWS, settled.refused_rows),
+        )
+
+    def _write_table(self, item: _TablePass) -> None:
+        """Write a table, and keep what is still known of its keys to spare the next run a shuffle."""
+        layer = self._layers[item.writers[0].table]
+        before = self._notes_on(layer)
+        write_changes(self._tables, layer, item.changes)
+        for key in {other.duplicate_check_fields for other in self._staged.destinations}:
+            if _uniqueness(key) in before and passes.keeps_unique(key, item.writers, layer):
+                self._notes_on(layer)[_uniqueness(key)] = before[_uniqueness(key)]
 
-        def is_unique(key: tuple[str, ...]) -> bool:
-            return repeated_keys(target.rows, [*map(quoted, key)], target.primary_key).isEmpty()
+    def _notes_on(self, layer: Layer) -> dict:
+        is_stored = isinstance(self._tables, Snapshot)
+        return self._tables.notes(layer.name) if is_stored else self._notes[layer.name]
 
-        unique = dict(zip(keys, side_by_side(self.spark, is_unique, keys), strict=True))
-        return [item for item in suited if unique[item.duplicate_check_fields]]
+    def _target(self, table: Table) -> Target:
+        layer = self._layers[table]
+        return Target(layer, self._tables[layer.name])
 
-    def _target(self, table: tuple[str, str]) -> Target:
-        layer = self.layers[table]
-        return Target(layer, self.tables[layer.name])
+    def _unsound(self, files: DataFrame) -> Settled:
+        stopped = files.where("status IS NOT NULL").selectExpr("*", "bigint(NULL) AS failing_rows")
+        return self._unmerged(stopped, self._fixed_failures.limit(0))
 
     def _unmerged(self, files: DataFrame, failures: DataFrame) -> Settled:
-        outcomes = files.selectExpr(*_OUTCOME, "failing_rows", "status", "0L AS inserted", "0L AS updated")
-        return Settled(outcomes, failures, local_table(self.spark, [], REFUSED_ROWS))
+        outcomes = files.selectExpr(*_FACTS, "status", "0L AS inserted", "0L AS updated")
+        return Settled(outcomes, failures, local_table(self._spark, [], REFUSED_ROW))
 
 
-def _by_table(destinations: Sequence[Destination]) -> dict[tuple[str, str], list[Destination]]:
+def _by_table(destinations: Sequence[Destination]) -> dict[Table, list[Destination]]:
     groups = defaultdict(list)
     for destination in destinations:
         groups[destination.table].append(destination)
     return dict(groups)
 
 
-def _table_of(check: Check) -> tuple[str, str]:
-    return check.rule.table_schema, check.rule.table_name
-
-
-def _sees(check: Check, overwritten: Sequence[str]) -> bool:
-    """Whether a rule may notice that these columns, and with them the lineage, were rewritten."""
-    columns = [*overwritten, "import_metadata"] if overwritten else []
-    return bool(conditions.mentioned_columns(check.rule.rule_condition, columns))
+def _uniqueness(key: Sequence[str]) -> str:
+    """The name of the note that says whether a key is unique."""
+    return f"unique {', '.join(map(quoted, key))}"

@@ -11,7 +11,8 @@ from loadgate.config import CRITERIA_TYPES
 from loadgate.functions.sqltext import literal
 from loadgate.operators.reports import summarize_ids, violation_report
 from loadgate.plans.check import check_uploads
-from loadgate.plans.importer import OUTCOMES, REFUSED_ROWS, RULE_FAILURES, Importer
+from loadgate.plans.importer import Importer
+from loadgate.plans.queue import OUTCOMES, REFUSED_ROWS, RULE_FAILURES
 from loadgate.sources.delimited import read_files
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
@@ -79,9 +80,9 @@ def handle(request: Request, importer: Importer, report_folder: str) -> DataFram
         action,
     )
     uploads = local_table(spark, [upload], _UPLOAD)
-    pieces = read_files(spark, request.path, upload_id)
 
     with Workspace(spark) as work:
+        pieces = read_files(request.path, work, upload_id)
         if action == "import":
             tables = importer.run(pieces, uploads)
             outcome, failures, refused = (

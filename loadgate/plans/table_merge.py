@@ -35,7 +35,7 @@ from loadgate.sources.workspace import Workspace
 
 # Why a merge can cancel an upload, the most important reason first.
 PROBLEMS = ("bad_target", "duplicates", "missing_ids", "merge_failed")
-REFUSED_ROWS = "upload_id BIGINT, row_no BIGINT, row_id STRING, problem STRING"
+REFUSED_ROW = "upload_id BIGINT, row_no BIGINT, row_id STRING, problem STRING"
 
 # A batch of at most this many rows has the 8-byte hashes of its keys broadcast, so that a target
 # at least NARROWING_RATIO times as large is filtered in one scan and never shuffled.
@@ -51,13 +51,13 @@ class Merged:
 
     ``outcomes`` has a ``problem`` and the counts ``inserted`` and ``updated`` for each upload
     that was cancelled or changed something. ``refused_rows`` names the duplicate or missing ids.
-    ``grown`` is the stored and added rows, not yet overwritten, with the position of their birth.
+    If rows can be added, ``grown`` is these and the stored ones with the position of their birth.
     """
 
     outcomes: DataFrame
     refused_rows: DataFrame
     changes: Changes
-    grown: DataFrame
+    grown: DataFrame | None
 
 
 def merge_uploads(
@@ -70,23 +70,12 @@ def merge_uploads(
     """Merge staged rows that also have ``position``, ``submitted_at`` and ``user_login``.
 
     With a ``series`` for their batch names, the uploads meet the table as the earlier ones leave
-    it; ``can_share_pass`` must then hold for all of them. Without one, each is judged alone
+    it, and must all belong to one pass. Without one, each is judged alone
     against the stored rows, and only counts are worked out.
     """
     return _Merge(target, staged, work, series, queue_length).run()
 
 
-def can_share_pass(earlier: Destination, later: Destination, target: Target) -> bool:
-    """Whether one merge can take uploads of both destinations of a table, in this order."""
-    keys = {*later.match_key, *later.duplicate_check_fields}
-    if not keys.isdisjoint(earlier.overwritten_columns(target.layer)):
-        return False
-    if not earlier.adds_rows:
-        return True
-    writes_its_key = set(earlier.match_key) <= set(earlier.target_fields)
-    return writes_its_key and (not later.adds_rows or later.match_key == earlier.match_key)
-
-
 class _Merge:
     def __init__(
         self, target: Target, staged: Staged, work: Workspace, series: str | None, queue_length: int
@@ -103,9 +92,9 @@ class _Merge:
 
     def run(self) -> Merged:
         cancelled = self.work.save(self._failing_uploads(), "cancelled")
-        refused = [local_table(self.work.spark, [], REFUSED_ROWS)]
-        grown = self.target.rows.selectExpr("*", f"0L AS {SINCE}")
-        existing, added, rewritten, counted = self.stored, None, None, []
+        refused = [local_table(self.work.spark, [], REFUSED_ROW)]
+        existing, counted = self.stored, []
+        added = rewritten = grown = None
 
         if inserts := self._by_key(lambda item: not item.overwrites_rows):
             found = [self._duplicates(key, group, cancelled) for key, group in inserts.items()]
@@ -118,7 +107,8 @@ class _Merge:
                 births = self._as_rows(births)
                 added = births.select("row.*")
                 born = births.selectExpr("row.*", f"position AS {SINCE}")
-                existing, grown = existing.union(born), grown.union(born)
+                existing = existing.union(born)
+                grown = self.target.rows.selectExpr("*", f"0L AS {SINCE}").union(born)
                 cancelled = union_all([cancelled, *self._spoiled_updates(grown, *adders)])
             counted.append(births.selectExpr("upload_id", "1 AS inserted", "0 AS updated"))
 
@@ -161,17 +151,17 @@ class _Merge:
         if size > NARROWING_ROWS or size * NARROWING_RATIO > stored.count():
             return stored
 
-        def hashes(value: Callable[[str], str]) -> str:
-            keys = self._by_key(lambda item: True)
-            return ", ".join(f"xxhash64({loose_key([*map(value, key)])})" for key in keys)
+        keys = self._by_key(lambda item: True)
 
-        wanted = self.rows.selectExpr(f"explode(array({hashes(sent)})) AS _hash").distinct()
-        hit = (
-            stored.selectExpr("*", f"explode(array({hashes(quoted)})) AS _hash")
-            .join(F.broadcast(wanted), "_hash", "semi")
-            .dropDuplicates([self.target.layer.primary_key])
-        )
-        return self.work.save(hit.select(*map(quoted, stored.columns)), "narrowed")
+        def each_hash(value: Callable[[str], str]) -> str:
+            hashes = (f"xxhash64({loose_key([*map(value, key)])})" for key in keys)
+            return f"explode(array({', '.join(hashes)})) AS _hash"
+
+        wanted = F.broadcast(self.rows.selectExpr(each_hash(sent)))
+        hit = stored.selectExpr("*", each_hash(quoted)).join(wanted, "_hash", "semi").drop("_hash")
+        if len(keys) > 1:
+            hit = hit.dropDuplicates([self.target.layer.primary_key])
+        return self.work.save(hit, "narrowed")
 
     def _failing_uploads(self) -> DataFrame:
         """The uploads with a value that doesn't fit, and the upserts that repeat a key."""

@@ -1,8 +1,9 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,14 +23,57 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# What makes the library faster. A user's own value wins.
+PREFERRED_SETTINGS = {
+    # Many rules in one projection outgrow the largest method that the JVM compiles natively.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# What can only be set when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Every import runs the same few hundred stages, so their compiled code is worth keeping, in
+    # one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the library's settings, to which the caller can add a master and more."""
+    return SparkSession.builder.appName("loadgate").config(map=STARTUP_SETTINGS)
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that the caller has built."""
+    """Apply the library's settings to a session that the caller has built."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Left alone, Spark lists the files of a stream's step in one task for each file.
+    listers = str(spark.sparkContext.defaultParallelism)
+    prefer(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers})
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that have no value yet, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``prefer`` for one block. Other threads see the settings, so they may only affect speed."""
+    applied = prefer(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def side_by_side(
     spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -41,3 +85,8 @@ def side_by_side(
         # Wrapping once per item gives every thread a copy of the local properties to itself.
         futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -7,16 +7,21 @@ An upload's file is named ``<upload_id>.csv``. A long one may go on in ``<upload
 ``<upload_id>.2.csv`` and so on, which start at a record and don't repeat the header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loadgate.functions import cells
 from loadgate.functions.sqltext import literal, matches
+from loadgate.session import preferring
+from loadgate.sources.workspace import Workspace
 
 # Files up to this size are read whole. Larger ones are read in splits by many tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # How many lines of a large file go into one piece.
 PIECE_LINES = 10_000
+# By default Spark weighs every file as 4 MB, and so gives a task only 32 tiny ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(32 * 1024)}
 
 _FILE_NAME = literal(r"\A(-?[0-9]+)(?:\.([0-9]+))?\.csv\z")
 _UPLOAD_ID = f"try_cast(regexp_extract(_metadata.file_name, {_FILE_NAME}, 1) AS BIGINT)"
@@ -29,27 +34,41 @@ _LEAVES_CELL_OPEN = (
 )
 
 
-def read_files(spark: SparkSession, path: str, upload_id: int | None = None) -> DataFrame:
+def read_files(path: str, work: Workspace, upload_id: int | None = None) -> DataFrame:
     """The files at ``path`` as pieces: ``upload_id``, a sortable ``piece`` and its ``records``.
 
-    With ``upload_id``, whatever lies at the path belongs to that upload, under any name.
+    With ``upload_id``, whatever lies at the path belongs to that upload, under any name. The
+    pieces are saved, so that each of what may be millions of small files is opened only once.
     """
+    spark = work.spark
     owner = _UPLOAD_ID if upload_id is None else f"{upload_id}L"
-    is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
-    pieces = whole_files(spark.read.text(path, wholetext=True).where(is_small), owner)
     # The size filter prunes files before they are opened, so each is read one way only.
-    lines = spark.read.text(path, lineSep="\n").where(f"NOT {is_small}")
-    return pieces if lines.isEmpty() else pieces.unionByName(_cut_into_pieces(lines, owner))
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+    files = open_whole(spark.read, path)
+    pieces = whole_files(files.where(f"NOT {is_large}"), owner)
+    if not files.where(is_large).isEmpty():
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        pieces = pieces.unionByName(_cut_into_pieces(lines, owner, work))
+    with preferring(spark, SMALL_FILE_SETTINGS):
+        return work.save(pieces, "pieces")
+
+
+def open_whole(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """One row for each non-empty file. This source opens a file far faster than the text source."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return reader.load(path, format="binaryFile", schema=schema, recursiveFileLookup=True)
 
 
 def whole_files(files: DataFrame, owner: str = _UPLOAD_ID) -> DataFrame:
-    """Pieces from a batch or streaming text source that was opened with ``wholetext``."""
+    """The pieces of files from ``open_whole``, in a batch or a stream."""
     text = f"if(part = 0, {cells.without_mark('value')}, value) AS text"
-    return (
-        files.selectExpr(f"{owner} AS upload_id", f"{_PART} AS part", "value")
-        .selectExpr("upload_id", "array(part) AS piece", text)
-        .selectExpr("upload_id", "piece", f"{cells.split_records('text')} AS records")
-    )
+    named = files.selectExpr(f"{owner} AS upload_id", f"{_PART} AS part", "string(content) AS value")
+    return _as_pieces(named.selectExpr("upload_id", "array(part) AS piece", text))
+
+
+def _as_pieces(texts: DataFrame) -> DataFrame:
+    split = texts.selectExpr("upload_id", "piece", f"{cells.split_records('text')} AS records")
+    return split.selectExpr("*", "size(records) AS record_count", "get(records, 0) AS opening")
 
 
 def index_pieces(pieces: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -61,13 +80,11 @@ def index_pieces(pieces: DataFrame, uploads: DataFrame) -> DataFrame:
     earlier = "PARTITION BY upload_id ORDER BY piece ROWS BETWEEN UNBOUNDED PRECEDING AND"
     whole = f"{earlier} UNBOUNDED FOLLOWING"
     sizes = pieces.selectExpr(
-        "upload_id", "piece", "size(records) AS records", "get(records, 0) AS opening"
-    ).selectExpr(
         "upload_id",
         "piece",
         f"first(opening, true) OVER ({whole}) AS header",
-        f"sum(records) OVER ({whole}) - 1 AS data_rows",
-        f"sum(records) OVER ({earlier} 1 PRECEDING) AS records_before",
+        f"sum(record_count) OVER ({whole}) - 1 AS data_rows",
+        f"sum(record_count) OVER ({earlier} 1 PRECEDING) AS records_before",
     )
     return uploads.join(sizes, "upload_id", "left").withColumns(
         {
@@ -100,7 +117,7 @@ def data_rows(pieces: DataFrame, index: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _cut_into_pieces(source: DataFrame, owner: str) -> DataFrame:
+def _cut_into_pieces(source: DataFrame, owner: str, work: Workspace) -> DataFrame:
     """Regroup the lines of split files into pieces that start and end on a record.
 
     A task cannot know whether its split starts inside a quoted cell. So every run of lines is
@@ -119,6 +136,7 @@ def _cut_into_pieces(source: DataFrame, owner: str) -> DataFrame:
         f"contains(value, '\"') AND {opens} AS if_closed",
         f"NOT contains(value, '\"') OR {stays_open} AS if_open",
     ).selectExpr("*", f"array(split_start, line DIV {PIECE_LINES}) AS run")
+    lines = work.save(lines, "lines")
     runs = (
         _trace_quotes(lines.drop("value"), [*file, "run"], "line")
         .groupBy(*file, "run")
@@ -143,12 +161,8 @@ def _cut_into_pieces(source: DataFrame, owner: str) -> DataFrame:
     )
     home = "concat(array(part), if(line <= handed_back, opened_in, run)) AS piece"
     text = r"listagg(concat(value, '\n')) WITHIN GROUP (ORDER BY split_start, line) AS text"
-    return (
-        lines.join(borders, [*file, "run"], "left")
-        .groupBy("upload_id", F.expr(home))
-        .agg(F.expr(text))
-        .selectExpr("upload_id", "piece", f"{cells.split_records('text')} AS records")
-    )
+    placed = lines.join(borders, [*file, "run"], "left")
+    return _as_pieces(placed.groupBy("upload_id", F.expr(home)).agg(F.expr(text)))
 
 
 def _trace_quotes(steps: DataFrame, group: list[str], order: str) -> DataFrame:

@@ -74,6 +74,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """Progress that writers commit together with their rows."""
         return self._manifest["marks"]
 
+    def notes(self, name: str) -> dict:
+        """What has been found out about a table's rows. Any write to the table forgets it."""
+        return self._tables[name]["notes"]
+
     def paths(self, name: str) -> list[str]:
         """The files and folders that make up a table."""
         return list(self._tables[name]["paths"]) if name in self else []
@@ -101,6 +105,8 @@ class Transaction(Snapshot):
     A write sets its table's schema. Files that lack one of its columns read as null there.
     """
 
+    has_changes = False
+
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data, which is never changed.
 
@@ -163,7 +169,8 @@ class Transaction(Snapshot):
         return written
 
     def _record(self, name: str, schema: StructType, paths: list[str]) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "paths": paths}
+        self._tables[name] = {"schema": schema.jsonValue(), "paths": paths, "notes": {}}
+        self.has_changes = True
 
 
 def _plain(uri: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadgate.plans.importer import Importer
-from loadgate.sources.delimited import whole_files
+from loadgate.sources.delimited import open_whole, whole_files
 from loadgate.sources.warehouse import Snapshot
 from loadgate.sources.workspace import Workspace
 
@@ -37,6 +37,6 @@ def import_stream(
         if on_commit:
             on_commit(snapshot)
 
-    files = whole_files(spark.readStream.text(inbox, wholetext=True, recursiveFileLookup=True))
+    files = whole_files(open_whole(spark.readStream, inbox))
     progress = f"{warehouse.root}/progress/inbox"
     return files.writeStream.option("checkpointLocation", progress).foreachBatch(import_step)

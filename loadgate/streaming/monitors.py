@@ -6,7 +6,7 @@ is cut into steps. Each monitor has a ``writer`` to start, and ``read`` gives it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,23 +15,18 @@ from loadgate.operators.reports import rule_texts
 from loadgate.operators.routing import SOURCE_ORDER, UPLOAD_ORDER
 from loadgate.operators.rules import RuleBook
 from loadgate.operators.staging import ROW_KEY, clean_cells, stage_table
+from loadgate.session import prefer
 from loadgate.sources.warehouse import Warehouse
 from loadgate.sources.workspace import Workspace
 from loadgate.streaming.running import RunningTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-
-def _use_disk_state(spark: SparkSession) -> None:
-    """State without a watermark outgrows any heap, so it goes to RocksDB unless the user chose."""
-    defaults = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    for key, value in defaults.items():
-        spark.conf.set(key, spark.conf.get(key, None) or value)
+# State without a watermark outgrows any heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class RuleCounts:
@@ -54,7 +49,7 @@ class RuleCounts:
 
         def count_step(step_rows: DataFrame, step: int) -> None:
             with Workspace(self._spark) as work:
-                staged = stage_table(work.save(step_rows, "step"), uploads, self._config)
+                staged = stage_table(work.save(step_rows, "step"), uploads, self._config, work)
                 checks = self._book.checks(self._config, staged.destinations)
                 found = self._book.evaluate(staged.rows, checks, work)
                 failed = found.failures.selectExpr(
@@ -95,7 +90,7 @@ class RepeatedIds:
         )
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        _use_disk_state(rows.sparkSession)
+        prefer(rows.sparkSession, _STATE_ON_DISK)
         totals = (
             clean_cells(rows)
             .dropna(subset=self._key)
@@ -169,7 +164,7 @@ class UploadSessions:
         )
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
-        _use_disk_state(uploads.sparkSession)
+        prefer(uploads.sparkSession, _STATE_ON_DISK)
         slots = (
             uploads.where("user_login <> ''")
             .groupBy("user_login", F.window("submitted_at", self._gap).start.alias("slot"))

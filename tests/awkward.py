@@ -182,7 +182,7 @@ class _Builder(random.Random):
             self.tables["trees"].append(tree)
         for number in range(6):
             times = date(2024, 3, 7), "09:05:00", datetime(2024, 3, 8)
-            measures = 7 + number // 3, [3.0, 6.5, float("nan")][number % 3], True, Decimal("1.50")
+            measures = 7 + number // 4, [3.0, 6.5, float("nan")][number % 3], True, Decimal("1.50")
             visit = (number, _uuid(number) if number else None, _code(1), *times, *measures, None)
             self.tables["inspections"].append((*visit, self.lineage()))
         lines = [*PATHS, None, "LINESTRING EMPTY", "LINESTRING(0 0)", "LINESTRING Z (0 0 1,3 4 1)"]
