@@ -85,6 +85,11 @@ class Destination:
         """The columns on which uploaded rows meet stored ones."""
         return self.duplicate_check_fields if self.adds_rows else (self.unique_id_field,)
 
+    @property
+    def matches_one_row(self) -> bool:
+        """Whether a unique business key leaves an uploaded row at most one stored row to meet."""
+        return set(self.duplicate_check_fields) <= set(self.match_key)
+
     def written_columns(self, layer: Layer) -> tuple[str, ...]:
         """The columns of the target that take their value from the upload."""
         geometry = (layer.geometry_column,) if self.geometry_columns else ()

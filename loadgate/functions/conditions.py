@@ -12,22 +12,26 @@ from collections.abc import Collection, Iterable
 SINCE = "_since"
 POSITION = "_position"
 
-_QUOTED_OR_COMMENT = re.compile(
-    r"""`[^`]*`|\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""",
-    re.DOTALL,
-)
+_STRING = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_QUOTED_OR_COMMENT = re.compile(rf"`[^`]*`|{_STRING}|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _NAME = r"(?:[a-z_]\w*|`\w+`)"
 _COLUMN = rf"(?:{_NAME}\.)?{_NAME}"
 _VALUE = rf"(?:{_COLUMN}|(?:upper|lower|trim)\(\s*{_COLUMN}\s*\))"
-_CLAUSE = r"\b(?:select|group|having|order|sort|cluster|distribute|limit|offset|window"
-_CLAUSE += r"|union|intersect|except|minus)\b|\|>"
+_FURTHER_CLAUSE = (
+    r"\b(?:select|group|having|order|sort|cluster|distribute|limit|offset|window"
+    r"|union|intersect|except|minus)\b|\|>"
+)
+# (SELECT item FROM table [alias] [WHERE test])
 _PLAIN_SUBQUERY = re.compile(
     rf"\(\s*select\s+(?:distinct\s+)?(?P<item>{_VALUE}|1|\*)\s+from\s+(?P<table>{_NAME})"
-    rf"(?:\s+(?:as\s+)?(?!where\b)(?P<alias>{_NAME}))?\s*(?:\bwhere\b(?P<test>(?:(?!{_CLAUSE}).)*))?\)",
+    rf"(?:\s+(?:as\s+)?(?!where\b)(?P<alias>{_NAME}))?\s*"
+    rf"(?:\bwhere\b(?P<test>(?:(?!{_FURTHER_CLAUSE}).)*))?\)",
     re.DOTALL,
 )
+# probe [NOT] IN, where the probe is a whole operand
 _BEFORE_IN = re.compile(
-    rf"(?:\A|[(,]|\b(?:and|or|not|when|then|else)\b)\s*(?P<probe>{_VALUE})\s+(?P<not>not\s+)?in\s*\Z"
+    r"(?:\A|[(,]|\b(?:and|or|not|when|then|else)\b)\s*"
+    rf"(?P<probe>{_VALUE})\s+(?P<not>not\s+)?in\s*\Z"
 )
 
 
@@ -40,7 +44,8 @@ def _outline(condition: str) -> str:
             return re.sub(r"[^\w`]", "_", text)
         return " " * len(text) if text[0] in "-/" else "'" * len(text)
 
-    return re.sub("[A-Z]+", lambda found: found[0].lower(), _QUOTED_OR_COMMENT.sub(blank, condition))
+    blanked = _QUOTED_OR_COMMENT.sub(blank, condition)
+    return re.sub("[A-Z]+", lambda found: found[0].lower(), blanked)
 
 
 def _closing_bracket(outline: str, start: int) -> int | None:
@@ -121,7 +126,7 @@ def with_scalable_lookups(condition: str, growing: Collection[str] = ()) -> str
         since, position = (f"{alias or table}.{SINCE}", POSITION) if is_growing else ("0", "1")
 
         membership = _BEFORE_IN.search(outline[:start])
-        if membership and item not in "1*" and not re.search(r"\bo\s*\.", plain[0]):
+        if membership and item not in ("1", "*") and not re.search(r"\bo\s*\.", plain[0]):
             start = membership.start("probe")
             probe = condition[start : membership.end("probe")]
             negation = "NOT " if membership["not"] else ""
@@ -142,9 +147,8 @@ def _is_nested(outline: str, start: int) -> bool:
 
 def _membership(probe: str, item: str, source: str, since: str, position: str) -> str:
     listed = f"SELECT {item} AS _value, min({since}) AS _first {source} GROUP BY {item}"
-    return (
-        f"CASE WHEN EXISTS (SELECT 1 FROM ({listed}) WHERE _value = {probe} AND _first < {position}) "
-        f"THEN true WHEN (SELECT min(if({item} IS NULL, {since}, NULL)) {source}) < {position} "
-        f"OR {probe} IS NULL AND (SELECT min({since}) {source}) < {position} "
-        "THEN NULL ELSE false END"
-    )
+    is_listed = f"EXISTS (SELECT 1 FROM ({listed}) WHERE _value = {probe} AND _first < {position})"
+    lists_null = f"(SELECT min(if({item} IS NULL, {since}, NULL)) {source}) < {position}"
+    lists_any = f"(SELECT min({since}) {source}) < {position}"
+    is_unknown = f"{lists_null} OR {probe} IS NULL AND {lists_any}"
+    return f"CASE WHEN {is_listed} THEN true WHEN {is_unknown} THEN NULL ELSE false END"

@@ -56,11 +56,14 @@ def _cast(sql_type: str) -> Callable[[str], str]:
     return lambda cell: f"try_cast({cell} AS {sql_type})"
 
 
-def _guarded_cast(pattern: str, sql_type: str) -> Format:
-    cast = _cast(sql_type)
+def _guarded(pattern: str, cast: Callable[[str], str]) -> Format:
     return Format(lambda cell: f"({matches(cell, pattern)} AND {cast(cell)} IS NOT NULL)", cast)
 
 
+def _guarded_cast(pattern: str, sql_type: str) -> Format:
+    return _guarded(pattern, _cast(sql_type))
+
+
 def _floating(sql_type: str) -> Format:
     cast = _cast(sql_type)
 
@@ -76,7 +79,7 @@ def _decimal(sql_type: str) -> Format:
         # Rounding 1e-999999999 digit by digit would occupy a task for hours.
         return f"try_cast(if(abs(try_cast({cell} AS DOUBLE)) < 1e-40, '0', {cell}) AS {sql_type})"
 
-    return Format(lambda cell: f"({matches(cell, NUMBER)} AND {convert(cell)} IS NOT NULL)", convert)
+    return _guarded(NUMBER, convert)
 
 
 def _time_value(cell: str) -> str:

@@ -1,7 +1,6 @@
 """Well-known text (WKT): its grammar, and what can be read from a well-formed geometry.
 
-Apart from ``is_well_formed`` and ``well_formed``, the functions expect text that has passed the
-grammar, or null.
+A parameter named ``text`` may be anything. One named ``wkt`` must be well-formed, or null.
 """
 
 from loadgate.functions.sqltext import literal, matches, occurrences
@@ -62,7 +61,8 @@ def rings_close(text: str) -> str:
 def is_well_formed(text: str) -> str:
     """Whether the text is a point, a line, a polygon or a MULTI form. Shapes may self-cross."""
     has_rings = literal(r"(?i)\A\s*+(?:MULTI)?POLYGON")
-    return f"({matches(text, _GRAMMAR)} AND if({text} RLIKE {has_rings}, {rings_close(text)}, true))"
+    is_closed = f"if({text} RLIKE {has_rings}, {rings_close(text)}, true)"
+    return f"({matches(text, _GRAMMAR)} AND {is_closed})"
 
 
 def well_formed(text: str) -> str:
@@ -142,16 +142,17 @@ def planar_length(numbers: str, width: str) -> str:
     )
 
 
-def same_geometry(left: str, right: str) -> str:
-    """Whether two texts have one kind, nesting and coordinates; unfit text counts as null."""
+def meaning(text: str) -> str:
+    """A geometry's kind, nesting and coordinates, which spelling doesn't affect; null if unfit."""
+    vertices = f"if({kind(text)} = 'MULTIPOINT', '[^,]++', '[^(),]++')"
+    return (
+        f"CASE WHEN {is_well_formed(text)} THEN named_struct('kind', {kind(text)}, "
+        f"'nesting', regexp_replace({text}, {vertices}, ''), 'numbers', {coordinates(text)}) END"
+    )
 
-    def meaning(text: str) -> str:
-        marks = f"if({kind(text)} = 'MULTIPOINT', '[^,]++', '[^(),]++')"
-        return (
-            f"CASE WHEN {is_well_formed(text)} THEN named_struct('kind', {kind(text)}, "
-            f"'nesting', regexp_replace({text}, {marks}, ''), 'numbers', {coordinates(text)}) END"
-        )
 
+def same_geometry(left: str, right: str) -> str:
+    """Whether two texts have the same ``meaning``. Equal texts are not parsed."""
     return f"if({left} <=> {right}, true, {meaning(left)} <=> {meaning(right)})"
 
 
@@ -167,4 +168,4 @@ def conformity(its_kind: str, its_dimensions: str, wanted_kind: str) -> str:
 def point_of(wkt: str) -> str:
     """The first vertex as a struct of x and y; null for an EMPTY geometry."""
     vertex = first_vertex(wkt)
-    return f"CASE WHEN NOT {is_empty(wkt)} THEN named_struct('x', {vertex}[0], 'y', {vertex}[1]) END"
+    return f"if(NOT {is_empty(wkt)}, named_struct('x', {vertex}[0], 'y', {vertex}[1]), NULL)"

@@ -12,6 +12,7 @@ from loadgate.operators.routing import UPLOAD_ORDER
 from loadgate.operators.staging import ROW_KEY
 from loadgate.operators.target import with_lineage_column
 from loadgate.session import side_by_side
+from loadgate.sources.warehouse import Transaction
 from loadgate.sources.workspace import Workspace
 
 # The series in the batch names of the register's own rows, as in temp_17_target.
@@ -22,9 +23,13 @@ def add_lineage_column(spark: SparkSession, folder: str, output: str | None = No
     """Write all layers with a lineage column, adding it where it is missing. Returns their rows."""
     register = Register(spark, folder)
     stored = register.targets
-    change = register.warehouse(output).begin()
-    side_by_side(spark, lambda name: change.replace(name, with_lineage_column(stored[name])), stored)
-    prepared = change.commit()
+
+    def prepare_all(tables: Transaction) -> None:
+        side_by_side(
+            spark, lambda name: tables.replace(name, with_lineage_column(stored[name])), stored
+        )
+
+    prepared = register.warehouse(output).change(prepare_all)
 
     def describe(layer: Layer) -> DataFrame:
         return provenance.with_lineage(prepared[layer.name]).selectExpr(
@@ -65,11 +70,14 @@ def lineage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def undo_imports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take back each user's latest import of trees. Returns the trees that remain."""
-    transaction = Register(spark, folder).warehouse(output, TREES).begin()
-    with Workspace(spark) as work:
-        batches = work.save(provenance.latest_batches(transaction[TREES.name]), "batches")
-        delete_batches(transaction, TREES.name, batches)
-    return provenance.with_lineage(transaction.commit()[TREES.name]).selectExpr(
+
+    def undo(tables: Transaction) -> None:
+        with Workspace(spark) as work:
+            batches = work.save(provenance.latest_batches(tables[TREES.name]), "batches")
+            delete_batches(tables, TREES.name, batches)
+
+    remaining = Register(spark, folder).warehouse(output, TREES).change(undo)[TREES.name]
+    return provenance.with_lineage(remaining).selectExpr(
         "tree_id", "tree_code", "genus", "lineage.import_temp_table AS batch_name"
     )
 

@@ -14,7 +14,7 @@ from loadgate.operators.staging import ROW_KEY, cell_names
 from loadgate.operators.target import Target, struct_of
 from loadgate.session import side_by_side
 from loadgate.sources.tables import local_table
-from loadgate.sources.warehouse import Snapshot, Warehouse
+from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse
 from loadgate.sources.workspace import Workspace, write_table
 
 # What an uploaded row says about a tree, apart from which tree it is.
@@ -73,13 +73,11 @@ def insert_then_undo(spark: SparkSession, folder: str, output: str | None = None
     """Insert the backlog, then take back by their lineage the uploads that were meant as checks."""
     register = Register(spark, folder)
     warehouse = register.warehouse(output, TREES)
-    _merge_backlog(register, warehouse, merge.insert, TREE_KEY)
-    transaction = warehouse.begin()
+    series = _merge_backlog(register, warehouse, merge.insert, TREE_KEY).series
     checks = register.uploads.where("check_or_import IS DISTINCT FROM 'import'")
-    batches = checks.selectExpr(lineage.batch_name("upload_id", transaction.series))
-    merge.delete_batches(transaction, TREES.name, batches)
-    trees = register.trees_after(transaction.commit())
-    return trees.select("stored_id", "tree_code", "genus", "upload_id")
+    batches = checks.selectExpr(lineage.batch_name("upload_id", series))
+    undone = warehouse.change(lambda tables: merge.delete_batches(tables, TREES.name, batches))
+    return register.trees_after(undone).select("stored_id", "tree_code", "genus", "upload_id")
 
 
 def changed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,9 +119,10 @@ def _backlog(register: Register, key: Sequence[str]) -> DataFrame:
 def _merge_backlog(
     register: Register, warehouse: Warehouse, mode: Callable[..., Changes], key: Sequence[str]
 ) -> Snapshot:
-    transaction = warehouse.begin()
-    target = Target(TREES, transaction[TREES.name])
-    with Workspace(register.spark) as work:
-        changes = mode(target, _backlog(register, key), key, transaction.series, work)
-        merge.write_changes(transaction, TREES, changes)
-    return transaction.commit()
+    def apply(tables: Transaction) -> None:
+        target = Target(TREES, tables[TREES.name])
+        with Workspace(register.spark) as work:
+            changes = mode(target, _backlog(register, key), key, tables.series, work)
+            merge.write_changes(tables, TREES, changes)
+
+    return warehouse.change(apply)

@@ -14,7 +14,6 @@ from loadgate.operators.joins import union_all
 from loadgate.operators.keys import repeated_keys
 from loadgate.operators.merge import UnfitCell, append_cast_rows
 from loadgate.operators.profiles import cast_cells
-from loadgate.operators.target import Target
 from loadgate.plans.importer import recorded_outcomes
 from loadgate.session import side_by_side
 from loadgate.sources.warehouse import Snapshot
@@ -50,17 +49,13 @@ def write_target_atomic(spark: SparkSession, folder: str, output: str | None = N
         )
 
     def try_append(rows: DataFrame, work: Workspace) -> bool:
-        transaction = warehouse.begin()
         try:
-            append_cast_rows(transaction, Target(INSPECTIONS, transaction[name]), rows, work)
+            warehouse.change(lambda tables: append_cast_rows(tables, INSPECTIONS, rows, work))
         except UnfitCell:
             return False
-        transaction.commit()
         return True
 
-    first = warehouse.begin()
-    first.replace(name, register.targets[name])
-    first.commit()
+    warehouse.change(lambda tables: tables.replace(name, register.targets[name]))
     looks = [look(0, True)]
     with Workspace(spark) as work:
         cast = cast_cells(register.clean("staged_inspections"), register.target(INSPECTIONS))
@@ -81,7 +76,7 @@ def import_resume_after_stop(
         pieces, uploads = register.open_files(register.file_uploads(TREES, "town/planting"), work)
         first_run = register.importer(results)
         committed = first_run.run(pieces, uploads.where(is_early))
-        first_run.prepare(pieces, uploads)
+        first_run.write(first_run.warehouse.begin(), pieces, uploads)
         # The first run ends here with its last rows written, but not committed.
         tables = register.importer(results).run(pieces, uploads)
     return _outcomes_with_rows(register, tables, TREES).selectExpr(

@@ -16,7 +16,7 @@ from loadgate.session import prepare, side_by_side, together
 from loadgate.sources.archive import file_uploads, restore_files
 from loadgate.sources.delimited import read_files
 from loadgate.sources.tables import ParquetTables
-from loadgate.sources.warehouse import Snapshot, Warehouse
+from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse
 from loadgate.sources.workspace import Workspace, new_folder
 
 TREES = Layer("trees", "tree_id", "POINT")
@@ -107,11 +107,13 @@ class Register:
 
     def warehouse(self, output: str | None, *layers: Layer) -> Warehouse:
         """The warehouse in ``output``. Layers that it lacks start from the register's tables."""
+
+        def adopt_layers(tables: Transaction) -> None:
+            new = [layer.name for layer in layers if layer.name not in tables]
+            side_by_side(self.spark, lambda name: tables.adopt(name, self.targets.path(name)), new)
+
         warehouse = Warehouse(self.spark, self.output(output))
-        start = warehouse.begin()
-        if names := [layer.name for layer in layers if layer.name not in start]:
-            side_by_side(self.spark, lambda name: start.adopt(name, self.targets.path(name)), names)
-            start.commit()
+        warehouse.change(adopt_layers)
         return warehouse
 
     def importer(self, output: str | None) -> Importer:

@@ -78,7 +78,7 @@ def learn_leaf_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_crown_rule(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag crown widths that pass every format check but don't suit the girth, as in centimetres."""
+    """Flag well-formed crown widths that don't suit the girth, such as those in a wrong unit."""
     register = Register(spark, folder)
     line = learning.fit_line(register.targets[INSPECTIONS.name], "girth_cm", "crown_m")
     measured = (

@@ -9,10 +9,11 @@ from loadgate.config import Rule, read_rules
 from loadgate.functions.sqltext import matches
 from loadgate.jobs.register import STAGED_TABLES, TREES, Register
 from loadgate.operators import reports
+from loadgate.operators.checks import Check
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.quarantine import split_rows
-from loadgate.operators.rules import RuleBook, SqlFunction
-from loadgate.operators.staging import ROW_KEY, cell_column, cell_names, stage_all_cells
+from loadgate.operators.rules import Findings, RuleBook, SqlFunction
+from loadgate.operators.staging import ROW_KEY, Staged, cell_column, cell_names, stage_all_cells
 from loadgate.session import side_by_side
 from loadgate.sources.workspace import Workspace
 
@@ -33,9 +34,15 @@ SAMPLE_CHANCE = 0.1
 def violation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which rows break which rules: per upload and failed rule, the counts and the row ids."""
     register, work = Register(spark, folder), Workspace(spark)
-    rules = register.config.rules
-    failures = side_by_side(spark, lambda table: _failures(register, table, work), STAGED_TABLES)
-    return reports.violation_report(union_all(failures), rules, work)
+    _, _, findings = _check_all_tables(register, work)
+    return reports.violation_report(findings.failures, register.config.rules, work)
+
+
+def skipped_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules that each upload was not held to, because they are broken for it, and why."""
+    register = Register(spark, folder)
+    rows, checks, findings = _check_all_tables(register, Workspace(spark))
+    return reports.skipped_rules(rows.distinct(), register.config, checks, findings.skipped)
 
 
 def rule_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,16 +117,9 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = N
 
 def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Week by week, how often each rule was applied and how often it failed."""
-    register, work = Register(spark, folder), Workspace(spark)
-    config, book = register.config, register.book
-
-    def count(table: str) -> DataFrame:
-        staged = register.stage(table, config, work)
-        checks = book.checks(config, staged.destinations)
-        return reports.failure_counts(staged.rows, checks, book.evaluate(staged.rows, checks, work))
-
-    counts = union_all(side_by_side(spark, count, STAGED_TABLES))
-    return reports.weekly_trend(counts, register.uploads, config.rules)
+    register = Register(spark, folder)
+    counts = reports.failure_counts(*_check_all_tables(register, Workspace(spark)))
+    return reports.weekly_trend(counts, register.uploads, register.config.rules)
 
 
 def sampled_rule_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +130,22 @@ def sampled_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sampled_failure_shares(staged.rows, checks, register.book, work, SAMPLE_CHANCE)
 
 
+def _check_all_tables(
+    register: Register, work: Workspace
+) -> tuple[DataFrame, list[Check], Findings]:
+    """The upload and destination of every staged row, their checks, and what these found."""
+    spark, config, book = register.spark, register.config, register.book
+    tables = side_by_side(spark, lambda name: register.stage(name, config, work), STAGED_TABLES)
+    checks = book.checks(config, {item for staged in tables for item in staged.destinations})
+
+    def evaluate(staged: Staged) -> Findings:
+        own = [check for check in checks if check.is_for(staged.destinations)]
+        return book.evaluate(staged.rows, own, work)
+
+    rows = union_all([staged.rows.select("upload_id", "destination_id") for staged in tables])
+    return rows, checks, Findings.merge(side_by_side(spark, evaluate, tables))
+
+
 def _failures(
     register: Register,
     table: str,

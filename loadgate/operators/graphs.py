@@ -49,7 +49,8 @@ def losing_claimants(claims: DataFrame, queue_length: int, work: Workspace) -> D
     def losers_of(contests: DataFrame) -> DataFrame:
         # All claims with the same rivals are one contest, so a huge file sent twice is one row.
         distinct = contests.where("size(rivals) > 1").select("block", "rivals").distinct()
-        return work.save(distinct.groupBy("block").applyInArrow(settle, "position BIGINT"), "losers")
+        losers = distinct.groupBy("block").applyInArrow(settle, "position BIGINT")
+        return work.save(losers, "losers")
 
     contests = claims.groupBy("claim", F.expr(f"{_block('position')} AS block")).agg(
         F.expr("sort_array(collect_set(position)) AS rivals")
@@ -63,10 +64,12 @@ def losing_claimants(claims: DataFrame, queue_length: int, work: Workspace) -> D
     barred = local_table(work.spark, [], "block BIGINT, rivals ARRAY<BIGINT>")
     while True:
         losers = losers_of(contests.select("block", "rivals").union(barred))
-        won = spread.join(losers, "position", "anti").groupBy("claim").agg(F.min("block").alias("won"))
-        # To lose to an earlier block is to meet position 0, which always wins.
+        winners = spread.join(losers, "position", "anti")
+        won = winners.groupBy("claim").agg(F.min("block").alias("won"))
         late = look_up(spread, won, ["claim"], "inner").where("won < block")
-        late = work.save(late.selectExpr("block", "array(0, position) AS rivals").distinct(), "barred")
+        # To lose to an earlier block is to meet position 0, which always wins.
+        late = late.selectExpr("block", "array(0, position) AS rivals").distinct()
+        late = work.save(late, "barred")
         if late.union(barred).groupBy("rivals").count().where("count = 1").isEmpty():
             return losers
         barred = late
@@ -139,16 +142,18 @@ def connected_groups(links: DataFrame, work: Workspace) -> DataFrame:
                 leader[second] = first
         if leader:
             columns = zip(*((member[1], *find(member)) for member in list(leader)))
-            yield pa.record_batch(
-                [pa.array(column, pa.int64()) for column in columns], names=["node", "rank", "other"]
-            )
+            arrays = [pa.array(column, pa.int64()) for column in columns]
+            yield pa.record_batch(arrays, names=["node", "rank", "other"])
 
     labels = None
     links = work.save(links.where("node <> other").distinct(), "links")
     for seed in count():
         tasks = max(1, math.ceil(links.count() / TASK_LINKS))
         ranked = links.selectExpr(
-            f"xxhash64(node, {seed}) AS rank", "node", f"xxhash64(other, {seed}) AS other_rank", "other"
+            f"xxhash64(node, {seed}) AS rank",
+            "node",
+            f"xxhash64(other, {seed}) AS other_rank",
+            "other",
         )
         stars = ranked.repartition(tasks, "node", "other").mapInArrow(
             join_up, "node BIGINT, rank BIGINT, other BIGINT"
@@ -168,4 +173,5 @@ def _followed(labels: DataFrame | None, moves: DataFrame) -> DataFrame:
     if labels is None:
         return moves
     onward = moves.selectExpr("node AS label", "label AS onward")
-    return labels.join(onward, "label", "left").selectExpr("node", "coalesce(onward, label) AS label")
+    moved = labels.join(onward, "label", "left")
+    return moved.selectExpr("node", "coalesce(onward, label) AS label")

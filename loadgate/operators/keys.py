@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from loadgate.functions.sqltext import quoted
 from loadgate.operators.joins import look_up
 
+# The names of the columns that make up a key.
+Key = tuple[str, ...]
+
 
 def is_complete(key: Sequence[str]) -> str:
     """Whether a key holds no null. Only such keys match or conflict in a merge."""
@@ -79,7 +82,7 @@ def stored_duplicates(
     stored_key: Sequence[str],
     primary_key: str,
 ) -> DataFrame:
-    """The rows whose loose key is stored, with its ``stored_rows`` and their lowest ``stored_id``."""
+    """The rows whose loose key is stored, with its ``stored_rows`` and lowest ``stored_id``."""
     held = stored.groupBy(F.expr(f"{loose_key(stored_key)} AS _loose")).agg(
         F.expr("count(*) AS stored_rows"), F.expr(f"min({primary_key}) AS stored_id")
     )

@@ -21,6 +21,7 @@ from loadgate.operators.ordering import number_rows
 from loadgate.operators.routing import SOURCE_ORDER
 from loadgate.operators.staging import ROW_KEY
 from loadgate.operators.target import Target, sent, struct_of, with_lineage_column
+from loadgate.session import together
 from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Transaction
 from loadgate.sources.workspace import Workspace
@@ -49,8 +50,11 @@ def with_new_keys(
     rows: DataFrame, target: Target, work: Workspace, order: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
     """Give rows a ``new_key`` each: the next ones after the highest stored, without gaps."""
-    numbered, _ = number_rows(rows, order, "new_key", work)
-    highest = target.rows.selectExpr(f"max({target.primary_key})").first()[0] or 0
+    (numbered, _), highest = together(
+        work.spark,
+        lambda: number_rows(rows, order, "new_key", work),
+        lambda: target.rows.selectExpr(f"max({target.primary_key})").first()[0] or 0,
+    )
     key_type = target.types[target.layer.primary_key].simpleString()
     return numbered.withColumn("new_key", F.expr(f"CAST(new_key + {highest} AS {key_type})"))
 
@@ -164,18 +168,19 @@ def write_changes(transaction: Transaction, layer: Layer, changes: Changes) -> N
 
 
 def append_cast_rows(
-    transaction: Transaction, target: Target, rows: DataFrame, work: Workspace
+    transaction: Transaction, layer: Layer, rows: DataFrame, work: Workspace
 ) -> None:
     """Append the result of ``cast_cells`` as it is, with new keys but no key check or lineage.
 
     The first unfit cell fails the write with ``UnfitCell``, and the table gains nothing.
     """
+    target = Target(layer, transaction[layer.name])
     complaint = "concat('Row ', row_no, ' of upload ', upload_id, ' is unfit in ', unfit_columns)"
     values = {name: quoted(name) for name in rows.columns}
     guarded = f"if(unfit_columns IS NULL, {added_row(target, values)}, raise_error({complaint}))"
     keyed = with_new_keys(rows, target, work, ROW_KEY).selectExpr(f"{guarded} AS row")
     try:
-        transaction.append(target.layer.name, keyed.select("row.*"))
+        transaction.append(layer.name, keyed.select("row.*"))
     except PySparkException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise

@@ -5,11 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.config import Rule
+from loadgate.config import Configuration, Rule
 from loadgate.functions import conditions
-from loadgate.operators.joins import union_all
+from loadgate.operators.checks import Check
 from loadgate.operators.ordering import sorted_lists
-from loadgate.operators.rules import Check, Findings, RuleBook
+from loadgate.operators.rules import Findings, RuleBook
 from loadgate.session import side_by_side
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
@@ -18,6 +18,7 @@ from loadgate.sources.workspace import Workspace
 WEEK_START = "trunc(date(submitted_at), 'week') AS week_start"
 
 _PER_RULE = ["upload_id", "rule_id"]
+_BINDING = "destination_id BIGINT, rule_id BIGINT"
 
 
 def rule_texts(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
@@ -62,10 +63,33 @@ def summarize_ids(offenders: DataFrame, uploads: DataFrame, work: Workspace) ->
 def coverage(uploads: DataFrame, checks: Sequence[Check], skipped: DataFrame) -> DataFrame:
     """Uploads with a ``destination_id``, once for each ``rule_id`` that ran on them unbroken."""
     pairs = ((item, check.rule.rule_id) for check in checks for item in check.destination_ids)
-    bound = local_table(uploads.sparkSession, pairs, "destination_id BIGINT, rule_id BIGINT")
+    bound = local_table(uploads.sparkSession, pairs, _BINDING)
     return uploads.join(F.broadcast(bound), "destination_id").join(skipped, _PER_RULE, "anti")
 
 
+def skipped_rules(
+    uploads: DataFrame, config: Configuration, checks: Sequence[Check], skipped: DataFrame
+) -> DataFrame:
+    """Uploads with a ``destination_id``, once for each of their rules that could not be applied.
+
+    The ``reason`` is that the rule is ``invalid`` for the destination, or that it ``raises``.
+    """
+    bound = {(item, check.rule.rule_id) for check in checks for item in check.destination_ids}
+    configured = {
+        (destination_id, rule.rule_id)
+        for destination_id, destination in config.destinations.items()
+        for rule in config.rules_for(destination)
+    }
+    invalid = local_table(uploads.sparkSession, configured - bound, _BINDING)
+    return (
+        uploads.join(F.broadcast(invalid), "destination_id")
+        .selectExpr(*_PER_RULE, "'invalid' AS reason")
+        .union(skipped.selectExpr(*_PER_RULE, "'raises'"))
+        .join(rule_texts(uploads.sparkSession, config.rules), "rule_id")
+        .select(*_PER_RULE, "rule_code", "reason")
+    )
+
+
 def failure_counts(rows: DataFrame, checks: Sequence[Check], findings: Findings) -> DataFrame:
     """Per upload and rule that ran on it: ``rows_checked`` and ``rows_failed``."""
     sizes = rows.groupBy("upload_id", "destination_id").agg(F.expr("count(*) AS rows_checked"))
@@ -112,13 +136,13 @@ def sampled_failure_shares(
         and not (check.is_row_local and conditions.cannot_raise(check.condition, check.cells))
     ]
     runs = [(rows, risky), (rows.where(is_drawn), [item for item in checks if item not in risky])]
-    found = side_by_side(work.spark, lambda run: book.evaluate(*run, work), runs)
-    failures = union_all([findings.failures for findings in found]).where(is_drawn)
+    findings = Findings.merge(side_by_side(work.spark, lambda run: book.evaluate(*run, work), runs))
+    failures = findings.failures.where(is_drawn)
     sizes = rows.groupBy("upload_id", "destination_id").agg(
         F.expr("count(*) AS covered"), F.expr(f"count_if({is_drawn}) AS drawn")
     )
     return (
-        coverage(sizes, checks, union_all([findings.skipped for findings in found]))
+        coverage(sizes, checks, findings.skipped)
         .groupBy("rule_id")
         .agg(F.expr("sum(covered) AS rows_covered"), F.expr("sum(drawn) AS rows_sampled"))
         .join(failures.groupBy("rule_id").count(), "rule_id", "left")

@@ -19,7 +19,9 @@ from loadgate.sources.tables import local_table
 UPLOAD_ORDER = ("submitted_at", "upload_id")
 SOURCE_ORDER = (*UPLOAD_ORDER, "row_no")
 
-_LIST_ATTRIBUTES = {"target_fields", "duplicate_check_fields", "geometry_columns", "kept_columns"}
+_ATTRIBUTE_TYPES = {"destination_id": "BIGINT"} | dict.fromkeys(
+    ["target_fields", "duplicate_check_fields", "geometry_columns", "kept_columns"], "ARRAY<STRING>"
+)
 
 
 def with_schema(uploads: DataFrame) -> DataFrame:
@@ -31,13 +33,12 @@ def with_schema(uploads: DataFrame) -> DataFrame:
 def with_destination(
     uploads: DataFrame, config: Configuration, attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each upload's ``destination_id`` and chosen attributes; all null without a destination."""
+    """Add each upload's ``destination_id`` and chosen attributes, or nulls if it has none."""
     names = ["destination_id", *SCOPE, *attributes]
-    types = [f"{name} {'ARRAY<STRING>' if name in _LIST_ATTRIBUTES else 'STRING'}" for name in names]
     destinations = local_table(
         uploads.sparkSession,
         ([getattr(item, name) for name in names] for item in config.destinations.values()),
-        ", ".join(["destination_id BIGINT", *types[1:]]),
+        ", ".join(f"{name} {_ATTRIBUTE_TYPES.get(name, 'STRING')}" for name in names),
     )
     return with_schema(uploads).join(F.broadcast(destinations), list(SCOPE), "left")
 

@@ -1,14 +1,15 @@
 """Evaluate rules that are stored as SQL text against staged rows.
 
-All rules that look at one row only share a single scan. A rule that reads another table becomes a
-join of its own. A broken rule never stops the others: one that Spark cannot analyse is left out,
-and one that raises an error is skipped for just the uploads on whose rows it does.
+A broken rule never stops the others. One that Spark cannot analyse is left out, and one that raises
+an error is skipped for just the uploads on whose rows it does. Most such errors are caught row by
+row; if one gets out and fails the job, the rules are run again one by one.
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException, PySparkException, PythonException
@@ -18,22 +19,19 @@ from pyspark.sql import functions as F
 
 from loadgate.config import Configuration, Destination, Rule
 from loadgate.functions import conditions
-from loadgate.functions.conditions import POSITION, SINCE
 from loadgate.functions.formats import register_is_type
 from loadgate.functions.sqltext import one_of, quoted
+from loadgate.operators.checks import VERDICT, Check, CheckPlans
 from loadgate.operators.joins import look_up, union_all
-from loadgate.operators.staging import cell_column
 from loadgate.session import prepare, side_by_side
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
 
-_VERDICTS = "upload_id BIGINT, row_no BIGINT, row_id STRING, rule_id BIGINT, pairs BIGINT, "
-_VERDICTS += "raised BOOLEAN"
-_ROW = "struct(upload_id, row_no, row_id)"
-
 # SQLSTATE classes that blame a condition or its data, and not the cluster: unsupported feature,
 # cardinality, data exception, external routine, syntax, and raise_error.
-_RULE_ERROR_STATES = ("0A", "21", "22", "38", "39", "42", "P0")
+_RULE_ERROR_STATES = ("0A", "21", "22", "38", "39", "426", "P0")
+
+_TRIAL = "rule_id BIGINT, rule_code STRING, status STRING, failing_rows BIGINT, error_text STRING"
 
 
 @dataclass(frozen=True)
@@ -45,32 +43,6 @@ class SqlFunction:
     body: str
 
 
-@dataclass(frozen=True)
-class Check:
-    """A rule that Spark can analyse, given the cells that its destinations let it see.
-
-    ``destination_ids`` is None if the check is for every row. ``growing`` names the tables that
-    the condition sees as they were at each row's ``position``.
-    """
-
-    rule: Rule
-    condition: str
-    cells: tuple[str, ...]
-    tables: tuple[str, ...]
-    destination_ids: tuple[int, ...] | None = None
-    growing: tuple[str, ...] = ()
-
-    @property
-    def is_row_local(self) -> bool:
-        return self.rule.join_table is None and not conditions.has_subquery(self.condition)
-
-    @property
-    def applies(self) -> str:
-        if self.destination_ids is None:
-            return "row_no IS NOT NULL"
-        return one_of("destination_id", self.destination_ids)
-
-
 @dataclass(frozen=True)
 class Findings:
     """What rules found.
@@ -80,24 +52,37 @@ class Findings:
     and ``rule_id`` of rules that raised an error; these have no failures.
     """
 
-    failures: DataFrame
-    skipped: DataFrame
+    verdicts: DataFrame
+    any_raised: bool
+
+    @staticmethod
+    def merge(parts: Sequence["Findings"]) -> "Findings":
+        """Findings on several sets of rows. A rule that raised in one is skipped in all."""
+        verdicts = union_all([part.verdicts for part in parts])
+        return Findings(verdicts, any(part.any_raised for part in parts))
 
+    @property
+    def skipped(self) -> DataFrame:
+        raised = self.verdicts.where("raised" if self.any_raised else "false")
+        return raised.select("upload_id", "rule_id").distinct()
 
-class InvalidRule(ValueError):
-    """A condition doesn't parse, isn't a predicate or names something that isn't available."""
+    @property
+    def failures(self) -> DataFrame:
+        found = self.verdicts.drop("raised")
+        if not self.any_raised:
+            return found
+        return look_up(found, self.skipped, ["upload_id", "rule_id"], "anti")
 
 
-class _RuleRaised(Exception):
-    """A Spark job failed because a condition raised an error."""
+class BrokenRule(ValueError):
+    """A condition cannot be analysed, or has raised an error that failed a job."""
 
 
 class RuleBook:
     """The tables and functions that conditions may use, and the means to evaluate them.
 
-    ``lookups`` are reference lists. ``targets`` are tables that grow with the data; a rule asks
-    these once per distinct combination of cells, so that no frequent value can skew the join.
-    ``functions`` are ``SqlFunction`` objects or UDFs, by the name that conditions call.
+    ``lookups`` are short lists, and ``targets`` are tables that grow with the data. ``functions``
+    are ``SqlFunction`` objects or UDFs, by the name that conditions call.
     """
 
     def __init__(
@@ -108,8 +93,7 @@ class RuleBook:
         functions: Mapping[str, SqlFunction | Callable] | None = None,
     ):
         self.spark = prepare(spark)
-        self._lookups = lookups or {}
-        self._targets = targets or {}
+        self._plans = CheckPlans(spark, lookups or {}, targets or {})
         register_is_type(spark)
         for name, function in (functions or {}).items():
             if isinstance(function, SqlFunction):
@@ -122,26 +106,26 @@ class RuleBook:
 
     def with_targets(self, targets: Mapping[str, DataFrame]) -> "RuleBook":
         """The same book over another state of the target tables."""
-        book = object.__new__(RuleBook)
-        book.spark, book._lookups, book._targets = self.spark, self._lookups, targets
+        book = copy(self)
+        book._plans = replace(self._plans, targets=targets)
         return book
 
     def bind(self, rule: Rule, columns: Iterable[str]) -> Check:
-        """The check of a rule for rows that have these cells. Raises ``InvalidRule``."""
-        text = rule.rule_condition
+        """The check of a rule for rows that have these cells.
+
+        Raises ``BrokenRule`` if the condition doesn't parse, isn't a predicate, or names a column,
+        function or table that isn't available.
+        """
+        text, known = rule.rule_condition, [*self._plans.lookups, *self._plans.targets]
         if not conditions.is_self_contained(text):
-            raise InvalidRule("The brackets of the condition don't pair up.")
-        known = [*self._lookups, *self._targets]
-        tables = conditions.mentioned_tables(text, known)
-        if rule.join_table is not None:
-            if rule.join_table not in known:
-                raise InvalidRule(f"The join table {rule.join_table!r} is not available.")
-            tables = tuple(dict.fromkeys((*tables, rule.join_table)))
-        check = Check(rule, text, conditions.mentioned_columns(text, columns), tables)
-        if problem := self._problem(check):
-            raise InvalidRule(problem)
-        respelled = replace(check, condition=conditions.with_scalable_lookups(text))
-        return check if respelled == check or self._problem(respelled) else respelled
+            raise BrokenRule("The brackets of the condition don't pair up.")
+        if rule.join_table not in (None, *known):
+            raise BrokenRule(f"The join table {rule.join_table!r} is not available.")
+        tables = {*conditions.mentioned_tables(text, known), rule.join_table} - {None}
+        check = Check(rule, text, conditions.mentioned_columns(text, columns), (*sorted(tables),))
+        with _blaming_rules():
+            self._plans.analyse(check)
+        return self._respelled(check, growing=()) or check
 
     def checks(
         self,
@@ -151,35 +135,25 @@ class RuleBook:
     ) -> list[Check]:
         """The destinations' rules, each for those destinations that keep the cells it needs."""
         users: dict[tuple[Rule, tuple[str, ...]], list[int]] = defaultdict(list)
-        for destination in destinations:
+        for destination in sorted(destinations, key=lambda item: item.destination_id):
             kept = sorted(destination.kept_columns)
             for rule in filter(wanted, config.rules_for(destination)):
                 cells = conditions.mentioned_columns(rule.rule_condition, kept)
                 users[rule, cells].append(destination.destination_id)
-
-        def bind_if_valid(case: tuple[Rule, tuple[str, ...]]) -> Check | None:
-            try:
-                return replace(self.bind(*case), destination_ids=tuple(users[case]))
-            except InvalidRule:
-                return None
-
-        return [check for check in side_by_side(self.spark, bind_if_valid, users) if check]
+        bound = side_by_side(self.spark, lambda case: self._try_bind(*case), users)
+        return [
+            replace(check, destination_ids=tuple(ids))
+            for check, ids in zip(bound, users.values(), strict=True)
+            if isinstance(check, Check)
+        ]
 
     def dated(self, check: Check, growing: Collection[str]) -> Check | None:
         """The check as it sees tables that gain rows in the same pass; None if it cannot."""
         growing = tuple(name for name in check.tables if name in growing)
-        if not growing:
-            return check
-        condition = conditions.with_scalable_lookups(check.rule.rule_condition, growing)
-        dated = replace(check, condition=condition, growing=growing)
-        return None if condition is None or self._problem(dated) else dated
+        return self._respelled(check, growing) if growing else check
 
     def evaluate(
-        self,
-        rows: DataFrame,
-        checks: Sequence[Check],
-        work: Workspace,
-        partners: str | None = None,
+        self, rows: DataFrame, checks: Sequence[Check], work: Workspace, partners: str | None = None
     ) -> Findings:
         """Run checks on staged rows.
 
@@ -190,82 +164,91 @@ class RuleBook:
         def save(verdicts: DataFrame) -> DataFrame:
             return work.save(verdicts, "verdicts")
 
-        def without_culprits(check: Check, error: str) -> DataFrame:
+        def without_culprits(check: Check) -> DataFrame:
             culprits = self._raising_uploads(rows.where(check.applies), check)
             others = rows.where(f"NOT {one_of('upload_id', culprits)}")
             marks = [(upload, None, None, check.rule.rule_id, 0, True) for upload in culprits]
-            return save(self._verdicts(others, [check], partners=partners)).unionByName(
-                local_table(self.spark, marks, _VERDICTS), allowMissingColumns=True
+            return save(self._plans.verdicts(others, [check], partners)).unionByName(
+                local_table(self.spark, marks, VERDICT), allowMissingColumns=True
             )
 
-        verdicts = self._run(rows, checks, save, without_culprits, partners)
-        raised = verdicts.where("raised").select("upload_id", "rule_id")
-        failures = verdicts.drop("raised")
-        if raised.isEmpty():
-            return Findings(failures, raised.limit(0))
-        skipped = raised.distinct()
-        return Findings(look_up(failures, skipped, ["upload_id", "rule_id"], "anti"), skipped)
+        saved, failed = self._run(rows, checks, save, partners)
+        verdicts = union_all([*saved, *side_by_side(self.spark, without_culprits, failed)])
+        return Findings(verdicts, any_raised=not verdicts.where("raised").isEmpty())
 
     def try_out(self, rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
         """Try rules on all rows as one batch: ``ok`` with a count, ``invalid`` or ``raises``."""
-        results: dict[int, tuple] = {}
 
-        def bind_or_record(rule: Rule) -> Check | None:
-            try:
-                return self.bind(rule, columns)
-            except InvalidRule as error:
+        def count(verdicts: DataFrame) -> list:
+            example = F.expr("min(if(raised, upload_id, NULL))")
+            totals = verdicts.groupBy("rule_id").agg(F.count("*"), F.count_if("raised"), example)
+            return totals.collect()
+
+        results = {rule.rule_id: ("ok", 0, None) for rule in rules}
+        bound = side_by_side(self.spark, lambda rule: self._try_bind(rule, columns), rules)
+        for rule, error in zip(rules, bound, strict=True):
+            if isinstance(error, BrokenRule):
                 results[rule.rule_id] = ("invalid", None, str(error))
-                return None
-
-        def count(verdicts: DataFrame) -> DataFrame:
-            tally = [F.count("*"), F.count_if("raised"), F.expr("min(if(raised, upload_id, NULL))")]
-            for rule_id, found, errors, upload_id in verdicts.groupBy("rule_id").agg(*tally).collect():
-                text = f"The condition raises an error on {errors} rows, first in upload {upload_id}."
-                results[rule_id] = ("raises", None, text) if errors else ("ok", found, None)
-            return verdicts
-
-        def record(check: Check, error: str) -> DataFrame:
-            results[check.rule.rule_id] = ("raises", None, error)
-            return self._verdicts(rows, [])
-
-        checks = [check for check in side_by_side(self.spark, bind_or_record, rules) if check]
-        self._run(rows, checks, count, record)
-        return local_table(
-            self.spark,
-            ((r.rule_id, r.rule_code, *results.get(r.rule_id, ("ok", 0, None))) for r in rules),
-            "rule_id BIGINT, rule_code STRING, status STRING, failing_rows BIGINT, error_text STRING",
-        )
+        checks = [item for item in bound if isinstance(item, Check)]
+        counted, failed = self._run(rows, checks, count)
+        for rule_id, found, errors, upload_id in (row for part in counted for row in part):
+            text = f"The condition raises an error on {errors} rows, first in upload {upload_id}."
+            results[rule_id] = ("raises", None, text) if errors else ("ok", found, None)
+        for check, error in failed.items():
+            results[check.rule.rule_id] = ("raises", None, str(error))
+        trials = ((rule.rule_id, rule.rule_code, *results[rule.rule_id]) for rule in rules)
+        return local_table(self.spark, trials, _TRIAL)
+
+    def _try_bind(self, rule: Rule, columns: Iterable[str]) -> Check | BrokenRule:
+        try:
+            return self.bind(rule, columns)
+        except BrokenRule as error:
+            return error
+
+    def _respelled(self, check: Check, growing: tuple[str, ...]) -> Check | None:
+        condition = conditions.with_scalable_lookups(check.rule.rule_condition, growing)
+        if condition is None:
+            return None
+        respelled = replace(check, condition=condition, growing=growing)
+        try:
+            if respelled != check:
+                with _blaming_rules():
+                    self._plans.analyse(respelled)
+        except BrokenRule:
+            return None
+        return respelled
 
     def _run(
         self,
         rows: DataFrame,
         checks: Sequence[Check],
-        action: Callable[[DataFrame], DataFrame],
-        last_resort: Callable[[Check, str], DataFrame],
+        action: Callable[[DataFrame], object],
         partners: str | None = None,
-    ) -> DataFrame:
-        """Run ``action`` on the verdicts of all checks at once or, if one raises, one by one."""
-
-        def alone(check: Check) -> DataFrame:
-            for guarded in (False, True) if self._can_guard(check) else (False,):
-                try:
-                    with _blaming_rules():
-                        return action(self._verdicts(rows, [check], guarded, partners))
-                except _RuleRaised as raised:
-                    error = str(raised)
-            return last_resort(check, error)
+    ) -> tuple[list, dict[Check, BrokenRule]]:
+        """Run ``action`` on the verdicts of all checks at once or, if that fails, one by one.
 
-        try:
-            with _blaming_rules():
-                return action(self._verdicts(rows, checks, partners=partners))
-        except _RuleRaised:
-            return union_all(side_by_side(self.spark, alone, checks))
+        Returns the action's results, and the error of each check that not even a guard got through.
+        """
 
-    def _can_guard(self, check: Check) -> bool:
-        """A guard hides a join's keys from the optimizer and the null of an IN subquery from us."""
-        if check.rule.join_table is not None:
-            return check.rule.join_table in self._lookups
-        return not check.is_row_local and not conditions.has_in_subquery(check.condition)
+        def attempt(group: Sequence[Check], guarded: bool = False) -> object:
+            try:
+                with _blaming_rules():
+                    return action(self._plans.verdicts(rows, group, partners, guarded))
+            except BrokenRule as error:
+                return error
+
+        def alone(check: Check) -> object:
+            result = attempt([check])
+            if isinstance(result, BrokenRule) and self._plans.can_guard(check):
+                return attempt([check], guarded=True)
+            return result
+
+        at_once = attempt(checks)
+        if not isinstance(at_once, BrokenRule):
+            return [at_once], {}
+        results = dict(zip(checks, side_by_side(self.spark, alone, checks), strict=True))
+        failed = {check: item for check, item in results.items() if isinstance(item, BrokenRule)}
+        return [item for check, item in results.items() if check not in failed], failed
 
     def _raising_uploads(self, rows: DataFrame, check: Check) -> list[int]:
         """Find by halving the uploads on which a check raises where no guard can catch it."""
@@ -274,173 +257,30 @@ class RuleBook:
             return []
         try:
             with _blaming_rules():
-                self._verdicts(rows, [check]).write.format("noop").mode("append").save()
+                self._plans.verdicts(rows, [check]).write.format("noop").mode("append").save()
             return []
-        except _RuleRaised:
+        except BrokenRule:
             if low == high:
                 return [low]
         halves = (rows.where(f"upload_id {side} {(low + high) // 2}") for side in ("<=", ">"))
         return [upload for half in halves for upload in self._raising_uploads(half, check)]
 
-    def _verdicts(
-        self,
-        rows: DataFrame,
-        checks: Sequence[Check],
-        guarded: bool = False,
-        partners: str | None = None,
-    ) -> DataFrame:
-        """One row per staged row and check that it fails or makes raise."""
-        local = [check for check in checks if check.is_row_local]
-        cells = {name for check in local for name in check.cells}
-        can_share = len({name.lower() for name in cells}) == len(cells)
-        groups = [local] if local and can_share else [[check] for check in local]
-        parts = [self._row_local_verdicts(rows, group) for group in groups]
-        parts += [
-            self._joined_verdicts(rows, check, guarded, partners is not None)
-            for check in checks
-            if not check.is_row_local
-        ]
-        if parts:
-            return union_all(parts)
-        extra = f", partner {self._table(partners).schema.simpleString()}" if partners else ""
-        return local_table(self.spark, [], _VERDICTS + extra)
-
-    def _row_local_verdicts(self, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-        subjects = rows.selectExpr(
-            f"{_ROW} AS _subject",
-            *(f"{check.applies} AS _applies_{i}" for i, check in enumerate(checks)),
-            *_as_cells({name for check in checks for name in check.cells}),
-        )
-        # Spark shares no subexpression between CASE branches, so none escapes its guard.
-        states = ", ".join(
-            f"CASE WHEN _applies_{i} THEN {_guarded(check.condition)} END"
-            for i, check in enumerate(checks)
-        )
-        rule_ids = ", ".join(f"{check.rule.rule_id}L" for check in checks)
-        return self._sql(
-            f"SELECT _subject.*, array({rule_ids})[place] AS rule_id, 1L AS pairs, "
-            "state = 2 AS raised FROM ("
-            "SELECT _subject, posexplode_outer(states) AS (place, state) FROM ("
-            f"SELECT _subject, array({states}) AS states FROM _subjects o)) WHERE state > 0",
-            {"_subjects": subjects},
-        )
-
-    def _joined_verdicts(
-        self, rows: DataFrame, check: Check, guarded: bool, partners: bool
-    ) -> DataFrame:
-        rows = rows.where(check.applies)
-        inputs = [*map(cell_column, check.cells), *(["position"] if check.growing else [])]
-        visible = [*_as_cells(check.cells), *([f"position AS {POSITION}"] if check.growing else [])]
-        if inputs and any(name in self._targets for name in check.tables):
-            questions = rows.select(*inputs).distinct()
-            subjects = questions.selectExpr(f"struct({', '.join(inputs)}) AS _subject", *visible)
-            found = look_up(rows, self._ask(subjects, check, guarded, partners), inputs, "inner")
-        else:
-            subjects = rows.selectExpr(f"{_ROW} AS _subject", *visible)
-            found = self._ask(subjects, check, guarded, partners)
-        rule_id = f"{check.rule.rule_id}L AS rule_id"
-        extra = ["partner"] if partners else []
-        return found.selectExpr("upload_id", "row_no", "row_id", rule_id, "pairs", "raised", *extra)
-
-    def _ask(self, subjects: DataFrame, check: Check, guarded: bool, partners: bool) -> DataFrame:
-        """The fields of each ``_subject`` for which a condition is false or, if guarded, raises."""
-        partner = ", struct(t.*) AS partner" if partners else ""
-        state, test = ("1", f"NOT (\n{check.condition}\n)")
-        if guarded:
-            state, test = f"if(_subject IS NULL, 0, {_guarded(check.condition)})", "true"
-        if check.rule.join_table in check.growing:
-            test = f"t.{SINCE} < {POSITION} AND {test}"
-        found = self._sql(
-            f"SELECT * EXCEPT (state), 1L AS pairs, state = 2 AS raised FROM (SELECT _subject, "
-            f"{state} AS state{partner} FROM {_sources(check)} WHERE {test}) WHERE state > 0",
-            self._tables(check) | {"_subjects": subjects},
-        )
-        if check.rule.join_table is not None and not partners:
-            totals = F.expr("count(*) AS pairs"), F.expr("bool_or(raised) AS raised")
-            found = found.groupBy("_subject").agg(*totals)
-        return found.select("_subject.*", "*").drop("_subject")
-
-    def _problem(self, check: Check) -> str | None:
-        """Why Spark cannot analyse a check, or None. No row is read."""
-        columns = [f"string(NULL) AS {quoted(name)}" for name in check.cells]
-        columns.append(f"0L AS {POSITION if check.growing else '_nothing'}")
-        source = _sources(check, f"(SELECT {', '.join(columns)})")
-        try:
-            with _quiet_query_errors():
-                self._sql(f"SELECT 1 FROM {source} WHERE (\n{check.condition}\n)", self._tables(check))
-        except PySparkException as error:
-            if not isinstance(error, AnalysisException) and not _is_rule_error(error):
-                raise
-            return _first_line(error)
-        return None
-
-    def _table(self, name: str) -> DataFrame:
-        return (self._targets if name in self._targets else self._lookups)[name]
-
-    def _tables(self, check: Check) -> dict[str, DataFrame]:
-        tables = {name: self._table(name) for name in check.tables}
-        for name in check.growing:
-            if SINCE not in tables[name].columns:
-                tables[name] = tables[name].selectExpr("*", f"0L AS {SINCE}")
-        return tables
-
-    def _sql(self, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Run a query that sees the tables by name, without leaving views in the session."""
-        if not tables:
-            return self.spark.sql(query)
-        frames = {f"table_{i}": table for i, table in enumerate(tables.values())}
-        names = ", ".join(
-            f"{quoted(name)} AS (SELECT * FROM {{{slot}}})"
-            for name, slot in zip(tables, frames, strict=True)
-        )
-        return self.spark.sql(f"WITH {names} " + query.replace("{", "{{").replace("}", "}}"), **frames)
-
-
-def _as_cells(names: Iterable[str]) -> list[str]:
-    return [f"{cell_column(name)} AS {quoted(name)}" for name in sorted(names)]
-
-
-def _sources(check: Check, subjects: str = "_subjects") -> str:
-    join_table = check.rule.join_table
-    return f"{subjects} o" if join_table is None else f"{subjects} o JOIN {quoted(join_table)} t"
-
-
-def _guarded(condition: str) -> str:
-    """0 if the condition passes, 1 if it is false and 2 if it raises an error.
-
-    SQL has no general TRY, but ``try_to_binary`` gives null for an error anywhere in its argument.
-    """
-    return f"coalesce(length(try_to_binary(if(NOT (\n{condition}\n), '00', ''), 'hex')), 2)"
-
-
-def _is_rule_error(error: PySparkException) -> bool:
-    state = error.getSqlState() or ""
-    return isinstance(error, PythonException) or state.startswith(_RULE_ERROR_STATES)
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().splitlines()[0]
-
 
 @contextmanager
 def _blaming_rules() -> Iterator[None]:
-    """Turn a condition's error into ``_RuleRaised``. A lost executor or a full disk stays fatal."""
-    try:
-        with _quiet_query_errors():
-            yield
-    except PySparkException as error:
-        if not _is_rule_error(error):
-            raise
-        raise _RuleRaised(_first_line(error)) from error
-
+    """Turn a condition's error into ``BrokenRule``. A lost executor or a full disk stays fatal.
 
-@contextmanager
-def _quiet_query_errors() -> Iterator[None]:
-    """Keep PySpark from logging a stack trace for each error that is expected and handled."""
+    PySpark is kept from logging a stack trace for each of these errors, which are expected.
+    """
     logger = PySparkLogger.getLogger("SQLQueryContextLogger")
-    reject_all = logging.Filter(name=__name__)
-    logger.addFilter(reject_all)
+    silencer = logging.Filter(name=__name__)
+    logger.addFilter(silencer)
     try:
         yield
+    except PySparkException as error:
+        is_about_text = isinstance(error, AnalysisException | PythonException)
+        if not is_about_text and not (error.getSqlState() or "").startswith(_RULE_ERROR_STATES):
+            raise
+        raise BrokenRule(str(error).strip().splitlines()[0]) from error
     finally:
-        logger.removeFilter(reject_all)
+        logger.removeFilter(silencer)

@@ -133,7 +133,8 @@ def stage_files(
         destinations,
         "size(cells) <> width AS is_ragged",
     )
-    files = index.where("is_first").select(*uploads.columns, "destination_id", "data_rows", "status")
+    gained = ("destination_id", "data_rows", "status")
+    files = index.where("is_first").select(*uploads.columns, *gained)
     return files, Staged(work.save(rows, "staged"), destinations)
 
 

@@ -27,10 +27,9 @@ HEADER_PROBLEM = """CASE
 
 
 def with_header(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The file uploads with their ``header`` names and ``header_line_no``, null if they have none."""
-    opening = content_lines(lines).groupBy("upload_id").agg(
-        F.expr("min_by(line_text, line_no) AS header"), F.expr("min(line_no) AS header_line_no")
-    )
+    """The file uploads with their ``header`` names and ``header_line_no``, or nulls."""
+    first = F.expr("min_by(line_text, line_no) AS header"), F.expr("min(line_no) AS header_line_no")
+    opening = content_lines(lines).groupBy("upload_id").agg(*first)
     return (
         file_uploads(uploads, lines)
         .join(opening, "upload_id", "left")
@@ -98,7 +97,7 @@ def detect_separators(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
     steady = counted.groupBy("upload_id").agg(
         *(
-            F.expr(f"if(min({name}) = max({name}) AND min({name}) > 0, min({name}), NULL) AS {name}")
+            F.expr(f"if(min({name}) = max({name}), nullif(min({name}), 0), NULL) AS {name}")
             for name in cells.SEPARATORS
         )
     )

@@ -61,10 +61,14 @@ class Target:
 
     def same(self, name: str, left: str, right: str) -> str:
         """Whether two values of a column are equal. Null equals null, and NaN equals NaN."""
-        if self._has_geometry and name == self.layer.geometry_column and not self._stores_points:
+        if self._is_wkt(name):
             return geometry.same_geometry(left, right)
         return f"({left} <=> {right})"
 
+    def comparable(self, name: str, value: str) -> str:
+        """A value of a column in a form that can be grouped by, as ``same`` would have it."""
+        return geometry.meaning(value) if self._is_wkt(name) else value
+
     def cast(self, staged: Staged, *carried: str) -> DataFrame:
         """The ``carried`` columns of staged rows, their values ``sent``, and whether all ``fit``.
 
@@ -107,6 +111,9 @@ class Target:
     def _stores_points(self) -> bool:
         return isinstance(self.types[self.layer.geometry_column], StructType)
 
+    def _is_wkt(self, name: str) -> bool:
+        return name == self.layer.geometry_column and self._has_geometry and not self._stores_points
+
     def _from_lonlat(self) -> tuple[str, str, str]:
         point = formats.lonlat_point(cell_column("longitude"), cell_column("latitude"))
         as_text = "concat('POINT(', string(_point.x), ' ', string(_point.y), ')')"

@@ -59,7 +59,9 @@ def screen_files(
     return screened.drop("fault"), staged
 
 
-def apply_failures(files: DataFrame, failures: DataFrame, work: Workspace, otherwise: str) -> Checked:
+def apply_failures(
+    files: DataFrame, failures: DataFrame, work: Workspace, otherwise: str
+) -> Checked:
     """Stop the sound files that have failing rows; the others get the status ``otherwise``."""
     failing = failures.groupBy("upload_id").agg(F.expr("count(DISTINCT row_no) AS failing_rows"))
     judged = files.join(failing, "upload_id", "left").withColumns(

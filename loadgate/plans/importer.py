@@ -9,7 +9,7 @@ from loadgate.config import Configuration, Layer
 from loadgate.operators.rules import RuleBook
 from loadgate.plans.queue import OUTCOMES, Queue
 from loadgate.sources.tables import local_table
-from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse, WriteConflict
+from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse
 from loadgate.sources.workspace import Workspace
 
 _OUTCOME = (
@@ -43,24 +43,16 @@ class Importer:
     def run(self, pieces: DataFrame, uploads: DataFrame) -> Snapshot:
         """Import the uploads in the order in which they were submitted.
 
-        If another writer commits first, the uploads are judged again against its result. Every
-        such conflict is somebody's success, so the writers as a whole always make progress.
+        If another writer commits first, they are judged again against its result.
         """
-        while True:
-            transaction = self.prepare(pieces, uploads)
-            try:
-                return transaction.commit() if transaction.has_changes else transaction
-            except WriteConflict:
-                continue
+        return self.warehouse.change(lambda transaction: self.write(transaction, pieces, uploads))
 
-    def prepare(self, pieces: DataFrame, uploads: DataFrame) -> Transaction:
+    def write(self, transaction: Transaction, pieces: DataFrame, uploads: DataFrame) -> None:
         """Do all of ``run`` but the commit. Until then no reader sees anything of it."""
-        transaction = self.warehouse.begin()
         if OUTCOMES in transaction:
             uploads = uploads.join(transaction[OUTCOMES].select("upload_id"), "upload_id", "anti")
             if uploads.isEmpty():
-                return transaction
+                return
         with Workspace(transaction.spark) as work:
             queue = Queue(pieces, uploads, self.config, self.layers, self.book, transaction, work)
             queue.import_in_order()
-        return transaction

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loadgate.config import Destination, Layer
 from loadgate.functions import conditions, lineage
-from loadgate.operators.rules import Check, RuleBook
+from loadgate.operators.checks import Check
+from loadgate.operators.rules import RuleBook
 
 # For a destination, those whose imports its own uploads cannot follow within one pass.
 Barriers = Mapping[int, Sequence[int]]

@@ -8,8 +8,8 @@ one pass, with its tables side by side, unless ``passes`` finds that it must be
 """
 
 from collections import ChainMap, defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from loadgate.config import Configuration, Destination, Layer, Table
 from loadgate.functions import lineage
 from loadgate.functions.sqltext import quoted
+from loadgate.operators.checks import Check
 from loadgate.operators.joins import union_all
 from loadgate.operators.keys import repeated_keys
 from loadgate.operators.merge import Changes, write_changes
 from loadgate.operators.ordering import number_rows
 from loadgate.operators.routing import UPLOAD_ORDER
-from loadgate.operators.rules import Check, RuleBook
+from loadgate.operators.rules import RuleBook
 from loadgate.operators.staging import Staged, goes_to
 from loadgate.operators.target import Target
 from loadgate.plans import passes
 from loadgate.plans.check import apply_failures, screen_files
-from loadgate.plans.table_merge import REFUSED_ROW, merge_uploads
-from loadgate.session import side_by_side, together
+from loadgate.plans.table_merge import REFUSED_ROW, TableMerge
+from loadgate.session import Result, side_by_side, together
 from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Snapshot, Transaction
 from loadgate.sources.workspace import Workspace
@@ -142,14 +143,15 @@ class Queue:
             self._write(self._one_pass(part, Staged(rows, present), idle), unrecorded)
             unrecorded = []
 
-    def _start(self, line_up):
+    def _start(self, line_up: Callable[[], Result]) -> Result:
         """Line the files up while doing what doesn't depend on their order."""
         fixed = [check for check in self._checks if check not in self._moving_checks]
+        groups = _by_table(self._staged.destinations).values()
         lined_up, findings, *_ = together(
             self._spark,
             line_up,
             partial(self._book.evaluate, self._staged.rows, fixed, self._work),
-            *(partial(self._usable, group) for group in _by_table(self._staged.destinations).values()),
+            *(partial(self._usable, group) for group in groups),
         )
         self._fixed_failures = findings.failures
         return lined_up
@@ -191,8 +193,8 @@ class Queue:
         admitted = checked.files.where("status IS NULL")
         senders = admitted.select(*UPLOAD_ORDER, "position", "user_login")
         rows = Staged(staged.only(usable).rows.join(senders, "upload_id"), usable)
-        target = self._target(usable[0].table)
-        merged = merge_uploads(target, rows, self._work, self._series, self._length)
+        merge = TableMerge(self._target(usable[0].table), rows, self._work)
+        merged = merge.in_order(self._series, self._length) if self._series else merge.each_alone()
         outcomes = checked.files.join(merged.outcomes, "upload_id", "left").selectExpr(
             *_FACTS,
             "coalesce(status, problem, 'imported') AS status",
@@ -206,7 +208,6 @@ class Queue:
         self, files: DataFrame, staged: Staged, grown: Mapping[str, DataFrame]
     ) -> list[DataFrame]:
         """Run the rules that read a changing table, showing each upload what came before it."""
-        ids = {item.destination_id for item in staged.destinations}
 
         def evaluate(check: Check) -> DataFrame:
             # Growth that a check cannot trace has been put after its uploads by a cut.
@@ -218,7 +219,7 @@ class Queue:
             book = self._book.with_targets(ChainMap(traced, self._tables))
             return book.evaluate(rows, [check], self._work).failures
 
-        own = [check for check in self._moving_checks if ids.intersection(check.destination_ids)]
+        own = [check for check in self._moving_checks if check.is_for(staged.destinations)]
         return side_by_side(self._spark, evaluate, own)
 
     def _usable(self, destinations: Sequence[Destination]) -> list[Destination]:
@@ -234,7 +235,8 @@ class Queue:
                 repeats = repeated_keys(target.rows, [*map(quoted, key)], target.primary_key)
                 notes[_uniqueness(key)] = repeats.isEmpty()
 
-        side_by_side(self._spark, look_for_repeats, {item.duplicate_check_fields for item in suited})
+        keys = {item.duplicate_check_fields for item in suited}
+        side_by_side(self._spark, look_for_repeats, keys)
         return [item for item in suited if notes[_uniqueness(item.duplicate_check_fields)]]
 
     def _write(self, done: Mapping[Table, _TablePass], unrecorded: list[Settled]) -> None:
@@ -254,7 +256,7 @@ class Queue:
         )
 
     def _write_table(self, item: _TablePass) -> None:
-        """Write a table, and keep what is still known of its keys to spare the next run a shuffle."""
+        """Write a table. What is still known of its keys is kept, to spare later runs a shuffle."""
         layer = self._layers[item.writers[0].table]
         before = self._notes_on(layer)
         write_changes(self._tables, layer, item.changes)

@@ -7,7 +7,7 @@ only, and each is a join, an aggregation or a window over the whole queue:
 2. A row exists from the position of the first imported upload that brings its key.
 3. A write changes a row if it differs from the write before it, or from the row itself.
 
-Uploads are ``rows`` with a ``position`` in the queue, counted from 1. Stored rows are at 0.
+Uploads have a ``position`` in the queue, counted from 1. Stored rows exist since position 0.
 """
 
 from collections import defaultdict
@@ -21,15 +21,16 @@ from loadgate.config import Destination
 from loadgate.functions import formats
 from loadgate.functions.conditions import SINCE
 from loadgate.functions.sqltext import quoted
-from loadgate.operators import merge
+from loadgate.operators import keys
 from loadgate.operators.graphs import losing_claimants
 from loadgate.operators.joins import look_up, union_all
-from loadgate.operators.keys import exact_key, is_complete, loose_key, not_stored, one_row_per_key
-from loadgate.operators.merge import Changes, stored_value
-from loadgate.operators.ordering import GroupOrder, in_group_order
+from loadgate.operators.keys import Key, exact_key, is_complete, loose_key
+from loadgate.operators.merge import Changes, added_row, with_new_keys
+from loadgate.operators.overwrites import Overwrites, count_changes_alone
 from loadgate.operators.routing import SOURCE_ORDER
 from loadgate.operators.staging import Staged, cell_column, goes_to
 from loadgate.operators.target import Target, sent
+from loadgate.session import together
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
 
@@ -40,9 +41,9 @@ REFUSED_ROW = "upload_id BIGINT, row_no BIGINT, row_id STRING, problem STRING"
 # A batch of at most this many rows has the 8-byte hashes of its keys broadcast, so that a target
 # at least NARROWING_RATIO times as large is filtered in one scan and never shuffled.
 NARROWING_ROWS = 2_000_000
-NARROWING_RATIO = 20
+NARROWING_RATIO = 10
 
-Key = tuple[str, ...]
+_NAMED_ROW = ("upload_id", "row_no", "row_id")
 
 
 @dataclass(frozen=True)
@@ -57,263 +58,215 @@ class Merged:
     outcomes: DataFrame
     refused_rows: DataFrame
     changes: Changes
-    grown: DataFrame | None
+    grown: DataFrame | None = None
 
 
-def merge_uploads(
-    target: Target,
-    staged: Staged,
-    work: Workspace,
-    series: str | None = None,
-    queue_length: int = 0,
-) -> Merged:
-    """Merge staged rows that also have ``position``, ``submitted_at`` and ``user_login``.
+class TableMerge:
+    """The merge of staged rows that also have ``position``, ``submitted_at`` and ``user_login``.
 
-    With a ``series`` for their batch names, the uploads meet the table as the earlier ones leave
-    it, and must all belong to one pass. Without one, each is judged alone
-    against the stored rows, and only counts are worked out.
+    Their destinations must suit the target. Call one of the two public methods, once.
     """
-    return _Merge(target, staged, work, series, queue_length).run()
-
-
-class _Merge:
-    def __init__(
-        self, target: Target, staged: Staged, work: Workspace, series: str | None, queue_length: int
-    ):
-        self.target = target
-        self.destinations = staged.destinations
-        self.work = work
-        self.series = series
-        self.queue_length = queue_length
-        self.in_order = series is not None
-        carried = [*SOURCE_ORDER, "position", "user_login", "destination_id", "row_id"]
-        self.rows = work.save(target.cast(staged, *carried, *self._raw_keys().values()), "typed")
-        self.stored = self._narrowed().selectExpr("*", f"0L AS {SINCE}")
 
-    def run(self) -> Merged:
-        cancelled = self.work.save(self._failing_uploads(), "cancelled")
-        refused = [local_table(self.work.spark, [], REFUSED_ROW)]
-        existing, counted = self.stored, []
+    def __init__(self, target: Target, staged: Staged, work: Workspace):
+        self._target = target
+        self._destinations = staged.destinations
+        self._work = work
+        carried = [*SOURCE_ORDER, "position", "user_login", "destination_id", "row_id"]
+        self._rows = work.save(target.cast(staged, *carried, *self._raw_keys().values()), "typed")
+        self._cancelled, stored = together(work.spark, self._failing_uploads, self._narrowed_target)
+        self._stored = _since_always(stored)
+        self._refused = [local_table(work.spark, [], REFUSED_ROW)]
+
+    def each_alone(self) -> Merged:
+        """Judge each upload against the stored rows only. Nothing but counts is worked out."""
+        for key, group in self._by_key("insert").items():
+            self._refuse(self._claims(key, group, []).where("held < position"), "duplicates")
+        self._refuse_unknown_ids(self._stored)
+        counts = []
+        for key, group in self._by_key("insert", "upsert").items():
+            parts = [*map(sent, key)]
+            identity = exact_key(parts), f"if({is_complete(parts)}, NULL, row_no)"
+            new = self._unknown_rows(key, group).selectExpr("upload_id", *identity).distinct()
+            counts.append(new.selectExpr("upload_id", "1L AS inserted"))
+        for item in self._overwriters():
+            writes = self._surviving([item])
+            counts.append(count_changes_alone(self._target, item, writes, self._stored))
+        return Merged(self._tally(counts), union_all(self._refused), Changes())
+
+    def in_order(self, series: str, queue_length: int) -> Merged:
+        """Let the uploads, which must be of one pass, meet the table as earlier ones leave it."""
+        existing, counts = self._stored, []
         added = rewritten = grown = None
-
-        if inserts := self._by_key(lambda item: not item.overwrites_rows):
-            found = [self._duplicates(key, group, cancelled) for key, group in inserts.items()]
-            refused.append(self.work.save(union_all(found), "duplicates"))
-            cancelled = cancelled.union(refused[-1].select("upload_id", "problem").distinct())
-
-        if adders := self._by_key(lambda item: item.adds_rows):
-            births = union_all([self._births(key, group, cancelled) for key, group in adders.items()])
-            if self.in_order:
-                births = self._as_rows(births)
-                added = births.select("row.*")
-                born = births.selectExpr("row.*", f"position AS {SINCE}")
-                existing = existing.union(born)
-                grown = self.target.rows.selectExpr("*", f"0L AS {SINCE}").union(born)
-                cancelled = union_all([cancelled, *self._spoiled_updates(grown, *adders)])
-            counted.append(births.selectExpr("upload_id", "1 AS inserted", "0 AS updated"))
-
-        if updates := self._by_key(lambda item: not item.adds_rows):
-            found = [self._missing(key, group, existing) for key, group in updates.items()]
-            refused.append(self.work.save(union_all(found), "missing"))
-            cancelled = cancelled.union(refused[-1].select("upload_id", "problem").distinct())
-
-        if writers := self._by_key(lambda item: bool(item.overwritten_columns(self.target.layer))):
-            changes = self._changes(writers, existing, cancelled)
-            if self.in_order:
-                rewritten = changes.where("row IS NOT NULL").select("row.*")
-            counted.append(changes.selectExpr("upload_id", "0 AS inserted", "1 AS updated"))
-
-        return Merged(_tally(cancelled, counted), union_all(refused), Changes(added, rewritten), grown)
-
-    def _by_key(self, wanted: Callable[[Destination], bool]) -> dict[Key, list[Destination]]:
-        groups = defaultdict(list)
-        for destination in filter(wanted, self.destinations):
-            groups[destination.match_key].append(destination)
-        return groups
-
-    def _surviving(self, group: Sequence[Destination], cancelled: DataFrame) -> DataFrame:
-        return self.rows.where(goes_to(group)).join(cancelled, "upload_id", "anti")
+        # All uploads that add rows in one pass do so under one key.
+        for key, group in self._by_key("insert", "upsert").items():
+            self._refuse_duplicates_in_order(key, queue_length)
+            births = self._births(key, group, series)
+            counts.append(births.selectExpr("upload_id", "1L AS inserted"))
+            added, born = births.select("row.*"), births.selectExpr("row.*", f"position AS {SINCE}")
+            existing, grown = existing.union(born), _since_always(self._target.rows).union(born)
+            self._cancel_spoiled_updates(grown, key)
+        self._refuse_unknown_ids(existing)
+        if overwriters := self._overwriters():
+            writes = {key: self._surviving(group) for key, group in _grouped(overwriters).items()}
+            overwrites = Overwrites(self._target, overwriters, series, queue_length, self._work)
+            changes = overwrites.changes(writes, existing)
+            counts.append(changes.select("upload_id", "updated"))
+            rewritten = changes.where("row IS NOT NULL").select("row.*")
+        refused = union_all(self._refused)
+        return Merged(self._tally(counts), refused, Changes(added, rewritten), grown)
+
+    def _by_key(self, *modes: str) -> dict[Key, list[Destination]]:
+        return _grouped([item for item in self._destinations if item.import_type in modes])
+
+    def _overwriters(self) -> list[Destination]:
+        return [item for item in self._destinations if item.overwritten_columns(self._target.layer)]
+
+    def _surviving(self, group: Sequence[Destination]) -> DataFrame:
+        return self._rows.where(goes_to(group)).join(self._cancelled, "upload_id", "anti")
+
+    def _cancel(self, rows: DataFrame, problem: str) -> None:
+        uploads = rows.selectExpr("upload_id", f"'{problem}'").distinct()
+        self._cancelled = self._cancelled.union(uploads)
+
+    def _refuse(self, rows: DataFrame, problem: str) -> None:
+        named = self._work.save(rows.selectExpr(*_NAMED_ROW, f"'{problem}' AS problem"), problem)
+        self._refused.append(named)
+        self._cancel(named, problem)
+
+    def _is_text(self, column: str) -> bool:
+        return self._target.format_of(column) is formats.TEXT
 
     def _raw_keys(self) -> dict[str, str]:
         """The cells of typed insert keys. One that doesn't fit must not pass for an empty one."""
         return {
             name: cell_column(name)
-            for item in self.destinations
-            for name in item.match_key
-            if not item.overwrites_rows
-            and name in item.kept_columns
-            and self.target.format_of(name) is not formats.TEXT
+            for key, group in self._by_key("insert").items()
+            for name in key
+            if not self._is_text(name) and any(name in item.kept_columns for item in group)
         }
 
-    def _narrowed(self) -> DataFrame:
+    def _narrowed_target(self) -> DataFrame:
         """The stored rows or, for a small batch, those among them that it may match."""
-        stored, size = self.target.rows, self.rows.count()
+        stored, size = self._target.rows, self._rows.count()
         if size > NARROWING_ROWS or size * NARROWING_RATIO > stored.count():
             return stored
-
-        keys = self._by_key(lambda item: True)
+        match_keys = list(_grouped(self._destinations))
 
         def each_hash(value: Callable[[str], str]) -> str:
-            hashes = (f"xxhash64({loose_key([*map(value, key)])})" for key in keys)
+            def part(name: str) -> str:
+                # Loosely equal keys must have equal hashes too.
+                return f"if(string({value(name)}) = '', NULL, {value(name)})"
+
+            hashes = (f"xxhash64({', '.join(map(part, key))})" for key in match_keys)
             return f"explode(array({', '.join(hashes)})) AS _hash"
 
-        wanted = F.broadcast(self.rows.selectExpr(each_hash(sent)))
+        wanted = F.broadcast(self._rows.selectExpr(each_hash(sent)))
         hit = stored.selectExpr("*", each_hash(quoted)).join(wanted, "_hash", "semi").drop("_hash")
-        if len(keys) > 1:
-            hit = hit.dropDuplicates([self.target.layer.primary_key])
-        return self.work.save(hit, "narrowed")
+        if len(match_keys) > 1:
+            hit = hit.dropDuplicates([self._target.layer.primary_key])
+        return self._work.save(hit, "narrowed")
 
     def _failing_uploads(self) -> DataFrame:
         """The uploads with a value that doesn't fit, and the upserts that repeat a key."""
-
-        def may_repeat(item: Destination) -> bool:
+        failing = [self._rows.where("NOT fit").select("upload_id")]
+        for key, group in self._by_key("upsert").items():
             # Ids are already known to be unique, and so is any key that holds one as plain text.
-            row_id = item.unique_id_field
-            is_safe = row_id in item.match_key and self.target.format_of(row_id) is formats.TEXT
-            return item.import_type == "upsert" and not is_safe
-
-        failing = [self.rows.where("NOT fit").select("upload_id")]
-        for key, group in self._by_key(may_repeat).items():
+            texts = list(filter(self._is_text, key))
+            doubtful = goes_to(item for item in group if item.unique_id_field not in texts)
             parts = [*map(sent, key)]
-            copies = self.rows.where(f"{goes_to(group)} AND {is_complete(parts)}")
-            copies = copies.groupBy("upload_id", F.expr(exact_key(parts))).count()
+            keyed = self._rows.where(f"{doubtful} AND {is_complete(parts)}")
+            copies = keyed.groupBy("upload_id", F.expr(exact_key(parts))).count()
             failing.append(copies.where("count > 1").select("upload_id"))
-        return union_all(failing).distinct().selectExpr("upload_id", "'merge_failed' AS problem")
+        uploads = union_all(failing).distinct().selectExpr("*", "'merge_failed' AS problem")
+        return self._work.save(uploads, "failing")
 
-    def _duplicates(self, key: Key, group: list[Destination], failing: DataFrame) -> DataFrame:
-        """The rows of inserts whose key is in the table by the time their upload's turn comes."""
+    def _claims(
+        self, key: Key, inserts: list[Destination], upserts: list[Destination]
+    ) -> DataFrame:
+        """The rows of inserts with their loose key as ``claim``, and since when it is ``held``."""
         raw = self._raw_keys()
         parts = [f"coalesce(string({sent(name)}), {raw.get(name, 'NULL')})" for name in key]
         claim = f"{loose_key(parts)} AS claim"
-        holders = self.stored.selectExpr(f"{loose_key([*map(quoted, key)])} AS claim", SINCE)
-        upserts = [item for item in self.destinations if item.import_type == "upsert"]
-        if self.in_order and upserts:
-            holders = holders.union(self._surviving(upserts, failing).selectExpr(claim, "position"))
-        claims = look_up(
-            self.rows.where(goes_to(group)).selectExpr("upload_id", "row_no", "row_id", "position", claim),
-            holders.groupBy("claim").agg(F.min(SINCE).alias("held")),
-            ["claim"],
-        )
-        if self.in_order:
-            claims = self.work.save(claims, "claims")
-            hopeless = claims.where("held < position").select("upload_id").distinct()
-            rivals = claims.join(hopeless.union(failing.select("upload_id")), "upload_id", "anti")
-            losers = losing_claimants(rivals, self.queue_length, self.work)
-            winners = rivals.join(losers, "position", "anti")
-            won = winners.groupBy("claim").agg(F.min("position").alias("won"))
-            claims = look_up(claims, won, ["claim"]).withColumn("held", F.least("held", "won"))
-        return claims.where("held < position").selectExpr(
-            "upload_id", "row_no", "row_id", "'duplicates' AS problem"
+        holders = self._stored.selectExpr(f"{loose_key([*map(quoted, key)])} AS claim", SINCE)
+        holders = holders.union(self._surviving(upserts).selectExpr(claim, "position"))
+        claims = self._rows.where(goes_to(inserts)).selectExpr(*_NAMED_ROW, "position", claim)
+        return look_up(claims, holders.groupBy("claim").agg(F.min(SINCE).alias("held")), ["claim"])
+
+    def _refuse_duplicates_in_order(self, key: Key, queue_length: int) -> None:
+        """Cancel the inserts that find one of their keys in the table when their turn comes."""
+        inserts, upserts = self._by_key("insert").get(key), self._by_key("upsert").get(key, [])
+        if not inserts:
+            return
+        claims = self._work.save(self._claims(key, inserts, upserts), "claims")
+        hopeless = claims.where("held < position").select("upload_id").distinct()
+        hopeless = hopeless.union(self._cancelled.select("upload_id"))
+        rivals = claims.join(hopeless, "upload_id", "anti")
+        losers = losing_claimants(rivals, queue_length, self._work)
+        winners = rivals.join(losers, "position", "anti")
+        won = winners.groupBy("claim").agg(F.min("position").alias("won"))
+        late = look_up(claims, won, ["claim"]).where("least(held, won) < position")
+        self._refuse(late, "duplicates")
+
+    def _unknown_rows(self, key: Key, group: Sequence[Destination]) -> DataFrame:
+        rows = self._surviving(group)
+        return keys.not_stored(rows, [*map(sent, key)], self._stored, [*map(quoted, key)])
+
+    def _births(self, key: Key, group: Sequence[Destination], series: str) -> DataFrame:
+        """The whole new ``row`` for the first to bring a new key, and for each without a key."""
+        layer = self._target.layer
+        values = {}
+        for name in {name for item in group for name in item.written_columns(layer)}:
+            writes_it = goes_to(item for item in group if name in item.written_columns(layer))
+            values[name] = f"if({writes_it}, {sent(name)}, {layer.defaults.get(name, 'NULL')})"
+        unknown = self._unknown_rows(key, group)
+        first = keys.one_row_per_key(unknown, [*map(sent, key)], SOURCE_ORDER)
+        return with_new_keys(first, self._target, self._work).selectExpr(
+            "upload_id", "position", f"{added_row(self._target, values, series)} AS row"
         )
 
-    def _births(self, key: Key, group: list[Destination], cancelled: DataFrame) -> DataFrame:
-        """The rows that add to the table: the first to bring a new key, and those without one."""
-        parts = [*map(sent, key)]
-        unknown = not_stored(self._surviving(group, cancelled), parts, self.stored, [*map(quoted, key)])
-        if self.in_order:
-            return one_row_per_key(unknown, parts, SOURCE_ORDER)
-        alone = f"if({is_complete(parts)}, NULL, row_no)"
-        return unknown.selectExpr("upload_id", exact_key(parts), alone).distinct().select("upload_id")
-
-    def _as_rows(self, births: DataFrame) -> DataFrame:
-        """Births with their whole new ``row``. It holds only what its own destination writes."""
-        layer = self.target.layer
-        values = {
-            name: f"if({goes_to(group)}, {sent(name)}, {layer.defaults.get(name, 'NULL')})"
-            for name, group in self._by_column(Destination.written_columns).items()
-        }
-        row = merge.added_row(self.target, values, self.series)
-        keyed = merge.with_new_keys(births, self.target, self.work)
-        return keyed.selectExpr("upload_id", "position", f"{row} AS row")
-
-    def _by_column(self, columns: Callable) -> dict[str, list[Destination]]:
-        groups = defaultdict(list)
-        for destination in self.destinations:
-            for name in columns(destination, self.target.layer):
-                groups[name].append(destination)
-        return groups
-
-    def _spoiled_updates(self, grown: DataFrame, added_key: Key) -> list[DataFrame]:
-        """The updates that come after added rows have begun to repeat their business key."""
-        spoiled = []
-        for item in self.destinations:
+    def _cancel_spoiled_updates(self, grown: DataFrame, added_key: Key) -> None:
+        """Cancel the updates that come after added rows have begun to repeat their business key."""
+        for item in self._destinations:
             if item.adds_rows or set(added_key) <= set(item.duplicate_check_fields):
                 continue
             parts = [*map(quoted, item.duplicate_check_fields)]
-            cohorts = grown.where(is_complete(parts))
-            cohorts = cohorts.groupBy(F.expr(f"{exact_key(parts)} AS shared"), SINCE).count()
-            first = cohorts.groupBy("shared").agg(F.min(SINCE).alias("first"))
-            repeats = look_up(cohorts, first, ["shared"], "inner").where(f"count > 1 OR {SINCE} > first")
+            keyed = grown.where(is_complete(parts)).selectExpr(f"{exact_key(parts)} AS key", SINCE)
+            cohorts = keyed.groupBy("key", SINCE).count()
+            eldest = cohorts.groupBy("key").agg(F.min(SINCE).alias("eldest"))
+            repeats = look_up(cohorts, eldest, ["key"]).where(f"count > 1 OR {SINCE} > eldest")
             start = repeats.agg(F.min(SINCE)).first()[0]
             if start is not None:
-                late = self.rows.where(f"{goes_to([item])} AND position > {start}")
-                spoiled.append(late.selectExpr("upload_id", "'bad_target' AS problem").distinct())
-        return spoiled
-
-    def _missing(self, key: Key, group: list[Destination], existing: DataFrame) -> DataFrame:
-        """The rows of updates whose id is not in the table by the time their turn comes."""
-        (name,) = key
-        known = existing.selectExpr(f"{quoted(name)} AS id", SINCE).where("id IS NOT NULL")
-        named = self.rows.where(f"{goes_to(group)} AND row_id IS NOT NULL").selectExpr(
-            "upload_id", "row_no", "row_id", "position", f"{sent(name)} AS id"
-        )
-        return (
-            look_up(named, known.groupBy("id").agg(F.min(SINCE).alias("held")), ["id"])
-            .where("held IS NULL OR held > position")
-            .selectExpr("upload_id", "row_no", "row_id", "'missing_ids' AS problem")
-        )
-
-    def _changes(
-        self, writers: dict[Key, list[Destination]], existing: DataFrame, cancelled: DataFrame
-    ) -> DataFrame:
-        """The writes that change a row. In order, the last for each row has its final ``row``."""
-        matches = [
-            merge.with_matches(self._surviving(group, cancelled), existing, key)
-            for key, group in writers.items()
-        ]
-        writes = union_all(matches).where(f"stored.{SINCE} < position")
-        columns = {
-            name: goes_to(group)
-            for name, group in self._by_column(Destination.overwritten_columns).items()
-        }
-
-        def differs(before: dict[str, str]) -> str:
-            return " OR ".join(
-                f"({writes_it} AND NOT {self.target.same(name, before[name], sent(name))})"
-                for name, writes_it in columns.items()
-            )
-
-        if not self.in_order:
-            return writes.where(differs({name: stored_value(name) for name in columns}))
-
-        # A value is boxed so that having written null differs from not having written.
-        boxes, before, after = {}, {}, {}
-        for i, (name, writes_it) in enumerate(columns.items()):
-            boxes[f"_prior_{i}"] = f"if({writes_it}, array({sent(name)}), NULL)"
-            before[name] = f"if(_prior_{i} IS NULL, {stored_value(name)}, _prior_{i}[0])"
-            after[name] = f"if({writes_it}, {sent(name)}, {before[name]})"
-        row = merge.rewritten_row(self.target, after, self.series)
-
-        def replay(rows: DataFrame, order: GroupOrder) -> DataFrame:
-            changing = order.look_back(rows, latest=boxes).where(differs(before))
-            counted = order.reversed().look_back(changing, totals={"later": "1"})
-            return counted.selectExpr("upload_id", "row_key", f"if(later = 0, {row}, NULL) AS row")
-
-        keyed = writes.selectExpr("*", f"{stored_value(self.target.layer.primary_key)} AS row_key")
-        replayed = in_group_order(keyed, ["row_key"], ["position"], replay, self.work, self.queue_length)
-        return self.work.save(replayed, "changes")
-
-
-def _tally(cancelled: DataFrame, counted: list[DataFrame]) -> DataFrame:
-    events = [rows.selectExpr("*", "string(NULL) AS problem") for rows in counted]
-    events.append(cancelled.selectExpr("*", "0 AS inserted", "0 AS updated"))
-    gravest = " ".join(f"WHEN bool_or(problem = '{name}') THEN '{name}'" for name in PROBLEMS)
-    return (
-        union_all(events)
-        .groupBy("upload_id")
-        .agg(
+                late = self._rows.where(f"{goes_to([item])} AND position > {start}")
+                self._cancel(late, "bad_target")
+
+    def _refuse_unknown_ids(self, existing: DataFrame) -> None:
+        """Cancel the updates that don't find one of their ids when their turn comes."""
+        for (name,), group in self._by_key("update").items():
+            known = existing.selectExpr(f"{quoted(name)} AS id", SINCE).where("id IS NOT NULL")
+            held = known.groupBy("id").agg(F.min(SINCE).alias("held"))
+            named = self._rows.where(f"{goes_to(group)} AND row_id IS NOT NULL")
+            named = named.selectExpr(*_NAMED_ROW, "position", f"{sent(name)} AS id")
+            unknown = look_up(named, held, ["id"]).where("held IS NULL OR held > position")
+            self._refuse(unknown, "missing_ids")
+
+    def _tally(self, counts: Sequence[DataFrame]) -> DataFrame:
+        events = self._cancelled.selectExpr("*", "0L AS inserted", "0L AS updated")
+        for rows in counts:
+            events = events.unionByName(rows, allowMissingColumns=True)
+        gravest = " ".join(f"WHEN bool_or(problem = '{name}') THEN '{name}'" for name in PROBLEMS)
+        return events.groupBy("upload_id").agg(
             F.expr(f"CASE {gravest} END AS problem"),
             F.expr("sum(inserted) AS inserted"),
             F.expr("sum(updated) AS updated"),
         )
-    )
+
+
+def _grouped(destinations: Sequence[Destination]) -> dict[Key, list[Destination]]:
+    groups = defaultdict(list)
+    for destination in destinations:
+        groups[destination.match_key].append(destination)
+    return dict(groups)
+
+
+def _since_always(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("*", f"0L AS {SINCE}")

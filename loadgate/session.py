@@ -48,13 +48,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that the caller has built."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # Left alone, Spark lists the files of a stream's step in one task for each file.
-    listers = str(spark.sparkContext.defaultParallelism)
-    prefer(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers})
     prefer(spark, PREFERRED_SETTINGS)
+    cores = spark.sparkContext.defaultParallelism
+    # Left alone, Spark lists the files of a stream's step in one task for each file.
+    prefer(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16))})
+    if is_local(spark):
+        prefer(spark, {"spark.sql.shuffle.partitions": str(cores)})
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of the settings that have no value yet, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]

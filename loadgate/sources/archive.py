@@ -1,7 +1,11 @@
 """Restore uploads that are archived line by line in a table to a folder of delimited files."""
 
-from urllib.parse import urlsplit
+import re
+import uuid
+from itertools import groupby
 
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,17 +68,13 @@ def restore_files(
 
 
 def _file_writer(folder: str):
-    """A task function that writes runs of equal ``path`` to files. It needs only Arrow."""
-    scheme = urlsplit(folder).scheme
-    location = folder.removeprefix("file:") if scheme == "file" else folder.replace("s3a:", "s3:", 1)
+    """A task function that writes runs of equal ``path`` to files.
 
-    def write_files(batches):
-        import uuid
-        from itertools import groupby
-
-        import pyarrow.compute as pc
-        from pyarrow import fs
+    Being a closure, it is sent to executors whole, so they don't need this package installed.
+    """
+    location = re.sub("^s3a:", "s3:", folder.removeprefix("file:"))
 
+    def write_files(batches):
         def runs():
             for batch in batches:
                 paths = pc.run_end_encode(batch["path"])

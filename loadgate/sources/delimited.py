@@ -61,8 +61,8 @@ def open_whole(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def whole_files(files: DataFrame, owner: str = _UPLOAD_ID) -> DataFrame:
     """The pieces of files from ``open_whole``, in a batch or a stream."""
-    text = f"if(part = 0, {cells.without_mark('value')}, value) AS text"
-    named = files.selectExpr(f"{owner} AS upload_id", f"{_PART} AS part", "string(content) AS value")
+    text = f"if(part = 0, {cells.without_mark('raw')}, raw) AS text"
+    named = files.selectExpr(f"{owner} AS upload_id", f"{_PART} AS part", "string(content) AS raw")
     return _as_pieces(named.selectExpr("upload_id", "array(part) AS piece", text))
 
 

@@ -9,6 +9,8 @@ This needs a file system with atomic renames, such as HDFS, ABFS or a POSIX one.
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,17 @@ class Warehouse:
     def begin(self) -> "Transaction":
         return Transaction(self, *self._manifest(None))
 
+    def change(self, apply: Callable[["Transaction"], object]) -> "Snapshot":
+        """Commit what ``apply`` does to a transaction, and return the tables as they then are.
+
+        If another writer commits first, ``apply`` runs again on that one's result. Every such
+        conflict is somebody's success, so the writers as a whole always make progress.
+        """
+        while True:
+            with suppress(WriteConflict), self.begin() as transaction:
+                apply(transaction)
+                return transaction.commit() if transaction.has_changes else transaction
+
     def read(self, name: str) -> DataFrame:
         return self.snapshot()[name]
 
@@ -103,9 +116,21 @@ class Transaction(Snapshot):
     """Changes that only their writer sees until ``commit``.
 
     A write sets its table's schema. Files that lack one of its columns read as null there.
+    As a context manager, a transaction that ends in an error removes the folders it has written.
     """
 
-    has_changes = False
+    def __init__(self, warehouse: Warehouse, version: int, manifest: dict):
+        super().__init__(warehouse, version, manifest)
+        self.has_changes = False
+        self._private_folders: list[str] = []
+
+    def __enter__(self) -> "Transaction":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is not None:
+            for folder in self._private_folders:
+                self._warehouse.files.remove(folder)
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data, which is never changed.
@@ -140,9 +165,10 @@ class Transaction(Snapshot):
         table = self[name]
         located = table.selectExpr("*", "_metadata.file_path AS _file")
         touched = {_plain(row[0]) for row in affected(located).select("_file").distinct().collect()}
-        opened = {file.rpartition("/")[0] for file in touched}.intersection(self.paths(name))
+        # A listed folder that loses a file is replaced by a list of its other files.
+        opened = set(map(dirname, touched)).intersection(self.paths(name))
         kept = set(self.paths(name)) - opened
-        kept |= {file for file in map(_plain, table.inputFiles()) if file.rpartition("/")[0] in opened}
+        kept |= {file for file in map(_plain, table.inputFiles()) if dirname(file) in opened}
         self._write(name, change(self._read(name, sorted(touched))), sorted(kept - touched))
 
     def commit(self) -> Snapshot:
@@ -152,6 +178,8 @@ class Transaction(Snapshot):
         draft = f"{warehouse.root}/drafts/{writer}"
         files.write_text(f"{draft}/{_MANIFEST}", json.dumps(self._manifest | {"writer": writer}))
         files.make_folder(f"{warehouse.root}/versions")
+        # From here on the folders may be public, so no error but a lost race may remove them.
+        folders, self._private_folders = self._private_folders, []
         # A renamed file may replace another. A renamed folder never replaces one that has
         # content, so whichever manifest lies there afterwards is the winner's.
         target = warehouse.version_folder(self.version + 1)
@@ -159,11 +187,13 @@ class Transaction(Snapshot):
             files.rename(draft, target)
         published = warehouse.snapshot(self.version + 1)
         if published._manifest["writer"] != writer:
+            self._private_folders = [*folders, draft]
             raise WriteConflict(f"Version {published.version} of {warehouse.root} is taken.")
         return published
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{self._warehouse.root}/tables/{name}/{uuid.uuid4().hex}"
+        self._private_folders.append(folder)
         written = write_table(rows, folder, self.spark)
         self._record(name, written.schema, [*kept, folder])
         return written

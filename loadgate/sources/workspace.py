@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadgate.session import is_local
 from loadgate.sources.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadgate-"))
         shared = context.getCheckpointDir()

@@ -6,12 +6,14 @@ all of it or none.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadgate.operators.ordering import number_rows
 from loadgate.operators.routing import UPLOAD_ORDER
+from loadgate.session import preferring
 from loadgate.sources.archive import restore_files
+from loadgate.sources.delimited import SMALL_FILE_SETTINGS
 from loadgate.sources.filesystem import FileSystem
 from loadgate.sources.workspace import Workspace
 
@@ -53,4 +55,7 @@ class Deliveries:
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a stream from its saved progress, and stop once it has seen all that has arrived."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # A stream keeps the settings that it was started with.
+    with preferring(SparkSession.active(), SMALL_FILE_SETTINGS):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()

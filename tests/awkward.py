@@ -65,11 +65,26 @@ DESTINATIONS = [
     ("trees town pruning", "update", ["height"], "none", "tree_code", TREE_KEY),
     ("trees county census", "upsert", TREE_FIELDS, "wkt", "id_csv", [None, *TREE_KEY]),
     ("trees county heritage", "update", ["leaf_type"], "lonlat", "tree_code", ["tree_code"]),
-    ("footways town paths", "upsert", ["feature_code", "lit"], "wkt", "feature_code", ["feature_code"]),
+    (
+        "footways town paths",
+        "upsert",
+        ["feature_code", "lit"],
+        "wkt",
+        "feature_code",
+        ["feature_code"],
+    ),
     ("gardens town parks", "update", ["leisure"], "wkt", "feature_code", ["feature_code"]),
-    ("inspections town health", "upsert", VISIT_CELLS.split(), "none", "inspection_uuid", ["inspection_uuid"]),
+    (
+        "inspections town health",
+        "upsert",
+        VISIT_CELLS.split(),
+        "none",
+        "inspection_uuid",
+        ["inspection_uuid"],
+    ),
     ("trees town census", "insert", TREE_FIELDS, "none", "id_csv", TREE_KEY),
     ("trees county pruning", "replace", ["height"], "WKT", "", []),
+    ("trees county thinning", "update", ["height", "leaf_type"], "none", "tree_code", TREE_KEY),
     ("trees county planting", "insert", ["remark"], "none", "id_csv", TREE_KEY),
     ("ponds town water", "insert", ["feature_code"], "wkt", "feature_code", ["feature_code"]),
 ]
@@ -128,7 +143,9 @@ def write_tables(folder, tables):
     for name, columns in COLUMNS.items():
         named = (column.partition(":") for column in columns.split())
         schema = pa.schema((column, TYPES[kind]) for column, _, kind in named)
-        rows = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, [])]
+        rows = [
+            r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
 
 
@@ -161,7 +178,9 @@ class _Builder(random.Random):
     def build(self, uploads):
         self.store()
         now = datetime(2025, 4, 27, 23, 0, 0, 500_000)
-        gaps = [timedelta(minutes=minutes) for minutes in (0, 0, 7, 30, 30 + 1e-6, 45_000 / uploads)]
+        gaps = [
+            timedelta(minutes=minutes) for minutes in (0, 0, 7, 30, 30 + 1e-6, 45_000 / uploads)
+        ]
         for place, upload_id in enumerate(self.sample(range(-20, 900), uploads)):
             now += self.choice(gaps)
             self.codes = 12 + place // 3
@@ -174,11 +193,27 @@ class _Builder(random.Random):
         limits = [("Ash", 30.0), ("Ash", 20.0), ("Ash", 20.0), ("Elm", None), (None, 5.0)]
         self.tables["genera"] = [(genus, "broad", limit) for genus, limit in limits]
         codes = [*map(_code, range(10)), None, None, "", " T "]
-        spots = [None, {"x": 1.5, "y": 2.0}, {"x": 1.50001, "y": 2.0}, {"x": float("nan"), "y": 2.0}]
+        # In some registers, trees without a genus share their codes with others.
+        codes += [_code(self.randrange(4)) for _ in range(self.choice([0, 12]))]
+        spots = [
+            None,
+            {"x": 1.5, "y": 2.0},
+            {"x": 1.50001, "y": 2.0},
+            {"x": float("nan"), "y": 2.0},
+        ]
         for number, code in enumerate(codes):
             attributes = self.choice(["12", " 7", None]), self.choice(["broad", "broad", "", None])
             genus = self.mostly(["Ash"], ["Elm", None], 0.2) if code else "Elm"
-            tree = (3 * number - 5, self.choice(spots), *attributes, genus, code, 1990, self.lineage())
+            genus = genus if number < 14 else None
+            tree = (
+                3 * number - 5,
+                self.choice(spots),
+                *attributes,
+                genus,
+                code,
+                1990,
+                self.lineage(),
+            )
             self.tables["trees"].append(tree)
         for number in range(6):
             times = date(2024, 3, 7), "09:05:00", datetime(2024, 3, 8)
@@ -187,7 +222,9 @@ class _Builder(random.Random):
             self.tables["inspections"].append((*visit, self.lineage()))
         lines = [*PATHS, None, "LINESTRING EMPTY", "LINESTRING(0 0)", "LINESTRING Z (0 0 1,3 4 1)"]
         areas = [*AREAS, SQUARE, None, "MULTIPOLYGON EMPTY", "POLYGON((0 0,9 0,9 9,0 0))", "park"]
-        self.tables["footways"] = [(i, g, "walk", None, "never", f"F{i}") for i, g in enumerate(lines)]
+        self.tables["footways"] = [
+            (i, g, "walk", None, "never", f"F{i}") for i, g in enumerate(lines)
+        ]
         self.tables["gardens"] = [(9 - i, g, "lawn", None, f"F{i}") for i, g in enumerate(areas)]
 
     def lineage(self):
@@ -203,7 +240,8 @@ class _Builder(random.Random):
 
     def upload(self, upload_id, submitted_at):
         choices = self.tables["destinations"]
-        _, _, table, repository, project, mode, *_ = self.choice(choices[:8] * 2 + choices)
+        loadable = choices[:8] * 2 + choices[10:11] * 2
+        _, _, table, repository, project, mode, *_ = self.choice(loadable + choices)
         upload = {
             "upload_id": upload_id,
             "submitted_at": submitted_at,
@@ -225,12 +263,16 @@ class _Builder(random.Random):
         size = self.mostly([1, 2, 3], [0, 7], 0.08)
         self.file(upload, list(make(table, mode)), [make(table, mode) for _ in range(size)])
         for row_no in self.sample(range(-2, 40), self.choice([0, 0, 1, 2, 5])):
-            self.tables[staged].append({"upload_id": upload_id, "row_no": row_no} | make(table, mode))
+            self.tables[staged].append(
+                {"upload_id": upload_id, "row_no": row_no} | make(table, mode)
+            )
 
     def file(self, upload, header, rows):
         separator = SEPARATORS.get(upload["separator_name"], ",")
         header = self.sample(header, len(header))
-        header = self.mostly([header], [header[1:], header + header[:1], ["Genus", "", *header]], 0.1)
+        header = self.mostly(
+            [header], [header[1:], header + header[:1], ["Genus", "", *header]], 0.1
+        )
 
         def line(cells):
             needs_quotes = self.mostly([set(separator + '"\n')], [None], 0.3)
@@ -251,7 +293,9 @@ class _Builder(random.Random):
             self.tables["upload_lines"] += [(upload_id, *item) for item in zip(numbers, lines)]
             if copy:
                 later = upload["submitted_at"] + timedelta(hours=copy % 3)
-                self.tables["uploads"].append(upload | {"upload_id": upload_id, "submitted_at": later})
+                self.tables["uploads"].append(
+                    upload | {"upload_id": upload_id, "submitted_at": later}
+                )
 
     def tree_code(self, mode):
         first = self.codes - 4 if mode == "insert" else 0
@@ -264,7 +308,9 @@ class _Builder(random.Random):
             "tree_code": self.tree_code(mode),
             "genus": self.mostly(["Ash"], ["Elm", None, "Oak"], 0.1),
             "leaf_type": self.mostly(["broad", "broad", ""], ["null", "\t", "needle"], 0.05),
-            "height": self.mostly(["12", "12", "7", "12.0"], [None, "25", "35", "NaN", "2 m"], 0.12),
+            "height": self.mostly(
+                ["12", "12", "7", "12.0"], [None, "25", "35", "NaN", "2 m"], 0.12
+            ),
             "longitude": self.mostly(["1.5", "3.5", "0.1"], [None, "1,5", "NaN", "4", "3e38"], 0.2),
             "latitude": self.mostly(["2", "2.0"], ["3.25", "0", "1e39", "-inf"], 0.3),
             "wkt": self.mostly(["POINT(1.5 2)", "POINT(0.1 2)"], FITTING["wkt"][:6] + ["x"], 0.2),

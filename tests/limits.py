@@ -4,6 +4,7 @@ TINY_LIMITS = {
     "loadgate.operators.graphs.BLOCK_UPLOADS": 16,
     "loadgate.operators.graphs.TASK_LINKS": 8,
     "loadgate.operators.ordering.SLICE_ROWS": 2,
+    "loadgate.operators.overwrites.CROWD_ROWS": 0,
     "loadgate.operators.spatial.EDGES_PER_BAND": 2,
     "loadgate.plans.table_merge.NARROWING_RATIO": 0,
     "loadgate.sources.archive.PART_LINES": 4,

@@ -15,7 +15,6 @@ from tests.model.register import (
     GEOMETRY_CELLS,
     INSPECTION_TYPES,
     KINDS,
-    PRIMARY_KEYS,
     SCOPE,
     BrokenRule,
     differs,
@@ -152,7 +151,8 @@ def write_target_atomic(model):
 
 
 def import_resume_after_stop(model):
-    for upload_id, (status, inserted, *_) in model.load_in_order("trees", "town/planting")[1].items():
+    _, outcomes = model.load_in_order("trees", "town/planting")
+    for upload_id, (status, inserted, *_) in outcomes.items():
         run_no = 1 if model.uploads[upload_id]["submitted_at"] < MAY else 2
         yield upload_id, run_no, status, inserted, inserted
 
@@ -231,7 +231,8 @@ def detect_separator(model):
             counts = {text.count(separator) for text in bare}
             if len(counts) == 1 and max(counts) > most:
                 detected, most = name, max(counts)
-        declared = file["separator_name"] if file["separator_name"] in values.SEPARATORS else "comma"
+        declared = file["separator_name"]
+        declared = declared if declared in values.SEPARATORS else "comma"
         mismatch = detected not in (None, declared)
         yield file["upload_id"], declared, detected, detected and most + 1, mismatch
 
@@ -306,6 +307,16 @@ def violation_report(model):
                 yield _report(upload, destination, rule, pairs)
 
 
+def skipped_rules(model):
+    for table in STAGED:
+        for upload, destination, rows in model.routed(table):
+            for rule in model.rules_of(destination):
+                try:
+                    model.false_pairs(rule, rows, destination["kept"], model.stored)
+                except BrokenRule as broken:
+                    yield upload["upload_id"], rule["rule_id"], rule["rule_code"], broken.args[0]
+
+
 def _failures_of_type(model, table, criteria_type):
     for _, destination, _, rule, pairs in model.findings(table):
         if rule["criteria_type"] == criteria_type:
@@ -382,7 +393,8 @@ def rule_failure_trend(model):
     for key, counts in weeks.items():
         uploads, checked, failed = zip(*counts)
         hit = {upload for upload, _, failures in counts if failures}
-        yield *key, len(set(uploads)), len(hit), sum(checked), sum(failed), sum(failed) / sum(checked)
+        rate = sum(failed) / sum(checked)
+        yield *key, len(set(uploads)), len(hit), sum(checked), sum(failed), rate
 
 
 def _check(model, column):
@@ -569,7 +581,8 @@ def id_summary(model):
         is_insert = destination["import_type"] == "insert"
         if is_insert or pick(destination, "import_type id") == ("update", "tree_code"):
             ids = [row_id for upload_id, row_id in offenders if upload_id == upload["upload_id"]]
-            yield upload["upload_id"], "duplicates" if is_insert else "missing", len(ids), listed(ids)
+            check_name = "duplicates" if is_insert else "missing"
+            yield upload["upload_id"], check_name, len(ids), listed(ids)
 
 
 def first_row_per_key(model):
@@ -731,7 +744,9 @@ def overlapping_upload_groups(model):
         if None not in key and not uploads <= groups[min(uploads)]:
             merged = set().union(*(groups[upload_id] for upload_id in uploads))
             groups.update(dict.fromkeys(merged, merged))
-    return [(k, min(group), len(group), sum(sizes[i] for i in group)) for k, group in groups.items()]
+    return [
+        (k, min(group), len(group), sum(sizes[i] for i in group)) for k, group in groups.items()
+    ]
 
 
 def import_waves(model):

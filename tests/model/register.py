@@ -95,7 +95,9 @@ def differs(row, sent):
 class Model:
     def __init__(self, folder):
         self.folder = folder
-        uploads = [u | {"table_schema": u["table_schema"] or "public"} for u in self.read("uploads")]
+        uploads = [
+            u | {"table_schema": u["table_schema"] or "public"} for u in self.read("uploads")
+        ]
         uploads.sort(key=lambda upload: pick(upload, "submitted_at upload_id"))
         self.uploads = {upload["upload_id"]: upload for upload in uploads}
         self.rules = sorted(self.read("field_rules"), key=lambda rule: rule["rule_id"])

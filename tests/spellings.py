@@ -15,7 +15,13 @@ FITTING = {
         "2024-12-31 24:00Z",
         "2024-03-31 2:30:01.000001-03:30",
     ],
-    "uuid": [_UUID, _UUID.upper(), _UUID.replace("-", ""), "{" + _UUID + "}", "-".join(["aB12"] * 8)],
+    "uuid": [
+        _UUID,
+        _UUID.upper(),
+        _UUID.replace("-", ""),
+        "{" + _UUID + "}",
+        "-".join(["aB12"] * 8),
+    ],
     "wkt": [
         "point (1 2)",
         "POINT EMPTY",

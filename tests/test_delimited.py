@@ -20,7 +20,8 @@ def read(path, work, separators, upload_id=None):
     uploads = local_table(work.spark, separators.items(), "upload_id BIGINT, separator_name STRING")
     pieces = read_files(str(path), work, upload_id)
     index = index_pieces(pieces, uploads)
-    return rows_of(index.where("is_first"), "upload_id", "header"), rows_of(data_rows(pieces, index))
+    headers = rows_of(index.where("is_first"), "upload_id", "header")
+    return headers, rows_of(data_rows(pieces, index))
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -42,7 +43,8 @@ def test_round_trip(tmp_path, work, reading):
         encoding = "utf-8-sig" if upload_id < 2 else "utf-8"
         with open(tmp_path / f"{upload_id}.csv", "w", newline="", encoding=encoding) as file:
             quoting, end = [(csv.QUOTE_ALL, "\n"), (csv.QUOTE_MINIMAL, "\r\n")][upload_id % 2]
-            csv.writer(file, delimiter=separator, quoting=quoting, lineterminator=end).writerows(records)
+            writer = csv.writer(file, delimiter=separator, quoting=quoting, lineterminator=end)
+            writer.writerows(records)
         headers.append((upload_id, records[0]))
         rows += [(upload_id, row_no, cells) for row_no, cells in enumerate(records[1:], start=1)]
     assert read(tmp_path, work, dict(enumerate(SEPARATORS))) == (headers, rows)

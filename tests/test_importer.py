@@ -4,21 +4,26 @@ Files, logins and trees are made up.
 """
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from loadgate.__main__ import main
-from loadgate.config import Configuration, Destination, Layer
+from loadgate.config import CRITERIA_TYPES, Configuration, Destination, Layer
+from loadgate.jobs import imports
+from loadgate.operators.overwrites import CROWD_ROWS
 from loadgate.operators.rules import RuleBook
 from loadgate.plans.importer import Importer, recorded_outcomes
 from loadgate.plans.queue import REFUSED_ROWS
 from loadgate.sources.delimited import read_files
 from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Warehouse, WriteConflict
-from tests.awkward import TREE_FIELDS, TREE_KEY, write_tables
+from tests.awkward import TREE_FIELDS, TREE_KEY, configuration, write_tables
 from tests.helpers import rows_of
+from tests.model.compare import verify
+from tests.model.register import Model
 
 # The names collide with the library's own columns, or need quoting.
 POSTS = Layer("posts", "post id", "POINT", "the.shape", defaults={"status": "'standing'"})
@@ -39,7 +44,9 @@ def importer(spark, tmp_path):
     start.commit()
     loads = ("position", "upload_id"), "lonlat", "position", ("position",)
     modes = enumerate(["insert", "upsert", "update"])
-    destinations = [Destination(i, "public", "posts", "town", mode, mode, *loads) for i, mode in modes]
+    destinations = [
+        Destination(i, "public", "posts", "town", mode, mode, *loads) for i, mode in modes
+    ]
     return Importer(warehouse, Configuration(destinations), [POSTS], RuleBook(spark))
 
 
@@ -54,7 +61,9 @@ def queue(spark, tmp_path, work):
         for number, (mode, rows) in files.items():
             (folder / f"{number}.csv").write_text(HEADER + "\n".join(rows.split()))
             when = datetime(2025, 1, number)
-            uploads.append((number, when, "ana", None, "posts", "town", mode, "a.csv", None, "import"))
+            uploads.append(
+                (number, when, "ana", None, "posts", "town", mode, "a.csv", None, "import")
+            )
         return read_files(str(folder), work), local_table(spark, uploads, UPLOADS)
 
     return build
@@ -108,7 +117,8 @@ def test_queue_of_all_modes(importer, queue):
 
 def test_loser_of_a_race_is_judged_against_the_winner(importer, queue):
     slow, fast = queue({1: ("insert", "8,slow,0,0")}), queue({2: ("insert", "8,fast,0,0")})
-    unfinished = importer.prepare(*slow)
+    unfinished = importer.warehouse.begin()
+    importer.write(unfinished, *slow)
     assert importer.warehouse.read("posts").count() == 1
     importer.run(*fast)
     with pytest.raises(WriteConflict):
@@ -128,13 +138,55 @@ def test_key_is_checked_again_after_a_foreign_write(spark, importer, queue):
     assert rows_of(recorded_outcomes(tables), "status") == [("bad_target",), ("imported",)]
 
 
+def test_many_updates_of_an_id_that_many_rows_share(spark, tmp_path):
+    chance = random.Random(1)
+    tables = configuration() | {"field_rules": [], "uploads": [], "upload_lines": []}
+    tables["trees"] = [
+        (number, None, chance.choice("12"), chance.choice("ab"), None if number else "Ash", "TBD")
+        for number in range(3 * CROWD_ROWS)
+    ]
+    for number in range(60):
+        scope = chance.choice(["town pruning", "town pruning", "county thinning", "town census"])
+        when = datetime(2025, 1, 1, 0, number)
+        upload = (number, when, "ana", None, "trees", *scope.split(), "a.csv", None, "import")
+        cells = [
+            "TBD",
+            chance.choice(["Ash", ""]),
+            chance.choice("ab"),
+            chance.choice("12"),
+            "",
+            "",
+        ]
+        lines = [",".join([*TREE_FIELDS, "longitude", "latitude"]), ",".join(cells)]
+        tables["uploads"].append(upload)
+        tables["upload_lines"] += [(number, *line) for line in enumerate(lines)]
+    write_tables(tmp_path, tables)
+    for job in (
+        imports.import_files_in_order,
+        imports.import_files_outcome,
+        imports.import_files_update,
+    ):
+        verify(job.__name__, Model(tmp_path), job(spark, str(tmp_path)).collect())
+
+
 def test_command_line(spark, tmp_path, capsys):
     rules = [("not_null", "genus IS NOT NULL"), ("format", "is_type(height, 'real')")]
     write_tables(
         tmp_path,
         {
             "destinations": [
-                (1, "public", "trees", "a", "b", "insert", TREE_FIELDS, "none", "tree_code", TREE_KEY)
+                (
+                    1,
+                    "public",
+                    "trees",
+                    "a",
+                    "b",
+                    "insert",
+                    TREE_FIELDS,
+                    "none",
+                    "tree_code",
+                    TREE_KEY,
+                )
             ],
             "field_rules": [
                 (i, "public", "trees", None, None, kind, kind, "Label", None, condition, None)
@@ -157,7 +209,7 @@ def test_command_line(spark, tmp_path, capsys):
 
     code, answer = call("dirty", ["T2;;;tall", "T10;Ash;;2 m"], "whatever")
     assert (code, answer["action"], answer["status"]) == (1, "check", "violations")
-    found = {kind: [rule["ids_text"] for rule in answer[kind]] for kind in ("not_null", "format", "valid")}
+    found = {kind: [rule["ids_text"] for rule in answer[kind]] for kind in CRITERIA_TYPES}
     assert found == {"not_null": ["T2"], "format": ["T10, T2"], "valid": []}
     code, answer = call("good", ["T2;Elm;;3", "T10;Ash;;2"], "import")
     assert (code, answer["status"], answer["nb"]) == (0, "imported", 2)

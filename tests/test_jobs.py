@@ -2,20 +2,31 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 
-from tests.awkward import write_register, write_tables
+from loadgate.jobs.sql import stated_jobs, statement
+from tests.awkward import COLUMNS, write_register, write_tables
 from tests.limits import TINY_LIMITS
-from tests.model.compare import all_jobs, verify
+from tests.model.compare import all_jobs, assert_same_rows, verify
 from tests.model.register import Model
 
 JOBS = all_jobs()
 
 
+def run_statement(name, folder):
+    with duckdb.connect() as engine:
+        for table in COLUMNS:
+            engine.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return engine.execute(statement(name)).fetchall()
+
+
 @pytest.fixture(scope="class")
 def results(request, spark, folder):
     """The rows of the class's selected jobs. They run a few at a time, as each mostly waits."""
-    chosen = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    chosen = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {
             name: pool.submit(lambda job: job(spark, folder).collect(), JOBS[name])
@@ -39,6 +50,10 @@ class TestRegister:
     def test_job_matches_model(self, name, model, results):
         verify(name, model, results[name].result())
 
+    @pytest.mark.parametrize("name", stated_jobs())
+    def test_job_matches_statement(self, name, folder, results):
+        assert_same_rows(results[name].result(), run_statement(name, folder))
+
 
 class TestAwkwardRegisterWithTinyLimits:
     @pytest.fixture(scope="class")
@@ -55,6 +70,10 @@ class TestAwkwardRegisterWithTinyLimits:
     def test_job_matches_model(self, name, model, results):
         verify(name, model, results[name].result())
 
+    @pytest.mark.parametrize("name", stated_jobs())
+    def test_job_matches_statement(self, name, folder, results):
+        assert_same_rows(results[name].result(), run_statement(name, folder))
+
 
 class TestTangledRegister:
     @pytest.fixture(scope="class")

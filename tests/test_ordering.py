@@ -59,7 +59,9 @@ def test_long_list_is_sorted_by_code_point(spark, work, monkeypatch):
 def test_loser_blocks_nobody(spark, work, monkeypatch, block):
     monkeypatch.setattr(graphs, "BLOCK_UPLOADS", block)
     chance = random.Random(3)
-    claims = {position: {position, position + 1, -chance.randrange(150)} for position in range(1, 61)}
+    claims = {
+        position: {position, position + 1, -chance.randrange(150)} for position in range(1, 61)
+    }
     taken, losers = set(), []
     for position, wanted in claims.items():
         if taken & wanted:

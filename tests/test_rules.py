@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loadgate.config import Configuration, Destination, Rule
 from loadgate.functions import conditions
 from loadgate.operators.reports import violation_report
-from loadgate.operators.rules import InvalidRule, RuleBook, SqlFunction
+from loadgate.operators.rules import BrokenRule, RuleBook, SqlFunction
 from loadgate.operators.staging import stage_all_cells, stage_table
 from loadgate.sources.tables import local_table
 from tests.helpers import rows_of
@@ -58,7 +58,10 @@ def run(book, table, work, *rules):
         ("genus NOT IN (SELECT s.genus FROM stored AS s)", [(1, 1), (2, 1), (3, 1)]),
         ("genus IN (SELECT genus FROM stored WHERE false)", [row[:2] for row in ROWS]),
         ("(genus IN (SELECT genus FROM genera WHERE genus > '')) IS NOT NULL", [(2, 2)]),
-        ("genus || '' IN (SELECT max(genus) FROM stored GROUP BY genus HAVING genus > '')", [(1, 2)]),
+        (
+            "genus || '' IN (SELECT max(genus) FROM stored GROUP BY genus HAVING genus > '')",
+            [(1, 2)],
+        ),
         ("EXISTS (SELECT 1 FROM stored s WHERE s.genus = o.genus)", [(1, 2), (2, 2)]),
         ("try_cast(height AS INT) < (SELECT 2 * max(max_height) FROM genera)", [(1, 2), (2, 2)]),
     ],
@@ -83,7 +86,7 @@ def test_only_false_fails(book, table, work, condition, failing):
     ],
 )
 def test_invalid_rules(book, condition, join_table):
-    with pytest.raises(InvalidRule):
+    with pytest.raises(BrokenRule):
         book.bind(Rule(1, condition, join_table=join_table), CELLS)
 
 
@@ -102,7 +105,9 @@ def test_invalid_rules(book, condition, join_table):
         ),
     ],
 )
-def test_raising_rule_is_skipped_for_its_upload_only(book, table, work, condition, join_table, failing):
+def test_raising_rule_is_skipped_for_its_upload_only(
+    book, table, work, condition, join_table, failing
+):
     rules = Rule(1, condition, join_table=join_table), Rule(2, "genus IS NOT NULL")
     findings, found = run(book, table, work, *rules)
     assert found == failing
@@ -149,7 +154,9 @@ def test_rules_see_only_kept_cells_and_lacking_ones_are_null(spark, book, table,
 
     destinations = [destination(1, "genus"), destination(2, "Odd `name`"), destination(3, "Genus")]
     texts = ["genus = 'Elm'", "`Odd ``name``` IS NOT NULL"]
-    config = Configuration(destinations, [Rule(*rule, table_name="trees") for rule in enumerate(texts)])
+    config = Configuration(
+        destinations, [Rule(*rule, table_name="trees") for rule in enumerate(texts)]
+    )
     uploads = local_table(
         spark,
         [(number, None, "trees", "town", str(number)) for number in (1, 2, 3)],

@@ -37,6 +37,20 @@ def test_changes_show_only_after_the_commit_and_all_at_once(spark, warehouse):
     assert warehouse.snapshot(1)["numbers"].count() == 30
 
 
+def test_change_is_redone_after_a_conflict_and_leaves_no_litter(spark, warehouse, tmp_path):
+    seen = []
+
+    def add_next(tables):
+        seen.append(tables["numbers"].count())
+        if len(seen) == 1:
+            warehouse.change(lambda rival: rival.append("numbers", spark.range(30, 31)))
+        tables.append("numbers", spark.range(seen[-1], seen[-1] + 1))
+
+    assert rows_of(warehouse.change(add_next)["numbers"]) == list(zip(range(32)))
+    assert seen == [30, 31]
+    assert len(list(tmp_path.glob("ware house/tables/numbers/*"))) == 2
+
+
 def test_rewrite_leaves_unaffected_files_alone(warehouse):
     change = warehouse.begin()
     before = set(change["numbers"].inputFiles())
