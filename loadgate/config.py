@@ -28,6 +28,7 @@ class Layer:
     A geometry column is either a struct of x and y or well-known text. ``text_formats`` names
     the type of text columns that hold canonical values, such as ``{"start_time": "time"}``.
     ``defaults`` holds SQL for the value that an added row gets in a column it doesn't bring.
+    Longitudes and latitudes are read as 4-byte floats, or as 8-byte ones with ``exact_lonlat``.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Layer:
     geometry_kind: str | None = None
     geometry_column: str = "geom"
     srid: int = 4326
+    exact_lonlat: bool = False
     text_formats: Mapping[str, str] = field(default_factory=dict, hash=False)
     defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
     schema: str = DEFAULT_SCHEMA

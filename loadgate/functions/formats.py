@@ -170,11 +170,15 @@ def is_strict_uuid(cell: str) -> str:
     return f"coalesce({matches(cell, _STRICT_UUID)}, false)"
 
 
-def lonlat_point(longitude: str, latitude: str) -> str:
-    """A struct of x and y from two cells read as 4-byte floats; null unless both are reals."""
+def lonlat_point(longitude: str, latitude: str, exact: bool = False) -> str:
+    """A struct of x and y, or null unless both cells are reals.
+
+    Unless ``exact``, they are rounded to 4-byte floats, which can move a point by about a metre.
+    """
+    read = _cast("DOUBLE") if exact else REAL.convert
     return (
-        f"CASE WHEN {REAL.accepts(longitude)} AND {REAL.accepts(latitude)} THEN named_struct("
-        f"'x', double({REAL.convert(longitude)}), 'y', double({REAL.convert(latitude)})) END"
+        f"CASE WHEN {REAL.accepts(longitude)} AND {REAL.accepts(latitude)} "
+        f"THEN named_struct('x', double({read(longitude)}), 'y', double({read(latitude)})) END"
     )
 
 

@@ -26,7 +26,7 @@ def header_audit(spark: SparkSession, folder: str) -> DataFrame:
 def row_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Files without data, or with rows narrower or wider than their header."""
     register = Register(spark, folder)
-    return structure.audit_row_shapes(register.uploads, register.lines)
+    return structure.audit_row_shapes(register.uploads, register.lines, Workspace(spark))
 
 
 def detect_separator(spark: SparkSession, folder: str) -> DataFrame:

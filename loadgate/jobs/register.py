@@ -95,11 +95,12 @@ class Register:
         return file_uploads(uploads, self.lines)
 
     def open_files(self, uploads: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-        """Restore ``file_uploads`` to a folder. Returns its pieces, and the uploads."""
+        """Restore ``file_uploads`` to a folder and read it. Returns the pieces and the uploads."""
         uploads = work.save(uploads, "uploads")
-        folder = work.folder("files")
-        restore_files(uploads, self.lines, folder)
-        return read_files(folder, work), uploads
+        with Workspace(self.spark) as scratch:
+            folder = scratch.folder("files")
+            restore_files(uploads, self.lines, folder)
+            return read_files(folder, work), uploads
 
     def output(self, chosen: str | None) -> str:
         """The folder for a job's results."""

@@ -11,12 +11,18 @@ from loadgate.operators.joins import look_up
 from loadgate.sources.workspace import Workspace
 
 # The most rows of one group that a single window or list is asked to take.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 20_000
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _ROW_BITS = 33
 
 
+def _with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``_place`` that grows along the order. It is only stable once the rows are saved."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.selectExpr("*", "monotonically_increasing_id() AS _place")
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, work: Workspace
 ) -> tuple[DataFrame, int]:
@@ -24,8 +30,7 @@ def number_rows(
 
     Rows are sorted in ranges and counted within each; only the size of each range is collected.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = work.save(ranged.selectExpr("*", "monotonically_increasing_id() AS _place"), name)
+    placed = work.save(_with_place(rows, order), name)
     part = f"int(shiftright(_place, {_ROW_BITS}))"
     sizes = dict(placed.groupBy(F.expr(part)).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1))
@@ -128,9 +133,9 @@ def in_group_order(
 ) -> DataFrame:
     """Run an order-dependent computation on groups of any size.
 
-    Ordinary groups get plain windows. Groups of more than ``SLICE_ROWS`` rows are cut into
-    sampled ranges of the order and get sliced ones. ``largest_group`` is a known bound on the
-    size of a group; if it is small enough, the search for hot groups is skipped.
+    Ordinary groups get plain windows. Groups of more than ``SLICE_ROWS`` rows are sorted across
+    many tasks and get sliced ones. ``largest_group`` is a known bound on the size of a group; if
+    it is small enough, the search for hot groups is skipped.
     """
     plain = GroupOrder(key, order)
     if largest_group is not None and largest_group <= SLICE_ROWS:
@@ -140,8 +145,9 @@ def in_group_order(
         return compute(rows, plain)
 
     hot = hot.drop("count")
-    ranged = look_up(rows, hot, key, "semi").repartitionByRange(*key, *order)
-    sliced = work.save(ranged.selectExpr("*", "spark_partition_id() AS _slice"), "hot-rows")
+    placed = _with_place(look_up(rows, hot, key, "semi"), [*key, *order])
+    sliced = placed.selectExpr("* EXCEPT (_place)", f"{slice_of('_place')} AS _slice")
+    sliced = work.save(sliced, "hot-rows")
     return compute(look_up(rows, hot, key, "anti"), plain).unionByName(
         compute(sliced, replace(plain, slice_by="_slice")).drop("_slice")
     )

@@ -53,23 +53,23 @@ class Findings:
     """
 
     verdicts: DataFrame
-    any_raised: bool
+    any_skipped: bool
 
     @staticmethod
     def merge(parts: Sequence["Findings"]) -> "Findings":
         """Findings on several sets of rows. A rule that raised in one is skipped in all."""
         verdicts = union_all([part.verdicts for part in parts])
-        return Findings(verdicts, any(part.any_raised for part in parts))
+        return Findings(verdicts, any(part.any_skipped for part in parts))
 
     @property
     def skipped(self) -> DataFrame:
-        raised = self.verdicts.where("raised" if self.any_raised else "false")
+        raised = self.verdicts.where("raised" if self.any_skipped else "false")
         return raised.select("upload_id", "rule_id").distinct()
 
     @property
     def failures(self) -> DataFrame:
         found = self.verdicts.drop("raised")
-        if not self.any_raised:
+        if not self.any_skipped:
             return found
         return look_up(found, self.skipped, ["upload_id", "rule_id"], "anti")
 
@@ -83,6 +83,9 @@ class RuleBook:
 
     ``lookups`` are short lists, and ``targets`` are tables that grow with the data. ``functions``
     are ``SqlFunction`` objects or UDFs, by the name that conditions call.
+
+    A ``strict`` book skips nothing: it refuses a configuration with a rule that cannot be
+    analysed, and a row on which a rule raises an error fails that rule.
     """
 
     def __init__(
@@ -91,8 +94,10 @@ class RuleBook:
         lookups: Mapping[str, DataFrame] | None = None,
         targets: Mapping[str, DataFrame] | None = None,
         functions: Mapping[str, SqlFunction | Callable] | None = None,
+        strict: bool = False,
     ):
         self.spark = prepare(spark)
+        self._strict = strict
         self._plans = CheckPlans(spark, lookups or {}, targets or {})
         register_is_type(spark)
         for name, function in (functions or {}).items():
@@ -140,7 +145,8 @@ class RuleBook:
             for rule in filter(wanted, config.rules_for(destination)):
                 cells = conditions.mentioned_columns(rule.rule_condition, kept)
                 users[rule, cells].append(destination.destination_id)
-        bound = side_by_side(self.spark, lambda case: self._try_bind(*case), users)
+        bind = self.bind if self._strict else self._try_bind
+        bound = side_by_side(self.spark, lambda case: bind(*case), users)
         return [
             replace(check, destination_ids=tuple(ids))
             for check, ids in zip(bound, users.values(), strict=True)
@@ -173,8 +179,10 @@ class RuleBook:
             )
 
         saved, failed = self._run(rows, checks, save, partners)
+        if self._strict and failed:
+            raise next(iter(failed.values()))
         verdicts = union_all([*saved, *side_by_side(self.spark, without_culprits, failed)])
-        return Findings(verdicts, any_raised=not verdicts.where("raised").isEmpty())
+        return Findings(verdicts, not self._strict and not verdicts.where("raised").isEmpty())
 
     def try_out(self, rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
         """Try rules on all rows as one batch: ``ok`` with a count, ``invalid`` or ``raises``."""

@@ -12,7 +12,7 @@ from loadgate.functions import cells
 from loadgate.functions.sqltext import literal, name_list, occurrences
 from loadgate.operators.ordering import GroupOrder, in_group_order, slice_of
 from loadgate.operators.routing import UPLOAD_ORDER, with_destination, with_schema
-from loadgate.sources.archive import content_lines, file_uploads
+from loadgate.sources.archive import content_lines, content_with_uploads, file_uploads
 from loadgate.sources.workspace import Workspace
 
 # The attributes of a destination that HEADER_PROBLEM reads.
@@ -50,11 +50,12 @@ def audit_headers(uploads: DataFrame, lines: DataFrame, config: Configuration) -
     )
 
 
-def audit_row_shapes(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def audit_row_shapes(uploads: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame:
     """Per file: how many rows are narrower or wider than its header, and the first such line."""
+    files = file_uploads(uploads.select("upload_id", "separator_name"), lines)
+    files = work.save(files, "files")
     widths = (
-        content_lines(lines)
-        .join(uploads.select("upload_id", "separator_name"), "upload_id")
+        content_with_uploads(files, lines)
         .selectExpr(
             "upload_id",
             "line_no",
@@ -72,16 +73,12 @@ def audit_row_shapes(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         F.expr("min(if(width <> wanted, line_no, NULL)) AS first_bad_line"),
     )
     counts = ("header_cells", "data_rows", "short_rows", "long_rows")
-    return (
-        file_uploads(uploads, lines)
-        .join(shapes, "upload_id", "left")
-        .selectExpr(
-            "upload_id",
-            "CASE WHEN header_cells IS NULL THEN 'no_header' WHEN data_rows = 0 THEN 'no_rows' "
-            "WHEN first_bad_line IS NOT NULL THEN 'ragged' ELSE 'ok' END AS status",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
-            "first_bad_line",
-        )
+    return files.join(shapes, "upload_id", "left").selectExpr(
+        "upload_id",
+        "CASE WHEN header_cells IS NULL THEN 'no_header' WHEN data_rows = 0 THEN 'no_rows' "
+        "WHEN first_bad_line IS NOT NULL THEN 'ragged' ELSE 'ok' END AS status",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "first_bad_line",
     )
 
 

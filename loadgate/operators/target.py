@@ -115,7 +115,8 @@ class Target:
         return name == self.layer.geometry_column and self._has_geometry and not self._stores_points
 
     def _from_lonlat(self) -> tuple[str, str, str]:
-        point = formats.lonlat_point(cell_column("longitude"), cell_column("latitude"))
+        cells = cell_column("longitude"), cell_column("latitude")
+        point = formats.lonlat_point(*cells, exact=self.layer.exact_lonlat)
         as_text = "concat('POINT(', string(_point.x), ' ', string(_point.y), ')')"
         fault = "false" if self.layer.geometry_kind == "POINT" else "_point IS NOT NULL"
         return f"{point} AS _point", "_point" if self._stores_points else as_text, fault

@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.functions.cells import BYTE_ORDER_MARK
+from loadgate.functions.cells import BYTE_ORDER_MARK, without_mark
 from loadgate.functions.sqltext import literal
 from loadgate.operators.joins import look_up
 from loadgate.sources.filesystem import FileSystem
@@ -20,20 +20,32 @@ PART_LINES = 50_000
 
 def file_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The uploads that have archived lines, each with its ``first_line_no``."""
-    starts = lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
-    return uploads.join(starts, "upload_id")
+    return uploads.join(_starts(lines), "upload_id")
 
 
 def content_lines(lines: DataFrame) -> DataFrame:
-    """Archived lines without the empty ones and without a byte-order mark at a file's start."""
+    """Archived lines without the empty ones and without a byte-order mark at a file's start.
+
+    Only the few lines that start with a mark are joined with anything.
+    """
     is_marked = f"startswith(line_text, {literal(BYTE_ORDER_MARK)})"
-    starts = lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
-    unmarked = look_up(lines.where(is_marked), starts, ["upload_id"], "inner").selectExpr(
-        "upload_id",
-        "line_no",
-        "if(line_no = first_line_no, substr(line_text, 2), line_text) AS line_text",
-    )
-    return lines.where(f"NOT {is_marked}").unionByName(unmarked).where("line_text <> ''")
+    marked = _content(look_up(lines.where(is_marked), _starts(lines), ["upload_id"], "inner"))
+    plain = lines.where(f"NOT {is_marked} AND line_text <> ''")
+    return plain.unionByName(marked.drop("first_line_no"))
+
+
+def content_with_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``content_lines`` of ``file_uploads``, with the uploads' columns."""
+    return _content(look_up(lines, uploads, ["upload_id"], "inner"))
+
+
+def _starts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
+
+
+def _content(lines: DataFrame) -> DataFrame:
+    text = f"if(line_no = first_line_no, {without_mark('line_text')}, line_text)"
+    return lines.withColumn("line_text", F.expr(text)).where("line_text <> ''")
 
 
 def restore_files(
@@ -44,14 +56,14 @@ def restore_files(
     ``subfolder`` names a column of the uploads by which to sort the files into folders.
     """
     columns = ["upload_id", "first_line_no", f"string({subfolder or 'NULL'}) AS subfolder"]
-    part = f"(line_no - first_line_no) DIV {PART_LINES}"
+    part = f"line_no DIV {PART_LINES} - first_line_no DIV {PART_LINES}"
     name = f"concat_ws('.', upload_id, nullif({part}, 0), 'csv')"
     # A reader takes CRLF for one line end, so a line's own final CR needs a second one after it.
     line_end = r"if(endswith(line_text, '\r'), '\r\n', '\n')"
     root = FileSystem(lines.sparkSession, folder)
     root.make_folder(folder)
     (
-        lines.join(uploads.selectExpr(*columns), "upload_id")
+        look_up(lines, uploads.selectExpr(*columns), ["upload_id"], "inner")
         .selectExpr(
             f"concat_ws('/', subfolder, {name}) AS path",
             "line_no",

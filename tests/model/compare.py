@@ -1,14 +1,10 @@
 """Hold a job's result against the model."""
 
-import importlib
-import inspect
 import json
 import math
-import pkgutil
 from collections import Counter
 from decimal import Decimal
 
-import loadgate.jobs
 from tests.model import bounds, jobs
 
 # Last columns whose wording is free, and what must be the same of them.
@@ -18,18 +14,6 @@ _ESSENCE = {
 }
 
 
-def all_jobs():
-    """Every public function of the job modules, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(loadgate.jobs.__path__):
-        module = importlib.import_module(f"loadgate.jobs.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == module.__name__ and takes == ["spark", "folder"]:
-                found[name] = function
-    return {name: function for name, function in found.items() if not name.startswith("_")}
-
-
 def verify(name, model, result):
     if hasattr(bounds, name):
         getattr(bounds, name)(model, result)

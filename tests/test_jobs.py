@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pytest
 
+from loadgate.jobs.__main__ import all_jobs, main
 from loadgate.jobs.sql import stated_jobs, statement
 from tests.awkward import COLUMNS, write_register, write_tables
 from tests.limits import TINY_LIMITS
-from tests.model.compare import all_jobs, assert_same_rows, verify
+from tests.model.compare import assert_same_rows, verify
 from tests.model.register import Model
 
 JOBS = all_jobs()
@@ -40,6 +41,14 @@ def model(folder):
     return Model(folder)
 
 
+def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
+    main([])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    folder, result = f"{data_dir}/sf0.001", str(tmp_path / "result")
+    main(["config_audit", "--register", folder, "--result", result])
+    assert_same_rows(spark.read.parquet(result).collect(), run_statement("config_audit", folder))
+
+
 class TestRegister:
     @pytest.fixture(scope="class")
     @staticmethod

@@ -125,6 +125,16 @@ def test_row_local_rules_share_one_job_even_if_they_raise(spark, book, table, wo
     assert len(saved) == 1
 
 
+def test_strict_book_skips_nothing(spark, table, work):
+    book = RuleBook(spark, strict=True)
+    _, failing = run(book, table, work, Rule(1, "CAST(height AS INT) < 30"))
+    assert failing == [(1, 2), (2, 1), (2, 2)]
+    destination = Destination(1, "public", "trees", "a", "b", "update", (), "none", "genus", ())
+    config = Configuration([destination], [Rule(1, "height IS NULL", table_name="trees")])
+    with pytest.raises(BrokenRule, match="height"):
+        book.checks(config, [destination])
+
+
 def test_lost_input_is_not_blamed_on_a_rule(spark, book, table, work, tmp_path):
     table.coalesce(1).write.parquet(str(tmp_path / "rows"))
     opened = spark.read.parquet(str(tmp_path / "rows"))
@@ -160,7 +170,8 @@ def test_rules_see_only_kept_cells_and_lacking_ones_are_null(spark, book, table,
     uploads = local_table(
         spark,
         [(number, None, "trees", "town", str(number)) for number in (1, 2, 3)],
-        "upload_id BIGINT, table_schema STRING, table_name STRING, repository STRING, project STRING",
+        "upload_id BIGINT, table_schema STRING, table_name STRING, "
+        "repository STRING, project STRING",
     )
     staged = stage_table(table, uploads, config, work)
     failures = book.evaluate(staged.rows, book.checks(config, staged.destinations), work).failures
