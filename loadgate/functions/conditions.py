@@ -5,7 +5,8 @@ whatever they don't recognise is run exactly as it was written.
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 # The queue position at which a row of a growing table was added (0 for stored rows), and the
 # position of the upload that is being judged.
@@ -33,6 +34,7 @@ _BEFORE_IN = re.compile(
     r"(?:\A|[(,]|\b(?:and|or|not|when|then|else)\b)\s*"
     rf"(?P<probe>{_VALUE})\s+(?P<not>not\s+)?in\s*\Z"
 )
+_BEFORE_EXISTS = re.compile(r"\bexists\s*\Z")
 
 
 def _outline(condition: str) -> str:
@@ -99,6 +101,47 @@ def cannot_raise(condition: str, cells: Iterable[str]) -> bool:
     return not re.sub(rf"{test}|\b(?:and|or|not)\b|[\s()]", "", _outline(condition))
 
 
+def guarded(condition: str) -> str:
+    """The state of a condition: 0 if it passes, 1 if it is false and 2 if it raises an error.
+
+    SQL has no general TRY, but ``try_to_binary`` gives null for an error anywhere in its argument.
+    """
+    return f"coalesce(length(try_to_binary(if(NOT (\n{condition}\n), '00', ''), 'hex')), 2)"
+
+
+@dataclass(frozen=True)
+class _Lookup:
+    """A top-level ``(SELECT item FROM table [alias] [WHERE test])``, and the outline before it."""
+
+    before: str
+    end: int
+    item: str
+    table: str
+    alias: str
+    test: str
+
+    @property
+    def source(self) -> str:
+        return f"FROM {self.table} AS {self.alias} WHERE ({self.test}\n)"
+
+    def reads(self, tables: Collection[str]) -> bool:
+        return self.table.strip("`").lower() in map(str.lower, tables)
+
+
+def _lookups(condition: str) -> Iterator[_Lookup]:
+    """The plain subqueries from last to first, so that replacing one moves none of the rest."""
+    outline = _outline(condition)
+    starts = [found.start() for found in re.finditer(r"\(\s*(?:select|with|from)\b", outline)]
+    ends = {start: _closing_bracket(outline, start) + 1 for start in starts}
+    for start, end in reversed(ends.items()):
+        plain = _PLAIN_SUBQUERY.fullmatch(outline, start, end)
+        if plain and not any(outer < start < ends[outer] for outer in starts):
+            item, table, alias, test = (
+                condition[slice(*plain.span(part))] for part in ("item", "table", "alias", "test")
+            )
+            yield _Lookup(outline[:start], end, item, table, alias or table, test or "true")
+
+
 def with_scalable_lookups(condition: str, growing: Collection[str] = ()) -> str | None:
     """The condition with each ``x IN (SELECT y FROM table WHERE ...)`` spelled as an equi-join.
 
@@ -108,41 +151,40 @@ def with_scalable_lookups(condition: str, growing: Collection[str] = ()) -> str
     Subqueries of that plain form, under IN or EXISTS, see a ``growing`` table as it was at the
     judged upload's position. The result is None if such a table is read in any other way.
     """
-    outline = _outline(condition)
-    growing = {name.lower() for name in growing}
-    result = rest = condition
-    for opening in reversed(list(re.finditer(r"\(\s*select\b", outline))):
-        start = opening.start()
-        end = _closing_bracket(outline, start) + 1
-        plain = _PLAIN_SUBQUERY.fullmatch(outline, start, end)
-        if not plain or _is_nested(outline, start):
-            continue
-        item, table, alias, test = (
-            condition[slice(*plain.span(group))] if plain[group] else None
-            for group in ("item", "table", "alias", "test")
-        )
-        source = f"FROM {table} AS {alias or table} WHERE ({test or 'true'}\n)"
-        is_growing = plain["table"].strip("`") in growing
-        since, position = (f"{alias or table}.{SINCE}", POSITION) if is_growing else ("0", "1")
-
-        membership = _BEFORE_IN.search(outline[:start])
-        if membership and item not in ("1", "*") and not re.search(r"\bo\s*\.", plain[0]):
-            start = membership.start("probe")
-            probe = condition[start : membership.end("probe")]
-            negation = "NOT " if membership["not"] else ""
-            spelled = f"({negation}{_membership(probe, item, source, since, position)})"
-        elif is_growing and re.search(r"\bexists\s*\Z", outline[:start]):
-            spelled = f"(SELECT 1 {source} AND {since} < {position})"
+    result = untouched = condition
+    for lookup in _lookups(condition):
+        is_dated = lookup.reads(growing)
+        since, position = (f"{lookup.alias}.{SINCE}", POSITION) if is_dated else ("0", "1")
+        is_list = lookup.item not in ("1", "*") and not re.search(r"(?i)\bo\s*\.", lookup.test)
+        if is_list and (found := _BEFORE_IN.search(lookup.before)):
+            start, probe = found.start("probe"), condition[slice(*found.span("probe"))]
+            spelled = _membership(probe, lookup.item, lookup.source, since, position)
+            spelled = f"(NOT {spelled})" if found["not"] else f"({spelled})"
+        elif is_dated and (found := _BEFORE_EXISTS.search(lookup.before)):
+            start = found.start()
+            spelled = f"EXISTS (SELECT 1 {lookup.source} AND {since} < {position})"
         else:
             continue
-        result = result[:start] + spelled + result[end:]
-        rest = rest[:start] + " " + rest[end:]
-    return None if mentioned_tables(rest, growing) else result
+        result = result[:start] + spelled + result[lookup.end :]
+        untouched = untouched[:start] + " " + untouched[lookup.end :]
+    return None if mentioned_tables(untouched, growing) else result
 
 
-def _is_nested(outline: str, start: int) -> bool:
-    outer = re.finditer(r"\(\s*(?:select|with|from)\b", outline[:start])
-    return any(_closing_bracket(outline, opening.start()) > start for opening in outer)
+def with_errors_passed_up(condition: str, tables: Collection[str]) -> str:
+    """The condition with each plain EXISTS over these tables raising its errors outside itself.
+
+    Spark turns EXISTS into a join, out of reach of a guard around the condition. The price is
+    that the join loses its keys, so this is for short tables only.
+    """
+    for lookup in _lookups(condition):
+        if lookup.reads(tables) and (found := _BEFORE_EXISTS.search(lookup.before)):
+            state = guarded(f"NOT ({lookup.test}\n)")
+            finds, raises = (
+                f"EXISTS (SELECT 1 {replace(lookup, test=f'{state} = {n}').source})" for n in (1, 2)
+            )
+            spelled = f"if({raises}, raise_error('A subquery raised an error.'), {finds})"
+            condition = condition[: found.start()] + spelled + condition[lookup.end :]
+    return condition
 
 
 def _membership(probe: str, item: str, source: str, since: str, position: str) -> str:

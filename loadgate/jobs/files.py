@@ -60,7 +60,7 @@ def normalize_cells(spark: SparkSession, folder: str) -> DataFrame:
 def project_import_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded trees as rules and loads see them: only the cells that their destination keeps."""
     register = Register(spark, folder)
-    staged = register.stage("staged_trees", register.routes, Workspace(spark))
+    _, staged = register.stage("staged_trees", register.routes, Workspace(spark))
     return _tree_cells(staged, "destination_id", "row_id")
 
 

@@ -12,7 +12,7 @@ from loadgate.operators import keys
 from loadgate.operators.joins import union_all
 from loadgate.operators.merge import with_new_keys
 from loadgate.operators.reports import summarize_ids
-from loadgate.operators.routing import SOURCE_ORDER, UPLOAD_ORDER
+from loadgate.operators.routing import SOURCE_ORDER, UPLOAD_ORDER, import_modes
 from loadgate.operators.staging import ROW_KEY, with_row_id
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
@@ -65,11 +65,15 @@ def missing_ids(spark: SparkSession, folder: str) -> DataFrame:
 def id_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The message for a cancelled import: per upload, its duplicate or missing ids, counted."""
     register, work = Register(spark, folder), Workspace(spark)
-    rows = _identified_trees(register).where(f"{_IS_INSERT} OR {_UPDATES_BY_CODE}")
+    rows = _identified_trees(register)
     duplicates = _duplicates(register, rows).select("upload_id", "row_id").distinct()
     offenders = duplicates.union(_missing(register, rows).select("upload_id", "row_id"))
-    check_name = f"if({_IS_INSERT}, 'duplicates', 'missing') AS check_name"
-    uploads = rows.selectExpr("upload_id", check_name).distinct()
+    uploads = (
+        import_modes(register.uploads, register.routes)
+        .where(f"{_IS_INSERT} OR {_UPDATES_BY_CODE}")
+        .join(register.tables["staged_trees"].select("upload_id").distinct(), "upload_id")
+        .selectExpr("upload_id", f"if({_IS_INSERT}, 'duplicates', 'missing') AS check_name")
+    )
     return summarize_ids(work.save(offenders, "offenders"), uploads, work)
 
 

@@ -77,8 +77,8 @@ class Register:
         """A table of split uploads, with clean cells."""
         return clean_cells(self.tables[staged_table])
 
-    def stage(self, staged_table: str, config: Configuration, work: Workspace) -> Staged:
-        return stage_table(self.tables[staged_table], self.uploads, config, work)
+    def stage(self, table: str, config: Configuration, work: Workspace) -> tuple[DataFrame, Staged]:
+        return stage_table(self.tables[table], self.uploads, config, work)
 
     def file_uploads(self, layer: Layer | None = None, *scopes: str) -> DataFrame:
         """The uploads that came as files: all, or those for a layer, in scopes like town/census."""

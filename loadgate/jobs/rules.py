@@ -41,8 +41,8 @@ def violation_report(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each upload was not held to, because they are broken for it, and why."""
     register = Register(spark, folder)
-    rows, checks, findings = _check_all_tables(register, Workspace(spark))
-    return reports.skipped_rules(rows.distinct(), register.config, checks, findings.skipped)
+    uploads, checks, findings = _check_all_tables(register, Workspace(spark))
+    return reports.skipped_rules(uploads, register.config, checks, findings.skipped)
 
 
 def rule_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fails on uploaded trees, estimated from a tenth of the rows."""
     register, work = Register(spark, folder), Workspace(spark)
-    staged = register.stage("staged_trees", register.config, work)
+    _, staged = register.stage("staged_trees", register.config, work)
     checks = register.book.checks(register.config, staged.destinations)
     return reports.sampled_failure_shares(staged.rows, checks, register.book, work, SAMPLE_CHANCE)
 
@@ -133,17 +133,19 @@ def sampled_rule_check(spark: SparkSession, folder: str) -> DataFrame:
 def _check_all_tables(
     register: Register, work: Workspace
 ) -> tuple[DataFrame, list[Check], Findings]:
-    """The upload and destination of every staged row, their checks, and what these found."""
+    """The uploads with staged rows, their checks, and what these found."""
     spark, config, book = register.spark, register.config, register.book
-    tables = side_by_side(spark, lambda name: register.stage(name, config, work), STAGED_TABLES)
+    results = side_by_side(spark, lambda name: register.stage(name, config, work), STAGED_TABLES)
+    routes, tables = zip(*results, strict=True)
     checks = book.checks(config, {item for staged in tables for item in staged.destinations})
 
     def evaluate(staged: Staged) -> Findings:
         own = [check for check in checks if check.is_for(staged.destinations)]
         return book.evaluate(staged.rows, own, work)
 
-    rows = union_all([staged.rows.select("upload_id", "destination_id") for staged in tables])
-    return rows, checks, Findings.merge(side_by_side(spark, evaluate, tables))
+    all_rows = F.expr("sum(data_rows) AS data_rows")
+    uploads = union_all(routes).groupBy("upload_id", "destination_id").agg(all_rows)
+    return uploads, checks, Findings.merge(side_by_side(spark, evaluate, tables))
 
 
 def _failures(
@@ -153,7 +155,7 @@ def _failures(
     wanted: Callable[[Rule], bool] = lambda rule: True,
     partners: str | None = None,
 ) -> DataFrame:
-    staged = register.stage(table, register.config, work)
+    _, staged = register.stage(table, register.config, work)
     checks = register.book.checks(register.config, staged.destinations, wanted)
     return register.book.evaluate(staged.rows, checks, work, partners).failures
 

@@ -17,7 +17,7 @@ def overlap_groups(rows: DataFrame, key: Sequence[str], work: Workspace) -> Data
 
     Each upload is linked to the lowest upload of each of its keys, and not to all the others.
     """
-    keyed = rows.dropna(subset=list(key)).select("upload_id", *key)
+    keyed = rows.dropna(subset=list(key)).select("upload_id", *key).distinct()
     hubs = keyed.groupBy(*key).agg(
         F.expr("min(upload_id) AS other"), F.expr("max(upload_id) AS highest")
     )

@@ -19,7 +19,7 @@ from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.staging import cell_column
 from loadgate.sources.tables import local_table
 
-VERDICT = (
+_VERDICT = (
     "upload_id BIGINT, row_no BIGINT, row_id STRING, rule_id BIGINT, pairs BIGINT, raised BOOLEAN"
 )
 
@@ -101,7 +101,7 @@ class CheckPlans:
         if parts:
             return union_all(parts)
         partner = f", partner {self._table(partners).schema.simpleString()}" if partners else ""
-        return local_table(self.spark, [], VERDICT + partner)
+        return local_table(self.spark, [], _VERDICT + partner)
 
     def _row_local(self, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         subjects = rows.selectExpr(
@@ -111,7 +111,7 @@ class CheckPlans:
         )
         # Spark shares no subexpression between CASE branches, so none escapes its guard.
         states = ", ".join(
-            f"CASE WHEN _applies_{i} THEN {_guarded(check.condition)} END"
+            f"CASE WHEN _applies_{i} THEN {conditions.guarded(check.condition)} END"
             for i, check in enumerate(checks)
         )
         rule_ids = ", ".join(f"{check.rule.rule_id}L" for check in checks)
@@ -147,7 +147,8 @@ class CheckPlans:
         """The fields of each ``_subject`` for which a condition is false or, if guarded, raises."""
         state, test = "1", f"NOT (\n{check.condition}\n)"
         if guarded:
-            state, test = f"if(_subject IS NULL, 0, {_guarded(check.condition)})", "true"
+            condition = conditions.with_errors_passed_up(check.condition, self.lookups)
+            state, test = f"if(_subject IS NULL, 0, {conditions.guarded(condition)})", "true"
         if check.rule.join_table in check.growing:
             test = f"t.{SINCE} < {POSITION} AND {test}"
         partner = ", struct(t.*) AS partner" if partners else ""
@@ -190,11 +191,3 @@ def _as_cells(names: Iterable[str]) -> list[str]:
 def _sources(check: Check, subjects: str = "_subjects") -> str:
     join_table = check.rule.join_table
     return f"{subjects} o" if join_table is None else f"{subjects} o JOIN {quoted(join_table)} t"
-
-
-def _guarded(condition: str) -> str:
-    """The state of a condition: 0 if it passes, 1 if it is false and 2 if it raises an error.
-
-    SQL has no general TRY, but ``try_to_binary`` gives null for an error anywhere in its argument.
-    """
-    return f"coalesce(length(try_to_binary(if(NOT (\n{condition}\n), '00', ''), 'hex')), 2)"

@@ -33,7 +33,7 @@ def split_rows(
         for name in map(quoted, cell_names(table))
     )
     with Workspace(spark) as work:
-        staged = stage_table(table, uploads, config, work)
+        _, staged = stage_table(table, uploads, config, work)
         findings = book.evaluate(staged.rows, book.checks(config, staged.destinations), work)
         shelved = (
             table.join(routes, "upload_id")

@@ -90,11 +90,10 @@ def skipped_rules(
     )
 
 
-def failure_counts(rows: DataFrame, checks: Sequence[Check], findings: Findings) -> DataFrame:
-    """Per upload and rule that ran on it: ``rows_checked`` and ``rows_failed``."""
-    sizes = rows.groupBy("upload_id", "destination_id").agg(F.expr("count(*) AS rows_checked"))
+def failure_counts(uploads: DataFrame, checks: Sequence[Check], findings: Findings) -> DataFrame:
+    """Staged uploads, once for each rule that ran on them, with their ``rows_failed``."""
     failed = findings.failures.groupBy(*_PER_RULE).agg(F.expr("count(*) AS rows_failed"))
-    counts = coverage(sizes, checks, findings.skipped).join(failed, _PER_RULE, "left")
+    counts = coverage(uploads, checks, findings.skipped).join(failed, _PER_RULE, "left")
     return counts.fillna({"rows_failed": 0})
 
 
@@ -107,7 +106,7 @@ def weekly_trend(counts: DataFrame, uploads: DataFrame, rules: Iterable[Rule]) -
         .agg(
             F.expr("count(*) AS uploads_checked"),
             F.expr("count_if(rows_failed > 0) AS uploads_failed"),
-            F.expr("sum(rows_checked) AS rows_checked"),
+            F.expr("sum(data_rows) AS rows_checked"),
             F.expr("sum(rows_failed) AS rows_failed"),
         )
         .selectExpr("*", "rows_failed / rows_checked AS failure_rate")

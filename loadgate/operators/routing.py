@@ -43,6 +43,12 @@ def with_destination(
     return with_schema(uploads).join(F.broadcast(destinations), list(SCOPE), "left")
 
 
+def import_modes(uploads: DataFrame, config: Configuration) -> DataFrame:
+    """The ``import_type`` and ``unique_id_field`` of each upload that has a destination."""
+    shown = ["import_type", "unique_id_field"]
+    return with_destination(uploads, config, shown).select("upload_id", *shown).dropna()
+
+
 def with_rules(uploads: DataFrame, config: Configuration) -> DataFrame:
     """One row per upload and rule that applies to it, with the rule's place in the run."""
     rules = local_table(

@@ -6,12 +6,14 @@ row; if one gets out and fails the job, the rules are run again one by one.
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException, PythonException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +23,16 @@ from loadgate.config import Configuration, Destination, Rule
 from loadgate.functions import conditions
 from loadgate.functions.formats import register_is_type
 from loadgate.functions.sqltext import one_of, quoted
-from loadgate.operators.checks import VERDICT, Check, CheckPlans
+from loadgate.operators.checks import Check, CheckPlans
 from loadgate.operators.joins import look_up, union_all
 from loadgate.session import prepare, side_by_side
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
 
 # SQLSTATE classes that blame a condition or its data, and not the cluster: unsupported feature,
-# cardinality, data exception, external routine, syntax, and raise_error.
-_RULE_ERROR_STATES = ("0A", "21", "22", "38", "39", "426", "P0")
+# cardinality, data exception, external routine, syntax, and raise_error. The whole text of an
+# error is searched, as Spark wraps the cause when several stages fail together.
+_RULE_ERROR = re.compile("SQLSTATE: (?:0A|21|22|38|39|426|P0)|PythonException|PatternSyntax")
 
 _TRIAL = "rule_id BIGINT, rule_code STRING, status STRING, failing_rows BIGINT, error_text STRING"
 
@@ -171,12 +174,17 @@ class RuleBook:
             return work.save(verdicts, "verdicts")
 
         def without_culprits(check: Check) -> DataFrame:
-            culprits = self._raising_uploads(rows.where(check.applies), check)
-            others = rows.where(f"NOT {one_of('upload_id', culprits)}")
-            marks = [(upload, None, None, check.rule.rule_id, 0, True) for upload in culprits]
-            return save(self._plans.verdicts(others, [check], partners)).unionByName(
-                local_table(self.spark, marks, VERDICT), allowMissingColumns=True
+            own = rows.where(check.applies)
+            # A rule with a bad pattern or subquery raises whatever the rows are, even on none.
+            always = self._raises(work.save(rows.limit(0), "nothing"), check)
+            culprits = [] if always else self._raising_uploads(own, check)
+            is_culprit = f"({always} OR {one_of('upload_id', culprits)})"
+            marks = own.where(is_culprit).selectExpr(
+                "upload_id", f"{check.rule.rule_id}L AS rule_id", "true AS raised"
             )
+            others = own.where(f"NOT {is_culprit}")
+            found = self._plans.verdicts(others, [] if always else [check], partners)
+            return save(found.unionByName(marks.distinct(), allowMissingColumns=True))
 
         saved, failed = self._run(rows, checks, save, partners)
         if self._strict and failed:
@@ -258,18 +266,21 @@ class RuleBook:
         failed = {check: item for check, item in results.items() if isinstance(item, BrokenRule)}
         return [item for check, item in results.items() if check not in failed], failed
 
-    def _raising_uploads(self, rows: DataFrame, check: Check) -> list[int]:
-        """Find by halving the uploads on which a check raises where no guard can catch it."""
-        low, high = rows.selectExpr("min(upload_id)", "max(upload_id)").first()
-        if low is None:
-            return []
+    def _raises(self, rows: DataFrame, check: Check) -> bool:
         try:
             with _blaming_rules():
                 self._plans.verdicts(rows, [check]).write.format("noop").mode("append").save()
-            return []
         except BrokenRule:
-            if low == high:
-                return [low]
+            return True
+        return False
+
+    def _raising_uploads(self, rows: DataFrame, check: Check) -> list[int]:
+        """Find by halving the uploads on which a check raises where no guard can catch it."""
+        low, high = rows.selectExpr("min(upload_id)", "max(upload_id)").first()
+        if low is None or not self._raises(rows, check):
+            return []
+        if low == high:
+            return [low]
         halves = (rows.where(f"upload_id {side} {(low + high) // 2}") for side in ("<=", ">"))
         return [upload for half in halves for upload in self._raising_uploads(half, check)]
 
@@ -285,10 +296,11 @@ def _blaming_rules() -> Iterator[None]:
     logger.addFilter(silencer)
     try:
         yield
-    except PySparkException as error:
-        is_about_text = isinstance(error, AnalysisException | PythonException)
-        if not is_about_text and not (error.getSqlState() or "").startswith(_RULE_ERROR_STATES):
-            raise
-        raise BrokenRule(str(error).strip().splitlines()[0]) from error
+    except (PySparkException, Py4JJavaError) as error:
+        lines = str(error).strip().splitlines()
+        telling = list(filter(_RULE_ERROR.search, lines))
+        if telling or isinstance(error, AnalysisException | PythonException):
+            raise BrokenRule((telling or lines)[0]) from error
+        raise
     finally:
         logger.removeFilter(silencer)

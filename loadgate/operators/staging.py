@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadgate.config import Configuration, Destination
 from loadgate.functions.cells import clean
 from loadgate.functions.sqltext import literal, one_of, quoted
-from loadgate.operators.routing import with_destination
+from loadgate.operators.routing import import_modes, with_destination
 from loadgate.operators.structure import HEADER_NEEDS, HEADER_PROBLEM
 from loadgate.sources.delimited import data_rows, index_pieces
 from loadgate.sources.workspace import Workspace
@@ -60,8 +60,6 @@ def clean_cells(table: DataFrame) -> DataFrame:
 
 def with_row_id(rows: DataFrame, uploads: DataFrame, config: Configuration) -> DataFrame:
     """Clean rows that have a destination, with its mode and id field, and their ``row_id``."""
-    shown = ["import_type", "unique_id_field"]
-    routes = with_destination(uploads, config, shown).where("destination_id IS NOT NULL")
     id_fields = {item.unique_id_field for item in config.destinations.values()}
     picks = (
         f"if(unique_id_field = {literal(name)}, {quoted(name)}, NULL)"
@@ -69,7 +67,7 @@ def with_row_id(rows: DataFrame, uploads: DataFrame, config: Configuration) -> D
         if name in id_fields
     )
     row_id = f"coalesce({', '.join([*picks, 'string(NULL)'])}) AS row_id"
-    return rows.join(routes.select("upload_id", *shown), "upload_id").selectExpr("*", row_id)
+    return rows.join(import_modes(uploads, config), "upload_id").selectExpr("*", row_id)
 
 
 def stage_all_cells(table: DataFrame) -> DataFrame:
@@ -80,12 +78,15 @@ def stage_all_cells(table: DataFrame) -> DataFrame:
 
 def stage_table(
     table: DataFrame, uploads: DataFrame, config: Configuration, work: Workspace
-) -> Staged:
-    """Stage uploads that are already split into cells. Those without a destination drop out."""
-    with_rows = uploads.join(table.select("upload_id").distinct(), "upload_id", "semi")
-    routes = with_destination(with_rows, config).select("upload_id", "destination_id").dropna()
-    routes = work.save(routes, "routes")
-    routed = table.join(routes, "upload_id")
+) -> tuple[DataFrame, Staged]:
+    """Stage uploads that are already split into cells. Those without a destination drop out.
+
+    Returns the uploads, as ``upload_id``, ``destination_id`` and ``data_rows``, and their rows.
+    """
+    sizes = table.groupBy("upload_id").agg(F.expr("count(*) AS data_rows"))
+    routes = with_destination(uploads, config).select("upload_id", "destination_id").dropna()
+    routes = work.save(routes.join(sizes, "upload_id"), "routes")
+    routed = table.join(routes.drop("data_rows"), "upload_id")
     destinations = _destinations_in(routes, config)
     present = set(cell_names(table))
 
@@ -96,7 +97,7 @@ def stage_table(
         return f"if({goes_to(keepers)}, {quoted(name)}, NULL)"
 
     cells = {name: raw_cell(name) for name in _kept_names(destinations)}
-    return Staged(_select_staged(routed, cells, destinations), destinations)
+    return routes, Staged(_select_staged(routed, cells, destinations), destinations)
 
 
 def stage_files(

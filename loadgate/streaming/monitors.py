@@ -49,7 +49,7 @@ class RuleCounts:
 
         def count_step(step_rows: DataFrame, step: int) -> None:
             with Workspace(self._spark) as work:
-                staged = stage_table(work.save(step_rows, "step"), uploads, self._config, work)
+                _, staged = stage_table(work.save(step_rows, "step"), uploads, self._config, work)
                 checks = self._book.checks(self._config, staged.destinations)
                 found = self._book.evaluate(staged.rows, checks, work)
                 failed = found.failures.selectExpr(

@@ -115,6 +115,27 @@ def test_raising_rule_is_skipped_for_its_upload_only(
     assert rows_of(findings.failures.where("rule_id = 2"), "upload_id", "row_no") == [(2, 2)]
 
 
+@pytest.mark.parametrize(
+    "condition", [
+        "height RLIKE '('",
+        "height = (SELECT genus FROM genera)",
+        "length(height) > 1 / 0",
+    ]
+)
+def test_rule_that_always_raises_needs_no_search(book, table, work, monkeypatch, condition):
+    monkeypatch.delattr(RuleBook, "_raising_uploads")
+    findings, _ = run(book, table, work, Rule(1, condition), Rule(2, "genus IS NOT NULL"))
+    assert rows_of(findings.skipped) == [(1, 1), (2, 1), (3, 1)]
+    assert rows_of(findings.failures, "rule_id", "upload_id", "row_no") == [(2, 2, 2)]
+
+
+def test_error_in_a_lookup_of_a_short_list_needs_no_search(book, table, work, monkeypatch):
+    monkeypatch.delattr(RuleBook, "_raising_uploads")
+    fits = "EXISTS (SELECT 1 FROM genera g WHERE g.genus = o.genus AND int(height) < max_height)"
+    findings, failing = run(book, table, work, Rule(1, fits))
+    assert (failing, rows_of(findings.skipped)) == ([(1, 2), (3, 1)], [(2, 1)])
+
+
 def test_row_local_rules_share_one_job_even_if_they_raise(spark, book, table, work):
     rules = [Rule(i, f"CAST(height AS INT) BETWEEN {i} AND 30") for i in range(1, 30)]
     rows = stage_all_cells(table).selectExpr("*", "cell_genus AS row_id")
@@ -173,7 +194,7 @@ def test_rules_see_only_kept_cells_and_lacking_ones_are_null(spark, book, table,
         "upload_id BIGINT, table_schema STRING, table_name STRING, "
         "repository STRING, project STRING",
     )
-    staged = stage_table(table, uploads, config, work)
+    _, staged = stage_table(table, uploads, config, work)
     failures = book.evaluate(staged.rows, book.checks(config, staged.destinations), work).failures
     assert rows_of(failures, "rule_id", "row_id") == [(0, "40"), (0, "5"), (1, "50"), (1, "tall")]
 
