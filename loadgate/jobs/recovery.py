@@ -16,6 +16,8 @@ from loadgate.operators.merge import UnfitCell, append_cast_rows
 from loadgate.operators.profiles import cast_cells
 from loadgate.plans.importer import recorded_outcomes
 from loadgate.session import side_by_side
+from loadgate.sources.archive import restore_files
+from loadgate.sources.delimited import read_files
 from loadgate.sources.warehouse import Snapshot
 from loadgate.sources.workspace import Workspace
 from loadgate.streaming.deliveries import Deliveries, catch_up
@@ -71,14 +73,19 @@ def import_resume_after_stop(
     """Stop a run of inserts between writing and committing, then give a second run all files."""
     register = Register(spark, folder)
     results = register.output(output)
-    is_early = f"submitted_at < TIMESTAMP_NTZ '{crash_time}'"
     with Workspace(spark) as work:
-        pieces, uploads = register.open_files(register.file_uploads(TREES, "town/planting"), work)
-        first_run = register.importer(results)
-        committed = first_run.run(pieces, uploads.where(is_early))
+        uploads = work.save(register.file_uploads(TREES, "town/planting"), "uploads")
+        inbox = work.folder("files")
+        restore_files(uploads, register.lines, inbox)
+
+        first_run, pieces = register.importer(results), read_files(inbox, work)
+        early = uploads.where(f"submitted_at < TIMESTAMP_NTZ '{crash_time}'")
+        committed = first_run.run(pieces, early)
         first_run.write(first_run.warehouse.begin(), pieces, uploads)
-        # The first run ends here with its last rows written, but not committed.
-        tables = register.importer(results).run(pieces, uploads)
+
+        # The first run has stopped with its last rows written, but not committed. The second
+        # knows of it only what the warehouse says.
+        tables = Register(spark, folder).importer(results).run(read_files(inbox, work), uploads)
     return _outcomes_with_rows(register, tables, TREES).selectExpr(
         "upload_id",
         f"if(version <= {committed.version}, 1, 2) AS run_no",

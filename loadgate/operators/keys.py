@@ -91,12 +91,19 @@ def stored_duplicates(
 
 
 def not_stored(
-    rows: DataFrame, row_key: Sequence[str], stored: DataFrame, stored_key: Sequence[str]
+    rows: DataFrame,
+    row_key: Sequence[str],
+    stored: DataFrame,
+    stored_key: Sequence[str],
+    is_unique: bool = False,
 ) -> DataFrame:
-    """The rows whose exact key no stored row has. That includes all whose key holds a null."""
+    """The rows whose exact key no stored row has. That includes all whose key holds a null.
+
+    Knowing that the stored key ``is_unique`` saves a shuffle of it.
+    """
     held = stored.where(is_complete(stored_key)).selectExpr(f"{exact_key(stored_key)} AS _exact")
     keyed = rows.selectExpr("*", f"{exact_key(row_key)} AS _exact")
-    return look_up(keyed, held.distinct(), ["_exact"], "anti").drop("_exact")
+    return look_up(keyed, held if is_unique else held.distinct(), ["_exact"], "anti").drop("_exact")
 
 
 def one_row_per_key(

@@ -208,8 +208,8 @@ class TableMerge:
         self._refuse(late, "duplicates")
 
     def _unknown_rows(self, key: Key, group: Sequence[Destination]) -> DataFrame:
-        rows = self._surviving(group)
-        return keys.not_stored(rows, [*map(sent, key)], self._stored, [*map(quoted, key)])
+        rows, stored_key = self._surviving(group), [*map(quoted, key)]
+        return keys.not_stored(rows, [*map(sent, key)], self._stored, stored_key, is_unique=True)
 
     def _births(self, key: Key, group: Sequence[Destination], series: str) -> DataFrame:
         """The whole new ``row`` for the first to bring a new key, and for each without a key."""

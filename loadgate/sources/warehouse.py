@@ -163,12 +163,14 @@ class Transaction(Snapshot):
         ``change`` gets all rows of these files and returns the rows that take their place.
         """
         table = self[name]
-        located = table.selectExpr("*", "_metadata.file_path AS _file")
-        touched = {_plain(row[0]) for row in affected(located).select("_file").distinct().collect()}
+        touched = files = set(map(_plain, table.inputFiles()))
+        if len(files) > 1:
+            found = affected(table.selectExpr("*", "_metadata.file_path AS _file"))
+            touched = {_plain(row[0]) for row in found.select("_file").distinct().collect()}
         # A listed folder that loses a file is replaced by a list of its other files.
         opened = set(map(dirname, touched)).intersection(self.paths(name))
         kept = set(self.paths(name)) - opened
-        kept |= {file for file in map(_plain, table.inputFiles()) if dirname(file) in opened}
+        kept |= {file for file in files if dirname(file) in opened}
         self._write(name, change(self._read(name, sorted(touched))), sorted(kept - touched))
 
     def commit(self) -> Snapshot:
