@@ -5,6 +5,8 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
 
+from loadgate.functions.formats import Format
+
 DEFAULT_SCHEMA = "public"
 MODES = ("insert", "update", "upsert")
 # In the order in which rules run.
@@ -25,8 +27,8 @@ Table = tuple[str, str]
 class Layer:
     """What a target table's Parquet schema doesn't say about it.
 
-    A geometry column is either a struct of x and y or well-known text. ``text_formats`` names
-    the type of text columns that hold canonical values, such as ``{"start_time": "time"}``.
+    A geometry column is either a struct of x and y or well-known text. ``formats`` says how
+    to read cells where the column's type doesn't, as for a text column that holds times of day.
     ``defaults`` holds SQL for the value that an added row gets in a column it doesn't bring.
     Longitudes and latitudes are read as 4-byte floats, or as 8-byte ones with ``exact_lonlat``.
     """
@@ -37,7 +39,7 @@ class Layer:
     geometry_column: str = "geom"
     srid: int = 4326
     exact_lonlat: bool = False
-    text_formats: Mapping[str, str] = field(default_factory=dict, hash=False)
+    formats: Mapping[str, Format] = field(default_factory=dict, hash=False)
     defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
     schema: str = DEFAULT_SCHEMA
 

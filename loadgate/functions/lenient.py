@@ -1,10 +1,12 @@
 """Looser spellings of dates, times and geometries, as spatial SQL databases accept them.
 
 Each function maps a clean cell to its plain spelling, or to null if it cannot be read. They tell
-an editor which rejected cells are only spelled differently, and can repair these before a check.
+an editor which rejected cells are only spelled differently, and ``loose_format`` loads them.
 Words whose meaning depends on the clock, such as ``today``, are not read.
 """
 
+from functools import partial
+
 from loadgate.functions import formats, geometry
 from loadgate.functions.geometry import NUMBER, TAG, VERTEX, bracketed
 from loadgate.functions.sqltext import literal, matches
@@ -183,3 +185,13 @@ def wkt(cell: str) -> str:
 
 
 SPELLINGS = {"date": date, "time": time, "timestamp": timestamp, "wkt": wkt}
+
+
+def loose_format(type_name: str, **options: bool) -> formats.Format:
+    """A format for ``Layer.formats`` that loads the looser spellings too."""
+    respell = partial(SPELLINGS[type_name], **options)
+    sql_type = {"date": "DATE", "timestamp": "TIMESTAMP_NTZ"}.get(type_name, "STRING")
+    return formats.Format(
+        lambda cell: f"({respell(cell)} IS NOT NULL)",
+        lambda cell: f"try_cast({respell(cell)} AS {sql_type})",
+    )

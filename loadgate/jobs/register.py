@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.config import Configuration, Layer, read_destinations, read_rules
 from loadgate.functions import lineage
+from loadgate.functions.formats import TIME, UUID
 from loadgate.functions.sqltext import literal
 from loadgate.operators.routing import with_schema
 from loadgate.operators.rules import RuleBook
@@ -21,7 +22,7 @@ from loadgate.sources.workspace import Workspace, new_folder
 
 TREES = Layer("trees", "tree_id", "POINT")
 INSPECTIONS = Layer(
-    "inspections", "inspection_id", text_formats={"inspection_uuid": "uuid", "start_time": "time"}
+    "inspections", "inspection_id", formats={"inspection_uuid": UUID, "start_time": TIME}
 )
 FOOTWAYS = Layer("footways", "footway_id", "LINESTRING")
 GARDENS = Layer("gardens", "garden_id", "MULTIPOLYGON")

@@ -54,7 +54,7 @@ def schedule_waves(rows: DataFrame, uploads: DataFrame, key: str, work: Workspac
 
     turns = held.where("copies = 1").join(queue, "upload_id").select(key, "position")
     links = in_group_order(turns, [key], ["position"], predecessors, work, length).distinct()
-    waves = queue.join(chain_depths(links, length, work), "position", "left")
+    waves = queue.join(chain_depths(links, work), "position", "left")
     waves = waves.selectExpr("upload_id", "coalesce(depth, 1) AS wave")
     sizes = waves.groupBy("wave").agg(F.expr("count(*) AS wave_uploads"))
     return look_up(waves, sizes, ["wave"], "inner")

@@ -14,23 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.operators.joins import look_up
+from loadgate.operators.ordering import GroupOrder, slice_of
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
 
-# The most uploads of a queue, and about the most links of a graph, that one task settles.
-BLOCK_UPLOADS = 100_000
+# About the most links between uploads that one task takes.
 TASK_LINKS = 1_000_000
 
 
-def _block(position: str) -> str:
-    return f"(({position} - 1) DIV {BLOCK_UPLOADS})"
+def _with_block(links: DataFrame, work: Workspace) -> DataFrame:
+    """Cut the queue into blocks of about ``TASK_LINKS`` links, each named by its first position.
+
+    Only the last upload of a block can take it beyond that size.
+    """
+    weights = links.groupBy("position").count()
+    weights = weights.selectExpr("*", "true AS queue", f"{slice_of('position')} AS slice")
+    summed = GroupOrder(["queue"], ["position"], "slice").look_back(weights, {"before": "count"})
+    block = f"min(position) OVER (PARTITION BY before DIV {TASK_LINKS}) AS block"
+    return work.save(look_up(links, summed.selectExpr("position", block), ["position"]), "blocks")
 
 
-def losing_claimants(claims: DataFrame, queue_length: int, work: Workspace) -> DataFrame:
+def losing_claimants(claims: DataFrame, at_most: int, work: Workspace) -> DataFrame:
     """First come, first served: the ``position`` of each upload that loses.
 
-    ``claims`` has a ``claim`` and a ``position`` from 1. An upload wins all its claims unless an
-    earlier winner holds one of them; then it wins none, and so stands in nobody's way.
+    ``claims`` has ``at_most`` rows of a ``claim`` and a ``position`` from 1. An upload wins all its
+    claims unless an earlier winner holds one of them; then it wins none, and so blocks nobody.
     """
 
     def settle(block: pa.Table) -> pa.Table:
@@ -52,21 +60,22 @@ def losing_claimants(claims: DataFrame, queue_length: int, work: Workspace) -> D
         losers = distinct.groupBy("block").applyInArrow(settle, "position BIGINT")
         return work.save(losers, "losers")
 
-    contests = claims.groupBy("claim", F.expr(f"{_block('position')} AS block")).agg(
-        F.expr("sort_array(collect_set(position)) AS rivals")
-    )
-    if queue_length <= BLOCK_UPLOADS:
-        return losers_of(contests)
+    rivals = F.expr("sort_array(collect_set(position)) AS rivals")
+    if at_most <= TASK_LINKS:
+        return losers_of(claims.groupBy("claim").agg(rivals, F.expr("1L AS block")))
 
-    contests = contests.selectExpr("*", "count(*) OVER (PARTITION BY claim) > 1 AS is_spread")
-    contests = work.save(contests.where("is_spread OR size(rivals) > 1"), "contests")
-    spread = contests.where("is_spread").selectExpr("claim", "block", "explode(rivals) AS position")
+    shared = claims.groupBy("claim").agg(F.expr("min(position) < max(position) AS is_shared"))
+    contested = look_up(claims, shared.where("is_shared"), ["claim"], "semi")
+    contested = work.save(contested.select("claim", "position").distinct(), "contested")
+    contested = _with_block(contested, work)
+    contests = contested.groupBy("claim", "block").agg(rivals).where("size(rivals) > 1")
+    contests = work.save(contests.drop("claim").distinct(), "contests")
     barred = local_table(work.spark, [], "block BIGINT, rivals ARRAY<BIGINT>")
     while True:
-        losers = losers_of(contests.select("block", "rivals").union(barred))
-        winners = spread.join(losers, "position", "anti")
+        losers = losers_of(contests.union(barred))
+        winners = contested.join(losers, "position", "anti")
         won = winners.groupBy("claim").agg(F.min("block").alias("won"))
-        late = look_up(spread, won, ["claim"], "inner").where("won < block")
+        late = look_up(contested, won, ["claim"], "inner").where("won < block")
         # To lose to an earlier block is to meet position 0, which always wins.
         late = late.selectExpr("block", "array(0, position) AS rivals").distinct()
         late = work.save(late, "barred")
@@ -75,7 +84,7 @@ def losing_claimants(claims: DataFrame, queue_length: int, work: Workspace) -> D
         barred = late
 
 
-def chain_depths(links: DataFrame, queue_length: int, work: Workspace) -> DataFrame:
+def chain_depths(links: DataFrame, work: Workspace) -> DataFrame:
     """The ``depth`` of each ``position`` that waits: the uploads in its longest chain.
 
     ``links`` has a ``position`` and an ``earlier`` one that it waits for.
@@ -101,20 +110,22 @@ def chain_depths(links: DataFrame, queue_length: int, work: Workspace) -> DataFr
         ordered = steps.repartition("block").sortWithinPartitions("position")
         return work.save(ordered.mapInArrow(deepen, "position BIGINT, depth BIGINT"), "depths")
 
-    if queue_length > BLOCK_UPLOADS:
-        links = work.save(links, "links")
-    block = f"{_block('position')} AS block"
-    is_inner = f"{_block('earlier')} = {_block('position')}"
-    inner = links.where(is_inner).selectExpr(block, "position", "earlier", "bigint(NULL) AS floor")
+    links = work.save(links, "links")
+    within_block = ("position", "earlier", "bigint(NULL) AS floor")
+    if links.count() <= TASK_LINKS:
+        return depths_of(links.selectExpr("1L AS block", *within_block))
+
+    links = _with_block(links, work)
+    inner = links.where("earlier >= block").selectExpr("block", *within_block)
     depths = depths_of(inner)
-    while queue_length > BLOCK_UPLOADS:
-        before = depths.selectExpr("position AS earlier", "depth")
-        floors = links.where(f"NOT {is_inner}").join(before, "earlier", "left").groupBy("position")
-        floors = work.save(floors.agg(F.expr("max(coalesce(depth, 1)) + 1 AS floor")), "floors")
+    while True:
+        before = depths.withColumnRenamed("position", "earlier")
+        outer = links.where("earlier < block").join(before, "earlier", "left")
+        floor = F.expr("max(coalesce(depth, 1)) + 1 AS floor")
+        floors = work.save(outer.groupBy("block", "position").agg(floor), "floors")
         if floors.join(depths, "position", "left").where("floor > coalesce(depth, 1)").isEmpty():
-            break
-        depths = depths_of(inner.union(floors.selectExpr(block, "position", "NULL", "floor")))
-    return depths
+            return depths
+        depths = depths_of(inner.union(floors.selectExpr("block", "position", "NULL", "floor")))
 
 
 def connected_groups(links: DataFrame, work: Workspace) -> DataFrame:

@@ -121,9 +121,12 @@ def upsert_latest(
 ) -> Changes:
     """``upsert`` for a batch that has at most one row for each null-free key."""
     unknown = not_stored(latest, [*map(sent, key)], target.rows, [*map(quoted, key)])
-    return Changes(
-        _added(target, unknown, series, work), _rewritten(target, latest, key, series, work)
+    added, rewritten = together(
+        work.spark,
+        lambda: _added(target, unknown, series, work),
+        lambda: _rewritten(target, latest, key, series, work),
     )
+    return Changes(added, rewritten)
 
 
 def latest_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:

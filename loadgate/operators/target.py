@@ -42,9 +42,9 @@ class Target:
 
     def format_of(self, name: str) -> formats.Format | None:
         """How a cell for this column must be spelled; None if no cell can fill it."""
-        if name in self.layer.text_formats:
-            return formats.FORMATS[self.layer.text_formats[name]]
-        return formats.for_column(self.types[name]) if name in self.types else None
+        if name not in self.types:
+            return None
+        return self.layer.formats.get(name) or formats.for_column(self.types[name])
 
     def suits(self, destination: Destination) -> bool:
         """Whether the table has all columns that a destination needs, in types it can fill."""

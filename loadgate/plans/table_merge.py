@@ -13,6 +13,7 @@ Uploads have a ``position`` in the queue, counted from 1. Stored rows exist sinc
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +100,7 @@ class TableMerge:
         added = rewritten = grown = None
         # All uploads that add rows in one pass do so under one key.
         for key, group in self._by_key("insert", "upsert").items():
-            self._refuse_duplicates_in_order(key, queue_length)
+            self._refuse_duplicates_in_order(key)
             births = self._births(key, group, series)
             counts.append(births.selectExpr("upload_id", "1L AS inserted"))
             added, born = births.select("row.*"), births.selectExpr("row.*", f"position AS {SINCE}")
@@ -115,6 +116,10 @@ class TableMerge:
         refused = union_all(self._refused)
         return Merged(self._tally(counts), refused, Changes(added, rewritten), grown)
 
+    @cached_property
+    def _size(self) -> int:
+        return self._rows.count()
+
     def _by_key(self, *modes: str) -> dict[Key, list[Destination]]:
         return _grouped([item for item in self._destinations if item.import_type in modes])
 
@@ -147,7 +152,7 @@ class TableMerge:
 
     def _narrowed_target(self) -> DataFrame:
         """The stored rows or, for a small batch, those among them that it may match."""
-        stored, size = self._target.rows, self._rows.count()
+        stored, size = self._target.rows, self._size
         if size > NARROWING_ROWS or size * NARROWING_RATIO > stored.count():
             return stored
         match_keys = list(_grouped(self._destinations))
@@ -192,7 +197,7 @@ class TableMerge:
         claims = self._rows.where(goes_to(inserts)).selectExpr(*_NAMED_ROW, "position", claim)
         return look_up(claims, holders.groupBy("claim").agg(F.min(SINCE).alias("held")), ["claim"])
 
-    def _refuse_duplicates_in_order(self, key: Key, queue_length: int) -> None:
+    def _refuse_duplicates_in_order(self, key: Key) -> None:
         """Cancel the inserts that find one of their keys in the table when their turn comes."""
         inserts, upserts = self._by_key("insert").get(key), self._by_key("upsert").get(key, [])
         if not inserts:
@@ -201,7 +206,7 @@ class TableMerge:
         hopeless = claims.where("held < position").select("upload_id").distinct()
         hopeless = hopeless.union(self._cancelled.select("upload_id"))
         rivals = claims.join(hopeless, "upload_id", "anti")
-        losers = losing_claimants(rivals, queue_length, self._work)
+        losers = losing_claimants(rivals, self._size, self._work)
         winners = rivals.join(losers, "position", "anti")
         won = winners.groupBy("claim").agg(F.min("position").alias("won"))
         late = look_up(claims, won, ["claim"]).where("least(held, won) < position")

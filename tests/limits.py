@@ -1,7 +1,6 @@
 """Size limits so small that a few rows take the paths meant for huge files and hot keys."""
 
 TINY_LIMITS = {
-    "loadgate.operators.graphs.BLOCK_UPLOADS": 16,
     "loadgate.operators.graphs.TASK_LINKS": 8,
     "loadgate.operators.ordering.SLICE_ROWS": 2,
     "loadgate.operators.overwrites.CROWD_ROWS": 0,

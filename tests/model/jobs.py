@@ -134,7 +134,7 @@ def import_command(model):
             yield call_no, file["upload_id"], status, int(reached_rules), int(nb is not None), nb
 
 
-def _typed_inspections(model):
+def typed_inspections(model):
     for row in model.staged("staged_inspections"):
         sent = {name: parse(row[name], parser) for name, parser in INSPECTION_TYPES.items()}
         yield row, sent, sorted(k for k in sent if row[k] is not None and sent[k] is None)
@@ -142,7 +142,7 @@ def _typed_inspections(model):
 
 def write_target_atomic(model):
     girths = [row["girth_cm"] or 0 for row in model.stored["inspections"].rows]
-    typed = list(_typed_inspections(model))
+    typed = list(typed_inspections(model))
     fitting = [sent["girth_cm"] or 0 for _, sent, unfit in typed if not unfit]
     attempts = [[], fitting if len(fitting) == len(typed) else None, fitting]
     for attempt, added in enumerate(attempts):
@@ -442,7 +442,7 @@ def column_type_profile(model):
 
 
 def cast_to_target(model):
-    typed = list(_typed_inspections(model))
+    typed = list(typed_inspections(model))
     blocked = {row["upload_id"] for row, _, unfit in typed if unfit}
     for row, sent, unfit in typed:
         yield *pick(row, ROW), *sent.values(), listed(unfit), row["upload_id"] in blocked
@@ -665,7 +665,7 @@ def changed_rows(model):
 def affected_rows(model):
     stored = model.stored["inspections"].index(["inspection_uuid"])
     effects = defaultdict(Counter)
-    for row, sent, unfit in _typed_inspections(model):
+    for row, sent, unfit in typed_inspections(model):
         matches = stored.get((sent["inspection_uuid"],), [])
         effect = "updated" if any(differs(match, sent) for match in matches) else "unchanged"
         effects[row["upload_id"]]["unfit" if unfit else effect if matches else "inserted"] += 1
@@ -770,7 +770,7 @@ def learn_crown_rule(model):
     if is_fitted:
         line = np.poly1d(np.polyfit(known[:, 0], known[:, 1], 1))
         limit = 4 * math.sqrt(np.mean((known[:, 1] - line(known[:, 0])) ** 2))
-    for row, sent, _ in _typed_inspections(model):
+    for row, sent, _ in typed_inspections(model):
         if pair := measures(sent):
             expected = float(line(pair[0])) if is_fitted else None
             yield *pick(row, ROW), expected, abs(pair[1] - expected) > limit if is_fitted else None

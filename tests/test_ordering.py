@@ -55,9 +55,9 @@ def test_long_list_is_sorted_by_code_point(spark, work, monkeypatch):
     assert rows_of(found) == [(1, ", ".join(sorted(items))), (2, "x")]
 
 
-@pytest.mark.parametrize("block", [15, 1000])
-def test_loser_blocks_nobody(spark, work, monkeypatch, block):
-    monkeypatch.setattr(graphs, "BLOCK_UPLOADS", block)
+@pytest.mark.parametrize("task_links", [30, 1000])
+def test_loser_blocks_nobody(spark, work, monkeypatch, task_links):
+    monkeypatch.setattr(graphs, "TASK_LINKS", task_links)
     chance = random.Random(3)
     claims = {
         position: {position, position + 1, -chance.randrange(150)} for position in range(1, 61)
@@ -70,19 +70,19 @@ def test_loser_blocks_nobody(spark, work, monkeypatch, block):
             taken |= wanted
     rows = [(claim, position) for position in claims for claim in claims[position]]
     table = local_table(spark, rows * 2, "claim BIGINT, position BIGINT")
-    assert rows_of(graphs.losing_claimants(table, 60, work)) == losers
+    assert rows_of(graphs.losing_claimants(table, table.count(), work)) == losers
 
 
-@pytest.mark.parametrize("block", [100, 1000])
-def test_chain_depths(spark, work, monkeypatch, block):
-    monkeypatch.setattr(graphs, "BLOCK_UPLOADS", block)
+@pytest.mark.parametrize("task_links", [200, 1000])
+def test_chain_depths(spark, work, monkeypatch, task_links):
+    monkeypatch.setattr(graphs, "TASK_LINKS", task_links)
     chance = random.Random(4)
     links = {(n, max(1, n - chance.randint(1, 9))) for n in chance.choices(range(2, 400), k=900)}
     depths = {}
     for position, earlier in sorted(links):
         depths[position] = max(depths.get(position, 1), depths.get(earlier, 1) + 1)
     table = local_table(spark, links, "position BIGINT, earlier BIGINT")
-    assert rows_of(graphs.chain_depths(table, 400, work)) == sorted(depths.items())
+    assert rows_of(graphs.chain_depths(table, work)) == sorted(depths.items())
 
 
 @pytest.mark.parametrize("task_links", [150, 10_000])
