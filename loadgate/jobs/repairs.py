@@ -56,7 +56,7 @@ def learn_column_roles(
     is_early = f"submitted_at < TIMESTAMP_NTZ '{training_end}'"
     known = traits.join(names.where(is_early).selectExpr(*column, "header_name AS role"), column)
     later = names.where(f"NOT {is_early}").select(*column, "header_name")
-    model = learning.RoleModel(known, column, COLUMN_ROLES)
+    model = learning.RoleModel(work.save(known, "training"), column, COLUMN_ROLES)
     return later.join(model.predict(traits.join(later, column, "semi")), column)
 
 

@@ -116,9 +116,10 @@ class CheckPlans:
         )
         rule_ids = ", ".join(f"{check.rule.rule_id}L" for check in checks)
         query = f"SELECT _subject, array({states}) AS states FROM _subjects o"
+        unless_all_pass = "if(array_max(states) > 0, states, NULL)"
         return (
             self._sql(query, {"_subjects": subjects})
-            .selectExpr("_subject", "posexplode_outer(states) AS (place, state)")
+            .selectExpr("_subject", f"posexplode({unless_all_pass}) AS (place, state)")
             .where("state > 0")
             .selectExpr(
                 "_subject.*",

@@ -18,10 +18,7 @@ UNIT = 1_000_000
 # The weight, in columns, of the belief that any role can show any trait.
 TRAIT_SMOOTHING = 1e-4
 
-# The symbols that stand for runs of characters in the shape of a cell.
-_SHAPE_SYMBOLS = {"[0-9]{3,}+": "#", "[0-9]++": "9", r"\p{Lu}++": "A", r"\p{Ll}++": "a"}
 _PLAIN_NUMBER = "[+-]?[0-9]{1,15}(?:[.][0-9]*+)?"
-_WORD = r"\p{L}++"
 
 
 def _array(items: Iterable[str]) -> str:
@@ -34,18 +31,20 @@ def _best(classes: Sequence[str], scores: str) -> str:
 
 
 def cell_traits(cell: str) -> str:
-    """What a clean cell looks like: its shape, and its rough size as a number or its only word."""
-    shape = cell
-    for pattern, symbol in _SHAPE_SYMBOLS.items():
-        shape = f"regexp_replace({shape}, {literal(pattern)}, {literal(symbol)})"
-    symbols = f"array_join(array_distinct(split({shape}, '')), '')"
-    number = f"try_cast({cell} AS DOUBLE)"
-    content = (
-        f"CASE WHEN {matches(cell, _PLAIN_NUMBER)} "
-        f"THEN concat('size ', string(round(sign({number}) * 4 * log2(1 + abs({number}))))) "
-        f"WHEN {matches(cell, _WORD)} THEN concat('word ', {cell}) ELSE 'mixed' END"
+    """What a clean cell looks like.
+
+    A number shows its decimals and its rough size. Other text shows the kinds of characters that
+    it holds and, if it is a single word, that word.
+    """
+    decimals = f"least(length({cell}) - length(substring_index({cell}, '.', 1)), 4)"
+    size = f"int(rint(if(startswith({cell}, '-'), -4, 4) * log2(1 + abs(double({cell})))))"
+    has_digit, has_space = f"{cell} RLIKE '[0-9]'", f"contains({cell}, ' ')"
+    kinds = f"concat('kinds ', int({has_digit}), int({has_space}), int({cell} RLIKE '[A-Z]'))"
+    return (
+        f"CASE WHEN {cell} IS NULL THEN array('blank') WHEN {matches(cell, _PLAIN_NUMBER)} "
+        f"THEN array(concat('decimals ', {decimals}), concat('size ', {size})) "
+        f"ELSE array({kinds}, if({has_digit} OR {has_space}, 'mixed', concat('word ', {cell}))) END"
     )
-    return f"if({cell} IS NULL, array('blank'), array(concat('shape ', {symbols}), {content}))"
 
 
 def count_traits(cells: DataFrame, column: Sequence[str]) -> DataFrame:

@@ -20,8 +20,9 @@ from loadgate.sources.workspace import Workspace
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # How many lines of a large file go into one piece.
 PIECE_LINES = 10_000
-# By default Spark weighs every file as 4 MB, and so gives a task only 32 tiny ones.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(32 * 1024)}
+# By default Spark adds 4 MB to the weight of every file. A task then gets only 32 tiny files, while
+# a few tasks get most of the rows.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "1024"}
 
 _FILE_NAME = literal(r"\A(-?[0-9]+)(?:\.([0-9]+))?\.csv\z")
 _UPLOAD_ID = f"try_cast(regexp_extract(_metadata.file_name, {_FILE_NAME}, 1) AS BIGINT)"
