@@ -32,7 +32,7 @@ _PLAIN_SUBQUERY = re.compile(
 # probe [NOT] IN, where the probe is a whole operand
 _BEFORE_IN = re.compile(
     r"(?:\A|[(,]|\b(?:and|or|not|when|then|else)\b)\s*"
-    rf"(?P<probe>{_VALUE})\s+(?P<not>not\s+)?in\s*\Z"
+    rf"(?P<probe>{_COLUMN}|(?!not\b){_NAME}\([^()]*\))\s+(?P<not>not\s+)?in\s*\Z"
 )
 _BEFORE_EXISTS = re.compile(r"\bexists\s*\Z")
 
@@ -111,7 +111,10 @@ def guarded(condition: str) -> str:
 
 @dataclass(frozen=True)
 class _Lookup:
-    """A top-level ``(SELECT item FROM table [alias] [WHERE test])``, and the outline before it."""
+    """A top-level subquery as ``SELECT item FROM table AS alias WHERE test``.
+
+    One that is not that plain is itself the ``table``. ``before`` is the outline up to it.
+    """
 
     before: str
     end: int
@@ -124,39 +127,49 @@ class _Lookup:
     def source(self) -> str:
         return f"FROM {self.table} AS {self.alias} WHERE ({self.test}\n)"
 
+    @property
+    def is_fixed_list(self) -> bool:
+        """Whether it gives the same values for every row, and every time that it is run."""
+        varies = re.search(r"\bo\s*\.|\b(?:limit|rand|tablesample)\b", _outline(self.source))
+        return self.item not in ("1", "*") and not varies
+
     def reads(self, tables: Collection[str]) -> bool:
         return self.table.strip("`").lower() in map(str.lower, tables)
 
 
 def _lookups(condition: str) -> Iterator[_Lookup]:
-    """The plain subqueries from last to first, so that replacing one moves none of the rest."""
+    """The subqueries from last to first, so that replacing one moves none of the rest."""
     outline = _outline(condition)
     starts = [found.start() for found in re.finditer(r"\(\s*(?:select|with|from)\b", outline)]
     ends = {start: _closing_bracket(outline, start) + 1 for start in starts}
     for start, end in reversed(ends.items()):
-        plain = _PLAIN_SUBQUERY.fullmatch(outline, start, end)
-        if plain and not any(outer < start < ends[outer] for outer in starts):
+        if any(outer < start < ends[outer] for outer in starts):
+            continue
+        if plain := _PLAIN_SUBQUERY.fullmatch(outline, start, end):
             item, table, alias, test = (
                 condition[slice(*plain.span(part))] for part in ("item", "table", "alias", "test")
             )
             yield _Lookup(outline[:start], end, item, table, alias or table, test or "true")
+        else:
+            yield _Lookup(
+                outline[:start], end, "_item", condition[start:end], "_list(_item)", "true"
+            )
 
 
 def with_scalable_lookups(condition: str, growing: Collection[str] = ()) -> str | None:
-    """The condition with each ``x IN (SELECT y FROM table WHERE ...)`` spelled as an equi-join.
+    """The condition with each ``x IN (SELECT ...)`` spelled as an equi-join.
 
     Spark answers a negated IN by broadcasting the whole subquery, whatever its size, and
     elsewhere turns its null into false. The spelling used here has neither fault.
 
-    Subqueries of that plain form, under IN or EXISTS, see a ``growing`` table as it was at the
-    judged upload's position. The result is None if such a table is read in any other way.
+    A plain ``SELECT y FROM table WHERE ...``, under IN or EXISTS, sees a ``growing`` table as it
+    was at the upload's position. The result is None if such a table is read otherwise.
     """
-    result = untouched = condition
+    result = undated = condition
     for lookup in _lookups(condition):
         is_dated = lookup.reads(growing)
         since, position = (f"{lookup.alias}.{SINCE}", POSITION) if is_dated else ("0", "1")
-        is_list = lookup.item not in ("1", "*") and not re.search(r"(?i)\bo\s*\.", lookup.test)
-        if is_list and (found := _BEFORE_IN.search(lookup.before)):
+        if lookup.is_fixed_list and (found := _BEFORE_IN.search(lookup.before)):
             start, probe = found.start("probe"), condition[slice(*found.span("probe"))]
             spelled = _membership(probe, lookup.item, lookup.source, since, position)
             spelled = f"(NOT {spelled})" if found["not"] else f"({spelled})"
@@ -166,8 +179,9 @@ def with_scalable_lookups(condition: str, growing: Collection[str] = ()) -> str
         else:
             continue
         result = result[:start] + spelled + result[lookup.end :]
-        untouched = untouched[:start] + " " + untouched[lookup.end :]
-    return None if mentioned_tables(untouched, growing) else result
+        if is_dated:
+            undated = undated[:start] + " " + undated[lookup.end :]
+    return None if mentioned_tables(undated, growing) else result
 
 
 def with_errors_passed_up(condition: str, tables: Collection[str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.config import Layer
-from loadgate.jobs.register import INSPECTIONS, TREE_KEY, TREES, Register
+from loadgate.jobs.register import CENSUS_SCOPES, INSPECTIONS, TREE_KEY, TREES, Register
 from loadgate.operators.joins import union_all
 from loadgate.operators.keys import repeated_keys
 from loadgate.operators.merge import UnfitCell, append_cast_rows
@@ -24,7 +24,6 @@ from loadgate.streaming.deliveries import Deliveries, catch_up
 from loadgate.streaming.inbox import import_stream
 
 CRASH_TIME = "2025-05-01 00:00:00"
-WRITERS = 2
 
 
 class PlannedStop(RuntimeError):
@@ -78,14 +77,15 @@ def import_resume_after_stop(
         inbox = work.folder("files")
         restore_files(uploads, register.lines, inbox)
 
-        first_run, pieces = register.importer(results), read_files(inbox, work)
+        first_run, pieces = register.importer(results, TREES), read_files(inbox, work)
         early = uploads.where(f"submitted_at < TIMESTAMP_NTZ '{crash_time}'")
         committed = first_run.run(pieces, early)
         first_run.write(first_run.warehouse.begin(), pieces, uploads)
 
         # The first run has stopped with its last rows written, but not committed. The second
         # knows of it only what the warehouse says.
-        tables = Register(spark, folder).importer(results).run(read_files(inbox, work), uploads)
+        second_run = Register(spark, folder).importer(results, TREES)
+        tables = second_run.run(read_files(inbox, work), uploads)
     return _outcomes_with_rows(register, tables, TREES).selectExpr(
         "upload_id",
         f"if(version <= {committed.version}, 1, 2) AS run_no",
@@ -98,7 +98,7 @@ def import_resume_after_stop(
 def stream_import_restart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stop a stream of inspections after a step is written but before its progress is saved."""
     register = Register(spark, folder)
-    importer = register.importer(output)
+    importer = register.importer(output, INSPECTIONS)
 
     def stop(tables: Snapshot) -> None:
         raise PlannedStop(f"Stopping after version {tables.version}.")
@@ -120,26 +120,21 @@ def stream_import_restart(spark: SparkSession, folder: str, output: str | None =
     )
 
 
-def concurrent_imports(
-    spark: SparkSession, folder: str, output: str | None = None, writers: int = WRITERS
-) -> DataFrame:
-    """Let several writers, each serving some of the users, upsert the census at the same time.
+def concurrent_imports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Let the town and the county upsert their census files into the trees at the same time.
 
-    Which writer commits first is left to chance, so the result holds what is true of any order:
-    each upload's status and how often it was recorded, and the final table's number of rows, of
-    different primary keys and of repeated business keys.
+    Who commits first is left to chance; the other is then judged again against that result. So
+    the result holds what is true of either order: each upload's status and how often it was
+    recorded, and the final table's numbers of rows, of primary keys and of repeated business keys.
     """
     register = Register(spark, folder)
-    importer = register.importer(output)
-    writer = f"pmod(xxhash64(user_login), {writers}) + 1"
-    with Workspace(spark) as work:
-        census = register.file_uploads(TREES, "town/census", "county/census")
-        pieces, uploads = register.open_files(census, work)
-        side_by_side(
-            spark,
-            lambda number: importer.run(pieces, uploads.where(f"{writer} = {number}")),
-            range(1, writers + 1),
-        )
+    importer = register.importer(output, TREES)
+
+    def import_scope(scope: str) -> None:
+        with Workspace(spark) as work:
+            importer.run(*register.open_files(register.file_uploads(TREES, scope), work))
+
+    side_by_side(spark, import_scope, CENSUS_SCOPES)
     tables = importer.warehouse.snapshot()
     trees = tables[TREES.name]
     rows, ids = trees.selectExpr("count(*)", "count(DISTINCT tree_id)").first()
@@ -147,7 +142,7 @@ def concurrent_imports(
     totals = (f"{rows}L AS table_rows", f"{ids}L AS distinct_ids", f"{repeats}L AS repeated_keys")
     return (
         recorded_outcomes(tables)
-        .groupBy("upload_id", "user_login", F.expr(f"int({writer}) AS writer_no"), "status")
+        .groupBy("upload_id", "user_login", "status")
         .agg(F.expr("count(*) AS times_recorded"))
         .selectExpr("*", *totals)
     )

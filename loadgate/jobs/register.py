@@ -31,6 +31,7 @@ LAYERS = (TREES, INSPECTIONS, FOOTWAYS, GARDENS)
 TREE_KEY = ("genus", "tree_code")
 TREE_CELLS = ("id_csv", "tree_code", "genus", "leaf_type", "height", "longitude", "latitude", "wkt")
 LEAF_TYPES = ("broad", "frond", "needle", "scale")
+CENSUS_SCOPES = ("town/census", "county/census")
 STAGED_TABLES = ("staged_trees", "staged_inspections", "staged_shapes")
 LOOKUP_TABLES = ("genera",)
 
@@ -118,8 +119,14 @@ class Register:
         warehouse.change(adopt_layers)
         return warehouse
 
-    def importer(self, output: str | None) -> Importer:
-        return Importer(self.warehouse(output, *LAYERS), self.config, LAYERS, self.book)
+    def importer(self, output: str | None, only: Layer | None = None) -> Importer:
+        """An importer for all layers, or for one with the layers that its rules may read."""
+        layers = LAYERS
+        if only:
+            rules = (rule for rule in self.config.rules if rule.table == (only.schema, only.name))
+            texts = " ".join(f"{rule.rule_condition} {rule.join_table}" for rule in rules).lower()
+            layers = [layer for layer in LAYERS if layer == only or layer.name in texts]
+        return Importer(self.warehouse(output, *layers), self.config, layers, self.book)
 
     def with_last_write(self, tables: Snapshot, layer: Layer) -> DataFrame:
         """A warehouse's table with what its lineage and keys say about the imports into it.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadgate.jobs.register import TREE_KEY, TREES, Register
+from loadgate.jobs.register import CENSUS_SCOPES, TREE_KEY, TREES, Register
 from loadgate.operators.staging import ROW_KEY
 from loadgate.sources.workspace import Workspace
 from loadgate.streaming import monitors
@@ -16,9 +16,9 @@ from loadgate.streaming.inbox import import_stream
 def stream_import_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge or reject census files as they arrive. Returns the trees that were added or changed."""
     register = Register(spark, folder)
-    importer = register.importer(output)
+    importer = register.importer(output, TREES)
     with Workspace(spark) as work:
-        uploads = work.save(register.file_uploads(TREES, "town/census", "county/census"), "uploads")
+        uploads = work.save(register.file_uploads(TREES, *CENSUS_SCOPES), "uploads")
         deliveries = Deliveries(work)
         deliveries.pack_files(uploads, register.lines)
         for _ in deliveries:

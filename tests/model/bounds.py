@@ -18,7 +18,7 @@ def concurrent_imports(model, result):
     repeats = sum(len(rows) > 1 for rows in model.stored["trees"].index(KEY).values())
     size = len(trees.rows)
     expected = [(key, outcome[0], 1, size, size, repeats) for key, outcome in outcomes.items()]
-    assert sorted((row.upload_id, *row[3:]) for row in result) == sorted(expected)
+    assert sorted((row.upload_id, *row[2:]) for row in result) == sorted(expected)
 
 
 def sampled_rule_check(model, result):

@@ -20,6 +20,7 @@ ROWS = [
     (2, 2, None, "50"),
     (3, 1, "Ash", "25"),
 ]
+ROWS_WITH_GENUS = [row[:2] for row in ROWS if row[2]]
 
 
 @pytest.fixture
@@ -62,6 +63,8 @@ def run(book, table, work, *rules):
             "genus || '' IN (SELECT max(genus) FROM stored GROUP BY genus HAVING genus > '')",
             [(1, 2)],
         ),
+        ("left(genus, 1) IN (SELECT 'A' UNION SELECT 'E' FROM genera)", [(1, 2)]),
+        ("NOT(genus IS NULL) IN (SELECT max(genus) IS NULL FROM genera) AND true", ROWS_WITH_GENUS),
         ("EXISTS (SELECT 1 FROM stored s WHERE s.genus = o.genus)", [(1, 2), (2, 2)]),
         ("try_cast(height AS INT) < (SELECT 2 * max(max_height) FROM genera)", [(1, 2), (2, 2)]),
     ],
@@ -224,4 +227,4 @@ def test_cannot_raise_is_cautious(condition, is_safe):
 )
 def test_intricate_reads_of_a_growing_table_are_not_traced(condition):
     assert conditions.with_scalable_lookups(condition, ["trees"]) is None
-    assert conditions.with_scalable_lookups(condition) == condition
+    assert conditions.SINCE not in conditions.with_scalable_lookups(condition)
