@@ -45,7 +45,10 @@ def split_records(text: str) -> str:
 
 
 def split_cells(record: str, separator_name: str) -> str:
-    """The unquoted cells of a record. Empty cells, trailing ones too, are empty strings."""
+    """The unquoted cells of a record. Empty cells, trailing ones too, are empty strings.
+
+    Quotes that don't enclose a whole cell are plain text.
+    """
     branches = " ".join(
         f"WHEN {literal(name)} THEN {_split_at(record, separator)}"
         for name, separator in SEPARATORS.items()
@@ -56,15 +59,14 @@ def split_cells(record: str, separator_name: str) -> str:
 
 def _split_at(record: str, separator: str) -> str:
     end = re.escape(separator)
-    # One group captures either the inside of a quoted cell or a whole plain cell.
-    cell = (
-        rf'(?:"(?={QUOTED_TEXT}"{end}))?+'
-        rf'((?<="){QUOTED_TEXT}|[^{end}]*+)"?{end}'
-    )
+    # Only a quoted cell is captured with its separator, which tells it from a plain one. The empty
+    # second group takes part just then, so that no further separator is consumed.
+    cell = rf'("{QUOTED_TEXT}"{end}()|[^{end}]*+)(?:\2|{end})'
     cells = f"regexp_extract_all(concat({record}, {literal(separator)}), {literal(cell)}, 1)"
+    inside = """replace(substr(cell, 2, length(cell) - 3), '""', '"')"""
     return (
-        f"CASE WHEN NOT contains({record}, '\"') THEN split({record}, {literal(end)}) "
-        f"ELSE transform({cells}, cell -> replace(cell, '\"\"', '\"')) END"
+        f"CASE WHEN NOT contains({record}, '\"') THEN split({record}, {literal(end)}) ELSE "
+        f"transform({cells}, cell -> if(endswith(cell, {literal(separator)}), {inside}, cell)) END"
     )
 
 

@@ -5,11 +5,12 @@ import random
 
 import pytest
 
+from loadgate.functions.cells import split_cells
 from loadgate.sources import delimited
 from loadgate.sources.archive import file_uploads, restore_files
 from loadgate.sources.delimited import data_rows, index_pieces, read_files
 from loadgate.sources.tables import local_table
-from tests.helpers import rows_of
+from tests.helpers import evaluate, rows_of
 from tests.model.values import SEPARATORS
 
 # Made-up cell contents, chosen to confuse a reader.
@@ -56,6 +57,12 @@ def test_stray_quote_swallows_no_line(tmp_path, work, reading):
     assert rows == [(9, 1, ['5" nail', "1"]), (9, 2, ["plank", "2"]), (9, 3, ['7" nail', "3"])]
 
 
+def test_quotes_that_enclose_no_cell_are_kept(spark):
+    records = ['"a";"";"b",c""d', '"a",,"",",",', '"open,x']
+    found = evaluate(spark, records, split_cells("cell", "'comma'"))
+    assert found == [['"a";"";"b"', 'c""d'], ["a", "", "", ",", ""], ['"open', "x"]]
+
+
 def test_parts_follow_each_other_by_number(tmp_path, work, reading):
     parts = {"5.csv": "\n", "5.2.csv": "h\na\n", "5.10.csv": "b\n", "6.csv": "", "notes.txt": "x\n"}
     for name, text in parts.items():
