@@ -1,6 +1,7 @@
-"""Every job against the brute-force model, on ordinary, awkward and empty tables."""
+"""Every job against the brute-force model and its SQL, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import duckdb
 import pytest
@@ -13,6 +14,9 @@ from tests.model.compare import assert_same_rows, verify
 from tests.model.register import Model
 
 JOBS = all_jobs()
+JOBS_FOR_TANGLES = ["import_files_in_order", "import_files_outcome", "rule_errors", "rule_valid"]
+
+model_of = cache(Model)
 
 
 def run_statement(name, folder):
@@ -22,91 +26,69 @@ def run_statement(name, folder):
         return engine.execute(statement(name)).fetchall()
 
 
-@pytest.fixture(scope="class")
-def results(request, spark, folder):
-    """The rows of the class's selected jobs. They run a few at a time, as each mostly waits."""
-    chosen = [
-        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
-    ]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            name: pool.submit(lambda job: job(spark, folder).collect(), JOBS[name])
-            for name in dict.fromkeys(chosen)
-        }
-        pool.shutdown(cancel_futures=True)
+def on(register, names):
+    return [(register, name) for name in names]
 
 
-@pytest.fixture(scope="class")
-def model(folder):
-    return Model(folder)
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory):
+    built = {name: str(tmp_path_factory.mktemp(name)) for name in ("awkward", "tangled", "empty")}
+    write_register(built["awkward"], seed=4)
+    write_register(built["tangled"], seed=1, tangled=True, uploads=45)
+    write_tables(built["empty"], {})
+    return built | {"ordinary": f"{data_dir}/sf0.01"}
 
 
-def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
-    main([])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
-    folder, result = f"{data_dir}/sf0.001", str(tmp_path / "result")
-    main(["config_audit", "--register", folder, "--result", result])
-    assert_same_rows(spark.read.parquet(result).collect(), run_statement("config_audit", folder))
-
+@pytest.fixture(scope="class")
+def results(request, spark, folders):
+    """The rows of the class's selected jobs. They run a few at a time, as each mostly waits."""
 
-class TestRegister:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def folder(data_dir):
-        return f"{data_dir}/sf0.001"
+    def run(register, name):
+        return JOBS[name](spark, folders[register]).collect()
 
-    @pytest.mark.parametrize("name", JOBS)
-    def test_job_matches_model(self, name, model, results):
-        verify(name, model, results[name].result())
+    selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
+    cases = dict.fromkeys((params["register"], params["name"]) for params in selected)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        for name, limit in request.cls.limits.items():
+            patch.setattr(name, limit)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-    @pytest.mark.parametrize("name", stated_jobs())
-    def test_job_matches_statement(self, name, folder, results):
-        assert_same_rows(results[name].result(), run_statement(name, folder))
 
+class TestWithUsualLimits:
+    limits = {}
 
-class TestAwkwardRegisterWithTinyLimits:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def folder(tmp_path_factory):
-        folder = tmp_path_factory.mktemp("awkward")
-        write_register(folder, seed=4)
-        with pytest.MonkeyPatch.context() as patch:
-            for name, limit in TINY_LIMITS.items():
-                patch.setattr(name, limit)
-            yield str(folder)
+    @pytest.mark.parametrize(
+        ("register", "name"),
+        on("tangled", JOBS_FOR_TANGLES) + on("ordinary", JOBS) + on("empty", JOBS),
+    )
+    def test_job_matches_model(self, register, name, folders, results):
+        verify(name, model_of(folders[register]), results[register, name].result())
 
-    @pytest.mark.parametrize("name", JOBS)
-    def test_job_matches_model(self, name, model, results):
-        verify(name, model, results[name].result())
+    @pytest.mark.parametrize(("register", "name"), on("ordinary", JOBS))
+    def test_there_is_something_to_compare(self, register, name, results):
+        assert results[register, name].result()
 
-    @pytest.mark.parametrize("name", stated_jobs())
-    def test_job_matches_statement(self, name, folder, results):
-        assert_same_rows(results[name].result(), run_statement(name, folder))
+    @pytest.mark.parametrize(("register", "name"), on("ordinary", stated_jobs()))
+    def test_job_matches_statement(self, register, name, folders, results):
+        assert_same_rows(results[register, name].result(), run_statement(name, folders[register]))
 
 
-class TestTangledRegister:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def folder(tmp_path_factory):
-        folder = tmp_path_factory.mktemp("tangled")
-        write_register(folder, seed=1, tangled=True, uploads=45)
-        return str(folder)
+class TestWithTinyLimits:
+    limits = TINY_LIMITS
 
-    @pytest.mark.parametrize(
-        "name", ["import_files_in_order", "import_files_outcome", "rule_errors", "rule_valid"]
-    )
-    def test_job_matches_model(self, name, model, results):
-        verify(name, model, results[name].result())
+    @pytest.mark.parametrize(("register", "name"), on("awkward", JOBS))
+    def test_job_matches_model(self, register, name, folders, results):
+        verify(name, model_of(folders[register]), results[register, name].result())
 
+    @pytest.mark.parametrize(("register", "name"), on("awkward", stated_jobs()))
+    def test_job_matches_statement(self, register, name, folders, results):
+        assert_same_rows(results[register, name].result(), run_statement(name, folders[register]))
 
-class TestEmptyRegister:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def folder(tmp_path_factory):
-        folder = tmp_path_factory.mktemp("empty")
-        write_tables(folder, {})
-        return str(folder)
 
-    @pytest.mark.parametrize("name", JOBS)
-    def test_job_matches_model(self, name, model, results):
-        verify(name, model, results[name].result())
+def test_command_line_lists_and_runs_jobs(spark, folders, tmp_path, capsys):
+    main([])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    folder, result = folders["ordinary"], str(tmp_path / "result")
+    main(["config_audit", "--register", folder, "--result", result])
+    assert_same_rows(spark.read.parquet(result).collect(), run_statement("config_audit", folder))
