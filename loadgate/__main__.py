@@ -9,7 +9,7 @@ from loadgate.jobs.register import Register
 from loadgate.plans.request import Request, handle
 from loadgate.session import session_builder
 
-_SUMMARY = "to_json(struct(upload_id, action, status, status_check, status_import, nb, message))"
+_SUMMARY = "upload_id, action, status, status_check, status_import, nb, message, missing_columns"
 
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder().getOrCreate()
     importer = Register(spark, options.register).importer(options.warehouse)
     answer = handle(request, importer, options.report)
-    summary, status = answer.selectExpr(_SUMMARY, "status").first()
+    summary, status = answer.selectExpr(f"to_json(struct({_SUMMARY}))", "status").first()
     print(summary)
     return 0 if status in ("checked", "imported") else 1
 

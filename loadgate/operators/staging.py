@@ -16,7 +16,7 @@ from loadgate.config import Configuration, Destination
 from loadgate.functions.cells import clean
 from loadgate.functions.sqltext import literal, one_of, quoted
 from loadgate.operators.routing import import_modes, with_destination
-from loadgate.operators.structure import HEADER_NEEDS, HEADER_PROBLEM
+from loadgate.operators.structure import HEADER_NEEDS, HEADER_PROBLEM, MISSING_COLUMNS
 from loadgate.sources.delimited import data_rows, index_pieces
 from loadgate.sources.workspace import Workspace
 
@@ -109,16 +109,18 @@ def stage_files(
 ) -> tuple[DataFrame, Staged]:
     """Stage every file whose header suits its destination, binding cells by header name.
 
-    Returns the uploads and their rows. The uploads gain ``destination_id``, ``data_rows`` and a
-    ``status`` that says why nothing was staged, or is null; ``refusal`` is the caller's own such
-    reason, and comes first. Rows have ``is_ragged`` if their width is not the header's.
+    Returns the uploads and their rows. The uploads gain ``destination_id``, ``data_rows``,
+    ``missing_columns`` and a ``status`` that says why nothing was staged, or is null; ``refusal``
+    is the caller's own such reason, and comes first. Rows have ``is_ragged`` if their width is
+    not the header's.
     """
     status = (
         f"coalesce({refusal}, if(destination_id IS NULL, 'no_destination', {HEADER_PROBLEM}), "
         "if(data_rows = 0 OR size(array_distinct(header)) < size(header), 'bad_shape', NULL))"
     )
     routed = with_destination(uploads, config, HEADER_NEEDS)
-    index = work.save(index_pieces(pieces, routed).withColumn("status", F.expr(status)), "index")
+    findings = {"status": F.expr(status), "missing_columns": F.expr(MISSING_COLUMNS)}
+    index = work.save(index_pieces(pieces, routed).withColumns(findings), "index")
     readable = index.where("status IS NULL")
     destinations = _destinations_in(readable, config)
 
@@ -134,7 +136,7 @@ def stage_files(
         destinations,
         "size(cells) <> width AS is_ragged",
     )
-    gained = ("destination_id", "data_rows", "status")
+    gained = ("destination_id", "data_rows", *findings)
     files = index.where("is_first").select(*uploads.columns, *gained)
     return files, Staged(work.save(rows, "staged"), destinations)
 

@@ -25,6 +25,9 @@ HEADER_PROBLEM = """CASE
     WHEN size(array_except(geometry_columns, header)) > 0 THEN 'no_geometry_columns'
     WHEN size(array_except(kept_columns, header)) > 0 THEN 'missing_fields' END"""
 
+# The kept columns that ``header`` lacks, as text, or null.
+MISSING_COLUMNS = name_list("array_except(kept_columns, coalesce(header, array()))")
+
 
 def with_header(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The file uploads with their ``header`` names and ``header_line_no``, or nulls."""
@@ -44,7 +47,7 @@ def audit_headers(uploads: DataFrame, lines: DataFrame, config: Configuration) -
     return with_header(routed, lines).selectExpr(
         "upload_id",
         f"coalesce({HEADER_PROBLEM}, 'ok') AS status",
-        f"{name_list('array_except(kept_columns, coalesce(header, array()))')} AS missing",
+        f"{MISSING_COLUMNS} AS missing",
         f"{name_list('array_except(header, kept_columns)')} AS additional",
         f"{name_list(seen_before)} AS repeated",
     )

@@ -14,8 +14,8 @@ from loadgate.sources.workspace import Workspace
 
 _OUTCOME = (
     "upload_id BIGINT, submitted_at TIMESTAMP_NTZ, user_login STRING, table_name STRING, "
-    "data_rows BIGINT, failing_rows BIGINT, status STRING, inserted BIGINT, updated BIGINT, "
-    "batch_name STRING, version INT"
+    "missing_columns STRING, data_rows BIGINT, failing_rows BIGINT, status STRING, "
+    "inserted BIGINT, updated BIGINT, batch_name STRING, version INT"
 )
 
 

@@ -40,7 +40,8 @@ OUTCOMES = "import_outcomes"
 RULE_FAILURES = "import_rule_failures"
 REFUSED_ROWS = "import_refused_rows"
 
-_FACTS = ("upload_id", "submitted_at", "user_login", "table_name", "data_rows", "failing_rows")
+_REQUEST = ("upload_id", "submitted_at", "user_login", "table_name")
+_FACTS = (*_REQUEST, "missing_columns", "data_rows", "failing_rows")
 _NOT_ALLOWED = (
     "CASE WHEN check_or_import IS DISTINCT FROM 'import' THEN 'checked' "
     "WHEN coalesce(user_login, '') = '' THEN 'no_login' END"

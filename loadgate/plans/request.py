@@ -119,6 +119,7 @@ def _answer(action: str, outcome: DataFrame, violations: DataFrame) -> DataFrame
         "int(status = 'imported') AS status_import",
         "if(status = 'imported', nb, NULL) AS nb",
         f"map({messages})[status] AS message",
+        "missing_columns",
         *(f"coalesce({name}, array()) AS {name}" for name in CRITERIA_TYPES),
         "id_count AS refused_count",
         "ids_text AS refused_ids",

@@ -197,9 +197,9 @@ def test_command_line(spark, tmp_path, capsys):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
 
-    def call(name, rows, action):
+    def call(name, rows, action, header=TREE_FIELDS):
         file, report = tmp_path / f"{name}.csv", tmp_path / name
-        file.write_text("\n".join([";".join(TREE_FIELDS), *rows]))
+        file.write_text("\n".join([";".join(header), *rows]))
         options = f"--table trees --scope a/b --login ana --separator semicolon --action {action}"
         folders = f"--register {tmp_path} --warehouse {tmp_path}/warehouse --report {report}"
         code = main([str(file), *options.split(), *folders.split()])
@@ -211,6 +211,8 @@ def test_command_line(spark, tmp_path, capsys):
     assert (code, answer["action"], answer["status"]) == (1, "check", "violations")
     found = {kind: [rule["ids_text"] for rule in answer[kind]] for kind in CRITERIA_TYPES}
     assert found == {"not_null": ["T2"], "format": ["T10, T2"], "valid": []}
+    code, answer = call("narrow", ["T2;Elm"], "import", header=TREE_FIELDS[:2])
+    assert (answer["status"], answer["missing_columns"]) == ("missing_fields", "height, leaf_type")
     code, answer = call("good", ["T2;Elm;;3", "T10;Ash;;2"], "import")
     assert (code, answer["status"], answer["nb"]) == (0, "imported", 2)
     code, answer = call("again", ["T2;Elm;;3", "T3;Ash;;2"], "import")
