@@ -166,9 +166,8 @@ def connected_groups(links: DataFrame, work: Workspace) -> DataFrame:
             f"xxhash64(other, {seed}) AS other_rank",
             "other",
         )
-        stars = ranked.repartition(tasks, "node", "other").mapInArrow(
-            join_up, "node BIGINT, rank BIGINT, other BIGINT"
-        )
+        shares = ranked.repartition(tasks, "node", "other") if tasks > 1 else ranked.coalesce(1)
+        stars = shares.mapInArrow(join_up, "node BIGINT, rank BIGINT, other BIGINT")
         stars = work.save(stars, "stars")
         if tasks == 1:
             return _followed(labels, stars.selectExpr("node", "other AS label"))

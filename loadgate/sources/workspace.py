@@ -47,6 +47,10 @@ class Workspace:
         """Compute rows once. This cuts their lineage and tells later joins their true size."""
         return write_table(rows, self.folder(label), self.spark)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write a result beside the workspace, where it stays readable after the run has ended."""
+        return write_table(rows, new_folder(self.spark, "result"), self.spark)
+
     def __enter__(self) -> "Workspace":
         return self
 
