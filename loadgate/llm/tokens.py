@@ -98,7 +98,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = unpack(texts)
-        is_cut = self._safe_cuts(content)
+        is_cut = self._safe_cuts(content, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(content, cuts).dictionary_encode()
@@ -106,11 +106,13 @@ class WordCache:
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), bounds
 
-    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
+    def _safe_cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         roles = np.frombuffer(content.tobytes().translate(self._roles), np.uint8)
         pairs = roles[:-1] & (roles[1:] >> 1)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = pairs & _GAP
+        # A space at the end of one text doesn't come before the next one's first character.
+        is_cut[bounds[bounds > 0] - 1] = False
         is_cut[1:-1] |= (pairs & _LETTER) > 0
         return is_cut
 
@@ -131,7 +133,7 @@ class WordCache:
     def _ask(self, words: pa.Array) -> pa.Array:
         """Calls are dear, so words go end to end wherever they can't merge with each other."""
         content, bounds = unpack(words)
-        is_break = ~self._safe_cuts(content)[bounds]
+        is_break = ~self._safe_cuts(content, bounds)[bounds]
         is_break[::_WORDS_PER_CALL] = True
         ids, _ = self._direct.encode(pack(content, bounds[is_break]))
         return pack(ids, np.searchsorted(bounds_of(self._widths[ids]), bounds))
