@@ -149,7 +149,8 @@ def _prober(names: list[str]):
             every = pa.StructArray.from_arrays([keys, pa.array(blocks)], ["key", "blocks"])
             yield every.take(pa.array(winners, mask=winners < 0))
 
-    return probe
+    # This keeps the optimiser from making one call for each field of the result.
+    return probe.asNondeterministic()
 
 
 def _search(rules: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, ...]:
