@@ -80,7 +80,7 @@ def peak_entropy(run: Column, alphabet: str) -> Column:
     def slide(symbols: Column) -> Column:
         def step(before: Column, i: Column) -> Column:
             enters, leaves = symbols[i], F.get(symbols, i - WINDOW)
-            fall = F.coalesce(rise[before.counts[leaves] - 1], F.lit(0.0))
+            fall = F.when(i >= WINDOW, rise[before.counts[leaves] - 1]).otherwise(0.0)
             change = F.when(enters == leaves, 0.0).otherwise(rise[before.counts[enters]] - fall)
             counts = F.transform(
                 before.counts,
