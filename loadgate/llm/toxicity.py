@@ -32,8 +32,11 @@ STEM_LETTERS = 4
 # The Dirichlet prior: pseudo-counts for every term, and as a share of the term's pooled count.
 FLAT_PRIOR, POOLED_PRIOR = 0.5, 0.001
 # A term enters the lexicon if it is this much likelier in toxic text, in this many documents, and
-# its likelihood-ratio statistic is beyond what the luckiest of a million neutral terms reaches.
-MIN_LOG_ODDS, MIN_DOCUMENTS, MIN_G_SQUARED = 3.0, 2, 24.0
+# its likelihood-ratio statistic is one that only a few in 100,000 neutral terms reach.
+MIN_LOG_ODDS, MIN_DOCUMENTS, MIN_G_SQUARED = 3.0, 2, 16.0
+# Near copies and spam repeat a word after the same word, which says nothing new about it. So its
+# toxic uses count at most this often for each different word before it.
+USES_PER_CONTEXT = 1.3
 # A passage is reported if clean text of the same length has at most this many as good.
 MAX_E_VALUE = 0.05
 TOXIC_FROM = 0.7
@@ -268,9 +271,8 @@ def _telling_terms(counts: DataFrame) -> DataFrame:
         F.expr("bit_count(bit_or(if(toxic, contexts, 0))) AS contexts"),
         F.expr("sum(if(toxic, 0, uses)) AS in_clean"),
     )
-    # Near copies and spam repeat a word in one context, which says nothing new about it. So toxic
-    # uses count at most twice for each context, as estimated from the bitmap by linear counting.
-    in_toxic = F.expr("least(uses, -2 * 64 * ln(1 - contexts / 64))")
+    # The number of contexts is estimated from their bitmap by linear counting.
+    in_toxic = F.least("uses", USES_PER_CONTEXT * F.expr("-64 * ln(1 - contexts / 64)"))
     in_clean = F.col("in_clean")
     pooled, all_words = in_toxic + in_clean, toxic_words + clean_words
     prior = (FLAT_PRIOR + POOLED_PRIOR * pooled) / all_words
