@@ -122,7 +122,7 @@ def _split(rows: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_sizes(rows: DataFrame) -> DataFrame:
-    """The sets that aren't alone in their bucket, with its ``size`` and one ``anchor`` set of it."""
+    """The sets that aren't alone in their bucket, with its ``size`` and its ``anchor`` set."""
     buckets = rows.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("anchor"))
     return look_up(rows, buckets.where("size > 1"), ["path"], "inner")
 

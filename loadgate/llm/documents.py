@@ -8,7 +8,7 @@ BROADCAST_ROWS = 500_000
 
 
 def whole_text() -> Column:
-    """The ``text`` as operators read it: never null, and with U+FFFD for bytes that aren't UTF-8."""
+    """The ``text`` as operators read it: never null, with U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
@@ -30,7 +30,7 @@ def broadcast_if_small(saved: DataFrame) -> DataFrame:
 
 
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Keep (``semi``) or drop (``anti``) the rows whose ``row_key`` is a ``key`` of a saved table."""
+    """Keep (``semi``) or drop (``anti``) the rows whose ``row_key`` is a saved table's ``key``."""
     name = unused_name(docs, "key")
     wanted = broadcast_if_small(keys.select(F.col("key").alias(name)))
     return docs.join(wanted, row_key() == F.col(name), how)

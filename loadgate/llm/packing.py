@@ -126,7 +126,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` that an attention mask needs."""
+    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for an attention mask."""
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     joined = "aggregate(parts, X'', (ids, part) -> concat(ids, part.ids)) AS ids"
     sequences = packed.groupBy("sequence_id").agg(parts)

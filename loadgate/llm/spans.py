@@ -17,7 +17,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of numbers that aren't negative, by doubling the reach in each step."""
+    """Running sums or maxima of numbers that aren't negative, doubling the reach in each step."""
 
     def widen(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)

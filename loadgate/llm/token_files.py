@@ -150,7 +150,7 @@ def _write_part(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written document's ``doc_id``, ``start`` (all ids before it), ``n_tokens`` and ``ids``."""
+    """Each document's ``doc_id``, ``start`` (all ids before it), ``n_tokens`` and ``ids``."""
     ship_library(spark)
     folder = FileSystem(spark, folder).qualify(folder)
 

@@ -114,7 +114,7 @@ def _write_index(listed: DataFrame, size: int) -> list[str]:
     def write(shard: tuple, rules: pa.Table) -> pa.Table:
         name = f"{prefix}-{shard[0].as_py()}.arrow"
         table = rules.select(["digest", "key", "blocks"]).sort_by("digest").combine_chunks()
-        with create_file(f"{folder}/{name}") as stream, pa.ipc.new_file(stream, table.schema) as out:
+        with create_file(f"{folder}/{name}") as file, pa.ipc.new_file(file, table.schema) as out:
             out.write_table(table)
         return pa.table({"shard": [shard[0].as_py()], "name": [name]})
 
@@ -166,4 +166,5 @@ def _search(rules: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple
 def _join_rules(parsed: DataFrame, keys: Column, listed: DataFrame, name: str) -> DataFrame:
     places = parsed.select("host", "path").distinct()
     tried = places.select("*", F.posexplode(keys).alias("rank", "key")).join(listed, "key")
-    return tried.groupBy("host", "path").agg(F.min_by(F.struct("key", "blocks"), "rank").alias(name))
+    winner = F.min_by(F.struct("key", "blocks"), "rank")
+    return tried.groupBy("host", "path").agg(winner.alias(name))
