@@ -4,6 +4,9 @@ Equal sets are collapsed first. Chosen paths then connect the sets that may be s
 and every group is compared exactly, so no link is reported on an estimate. A large group is cut
 into blocks whose pairs are tiles for separate tasks. A tile returns one row for each of its sets,
 with a count of links and a leader; pairs are never rows.
+
+Counting links takes all tiles of a group. Classes alone take far fewer: one block is compared with
+all others, and after that only the sets that it hasn't drawn into the group's largest class.
 """
 
 from collections.abc import Iterator
@@ -50,13 +53,16 @@ class Similarity:
 
 
 def similar_documents(
-    docs: DataFrame, work: Workspace, similarity: Similarity = Similarity()
+    docs: DataFrame,
+    work: Workspace,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
 ) -> DataFrame:
     """One row for each row of ``docs``, with the class that chains of links put it in.
 
     Returns the row's ``key`` and ``doc_id``; ``class_id``, the lowest id in its class;
-    ``class_size``; ``n_links``, the other rows that it is linked to, copies included; and
-    ``is_first``, true for the row with that lowest id, and for exact repetitions of that row.
+    ``class_size``; ``is_first``, true for the row with that lowest id and for exact repetitions of
+    it; and with ``count_links`` also ``n_links``, the other rows that it is like, copies included.
     Null and empty texts are copies of each other. Null ids count as higher than all others.
     """
     ship_library(docs.sparkSession)
@@ -73,11 +79,20 @@ def similar_documents(
     candidates = candidate_links(sets, similarity.threshold, similarity.recall, work)
     groups = connected_groups(candidates, work).withColumnRenamed("label", "group")
     members = groups.join(sets.select("node", "first.key", "size", "copies"), "node")
-    members = work.save(_in_blocks(members), "members")
-    with_text = texts.join(broadcast_if_small(members), "key").dropDuplicates(["node"])
-    compared = work.save(_compare_tiles(with_text, similarity), "compared")
+    members = work.save(_in_blocks(members, ["group"]), "members")
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        with_text = texts.join(broadcast_if_small(dealt), "key").dropDuplicates(["node"])
+        return work.save(_compare_tiles(with_text, similarity), "compared")
 
+    last = "blocks - 1" if count_links else "if(block = 0, blocks - 1, 0)"
+    compared = compare(members.selectExpr("*", "0 AS faces_from", f"{last} AS faces_to"))
     labels = connected_groups(compared.selectExpr("node", "leader AS other"), work)
+    if not (count_links or members.where("blocks > 1").isEmpty()):
+        unsettled = work.save(_strays_against_all(members.where("blocks > 1"), labels), "unsettled")
+        stars = compare(unsettled).selectExpr("node", "leader AS other")
+        labels = connected_groups(stars.union(labels), work)
+
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     linked = sets.join(labels, "node", "left").join(links, "node", "left")
     linked = linked.selectExpr(
@@ -94,17 +109,17 @@ def similar_documents(
         "key.doc_id",
         "head.key.doc_id AS class_id",
         "n AS class_size",
-        "n_links",
         "key = head.key AS is_first",
+        *(["n_links"] if count_links else []),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, unchanged: that with the lowest id."""
     with Workspace(docs.sparkSession) as work:
-        shared = similar_documents(docs, work, similarity).where("class_size > 1")
-        surplus = shared.groupBy("key", "is_first").count().where("NOT is_first OR count > 1")
-        surplus = work.keep(surplus)
+        classes = similar_documents(docs, work, similarity, count_links=False)
+        shared = classes.where("class_size > 1").groupBy("key", "is_first").count()
+        surplus = work.keep(shared.where("NOT is_first OR count > 1"))
     single, repeated = filter_by_key(docs, surplus, "anti"), surplus.where("is_first")
     if repeated.isEmpty():
         return single
@@ -133,16 +148,42 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, f"key {key}, node BIGINT, size BIGINT, sketch BINARY")
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal each group into as many ``blocks`` as its size demands."""
+def _in_blocks(members: DataFrame, part: list[str]) -> DataFrame:
+    """Deal each part into as many ``blocks`` as its size demands."""
     needed = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES}))"
-    groups = members.groupBy("group").agg(F.expr(f"int(least({needed}, count(*))) AS blocks"))
+    parts = members.groupBy(*part).agg(F.expr(f"int(least({needed}, count(*))) AS blocks"))
     block = F.expr("int(pmod(xxhash64(node), blocks)) AS block")
-    return look_up(members, groups, ["group"]).select("*", block).drop("size")
+    return look_up(members, parts, part).select("*", block)
+
+
+def _strays_against_all(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Deal anew what lies beyond block 0, so that no two sets of a group's largest class meet.
+
+    That class gets the blocks from 0 up, and the strays get those below 0.
+    """
+    labelled = members.where("block > 0").drop("block", "blocks").join(labels, "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    sizes = labelled.groupBy("group", "label").count()
+    largest = sizes.groupBy("group").agg(F.expr("max_by(label, struct(count, label)) AS largest"))
+    sided = look_up(labelled, largest, ["group"]).selectExpr("*", "label <> largest AS is_stray")
+    dealt = _in_blocks(sided, ["group", "is_stray"])
+    extents = dealt.groupBy("group").agg(
+        F.expr("-max(if(is_stray, blocks, 0)) AS faces_from"),
+        F.expr("max(if(is_stray, 0, blocks)) - 1 AS highest"),
+    )
+    return look_up(dealt, extents.where("faces_from < 0"), ["group"], "inner").withColumns(
+        {
+            "block": F.expr("if(is_stray, -1 - block, block)"),
+            "faces_to": F.expr("if(is_stray, highest, -1)"),
+        }
+    )
 
 
 def _compare_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and linked set: its ``links`` to documents there, and its ``leader`` there."""
+    """For each tile and linked set: its ``links`` to documents there, and its ``leader`` there.
+
+    A member's block meets those from ``faces_from`` to ``faces_to``.
+    """
 
     def compare(tile: tuple, rows: pa.Table) -> pa.Table:
         nodes, copies, block = (rows[name].to_numpy() for name in ("node", "copies", "block"))
@@ -161,7 +202,8 @@ def _compare_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         found = {"node": nodes, "links": links, "leader": nodes[leaders(len(nodes), one, other)]}
         return pa.table(found).filter(links > 0)
 
-    dealt = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing").selectExpr(
+    facing = F.explode(F.sequence("faces_from", "faces_to"))
+    dealt = members.withColumn("facing", facing).selectExpr(
         "group",
         "least(block, facing) AS low",
         "greatest(block, facing) AS high",

@@ -1,6 +1,7 @@
 """The chosen-path join against comparing every pair of documents."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -79,6 +80,21 @@ def test_crowd_never_becomes_pairs(spark, work):
     assert max(table.count() for table in saved) < 100 * len(crowd)
 
 
+def test_class_of_a_crowd_takes_one_tile_for_each_block(spark, work, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
+    chance, sizes, save = random.Random(20), Counter(), work.save
+    original = prose(chance, 200)
+
+    def count_rows(rows, label):
+        sizes[label] += (saved := save(rows, label)).count()
+        return saved
+
+    work.save = count_rows
+    crowd = documents(spark, [edited(chance, original, 1) for _ in range(200)])
+    assert set(rows_of(similar_documents(crowd, work, count_links=False), "class_id")) == {(0,)}
+    assert sizes["compared"] < 3 * 200
+
+
 def test_deeper_runs_need_more_repetitions():
     recall = Recall(0.8, 0.99)
     planned = recall.runs_needed(4)
