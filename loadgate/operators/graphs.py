@@ -2,20 +2,22 @@
 
 Keys are first reduced to links between uploads. Chains of such links can be as long as the queue,
 and following them a link per Spark job would never end. So a task settles all chains within one
-block of the queue at once, and jobs only carry results from block to block.
+block of the queue at once. Each block is settled exactly once, as soon as those before it have
+passed on what it needs to know.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.operators.joins import look_up
+from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.ordering import GroupOrder, slice_of
-from loadgate.sources.tables import local_table
+from loadgate.sources.filesystem import FileSystem
 from loadgate.sources.workspace import Workspace
 
 # About the most links between uploads that one task takes.
@@ -34,6 +36,37 @@ def _with_block(links: DataFrame, work: Workspace) -> DataFrame:
     return work.save(look_up(links, summed.selectExpr("position", block), ["position"]), "blocks")
 
 
+class _Pigeonholes:
+    """Saved rows with a ``block``. Reading those of some blocks doesn't touch the others."""
+
+    def __init__(self, rows: DataFrame, work: Workspace):
+        self._work, self._schema = work, rows.schema
+        self._folders: dict[int, list[str]] = defaultdict(list)
+        self.add(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        folder = self._work.folder("by-block")
+        sorted_out = rows.repartition("block").withColumn("hole", F.col("block"))
+        sorted_out.write.partitionBy("hole").parquet(folder)
+        for name in FileSystem(self._work.spark, folder).names(folder):
+            if name.startswith("hole="):
+                self._folders[int(name.removeprefix("hole="))].append(f"{folder}/{name}")
+
+    def read(self, blocks: Sequence[int]) -> DataFrame:
+        folders = (folder for block in blocks for folder in self._folders[block])
+        return self._work.spark.read.schema(self._schema).parquet(*folders)
+
+
+def _waves(rows: DataFrame) -> Iterator[list[int]]:
+    """All blocks, in sets that can be settled together. Rows name the block ``before`` theirs."""
+    waits_for = dict(rows.groupBy("block").max("before").collect())
+    while waits_for:
+        unsettled = min(waits_for)
+        yield (ready := [block for block in waits_for if (waits_for[block] or 0) < unsettled])
+        for block in ready:
+            del waits_for[block]
+
+
 def losing_claimants(claims: DataFrame, at_most: int, work: Workspace) -> DataFrame:
     """First come, first served: the ``position`` of each upload that loses.
 
@@ -67,21 +100,22 @@ def losing_claimants(claims: DataFrame, at_most: int, work: Workspace) -> DataFr
     shared = claims.groupBy("claim").agg(F.expr("min(position) < max(position) AS is_shared"))
     contested = look_up(claims, shared.where("is_shared"), ["claim"], "semi")
     contested = work.save(contested.select("claim", "position").distinct(), "contested")
-    contested = _with_block(contested, work)
-    contests = contested.groupBy("claim", "block").agg(rivals).where("size(rivals) > 1")
-    contests = work.save(contests.drop("claim").distinct(), "contests")
-    barred = local_table(work.spark, [], "block BIGINT, rivals ARRAY<BIGINT>")
-    while True:
-        losers = losers_of(contests.union(barred))
-        winners = contested.join(losers, "position", "anti")
-        won = winners.groupBy("claim").agg(F.min("block").alias("won"))
-        late = look_up(contested, won, ["claim"], "inner").where("won < block")
+    along = "OVER (PARTITION BY claim ORDER BY block)"
+    neighbours = f"lag(block) {along} AS before", f"lead(block) {along} AS after"
+    contests = _with_block(contested, work).groupBy("claim", "block").agg(rivals)
+    contests = work.save(contests.selectExpr("*", *neighbours), "contests")
+    waiting = _Pigeonholes(contests, work)
+    taken = _Pigeonholes(contests.selectExpr("claim", "block", "true AS is_taken").limit(0), work)
+    losers = [contested.select("position").limit(0)]
+    for blocks in _waves(contests):
         # To lose to an earlier block is to meet position 0, which always wins.
-        late = late.selectExpr("block", "array(0, position) AS rivals").distinct()
-        late = work.save(late, "barred")
-        if late.union(barred).groupBy("rivals").count().where("count = 1").isEmpty():
-            return losers
-        barred = late
+        own = waiting.read(blocks).join(taken.read(blocks), ["claim", "block"], "left")
+        own = own.withColumn("rivals", F.expr("if(is_taken, array_prepend(rivals, 0), rivals)"))
+        losers.append(losers_of(own))
+        onward = own.where("after IS NOT NULL").withColumn("position", F.explode("rivals"))
+        won = onward.join(losers[-1], "position", "anti")
+        taken.add(won.selectExpr("claim", "after AS block", "true AS is_taken").distinct())
+    return union_all(losers)
 
 
 def chain_depths(links: DataFrame, work: Workspace) -> DataFrame:
@@ -116,16 +150,19 @@ def chain_depths(links: DataFrame, work: Workspace) -> DataFrame:
         return depths_of(links.selectExpr("1L AS block", *within_block))
 
     links = _with_block(links, work)
-    inner = links.where("earlier >= block").selectExpr("block", *within_block)
-    depths = depths_of(inner)
-    while True:
-        before = depths.withColumnRenamed("position", "earlier")
-        outer = links.where("earlier < block").join(before, "earlier", "left")
-        floor = F.expr("max(coalesce(depth, 1)) + 1 AS floor")
-        floors = work.save(outer.groupBy("block", "position").agg(floor), "floors")
-        if floors.join(depths, "position", "left").where("floor > coalesce(depth, 1)").isEmpty():
-            return depths
-        depths = depths_of(inner.union(floors.selectExpr("block", "position", "NULL", "floor")))
+    homes = links.selectExpr("position AS earlier", "block AS home").distinct()
+    links = look_up(links, homes, ["earlier"]).selectExpr("*", "nullif(home, block) AS before")
+    links = work.save(links, "links")
+    steps = _Pigeonholes(links.where("before IS NULL").selectExpr("block", *within_block), work)
+    crossing = links.where("before IS NOT NULL")
+    crossing = crossing.selectExpr("before AS block", "earlier", "position", "block AS after")
+    crossing, depths = _Pigeonholes(crossing, work), []
+    for blocks in _waves(links):
+        depths.append(depths_of(steps.read(blocks)))
+        reached = crossing.read(blocks).join(depths[-1].toDF("earlier", "depth"), "earlier")
+        floors = reached.groupBy(F.expr("after AS block"), "position")
+        steps.add(floors.agg(F.expr("bigint(NULL) AS earlier"), F.expr("max(depth) + 1 AS floor")))
+    return union_all(depths)
 
 
 def connected_groups(links: DataFrame, work: Workspace) -> DataFrame:
