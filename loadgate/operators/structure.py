@@ -31,13 +31,27 @@ MISSING_COLUMNS = name_list("array_except(kept_columns, coalesce(header, array()
 
 def with_header(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The file uploads with their ``header`` names and ``header_line_no``, or nulls."""
-    first = F.expr("min_by(line_text, line_no) AS header"), F.expr("min(line_no) AS header_line_no")
-    opening = content_lines(lines).groupBy("upload_id").agg(*first)
-    return (
-        file_uploads(uploads, lines)
-        .join(opening, "upload_id", "left")
-        .withColumn("header", F.expr(cells.split_cells("header", "separator_name")))
+    # Only numbers are aggregated, and only the header's text is fetched. A line that is nothing
+    # but a byte-order mark is empty at the start of a file, and content anywhere else.
+    is_mark = f"line_text = {literal(cells.BYTE_ORDER_MARK)}"
+    openings = lines.groupBy("upload_id", F.expr(f"if({is_mark}, line_no, NULL) AS mark_no")).agg(
+        F.expr("min(line_no) AS first_no"),
+        F.expr("min(if(line_text = '', NULL, line_no)) AS filled_no"),
+    )
+    starts = (
+        openings.selectExpr("*", "min(first_no) OVER (PARTITION BY upload_id) AS first_line_no")
+        .groupBy("upload_id", "first_line_no")
+        .agg(F.expr("min(if(mark_no = first_line_no, NULL, filled_no)) AS line_no"))
+    )
+    text = f"if(line_no = first_line_no, {cells.without_mark('line_text')}, line_text)"
+    # A file without a header fetches its first line, so that the join can be an inner one.
+    starts = starts.withColumnRenamed("line_no", "header_line_no")
+    starts = starts.withColumn("line_no", F.coalesce("header_line_no", "first_line_no"))
+    headers = lines.join(starts, ["upload_id", "line_no"]).selectExpr(
+        "upload_id", "first_line_no", "header_line_no", f"nullif({text}, '') AS header"
     )
+    split = F.expr(cells.split_cells("header", "separator_name"))
+    return uploads.join(headers, "upload_id").withColumn("header", split)
 
 
 def audit_headers(uploads: DataFrame, lines: DataFrame, config: Configuration) -> DataFrame:
