@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
 
+from loadgate.functions.conditions import with_quoted_names
 from loadgate.functions.formats import Format
 
 DEFAULT_SCHEMA = "public"
@@ -23,6 +24,11 @@ MAX_CONFIGURATION_ROWS = 100_000
 Table = tuple[str, str]
 
 
+def table_key(schema: str, name: str) -> str:
+    """What warehouses and rule books call a table: ``schema.name``, or its bare name in public."""
+    return name if schema == DEFAULT_SCHEMA else f"{schema}.{name}"
+
+
 @dataclass(frozen=True)
 class Layer:
     """What a target table's Parquet schema doesn't say about it.
@@ -43,6 +49,14 @@ class Layer:
     defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
     schema: str = DEFAULT_SCHEMA
 
+    @property
+    def table(self) -> Table:
+        return self.schema, self.name
+
+    @property
+    def key(self) -> str:
+        return table_key(*self.table)
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -111,6 +125,7 @@ class Rule:
     """A Spark SQL predicate over a row ``o`` of clean cells. A row fails only if it is false.
 
     With a ``join_table`` it must hold for the row paired with every row ``t`` of that table.
+    With ``quoted_names``, double quotes enclose names, as in standard SQL, and not text.
     """
 
     rule_id: int
@@ -124,6 +139,11 @@ class Rule:
     table_name: str = ""
     repository: str | None = None
     project: str | None = None
+    quoted_names: bool | None = False
+
+    @property
+    def spark_condition(self) -> str:
+        return with_quoted_names(self.rule_condition) if self.quoted_names else self.rule_condition
 
     @property
     def table(self) -> Table:
@@ -173,12 +193,12 @@ def read_destinations(table: DataFrame) -> list[Destination]:
 
 
 def read_rules(table: DataFrame) -> list[Rule]:
-    """The rows of a rules table."""
+    """The rows of a rules table. It may lack the columns for which a rule has a default."""
     return [Rule(**row) for row in _collect(table, Rule)]
 
 
 def _collect(table: DataFrame, record_type: type) -> list[dict]:
-    names = [item.name for item in fields(record_type)]
+    names = [item.name for item in fields(record_type) if item.name in table.columns]
     rows = table.selectExpr(*names).limit(MAX_CONFIGURATION_ROWS + 1).collect()
     if len(rows) > MAX_CONFIGURATION_ROWS:
         raise ValueError(f"A configuration table may hold at most {MAX_CONFIGURATION_ROWS} rows.")

@@ -1,104 +1,172 @@
-"""What the text of a rule's condition mentions, and a scalable spelling for its lookups.
-
-Spark parses and evaluates conditions. The patterns here only recognise a few common shapes;
-whatever they don't recognise is run exactly as it was written.
-"""
+"""What a rule's condition consists of, as Spark's own parser sees it."""
 
 import re
-from collections.abc import Collection, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
+
+from pyspark.sql import SparkSession
+
+from loadgate.functions.sqltext import quoted
 
 # The queue position at which a row of a growing table was added (0 for stored rows), and the
 # position of the upload that is being judged.
 SINCE = "_since"
 POSITION = "_position"
 
-_STRING = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-_QUOTED_OR_COMMENT = re.compile(rf"`[^`]*`|{_STRING}|--[^\n]*|/\*.*?\*/", re.DOTALL)
-_NAME = r"(?:[a-z_]\w*|`\w+`)"
-_COLUMN = rf"(?:{_NAME}\.)?{_NAME}"
-_VALUE = rf"(?:{_COLUMN}|(?:upper|lower|trim)\(\s*{_COLUMN}\s*\))"
-_FURTHER_CLAUSE = (
-    r"\b(?:select|group|having|order|sort|cluster|distribute|limit|offset|window"
-    r"|union|intersect|except|minus)\b|\|>"
-)
-# (SELECT item FROM table [alias] [WHERE test])
-_PLAIN_SUBQUERY = re.compile(
-    rf"\(\s*select\s+(?:distinct\s+)?(?P<item>{_VALUE}|1|\*)\s+from\s+(?P<table>{_NAME})"
-    rf"(?:\s+(?:as\s+)?(?!where\b)(?P<alias>{_NAME}))?\s*"
-    rf"(?:\bwhere\b(?P<test>(?:(?!{_FURTHER_CLAUSE}).)*))?\)",
-    re.DOTALL,
-)
-# probe [NOT] IN, where the probe is a whole operand
-_BEFORE_IN = re.compile(
-    r"(?:\A|[(,]|\b(?:and|or|not|when|then|else)\b)\s*"
-    rf"(?P<probe>{_COLUMN}|(?!not\b){_NAME}\([^()]*\))\s+(?P<not>not\s+)?in\s*\Z"
-)
-_BEFORE_EXISTS = re.compile(r"\bexists\s*\Z")
-
-
-def _outline(condition: str) -> str:
-    """The condition at its own length, in lower case, with literals and comments blanked out."""
-
-    def blank(found: re.Match) -> str:
-        text = found[0]
-        if text[0] == "`":
-            return re.sub(r"[^\w`]", "_", text)
-        return " " * len(text) if text[0] in "-/" else "'" * len(text)
-
-    blanked = _QUOTED_OR_COMMENT.sub(blank, condition)
-    return re.sub("[A-Z]+", lambda found: found[0].lower(), blanked)
-
-
-def _closing_bracket(outline: str, start: int) -> int | None:
-    depth = 0
-    for place in range(start, len(outline)):
-        depth += {"(": 1, ")": -1}.get(outline[place], 0)
-        if depth == 0:
-            return place
-    return None
-
-
-def is_self_contained(condition: str) -> bool:
-    """Whether the condition stays inside a pair of brackets that is put around it."""
-    wrapped = f"({_outline(condition)})"
-    return _closing_bracket(wrapped, 0) == len(wrapped) - 1
+SUBQUERIES = ("ListQuery", "Exists", "ScalarSubquery")
 
+_NAME_PARTS = {
+    "UnresolvedRelation": "multipartIdentifier",
+    "UnresolvedAttribute": "nameParts",
+    "UnresolvedFunction": "nameParts",
+}
+_NOT_CODE = r"`[^`]*`|\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/"
+_QUOTED_OR_COMMENT = re.compile(rf'{_NOT_CODE}|\b[rR]"[^"]*"|"(?:[^"\\]|\\.)*"', re.DOTALL)
+_QUOTED_NAME = re.compile(rf'{_NOT_CODE}|"((?:[^"]|"")*)"', re.DOTALL)
 
-def mentioned_columns(condition: str, names: Iterable[str]) -> tuple[str, ...]:
-    """Those of the names that the condition may refer to. It errs towards too many."""
-    if "*" in _outline(condition):
-        return tuple(names)
-    return tuple(name for name in names if _has_word(condition, name.replace("`", "``")))
 
+@dataclass(frozen=True, eq=False)
+class Node:
+    """A part of a parsed condition: its class in Spark, and where it stands in the ``source``."""
 
-def mentioned_tables(condition: str, names: Iterable[str]) -> tuple[str, ...]:
-    """Those of the names that the condition's subqueries may read."""
-    if not has_subquery(condition):
-        return ()
-    return tuple(name for name in names if _has_word(_outline(condition), name))
+    kind: str
+    name: tuple[str, ...]
+    children: tuple["Node", ...]
+    source: str
+    start: int
+    end: int
 
+    @property
+    def text(self) -> str:
+        return self.rewritten(lambda node: None)
+
+    def find(self, *kinds: str) -> list["Node"]:
+        """This node and those below it that are of these kinds."""
+        own = [self] if self.kind in kinds else []
+        return own + [node for child in self.children for node in child.find(*kinds)]
+
+    def rewritten(self, change: Callable[["Node"], str | None]) -> str:
+        """The text, in which the outermost nodes that ``change`` has a new text for are replaced."""
+        parts, at = ["(" * self._opened_before], self.start
+        for node, text in sorted(self._changes(change), key=lambda found: found[0].start):
+            parts += [self.source[at : node.start], f" {text} ", ")" * node._opened_before]
+            at = node.end
+        return "".join([*parts, self.source[at : self.end]])
+
+    def _changes(self, change: Callable[["Node"], str | None]) -> list[tuple["Node", str]]:
+        if (text := change(self)) is not None:
+            return [(self, text)]
+        return [found for child in self.children for found in child._changes(change)]
+
+    @property
+    def _opened_before(self) -> int:
+        """Spark lets ``(a, b) IN ...`` start at ``a``, and so within brackets that it closes."""
+        code = _code(self.source[self.start : self.end])
+        return code.count(")") - code.count("(")
 
-def _has_word(text: str, word: str) -> bool:
-    return bool(re.search(rf"(?<!\w){re.escape(word)}(?!\w)", text, re.IGNORECASE))
 
+def _parsed(condition: str):
+    parser = SparkSession.active()._jsparkSession.sessionState().sqlParser()
+    return parser.parseExpression(condition)
 
+
+@lru_cache(maxsize=4096)
 def has_subquery(condition: str) -> bool:
-    return bool(re.search(r"\bselect\b|\(\s*(?:table|from)\b", _outline(condition)))
+    """Like ``parse``, this raises Spark's ``ParseException`` unless the text is one expression."""
+    expressions = SparkSession.active()._jvm.org.apache.spark.sql.catalyst.expressions
+    return expressions.SubqueryExpression.hasSubquery(_parsed(condition))
+
+
+@lru_cache(maxsize=4096)
+def parse(condition: str) -> Node:
+    return _node(_parsed(condition), condition, is_plan=False)
+
+
+def _node(parsed, source: str, is_plan: bool) -> Node:
+    def each(items) -> list:
+        return [items.apply(i) for i in range(items.size())]
+
+    kind, origin = parsed.nodeName(), parsed.origin()
+    children = [_node(child, source, is_plan) for child in each(parsed.children())]
+    if kind in SUBQUERIES:
+        children.append(_node(parsed.plan(), source, is_plan=True))
+    elif kind == "UnresolvedWith":
+        children += [_node(child, source, is_plan=True) for child in each(parsed.innerChildren())]
+    elif is_plan:
+        children += [_node(child, source, is_plan=False) for child in each(parsed.expressions())]
+
+    name = each(getattr(parsed, _NAME_PARTS[kind])()) if kind in _NAME_PARTS else []
+    if kind == "SubqueryAlias":
+        name = [parsed.alias()]
+    spans = [(child.start, child.end) for child in children if child.source is source]
+    if kind == "Exists":
+        spans = [_around_exists(source, children[-1].start)]
+    # Constants such as TRUE are shared objects, which know only the text that they first stood in.
+    elif (first := origin.startIndex()).isDefined() and origin.sqlText().contains(source):
+        spans.append((first.get(), origin.stopIndex().get() + 1))
+    if not spans:
+        text = "" if is_plan else parsed.sql()
+        return Node(kind, (), (), text, 0, len(text))
+    starts, ends = zip(*spans)
+    return Node(kind, tuple(name), tuple(children), source, min(starts), max(ends))
+
+
+def _around_exists(source: str, query_start: int) -> tuple[int, int]:
+    """Spark records no place for EXISTS itself, so it is found from that of its query."""
+    code = _code(source)
+    *_, opening = re.finditer(r"(?i)\bexists\s*\(", code[:query_start])
+    depths = accumulate((sign == "(") - (sign == ")") for sign in code[opening.end() :])
+    return opening.start(), opening.end() + list(depths).index(-1) + 1
+
+
+def _code(text: str) -> str:
+    """The text with blanks in place of what is quoted or a comment."""
+    return _QUOTED_OR_COMMENT.sub(lambda found: " " * len(found[0]), text)
+
+
+def with_quoted_names(condition: str) -> str:
+    """Spark's spelling of a condition in which double quotes enclose names, as in standard SQL."""
+    return _QUOTED_NAME.sub(
+        lambda found: found[0] if found[1] is None else quoted(found[1].replace('""', '"')),
+        condition,
+    )
 
 
-def has_in_subquery(condition: str) -> bool:
-    return bool(re.search(r"\bin[\s(]+(?:select|with|table|from)\b", _outline(condition)))
+def mentioned_columns(condition: str, names: Iterable[str]) -> tuple[str, ...]:
+    """Those of the names that the condition may refer to. It errs towards too many."""
+    if "*" in _code(condition):
+        return tuple(names)
+    spelled = {name: rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)" for name in names}
+    return tuple(name for name in spelled if re.search(spelled[name], condition, re.IGNORECASE))
 
 
-def cannot_raise(condition: str, cells: Iterable[str]) -> bool:
+def required_parts(node: Node, outcome: bool) -> Iterator[tuple[Node, bool]]:
+    """The parts of a predicate, each with what it must give for the whole to give ``outcome``."""
+    if node.kind == "Not":
+        yield from required_parts(node.children[0], not outcome)
+    elif node.kind == ("And" if outcome else "Or"):
+        for child in node.children:
+            yield from required_parts(child, outcome)
+    else:
+        yield node, outcome
+
+
+def cannot_raise(condition: str) -> bool:
     """Whether the condition only tests cells for null, for a type or against text constants."""
-    cell = rf"\b(?:o\.)?(?:{'|'.join(re.escape(name.lower()) for name in cells)})\b"
-    test = (
-        rf"\bis_type\(\s*{cell}\s*,\s*'+\s*\)|{cell}\s+is\s+(?:not\s+)?null\b"
-        rf"|{cell}\s*(?:[<>]=?|=|<>|!=)\s*'+|{cell}\s+(?:not\s+)?in\s*\([\s',]+\)"
-    )
-    return not re.sub(rf"{test}|\b(?:and|or|not)\b|[\s()]", "", _outline(condition))
+    tests = "IsNull IsNotNull In EqualTo LessThan LessThanOrEqual GreaterThan GreaterThanOrEqual"
+
+    def is_text(node: Node) -> bool:
+        return node.kind == "UnresolvedAttribute" or node.kind == "Literal" and node.text[:1] == "'"
+
+    def is_safe(node: Node) -> bool:
+        if node.kind in ("And", "Or", "Not"):
+            return all(map(is_safe, node.children))
+        is_test = node.kind in tests.split() or node.name == ("is_type",)
+        return is_test and all(map(is_text, node.children))
+
+    return is_safe(parse(condition))
 
 
 def guarded(condition: str) -> str:
@@ -109,102 +177,11 @@ def guarded(condition: str) -> str:
     return f"coalesce(length(try_to_binary(if(NOT (\n{condition}\n), '00', ''), 'hex')), 2)"
 
 
-@dataclass(frozen=True)
-class _Lookup:
-    """A top-level subquery as ``SELECT item FROM table AS alias WHERE test``.
-
-    One that is not that plain is itself the ``table``. ``before`` is the outline up to it.
-    """
-
-    before: str
-    end: int
-    item: str
-    table: str
-    alias: str
-    test: str
+def raises(value: str) -> str:
+    """Whether working out a value raises an error."""
+    return f"({guarded(f'xxhash64({value}) = 0')} = 2)"
 
-    @property
-    def source(self) -> str:
-        return f"FROM {self.table} AS {self.alias} WHERE ({self.test}\n)"
 
-    @property
-    def is_fixed_list(self) -> bool:
-        """Whether it gives the same values for every row, and every time that it is run."""
-        varies = re.search(r"\bo\s*\.|\b(?:limit|rand|tablesample)\b", _outline(self.source))
-        return self.item not in ("1", "*") and not varies
-
-    def reads(self, tables: Collection[str]) -> bool:
-        return self.table.strip("`").lower() in map(str.lower, tables)
-
-
-def _lookups(condition: str) -> Iterator[_Lookup]:
-    """The subqueries from last to first, so that replacing one moves none of the rest."""
-    outline = _outline(condition)
-    starts = [found.start() for found in re.finditer(r"\(\s*(?:select|with|from)\b", outline)]
-    ends = {start: _closing_bracket(outline, start) + 1 for start in starts}
-    for start, end in reversed(ends.items()):
-        if any(outer < start < ends[outer] for outer in starts):
-            continue
-        if plain := _PLAIN_SUBQUERY.fullmatch(outline, start, end):
-            item, table, alias, test = (
-                condition[slice(*plain.span(part))] for part in ("item", "table", "alias", "test")
-            )
-            yield _Lookup(outline[:start], end, item, table, alias or table, test or "true")
-        else:
-            yield _Lookup(
-                outline[:start], end, "_item", condition[start:end], "_list(_item)", "true"
-            )
-
-
-def with_scalable_lookups(condition: str, growing: Collection[str] = ()) -> str | None:
-    """The condition with each ``x IN (SELECT ...)`` spelled as an equi-join.
-
-    Spark answers a negated IN by broadcasting the whole subquery, whatever its size, and
-    elsewhere turns its null into false. The spelling used here has neither fault.
-
-    A plain ``SELECT y FROM table WHERE ...``, under IN or EXISTS, sees a ``growing`` table as it
-    was at the upload's position. The result is None if such a table is read otherwise.
-    """
-    result = undated = condition
-    for lookup in _lookups(condition):
-        is_dated = lookup.reads(growing)
-        since, position = (f"{lookup.alias}.{SINCE}", POSITION) if is_dated else ("0", "1")
-        if lookup.is_fixed_list and (found := _BEFORE_IN.search(lookup.before)):
-            start, probe = found.start("probe"), condition[slice(*found.span("probe"))]
-            spelled = _membership(probe, lookup.item, lookup.source, since, position)
-            spelled = f"(NOT {spelled})" if found["not"] else f"({spelled})"
-        elif is_dated and (found := _BEFORE_EXISTS.search(lookup.before)):
-            start = found.start()
-            spelled = f"EXISTS (SELECT 1 {lookup.source} AND {since} < {position})"
-        else:
-            continue
-        result = result[:start] + spelled + result[lookup.end :]
-        if is_dated:
-            undated = undated[:start] + " " + undated[lookup.end :]
-    return None if mentioned_tables(undated, growing) else result
-
-
-def with_errors_passed_up(condition: str, tables: Collection[str]) -> str:
-    """The condition with each plain EXISTS over these tables raising its errors outside itself.
-
-    Spark turns EXISTS into a join, out of reach of a guard around the condition. The price is
-    that the join loses its keys, so this is for short tables only.
-    """
-    for lookup in _lookups(condition):
-        if lookup.reads(tables) and (found := _BEFORE_EXISTS.search(lookup.before)):
-            state = guarded(f"NOT ({lookup.test}\n)")
-            finds, raises = (
-                f"EXISTS (SELECT 1 {replace(lookup, test=f'{state} = {n}').source})" for n in (1, 2)
-            )
-            spelled = f"if({raises}, raise_error('A subquery raised an error.'), {finds})"
-            condition = condition[: found.start()] + spelled + condition[lookup.end :]
-    return condition
-
-
-def _membership(probe: str, item: str, source: str, since: str, position: str) -> str:
-    listed = f"SELECT {item} AS _value, min({since}) AS _first {source} GROUP BY {item}"
-    is_listed = f"EXISTS (SELECT 1 FROM ({listed}) WHERE _value = {probe} AND _first < {position})"
-    lists_null = f"(SELECT min(if({item} IS NULL, {since}, NULL)) {source}) < {position}"
-    lists_any = f"(SELECT min({since}) {source}) < {position}"
-    is_unknown = f"{lists_null} OR {probe} IS NULL AND {lists_any}"
-    return f"CASE WHEN {is_listed} THEN true WHEN {is_unknown} THEN NULL ELSE false END"
+def tried(value: str) -> str:
+    """A value, or null if working it out raises an error."""
+    return f"if({raises(value)}, NULL, {value})"

@@ -2,12 +2,14 @@
 
 A plan gives *verdicts*: one row for each staged row and rule that it fails or makes raise an
 error. All rules that look at one row only share a single scan. A rule that reads another table
-becomes a join of its own, whose keys Spark finds in the condition.
+becomes a join of its own, on the equalities in its condition.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ from loadgate.functions.conditions import POSITION, SINCE
 from loadgate.functions.sqltext import one_of, quoted
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.staging import cell_column
+from loadgate.operators.subqueries import (
+    JoinKeys,
+    Respelling,
+    find_table,
+    tables_read,
+    with_table_keys,
+)
 from loadgate.sources.tables import local_table
 
 _VERDICT = (
@@ -25,25 +34,31 @@ _VERDICT = (
 
 _ROW = "struct(upload_id, row_no, row_id) AS _subject"
 
+# Given the query and the rows of one of a check's lists, returns the rows to read in their place.
+KeepList = Callable[[str, DataFrame], DataFrame]
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Check:
     """A rule that Spark can analyse, given the cells that its destinations let it see.
 
     ``destination_ids`` is None if the check is for every row. ``growing`` names the tables that
-    the condition sees as they were at each row's ``position`` in a queue.
+    the condition sees as they were at each row's ``position`` in a queue. ``lists`` and ``keys``
+    come from the condition's ``Respelling``.
     """
 
     rule: Rule
     condition: str
     cells: tuple[str, ...]
-    tables: tuple[str, ...]
+    tables: tuple[str, ...] = ()
+    join_table: str | None = None
+    is_row_local: bool = True
     destination_ids: tuple[int, ...] | None = None
     growing: tuple[str, ...] = ()
-
-    @property
-    def is_row_local(self) -> bool:
-        return self.rule.join_table is None and not conditions.has_subquery(self.condition)
+    lists: tuple[str, ...] = ()
+    keys: JoinKeys = JoinKeys()
 
     @property
     def applies(self) -> str:
@@ -63,29 +78,63 @@ class CheckPlans:
     spark: SparkSession
     lookups: Mapping[str, DataFrame]
     targets: Mapping[str, DataFrame]
+    python_functions: Collection[str] = ()
 
-    def analyse(self, check: Check) -> None:
-        """Raise Spark's own error unless the condition is a predicate over what it may see."""
-        columns = [f"string(NULL) AS {quoted(name)}" for name in check.cells]
-        columns.append(f"0L AS {POSITION if check.growing else '_nothing'}")
-        sources = _sources(check, f"(SELECT {', '.join(columns)})")
-        self._sql(f"SELECT 1 FROM {sources} WHERE (\n{check.condition}\n)", self._tables(check))
-
-    def can_guard(self, check: Check) -> bool:
-        """Whether a check that reads a table may be ``guarded``, as row-local ones always are.
+    def bind(self, rule: Rule, cells: tuple[str, ...], growing: tuple[str, ...]) -> Check | None:
+        """The check of a rule, or None if it cannot follow the growth of these tables.
 
-        A guard hides a join's keys from Spark, and turns the null of an IN subquery into false.
+        Raises an error unless the condition is a predicate over what it may see.
         """
-        if check.rule.join_table is not None:
-            return check.rule.join_table in self.lookups
-        return not check.is_row_local and not conditions.has_in_subquery(check.condition)
+        text, known = rule.spark_condition, [*self.lookups, *self.targets]
+        check = Check(rule, text, cells)
+        reads_tables = rule.join_table is not None or conditions.has_subquery(text)
+        if not (reads_tables or self.python_functions):
+            return self._analysed(check)
+
+        tree = conditions.parse(text)
+        places = tables_read(tree, known)
+        partner = None if rule.join_table is None else find_table(rule.join_table, known)
+        check = replace(
+            check,
+            tables=tuple(sorted({*places.values(), partner} - {None})),
+            join_table=partner,
+            is_row_local=partner is None and not tree.find(*conditions.SUBQUERIES),
+            growing=growing,
+        )
+        as_written = self._analysed(replace(check, condition=with_table_keys(tree, places)))
+
+        def types_of(query: str) -> list | None:
+            try:
+                tables = self._tables(replace(check, lists=tuple(spelling.lists)))
+                return [column.dataType for column in self._sql(query, tables).schema]
+            except AnalysisException:
+                return None
+
+        rows = f"{_sample(check)} o"
+        spelling = Respelling(places, rows, types_of, self.python_functions, growing)
+        keys = spelling.join_keys(tree, False, f"{quoted(partner)} t") if partner else JoinKeys()
+        if partner in self.targets and not keys.equalities:
+            _log.warning("Rule %s has no equality, so meets all of %s.", rule.rule_id, partner)
+        spelling.rows = _sources(check, _sample(check))
+        condition = spelling.of(tree)
+        try:
+            respelled = replace(check, condition=condition, lists=tuple(spelling.lists), keys=keys)
+            return self._analysed(respelled) if spelling.is_traced else None
+        except AnalysisException:
+            # Spark cannot follow a row through two levels of subqueries, for one.
+            return None if growing else as_written
+
+    def _analysed(self, check: Check) -> Check:
+        sources = _sources(check, _sample(check))
+        self._sql(f"SELECT 1 FROM {sources} WHERE (\n{check.condition}\n)", self._tables(check))
+        return check
 
     def verdicts(
         self,
         rows: DataFrame,
         checks: Sequence[Check],
+        keep_list: KeepList,
         partners: str | None = None,
-        guarded: bool = False,
     ) -> DataFrame:
         """The verdicts of checks on staged rows; see ``RuleBook.evaluate`` for ``partners``."""
         local = [check for check in checks if check.is_row_local]
@@ -94,7 +143,7 @@ class CheckPlans:
         groups = [local] if local and differ_beyond_case else [[check] for check in local]
         parts = [self._row_local(rows, group) for group in groups]
         parts += [
-            self._joined(rows.where(check.applies), check, partners is not None, guarded)
+            self._joined(rows.where(check.applies), check, keep_list, partners is not None)
             for check in checks
             if not check.is_row_local
         ]
@@ -129,7 +178,10 @@ class CheckPlans:
             )
         )
 
-    def _joined(self, rows: DataFrame, check: Check, partners: bool, guarded: bool) -> DataFrame:
+    def _joined(
+        self, rows: DataFrame, check: Check, keep_list: KeepList, partners: bool
+    ) -> DataFrame:
+        tables = self._tables(check, keep_list)
         inputs, visible = [*map(cell_column, check.cells)], _as_cells(check.cells)
         if check.growing:
             inputs.append("position")
@@ -138,24 +190,28 @@ class CheckPlans:
             # Asking once per distinct input keeps a frequent value from skewing the join.
             question = f"struct({', '.join(inputs)}) AS _subject"
             subjects = rows.select(*inputs).distinct().selectExpr(question, *visible)
-            found = look_up(rows, self._ask(subjects, check, partners, guarded), inputs, "inner")
+            found = look_up(rows, self._ask(subjects, check, tables, partners), inputs, "inner")
         else:
-            found = self._ask(rows.selectExpr(_ROW, *visible), check, partners, guarded)
+            found = self._ask(rows.selectExpr(_ROW, *visible), check, tables, partners)
         columns = ["upload_id", "row_no", "row_id", f"{check.rule.rule_id}L AS rule_id"]
         return found.selectExpr(*columns, "pairs", "raised", *(["partner"] if partners else []))
 
-    def _ask(self, subjects: DataFrame, check: Check, partners: bool, guarded: bool) -> DataFrame:
-        """The fields of each ``_subject`` for which a condition is false or, if guarded, raises."""
-        state, test = "1", f"NOT (\n{check.condition}\n)"
-        if guarded:
-            condition = conditions.with_errors_passed_up(check.condition, self.lookups)
-            state, test = f"if(_subject IS NULL, 0, {conditions.guarded(condition)})", "true"
-        if check.rule.join_table in check.growing:
-            test = f"t.{SINCE} < {POSITION} AND {test}"
+    def _ask(
+        self, subjects: DataFrame, check: Check, tables: dict[str, DataFrame], partners: bool
+    ) -> DataFrame:
+        """The fields of each ``_subject`` for which a condition is false or raises."""
+        # The test is always true, but a CASE keeps shared subexpressions within the guard.
+        guarded = conditions.guarded(check.condition)
+        state = f"CASE WHEN hash(_subject) <= {2**31 - 1} THEN {guarded} END"
         partner = ", struct(t.*) AS partner" if partners else ""
-        query = f"SELECT _subject, {state} AS state{partner} FROM {_sources(check)} WHERE {test}"
-        found = self._sql(query, self._tables(check) | {"_subjects": subjects}).where("state > 0")
-        if check.rule.join_table is None or partners:
+        query = f"SELECT _subject, {state} AS state{partner} FROM {_sources(check, '_subjects')}"
+        if check.keys.errors:
+            marks = f"SELECT _subject, 2{', NULL' * partners} FROM _subjects o"
+            query += f" UNION ALL {marks} WHERE {' OR '.join(check.keys.errors)}"
+        found = self._sql(query, tables | {"_subjects": subjects})
+        # A filter would be pushed down with a copy of the condition, and so repeat its joins.
+        found = found.withColumn("state", F.expr("explode(if(state > 0, array(state), NULL))"))
+        if check.join_table is None or partners:
             found = found.selectExpr("* EXCEPT (state)", "1L AS pairs", "state = 2 AS raised")
         else:
             totals = F.expr("count(*) AS pairs"), F.expr("max(state) = 2 AS raised")
@@ -165,11 +221,16 @@ class CheckPlans:
     def _table(self, name: str) -> DataFrame:
         return (self.targets if name in self.targets else self.lookups)[name]
 
-    def _tables(self, check: Check) -> dict[str, DataFrame]:
+    def _tables(
+        self, check: Check, keep_list: KeepList = lambda query, rows: rows
+    ) -> dict[str, DataFrame]:
         tables = {name: self._table(name) for name in check.tables}
         for name in check.growing:
             if SINCE not in tables[name].columns:
                 tables[name] = tables[name].selectExpr("*", f"0L AS {SINCE}")
+        for number, query in enumerate(check.lists):
+            rows = self._sql(query, tables)
+            tables[f"_list_{number}"] = keep_list(";".join(check.lists[: number + 1]), rows)
         return tables
 
     def _sql(self, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -189,6 +250,17 @@ def _as_cells(names: Iterable[str]) -> list[str]:
     return [f"{cell_column(name)} AS {quoted(name)}" for name in sorted(names)]
 
 
-def _sources(check: Check, subjects: str = "_subjects") -> str:
-    join_table = check.rule.join_table
-    return f"{subjects} o" if join_table is None else f"{subjects} o JOIN {quoted(join_table)} t"
+def _sample(check: Check) -> str:
+    """A row with the columns that a check may see."""
+    columns = [f"string(NULL) AS {quoted(name)}" for name in check.cells]
+    columns.append(f"0L AS {POSITION if check.growing else '_nothing'}")
+    return f"(SELECT {', '.join(columns)})"
+
+
+def _sources(check: Check, subjects: str) -> str:
+    if check.join_table is None:
+        return f"{subjects} o"
+    tests = ["true", *check.keys.equalities]
+    if check.join_table in check.growing:
+        tests.append(f"t.{SINCE} < {POSITION}")
+    return f"{subjects} o JOIN {quoted(check.join_table)} t ON {' AND '.join(tests)}"

@@ -1,8 +1,9 @@
 """Evaluate rules that are stored as SQL text against staged rows.
 
 A broken rule never stops the others. One that Spark cannot analyse is left out, and one that raises
-an error is skipped for just the uploads on whose rows it does. Most such errors are caught row by
-row; if one gets out and fails the job, the rules are run again one by one.
+an error is skipped for just the uploads on whose rows it does; such errors are caught row by row.
+An error that no row is to blame for, such as a bad pattern or a failing list, fails the job. The
+rules are then run one by one, and the one that fails again is skipped for all of its uploads.
 """
 
 import logging
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from loadgate.config import Configuration, Destination, Rule
 from loadgate.functions import conditions
 from loadgate.functions.formats import register_is_type
-from loadgate.functions.sqltext import one_of, quoted
+from loadgate.functions.user import SqlFunction, register_functions
 from loadgate.operators.checks import Check, CheckPlans
 from loadgate.operators.joins import look_up, union_all
-from loadgate.session import prepare, side_by_side
+from loadgate.operators.subqueries import UnknownTable
+from loadgate.session import ansi_mode, prepare, side_by_side
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
 
@@ -37,15 +39,6 @@ _RULE_ERROR = re.compile("SQLSTATE: (?:0A|21|22|38|39|426|P0)|PythonException|Pa
 _TRIAL = "rule_id BIGINT, rule_code STRING, status STRING, failing_rows BIGINT, error_text STRING"
 
 
-@dataclass(frozen=True)
-class SqlFunction:
-    """A function for conditions that is written in SQL, and so runs without a Python worker."""
-
-    parameters: str
-    returns: str
-    body: str
-
-
 @dataclass(frozen=True)
 class Findings:
     """What rules found.
@@ -84,8 +77,9 @@ class BrokenRule(ValueError):
 class RuleBook:
     """The tables and functions that conditions may use, and the means to evaluate them.
 
-    ``lookups`` are short lists, and ``targets`` are tables that grow with the data. ``functions``
-    are ``SqlFunction`` objects or UDFs, by the name that conditions call.
+    ``lookups`` are short lists, and ``targets`` are tables that grow with the data, both by their
+    ``table_key``. ``functions`` are ``SqlFunction`` objects or UDFs, by the name that conditions
+    call. A book analyses each rule only once.
 
     A ``strict`` book skips nothing: it refuses a configuration with a rule that cannot be
     analysed, and a row on which a rule raises an error fails that rule.
@@ -101,21 +95,23 @@ class RuleBook:
     ):
         self.spark = prepare(spark)
         self._strict = strict
-        self._plans = CheckPlans(spark, lookups or {}, targets or {})
-        register_is_type(spark)
-        for name, function in (functions or {}).items():
-            if isinstance(function, SqlFunction):
-                spark.sql(
-                    f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}({function.parameters}) "
-                    f"RETURNS {function.returns} RETURN {function.body}"
-                )
-            else:
-                spark.udf.register(name, function)
+        with ansi_mode(spark):
+            register_is_type(spark)
+            twinned = register_functions(spark, functions or {})
+        self._plans = CheckPlans(spark, lookups or {}, targets or {}, twinned)
+        self._bound: dict[tuple, Check | BrokenRule | None] = {}
+        self._lists: _SavedLists | None = None
 
     def with_targets(self, targets: Mapping[str, DataFrame]) -> "RuleBook":
         """The same book over another state of the target tables."""
         book = copy(self)
-        book._plans = replace(self._plans, targets=targets)
+        book._plans, book._bound, book._lists = replace(self._plans, targets=targets), {}, None
+        return book
+
+    def keeping_lists(self, work: Workspace) -> "RuleBook":
+        """The same book, but it works out the list of an ``IN`` once and not in each evaluation."""
+        book = copy(self)
+        book._lists = _SavedLists(work)
         return book
 
     def bind(self, rule: Rule, columns: Iterable[str]) -> Check:
@@ -124,16 +120,9 @@ class RuleBook:
         Raises ``BrokenRule`` if the condition doesn't parse, isn't a predicate, or names a column,
         function or table that isn't available.
         """
-        text, known = rule.rule_condition, [*self._plans.lookups, *self._plans.targets]
-        if not conditions.is_self_contained(text):
-            raise BrokenRule("The brackets of the condition don't pair up.")
-        if rule.join_table not in (None, *known):
-            raise BrokenRule(f"The join table {rule.join_table!r} is not available.")
-        tables = {*conditions.mentioned_tables(text, known), rule.join_table} - {None}
-        check = Check(rule, text, conditions.mentioned_columns(text, columns), (*sorted(tables),))
-        with _blaming_rules():
-            self._plans.analyse(check)
-        return self._respelled(check, growing=()) or check
+        if isinstance(check := self._try_bind(rule, columns), BrokenRule):
+            raise check
+        return check
 
     def checks(
         self,
@@ -146,7 +135,7 @@ class RuleBook:
         for destination in sorted(destinations, key=lambda item: item.destination_id):
             kept = sorted(destination.kept_columns)
             for rule in filter(wanted, config.rules_for(destination)):
-                cells = conditions.mentioned_columns(rule.rule_condition, kept)
+                cells = conditions.mentioned_columns(rule.spark_condition, kept)
                 users[rule, cells].append(destination.destination_id)
         bind = self.bind if self._strict else self._try_bind
         bound = side_by_side(self.spark, lambda case: bind(*case), users)
@@ -159,7 +148,10 @@ class RuleBook:
     def dated(self, check: Check, growing: Collection[str]) -> Check | None:
         """The check as it sees tables that gain rows in the same pass; None if it cannot."""
         growing = tuple(name for name in check.tables if name in growing)
-        return self._respelled(check, growing) if growing else check
+        found = self._try_bind(check.rule, check.cells, growing) if growing else check
+        if isinstance(found, Check):
+            return replace(found, destination_ids=check.destination_ids)
+        return None
 
     def evaluate(
         self, rows: DataFrame, checks: Sequence[Check], work: Workspace, partners: str | None = None
@@ -173,23 +165,17 @@ class RuleBook:
         def save(verdicts: DataFrame) -> DataFrame:
             return work.save(verdicts, "verdicts")
 
-        def without_culprits(check: Check) -> DataFrame:
-            own = rows.where(check.applies)
-            # A rule with a bad pattern or subquery raises whatever the rows are, even on none.
-            always = self._raises(work.save(rows.limit(0), "nothing"), check)
-            culprits = [] if always else self._raising_uploads(own, check)
-            is_culprit = f"({always} OR {one_of('upload_id', culprits)})"
-            marks = own.where(is_culprit).selectExpr(
+        def skip_everywhere(check: Check) -> DataFrame:
+            marks = rows.where(check.applies).selectExpr(
                 "upload_id", f"{check.rule.rule_id}L AS rule_id", "true AS raised"
             )
-            others = own.where(f"NOT {is_culprit}")
-            found = self._plans.verdicts(others, [] if always else [check], partners)
-            return save(found.unionByName(marks.distinct(), allowMissingColumns=True))
+            nothing = self._plans.verdicts(rows, [], _SavedLists(work), partners)
+            return save(nothing.unionByName(marks.distinct(), allowMissingColumns=True))
 
-        saved, failed = self._run(rows, checks, save, partners)
+        saved, failed = self._run(rows, checks, save, work, partners)
         if self._strict and failed:
             raise next(iter(failed.values()))
-        verdicts = union_all([*saved, *side_by_side(self.spark, without_culprits, failed)])
+        verdicts = union_all([*saved, *side_by_side(self.spark, skip_everywhere, failed)])
         return Findings(verdicts, not self._strict and not verdicts.where("raised").isEmpty())
 
     def try_out(self, rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
@@ -206,7 +192,8 @@ class RuleBook:
             if isinstance(error, BrokenRule):
                 results[rule.rule_id] = ("invalid", None, str(error))
         checks = [item for item in bound if isinstance(item, Check)]
-        counted, failed = self._run(rows, checks, count)
+        with Workspace(self.spark) as work:
+            counted, failed = self._run(rows, checks, count, work)
         for rule_id, found, errors, upload_id in (row for part in counted for row in part):
             text = f"The condition raises an error on {errors} rows, first in upload {upload_id}."
             results[rule_id] = ("raises", None, text) if errors else ("ok", found, None)
@@ -215,74 +202,59 @@ class RuleBook:
         trials = ((rule.rule_id, rule.rule_code, *results[rule.rule_id]) for rule in rules)
         return local_table(self.spark, trials, _TRIAL)
 
-    def _try_bind(self, rule: Rule, columns: Iterable[str]) -> Check | BrokenRule:
-        try:
-            return self.bind(rule, columns)
-        except BrokenRule as error:
-            return error
-
-    def _respelled(self, check: Check, growing: tuple[str, ...]) -> Check | None:
-        condition = conditions.with_scalable_lookups(check.rule.rule_condition, growing)
-        if condition is None:
-            return None
-        respelled = replace(check, condition=condition, growing=growing)
-        try:
-            if respelled != check:
-                with _blaming_rules():
-                    self._plans.analyse(respelled)
-        except BrokenRule:
-            return None
-        return respelled
+    def _try_bind(
+        self, rule: Rule, columns: Iterable[str], growing: tuple[str, ...] = ()
+    ) -> Check | BrokenRule | None:
+        case = rule, conditions.mentioned_columns(rule.spark_condition, columns), growing
+        if case not in self._bound:
+            try:
+                with ansi_mode(self.spark), _blaming_rules():
+                    self._bound[case] = self._plans.bind(*case)
+            except (BrokenRule, UnknownTable) as error:
+                self._bound[case] = BrokenRule(*error.args)
+        return self._bound[case]
 
     def _run(
         self,
         rows: DataFrame,
         checks: Sequence[Check],
         action: Callable[[DataFrame], object],
+        work: Workspace,
         partners: str | None = None,
     ) -> tuple[list, dict[Check, BrokenRule]]:
         """Run ``action`` on the verdicts of all checks at once or, if that fails, one by one.
 
-        Returns the action's results, and the error of each check that not even a guard got through.
+        Returns the action's results, and the error of each check that fails by itself.
         """
+        lists = self._lists or _SavedLists(work)
 
-        def attempt(group: Sequence[Check], guarded: bool = False) -> object:
+        def attempt(group: Sequence[Check]) -> object:
             try:
-                with _blaming_rules():
-                    return action(self._plans.verdicts(rows, group, partners, guarded))
+                with ansi_mode(self.spark), _blaming_rules():
+                    return action(self._plans.verdicts(rows, group, lists, partners))
             except BrokenRule as error:
                 return error
 
-        def alone(check: Check) -> object:
-            result = attempt([check])
-            if isinstance(result, BrokenRule) and self._plans.can_guard(check):
-                return attempt([check], guarded=True)
-            return result
-
         at_once = attempt(checks)
         if not isinstance(at_once, BrokenRule):
             return [at_once], {}
-        results = dict(zip(checks, side_by_side(self.spark, alone, checks), strict=True))
+        alone = side_by_side(self.spark, lambda check: attempt([check]), checks)
+        results = dict(zip(checks, alone, strict=True))
         failed = {check: item for check, item in results.items() if isinstance(item, BrokenRule)}
         return [item for check, item in results.items() if check not in failed], failed
 
-    def _raises(self, rows: DataFrame, check: Check) -> bool:
-        try:
-            with _blaming_rules():
-                self._plans.verdicts(rows, [check]).write.format("noop").mode("append").save()
-        except BrokenRule:
-            return True
-        return False
-
-    def _raising_uploads(self, rows: DataFrame, check: Check) -> list[int]:
-        """Find by halving the uploads on which a check raises where no guard can catch it."""
-        low, high = rows.selectExpr("min(upload_id)", "max(upload_id)").first()
-        if low is None or not self._raises(rows, check):
-            return []
-        if low == high:
-            return [low]
-        halves = (rows.where(f"upload_id {side} {(low + high) // 2}") for side in ("<=", ">"))
-        return [upload for half in halves for upload in self._raising_uploads(half, check)]
+
+class _SavedLists:
+    """The lists of ``IN`` subqueries, each worked out from its tables only once."""
+
+    def __init__(self, work: Workspace):
+        self._work = work
+        self._saved: dict[str, DataFrame] = {}
+
+    def __call__(self, query: str, rows: DataFrame) -> DataFrame:
+        if query not in self._saved:
+            self._saved[query] = self._work.save(rows, "list")
+        return self._saved[query]
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """Session settings, and running independent Spark actions side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,18 +15,10 @@ Result = TypeVar("Result")
 
 MAX_THREADS = 8
 
-# What the library's results and its handling of hot keys depend on.
-REQUIRED_SETTINGS = {
-    # A rule that casts a bad cell must raise, so that it is reported instead of passing.
-    "spark.sql.ansi.enabled": "true",
-    # Joins leave hot keys to adaptive execution, even where splitting them costs a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 # What makes the library faster. A user's own value wins.
 PREFERRED_SETTINGS = {
+    # Joins leave hot keys to adaptive execution, even where splitting them costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many rules in one projection outgrow the largest method that the JVM compiles natively.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -38,6 +32,10 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_ANSI = "spark.sql.ansi.enabled"
+_ansi_borrowers: Counter[SparkSession] = Counter()
+_ansi_lock = Lock()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the library's settings, to which the caller can add a master and more."""
@@ -45,9 +43,7 @@ def session_builder() -> SparkSession.Builder:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session that the caller has built."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Tune a session that the caller has built. No setting that has a value is changed."""
     prefer(spark, PREFERRED_SETTINGS)
     cores = spark.sparkContext.defaultParallelism
     # Left alone, Spark lists the files of a stream's step in one task for each file.
@@ -81,6 +77,25 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+@contextmanager
+def ansi_mode(spark: SparkSession) -> Iterator[None]:
+    """Let bad casts raise. A session that has this turned off has it on until all blocks end."""
+    with _ansi_lock:
+        borrows = spark in _ansi_borrowers or spark.conf.get(_ANSI).lower() != "true"
+        if borrows:
+            _ansi_borrowers[spark] += 1
+            spark.conf.set(_ANSI, "true")
+    try:
+        yield
+    finally:
+        if borrows:
+            with _ansi_lock:
+                _ansi_borrowers[spark] -= 1
+                if not _ansi_borrowers[spark]:
+                    del _ansi_borrowers[spark]
+                    spark.conf.set(_ANSI, "false")
+
+
 def side_by_side(
     spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,5 +1,7 @@
 """Small things that many tests need."""
 
+import uuid
+
 from loadgate.sources.tables import local_table
 
 
@@ -21,3 +23,15 @@ def final_plan(table):
     table.collect()
     plan = table._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0]
+
+
+def jobs_run_by(spark, action):
+    """The number of Spark jobs that a call starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -1,16 +1,20 @@
 """Rules as text: what fails, what is broken, and for which uploads."""
 
+from itertools import product
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from loadgate.config import Configuration, Destination, Rule
 from loadgate.functions import conditions
+from loadgate.functions.user import SqlFunction
+from loadgate.operators import ordering
 from loadgate.operators.reports import violation_report
-from loadgate.operators.rules import BrokenRule, RuleBook, SqlFunction
+from loadgate.operators.rules import BrokenRule, RuleBook
 from loadgate.operators.staging import stage_all_cells, stage_table
 from loadgate.sources.tables import local_table
-from tests.helpers import rows_of
+from tests.helpers import jobs_run_by, rows_of
 
 CELLS = ["genus", "height"]
 ROWS = [
@@ -38,8 +42,13 @@ def book(spark, work):
     def metres(heights: pd.Series) -> pd.Series:
         return heights.astype(float)
 
-    functions = {"metres": metres, "initial": SqlFunction("word STRING", "STRING", "left(word, 1)")}
-    return RuleBook(spark, {"genera": genera}, {"stored": genera}, functions)
+    functions = {
+        "metres": metres,
+        "whole": F.udf(lambda height: int(height), "int"),
+        "initial": SqlFunction("word STRING", "STRING", "left(word, 1)"),
+    }
+    lookups = {"genera": genera, "atlas.genera": genera.where("genus = 'Elm'")}
+    return RuleBook(spark, lookups, {"stored": genera}, functions)
 
 
 def run(book, table, work, *rules):
@@ -66,11 +75,65 @@ def run(book, table, work, *rules):
         ("left(genus, 1) IN (SELECT 'A' UNION SELECT 'E' FROM genera)", [(1, 2)]),
         ("NOT(genus IS NULL) IN (SELECT max(genus) IS NULL FROM genera) AND true", ROWS_WITH_GENUS),
         ("EXISTS (SELECT 1 FROM stored s WHERE s.genus = o.genus)", [(1, 2), (2, 2)]),
+        ("genus IS NULL OR Exists /* ( */ ((FROM stored WHERE genus = o.genus)) OR false", [(1, 2)]),
         ("try_cast(height AS INT) < (SELECT 2 * max(max_height) FROM genera)", [(1, 2), (2, 2)]),
+        ("CASE WHEN '😀' > '' THEN upper(trim(genus)) IN (SELECT upper(genus) FROM stored) END", []),
+        (
+            "coalesce('x' IN (SELECT string(max_height) FROM stored s WHERE s.genus = o.genus "
+            "OR o.genus = 'Oak'), true)",
+            [(1, 1), (2, 1), (2, 2), (3, 1)],
+        ),
+        ("genus IN (SELECT genera.genus FROM Public.genera WHERE genus > '')", [(1, 2)]),
+        ("genus IN (SELECT genera.genus FROM atlas.genera)", ROWS_WITH_GENUS),
+        ("genus IN (WITH own AS (SELECT 'Ash' FROM genera) SELECT * FROM own)", [(1, 2)]),
+        (
+            "genus IN (SELECT g.genus FROM genera g "
+            "WHERE (max_height + 1 IN (SELECT max_height FROM stored)) IS NULL AND g.genus > '')",
+            [(1, 2)],
+        ),
+        ("if(height < 'a', int(height) IN (SELECT 5 FROM genera), NULL)", [(1, 2), (2, 2), (3, 1)]),
     ],
 )
 def test_only_false_fails(book, table, work, condition, failing):
-    assert run(book, table, work, Rule(1, condition))[1] == failing
+    findings, found = run(book, table, work, Rule(1, condition))
+    assert (found, findings.any_skipped) == (failing, False)
+
+
+@pytest.mark.parametrize("correlation", ["", "AND o.`genus` || '' <=> o.genus"])
+def test_in_over_two_columns_has_three_values(spark, work, correlation):
+    def is_in(probe, listed):
+        verdicts = [[None if None in (a, b) else a == b for a, b in zip(probe, row)] for row in listed]
+        possible = [verdict for verdict in verdicts if False not in verdict]
+        return "true" if [True, True] in possible else "NULL" if possible else "false"
+
+    probes = list(product(["a", "b", None], repeat=2))
+    lists = [[], [("a", "a")], [("a", None)], [(None, "b"), ("b", "a")], [(None, None)]]
+    pairs = [(n, *row) for n, listed in enumerate(lists) for row in listed]
+    book = RuleBook(spark, {"pairs": local_table(spark, pairs, "n INT, one STRING, two STRING")})
+    rows = [(1, n, *probe) for n, probe in enumerate(probes)]
+    table = local_table(spark, rows, "upload_id BIGINT, row_no BIGINT, genus STRING, height STRING")
+    cases = list(product(range(len(lists)), ["true", "NULL"]))
+    test = "NOT ((genus, height) IN (SELECT one, two FROM pairs WHERE n = {} {})) <=> {}"
+    rules = [Rule(i, test.format(n, correlation, value)) for i, (n, value) in enumerate(cases)]
+    assert rows_of(run(book, table, work, *rules)[0].failures, "rule_id", "row_no") == [
+        (i, row_no)
+        for i, (n, value) in enumerate(cases)
+        for row_no, probe in enumerate(probes)
+        if is_in(probe, lists[n]) == value
+    ]
+
+
+def test_double_quotes_enclose_names_only_if_asked(book, table, work):
+    condition = """"genus" IS NOT NULL AND height <> '"x"'"""
+    assert run(book, table, work, Rule(1, condition))[1] == []
+    assert run(book, table, work, Rule(1, condition, quoted_names=True))[1] == [(2, 2)]
+
+
+def test_rules_raise_in_a_session_without_ansi_mode_and_leave_it_so(spark, table, work, settings):
+    settings({"spark.sql.ansi.enabled": "false"})
+    findings, _ = run(RuleBook(spark), table, work, Rule(1, "CAST(height AS INT) > 0"))
+    assert rows_of(findings.skipped) == [(2, 1)]
+    assert spark.conf.get("spark.sql.ansi.enabled") == "false"
 
 
 @pytest.mark.parametrize(
@@ -84,6 +147,8 @@ def test_only_false_fails(book, table, work, condition, failing):
         ("upload_id > 0", None),
         ("no_such_function(height)", None),
         ("genus IN (SELECT genus FROM felled)", None),
+        ("genus IN (SELECT genus FROM atlas.stored)", None),
+        ("genus IN (SELECT genus, max_height FROM genera)", None),
         ("o.genus = t.genus", "felled"),
         ("genus = 'Ash'", "genera"),
     ],
@@ -98,6 +163,21 @@ def test_invalid_rules(book, condition, join_table):
     [
         ("CAST(height AS INT) BETWEEN 1 AND 30", None, [(1, 2)]),
         ("metres(height) < 30", None, [(1, 2)]),
+        ("WHOLE(height) < 30", None, [(1, 2)]),
+        ("metres(int(height)) < 30", None, [(1, 2)]),
+        ("height NOT IN (SELECT 2 * max_height FROM stored)", None, [(1, 2)]),
+        ("height <> 2 * t.max_height", "public.stored", [(1, 2)]),
+        (
+            "height > (SELECT s.genus FROM stored s "
+            "WHERE s.genus = map('tall', 'Ash', '40', 'Elm')[o.height])",
+            None,
+            [(1, 2)],
+        ),
+        (
+            "NOT EXISTS (SELECT 1 FROM stored s WHERE s.genus = o.genus AND max_height < height)",
+            None,
+            [(3, 1)],
+        ),
         ("CAST(height AS INT) < (SELECT 30 + min(max_height) FROM genera)", None, [(1, 2)]),
         ("o.genus <> t.genus OR CAST(height AS INT) <= max_height", "genera", [(3, 1)]),
         ("o.genus <> t.genus OR CAST(height AS INT) <= max_height", "stored", [(3, 1)]),
@@ -125,15 +205,29 @@ def test_raising_rule_is_skipped_for_its_upload_only(
         "length(height) > 1 / 0",
     ]
 )
-def test_rule_that_always_raises_needs_no_search(book, table, work, monkeypatch, condition):
-    monkeypatch.delattr(RuleBook, "_raising_uploads")
+def test_rule_that_always_raises_is_skipped_everywhere(book, table, work, condition):
     findings, _ = run(book, table, work, Rule(1, condition), Rule(2, "genus IS NOT NULL"))
     assert rows_of(findings.skipped) == [(1, 1), (2, 1), (3, 1)]
     assert rows_of(findings.failures, "rule_id", "upload_id", "row_no") == [(2, 2, 2)]
 
 
-def test_error_in_a_lookup_of_a_short_list_needs_no_search(book, table, work, monkeypatch):
-    monkeypatch.delattr(RuleBook, "_raising_uploads")
+def test_jobs_do_not_grow_with_the_raising_uploads(spark, book, table, work):
+    joined = Rule(2, "o.genus <> t.genus OR int(height) < max_height", join_table="stored")
+
+    def jobs_for(uploads):
+        rows = [(n, 1, "Ash", "tall" if n % 2 else "5") for n in range(2 * uploads)]
+        many = work.save(local_table(spark, rows, table.schema.toDDL()), "rows")
+
+        def check():
+            findings, _ = run(book, many, work, Rule(1, "metres(height) < 30"), joined)
+            assert findings.skipped.count() == 2 * uploads
+
+        return jobs_run_by(spark, check)
+
+    assert jobs_for(1) == jobs_for(40) < 15
+
+
+def test_error_in_a_lookup_is_blamed_on_its_upload(book, table, work):
     fits = "EXISTS (SELECT 1 FROM genera g WHERE g.genus = o.genus AND int(height) < max_height)"
     findings, failing = run(book, table, work, Rule(1, fits))
     assert (failing, rows_of(findings.skipped)) == ([(1, 2), (3, 1)], [(2, 1)])
@@ -173,7 +267,7 @@ def test_report_counts_rows_once_and_ids_per_pair(book, table, work):
         Rule(2, "length(height) = 1", rule_label="Label", rule_description="Too long"),
     ]
     report = violation_report(run(book, table, work, *rules)[0].failures, rules, work)
-    assert rows_of(report.drop("criteria_type", "rule_code")) == [
+    assert rows_of(report.drop("criteria_type", "rule_code", "piece")) == [
         (1, 2, "Too long", 1, 1, "Oak"),
         (2, 2, "Too long", 2, 1, "Ash"),
         (3, 1, "", 1, 2, "Ash, Ash"),
@@ -181,6 +275,14 @@ def test_report_counts_rows_once_and_ids_per_pair(book, table, work):
     ]
 
 
+def test_long_list_of_ids_comes_in_bounded_pieces(spark, work, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 7)
+    columns = "1L AS upload_id", "1L AS rule_id", "string(id) AS row_id", "1L AS pairs"
+    report = violation_report(spark.range(200).selectExpr(*columns), [Rule(1, "false")], work)
+    pieces = [text.split(", ") for _, text in rows_of(report, "piece", "ids_text")]
+    assert max(map(len, pieces)) <= 7 and sum(pieces, []) == sorted(map(str, range(200)))
+
+
 def test_rules_see_only_kept_cells_and_lacking_ones_are_null(spark, book, table, work):
     def destination(number, *fields):
         scope = "public", "trees", "town", str(number)
@@ -212,19 +314,21 @@ def test_rules_see_only_kept_cells_and_lacking_ones_are_null(spark, book, table,
         ("is_type(raise_error(genus), 'real')", False),
     ],
 )
-def test_cannot_raise_is_cautious(condition, is_safe):
-    assert conditions.cannot_raise(condition, CELLS) == is_safe
+def test_cannot_raise_is_cautious(spark, condition, is_safe):
+    assert conditions.cannot_raise(condition) == is_safe
 
 
 @pytest.mark.parametrize(
     "condition",
     [
-        "(SELECT count(*) FROM trees) > 0",
-        "code IN (SELECT code FROM trees ORDER BY code LIMIT 1)",
-        "code IN (SELECT a.code FROM trees a, trees b)",
-        "EXISTS (SELECT 1 FROM genera WHERE genus IN (SELECT genus FROM trees))",
+        "(SELECT count(*) FROM stored) > 0",
+        "genus IN (SELECT genus FROM stored ORDER BY genus LIMIT 1)",
+        "genus IN (SELECT a.genus FROM stored a, stored b)",
+        "genus IN (SELECT max(genus) FROM stored)",
+        "EXISTS (SELECT 1 FROM genera WHERE genus IN (SELECT genus FROM stored))",
     ],
 )
-def test_intricate_reads_of_a_growing_table_are_not_traced(condition):
-    assert conditions.with_scalable_lookups(condition, ["trees"]) is None
-    assert conditions.SINCE not in conditions.with_scalable_lookups(condition)
+def test_intricate_reads_of_a_growing_table_are_not_traced(book, condition):
+    check = book.bind(Rule(1, condition), CELLS)
+    assert book.dated(check, ["stored"]) is None
+    assert conditions.POSITION not in check.condition
