@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from loadgate.config import Rule, read_rules
 from loadgate.functions.sqltext import matches
+from loadgate.functions.user import SqlFunction
 from loadgate.jobs.register import STAGED_TABLES, TREES, Register
 from loadgate.operators import reports
 from loadgate.operators.checks import Check
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.quarantine import split_rows
-from loadgate.operators.rules import Findings, RuleBook, SqlFunction
+from loadgate.operators.rules import Findings, RuleBook
 from loadgate.operators.staging import ROW_KEY, Staged, cell_column, cell_names, stage_all_cells
 from loadgate.session import side_by_side
 from loadgate.sources.workspace import Workspace
@@ -32,17 +33,28 @@ SAMPLE_CHANCE = 0.1
 
 
 def violation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Which rows break which rules: per upload and failed rule, the counts and the row ids."""
-    register, work = Register(spark, folder), Workspace(spark)
-    _, _, findings = _check_all_tables(register, work)
-    return reports.violation_report(findings.failures, register.config.rules, work)
+    """Which rows break which rules: per upload and failed rule, the counts and the row ids.
+
+    A long list of ids goes on in further rows, numbered by ``piece``.
+    """
+    register = Register(spark, folder)
+    with Workspace(spark) as work:
+        _, _, findings = _check_all_tables(register, work)
+        return work.keep(reports.violation_report(findings.failures, register.config.rules, work))
 
 
 def skipped_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each upload was not held to, because they are broken for it, and why."""
     register = Register(spark, folder)
-    uploads, checks, findings = _check_all_tables(register, Workspace(spark))
-    return reports.skipped_rules(uploads, register.config, checks, findings.skipped)
+    with Workspace(spark) as work:
+        uploads, checks, findings = _check_all_tables(register, work)
+        invalid = reports.invalid_rules(register.config, checks)
+        return work.keep(
+            reports.with_skipped_rules(uploads, invalid, findings)
+            .selectExpr("upload_id", "inline(skipped_rules)")
+            .join(reports.rule_texts(spark, register.config.rules), "rule_id")
+            .select("upload_id", "rule_id", "rule_code", "reason")
+        )
 
 
 def rule_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,24 +74,23 @@ def rule_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_join_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair of an uploaded tree and a listed genus for which a join rule is false."""
-    pairs = _failures(
-        Register(spark, folder),
-        "staged_trees",
-        Workspace(spark),
-        wanted=lambda rule: rule.join_table == "genera",
-        partners="genera",
-    )
-    return pairs.selectExpr(
-        *ROW_KEY, "rule_id", "row_id", "partner.genus AS listed_genus", "partner.max_height"
-    )
+    register = Register(spark, folder)
+    shown = "rule_id", "row_id", "partner.genus AS listed_genus", "partner.max_height"
+    with Workspace(spark) as work:
+        pairs = _failures(
+            register, "staged_trees", work, lambda rule: rule.join_table == "genera", "genera"
+        )
+        return work.keep(pairs.selectExpr(*ROW_KEY, *shown))
 
 
 def rule_lookup(spark: SparkSession, folder: str, condition: str = KNOWN_TREE) -> DataFrame:
     """Uploaded inspections of trees that are not stored, with how often each code was sent."""
     register = Register(spark, folder)
-    unknown = _failing_codes(register.book, register.tables["staged_inspections"], condition)
-    counts = unknown.groupBy("tree_code").agg(F.expr("count(*) AS rows_with_code"))
-    return look_up(unknown, counts, ["tree_code"], "inner")
+    inspections = register.tables["staged_inspections"]
+    with Workspace(spark) as work:
+        unknown = _failing_codes(register.book, inspections, condition, work)
+        counts = unknown.groupBy("tree_code").agg(F.expr("count(*) AS rows_with_code"))
+        return work.keep(look_up(unknown, counts, ["tree_code"], "inner"))
 
 
 def rule_user_function(
@@ -88,8 +99,9 @@ def rule_user_function(
     """Uploaded trees whose code fails a rule that calls the user's own function ``check_digit``."""
     register = Register(spark, folder)
     book = RuleBook(spark, functions={"check_digit": CHECK_DIGIT})
-    failing = _failing_codes(book, register.tables["staged_trees"], condition)
-    return failing.selectExpr("*", "check_digit(tree_code) AS expected_digit")
+    with Workspace(spark) as work:
+        failing = _failing_codes(book, register.tables["staged_trees"], condition, work)
+        return work.keep(failing.selectExpr("*", "check_digit(tree_code) AS expected_digit"))
 
 
 def rule_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,16 +130,20 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = N
 def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Week by week, how often each rule was applied and how often it failed."""
     register = Register(spark, folder)
-    counts = reports.failure_counts(*_check_all_tables(register, Workspace(spark)))
-    return reports.weekly_trend(counts, register.uploads, register.config.rules)
+    with Workspace(spark) as work:
+        counts = reports.failure_counts(*_check_all_tables(register, work))
+        return work.keep(reports.weekly_trend(counts, register.uploads, register.config.rules))
 
 
 def sampled_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fails on uploaded trees, estimated from a tenth of the rows."""
-    register, work = Register(spark, folder), Workspace(spark)
-    _, staged = register.stage("staged_trees", register.config, work)
-    checks = register.book.checks(register.config, staged.destinations)
-    return reports.sampled_failure_shares(staged.rows, checks, register.book, work, SAMPLE_CHANCE)
+    register = Register(spark, folder)
+    config, book = register.config, register.book
+    with Workspace(spark) as work:
+        _, staged = register.stage("staged_trees", config, work)
+        checks = book.checks(config, staged.destinations)
+        shares = reports.sampled_failure_shares(staged.rows, checks, book, work, SAMPLE_CHANCE)
+        return work.keep(shares)
 
 
 def _check_all_tables(
@@ -161,15 +177,15 @@ def _failures(
 
 
 def _failures_of_type(register: Register, table: str, criteria_type: str) -> DataFrame:
-    work = Workspace(register.spark)
-    failures = _failures(register, table, work, lambda rule: rule.criteria_type == criteria_type)
     texts = reports.rule_texts(register.spark, register.config.rules)
-    return failures.join(texts, "rule_id").select(*ROW_KEY, "rule_id", "rule_code", "row_id")
+    with Workspace(register.spark) as work:
+        found = _failures(register, table, work, lambda rule: rule.criteria_type == criteria_type)
+        named = found.join(texts, "rule_id")
+        return work.keep(named.select(*ROW_KEY, "rule_id", "rule_code", "row_id"))
 
 
-def _failing_codes(book: RuleBook, table: DataFrame, condition: str) -> DataFrame:
+def _failing_codes(book: RuleBook, table: DataFrame, condition: str, work: Workspace) -> DataFrame:
     """The rows of a whole table that fail one condition, with their tree code."""
     rows = stage_all_cells(table).selectExpr("*", f"{cell_column('tree_code')} AS row_id")
     check = book.bind(Rule(0, condition), cell_names(table))
-    failures = book.evaluate(rows, [check], Workspace(book.spark)).failures
-    return failures.selectExpr(*ROW_KEY, "row_id AS tree_code")
+    return book.evaluate(rows, [check], work).failures.selectExpr(*ROW_KEY, "row_id AS tree_code")

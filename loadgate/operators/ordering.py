@@ -153,20 +153,24 @@ def in_group_order(
     )
 
 
-def sorted_lists(rows: DataFrame, key: Sequence[str], item: str, work: Workspace) -> DataFrame:
-    """Per key, ``items_text``: all non-null items sorted by code point and joined by commas.
+def sorted_pieces(rows: DataFrame, key: Sequence[str], item: str, work: Workspace) -> DataFrame:
+    """Each key's non-null items, sorted by code point and joined by commas as ``items_text``.
 
-    A long list is sorted and joined piece by piece in many tasks; the last step only puts the
-    finished pieces end to end.
+    A list comes as one row for each ``piece``, from 0, of at most ``SLICE_ROWS`` items.
     """
 
     def join_items(items: DataFrame, group: GroupOrder) -> DataFrame:
         listed = F.expr(f"listagg({item}, ', ') WITHIN GROUP (ORDER BY {item}) AS items_text")
         if group.slice_by is None:
-            return items.groupBy(*key).agg(listed)
-        pieces = items.groupBy(*key, group.slice_by).agg(listed)
-        in_order = f"listagg(items_text, ', ') WITHIN GROUP (ORDER BY {group.slice_by})"
-        return pieces.groupBy(*key).agg(F.expr(f"{in_order} AS items_text"))
+            return items.groupBy(*key).agg(listed).selectExpr("*", "0 AS piece")
+        number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {group.slice_by}) - 1"
+        return items.groupBy(*key, group.slice_by).agg(listed).selectExpr("*", f"{number} AS piece")
 
     items = rows.where(f"{item} IS NOT NULL").select(*key, item)
     return in_group_order(items, key, [item], join_items, work)
+
+
+def whole_lists(pieces: DataFrame, text: str) -> DataFrame:
+    """Put the pieces of rows that are otherwise equal end to end. A text holds at most 2 GB."""
+    joined = F.expr(f"listagg({text}, ', ') WITHIN GROUP (ORDER BY piece) AS {text}")
+    return pieces.groupBy(*pieces.drop("piece", text).columns).agg(joined)

@@ -1,14 +1,15 @@
 """Reports from rule findings: for the sender of an upload, and for the editor of the rules."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.config import Configuration, Rule
+from loadgate.config import CRITERIA_TYPES, Configuration, Rule
 from loadgate.functions import conditions
 from loadgate.operators.checks import Check
-from loadgate.operators.ordering import sorted_lists
+from loadgate.operators.ordering import sorted_pieces, whole_lists
 from loadgate.operators.rules import Findings, RuleBook
 from loadgate.session import side_by_side
 from loadgate.sources.tables import local_table
@@ -17,6 +18,9 @@ from loadgate.sources.workspace import Workspace
 # The Monday of the week in which an upload was submitted.
 WEEK_START = "trunc(date(submitted_at), 'week') AS week_start"
 
+SKIPPED_RULES = "ARRAY<STRUCT<rule_id BIGINT, reason STRING>>"
+RULE_DETAILS = ("criteria_type", "rule_code", "rule_label", "rule_description", "rule_condition")
+
 _PER_RULE = ["upload_id", "rule_id"]
 _BINDING = "destination_id BIGINT, rule_id BIGINT"
 
@@ -28,17 +32,29 @@ def rule_texts(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     return F.broadcast(local_table(spark, rows, schema))
 
 
-def violation_report(failures: DataFrame, rules: Iterable[Rule], work: Workspace) -> DataFrame:
+def rule_details(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """Each rule's texts as they are configured, broadcast like ``rule_texts``."""
+    rows = ([getattr(rule, name) for name in ("rule_id", *RULE_DETAILS)] for rule in rules)
+    schema = ", ".join(["rule_id BIGINT", *(f"{name} STRING" for name in RULE_DETAILS)])
+    return F.broadcast(local_table(spark, rows, schema))
+
+
+def violation_counts(failures: DataFrame) -> DataFrame:
     """Per upload and failed rule: ``nb_rows`` failing rows, and the ``nb_lines`` ids to show.
 
     Under a join table, an id is shown once for each false pair.
     """
-    counts = failures.groupBy(*_PER_RULE).agg(
+    return failures.groupBy(*_PER_RULE).agg(
         F.expr("count(*) AS nb_rows"), F.expr("sum(if(row_id IS NULL, 0, pairs)) AS nb_lines")
     )
+
+
+def violation_report(failures: DataFrame, rules: Iterable[Rule], work: Workspace) -> DataFrame:
+    """``violation_counts`` with all ids, sorted, in one row for each ``piece`` of ``ids_text``."""
     lines = failures.selectExpr(*_PER_RULE, "explode(array_repeat(row_id, int(pairs))) AS row_id")
     return (
-        counts.join(sorted_lists(lines, _PER_RULE, "row_id", work), _PER_RULE, "left")
+        violation_counts(failures)
+        .join(sorted_pieces(lines, _PER_RULE, "row_id", work), _PER_RULE, "left")
         .join(rule_texts(work.spark, rules), "rule_id")
         .selectExpr(
             *_PER_RULE,
@@ -47,6 +63,7 @@ def violation_report(failures: DataFrame, rules: Iterable[Rule], work: Workspace
             "shown_label",
             "nb_rows",
             "nb_lines",
+            "coalesce(piece, 0) AS piece",
             "items_text AS ids_text",
         )
     )
@@ -55,7 +72,7 @@ def violation_report(failures: DataFrame, rules: Iterable[Rule], work: Workspace
 def summarize_ids(offenders: DataFrame, uploads: DataFrame, work: Workspace) -> DataFrame:
     """The uploads with the ``id_count`` and the sorted ``ids_text`` of their offending row ids."""
     counts = offenders.groupBy("upload_id").agg(F.expr("count(row_id) AS id_count"))
-    lists = sorted_lists(offenders, ["upload_id"], "row_id", work)
+    lists = whole_lists(sorted_pieces(offenders, ["upload_id"], "row_id", work), "items_text")
     summaries = counts.join(lists.withColumnRenamed("items_text", "ids_text"), "upload_id")
     return uploads.join(summaries, "upload_id", "left").fillna({"id_count": 0})
 
@@ -67,27 +84,73 @@ def coverage(uploads: DataFrame, checks: Sequence[Check], skipped: DataFrame) ->
     return uploads.join(F.broadcast(bound), "destination_id").join(skipped, _PER_RULE, "anti")
 
 
-def skipped_rules(
-    uploads: DataFrame, config: Configuration, checks: Sequence[Check], skipped: DataFrame
-) -> DataFrame:
-    """Uploads with a ``destination_id``, once for each of their rules that could not be applied.
-
-    The ``reason`` is that the rule is ``invalid`` for the destination, or that it ``raises``.
-    """
-    bound = {(item, check.rule.rule_id) for check in checks for item in check.destination_ids}
-    configured = {
+def _configured(config: Configuration) -> set[tuple[int, int]]:
+    return {
         (destination_id, rule.rule_id)
         for destination_id, destination in config.destinations.items()
         for rule in config.rules_for(destination)
     }
-    invalid = local_table(uploads.sparkSession, configured - bound, _BINDING)
+
+
+def invalid_rules(config: Configuration, checks: Sequence[Check]) -> set[tuple[int, int]]:
+    """The ids of each destination and each of its rules that there is no check for."""
+    bound = {(item, check.rule.rule_id) for check in checks for item in check.destination_ids}
+    return _configured(config) - bound
+
+
+def with_skipped_rules(
+    uploads: DataFrame, invalid: Iterable[tuple[int, int]], findings: Findings
+) -> DataFrame:
+    """Uploads with a ``destination_id`` gain the ``skipped_rules`` that they weren't held to.
+
+    The ``reason`` is that the rule is ``invalid`` for the destination, or that it ``raises``.
+    """
+    entries = defaultdict(list)
+    for destination_id, rule_id in sorted(invalid):
+        entries[destination_id].append(f"({rule_id}L, 'invalid')")
+    cases = " ".join(f"WHEN {key} THEN array({', '.join(own)})" for key, own in entries.items())
+    listed = f"CASE destination_id {cases} ELSE array() END" if cases else "array()"
+    listed = f"CAST({listed} AS {SKIPPED_RULES})"
+    if findings.any_skipped:
+        raising = F.expr("collect_list(struct(rule_id, 'raises' AS reason)) AS _raising")
+        raising = findings.skipped.groupBy("upload_id").agg(raising)
+        uploads = uploads.join(raising, "upload_id", "left")
+        listed = f"sort_array(concat({listed}, coalesce(_raising, array())))"
+    return uploads.selectExpr("*", f"{listed} AS skipped_rules").drop("_raising")
+
+
+def rule_outcomes(uploads: DataFrame, failures: DataFrame, config: Configuration) -> DataFrame:
+    """For uploads ``with_skipped_rules``, each rule with its details and its ``outcome``.
+
+    That is invalid, raises, failed or passed. ``nb_rows`` counts failing rows if the rule ran.
+    """
+    spark = uploads.sparkSession
+    reason = "get(filter(skipped_rules, skipped -> skipped.rule_id = rule_id), 0).reason"
+    counts = (f"nvl2({reason}, NULL, coalesce({n}, 0)) AS {n}" for n in ("nb_rows", "nb_lines"))
+    configured = F.broadcast(local_table(spark, _configured(config), _BINDING))
     return (
-        uploads.join(F.broadcast(invalid), "destination_id")
-        .selectExpr(*_PER_RULE, "'invalid' AS reason")
-        .union(skipped.selectExpr(*_PER_RULE, "'raises'"))
-        .join(rule_texts(uploads.sparkSession, config.rules), "rule_id")
-        .select(*_PER_RULE, "rule_code", "reason")
+        uploads.join(configured, "destination_id")
+        .join(violation_counts(failures), _PER_RULE, "left")
+        .join(rule_details(spark, config.rules), "rule_id")
+        .selectExpr(
+            *_PER_RULE,
+            *RULE_DETAILS,
+            f"coalesce({reason}, if(nb_rows > 0, 'failed', 'passed')) AS outcome",
+            *counts,
+        )
+    )
+
+
+def list_rules(uploads: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Uploads with their ``rule_outcomes`` listed: the failed by criteria type, and ``skipped``."""
+    entry = f"struct({', '.join(outcomes.drop('upload_id', 'criteria_type').columns)})"
+    tests = {name: f"outcome = 'failed' AND criteria_type = '{name}'" for name in CRITERIA_TYPES}
+    tests["skipped"] = "outcome IN ('invalid', 'raises')"
+    lists = outcomes.groupBy("upload_id").agg(
+        *(F.expr(f"collect_list({entry}) FILTER (WHERE {tests[name]}) AS {name}") for name in tests)
     )
+    in_order = {name: F.expr(f"sort_array(coalesce({name}, array()))") for name in tests}
+    return uploads.join(lists, "upload_id", "left").withColumns(in_order)
 
 
 def failure_counts(uploads: DataFrame, checks: Sequence[Check], findings: Findings) -> DataFrame:
@@ -131,8 +194,7 @@ def sampled_failure_shares(
     risky = [
         check
         for check in checks
-        if exact_coverage
-        and not (check.is_row_local and conditions.cannot_raise(check.condition, check.cells))
+        if exact_coverage and not (check.is_row_local and conditions.cannot_raise(check.condition))
     ]
     runs = [(rows, risky), (rows.where(is_drawn), [item for item in checks if item not in risky])]
     findings = Findings.merge(side_by_side(work.spark, lambda run: book.evaluate(*run, work), runs))

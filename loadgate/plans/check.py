@@ -1,17 +1,20 @@
 """The dry run: everything that can be said about a file without the right to change a table.
 
-A file's ``status`` is the first of these that applies: not_csv, no_destination, no_header,
-no_id_column, no_geometry_columns, missing_fields, bad_shape, repeated_ids, violations.
+A file's ``status`` is the first of these that applies: not_csv, no_destination, ambiguous_parts,
+no_header, no_id_column, no_geometry_columns, missing_fields, bad_shape, repeated_ids, violations.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.config import Configuration
-from loadgate.operators.rules import RuleBook
+from loadgate.operators.reports import invalid_rules, with_skipped_rules
+from loadgate.operators.rules import Findings, RuleBook
 from loadgate.operators.staging import Staged, stage_files
+from loadgate.session import together
 from loadgate.sources.workspace import Workspace
 
 _NOT_CSV = r"if(file_name RLIKE '(?i)[.]csv\\z', NULL, 'not_csv')"
@@ -19,9 +22,10 @@ _NOT_CSV = r"if(file_name RLIKE '(?i)[.]csv\\z', NULL, 'not_csv')"
 
 @dataclass(frozen=True)
 class Checked:
-    """The uploads with ``status``, ``data_rows`` and ``failing_rows``, and the rules' failures.
+    """The uploads with their ``status`` and ``data_rows``, and the rules' failures.
 
-    Both are valid for as long as the workspace is.
+    An upload that got as far as the rules also has ``failing_rows`` and ``skipped_rules``.
+    Both tables are valid for as long as the workspace is.
     """
 
     files: DataFrame
@@ -33,8 +37,19 @@ def check_uploads(
 ) -> Checked:
     """Check files against their destinations and rules. A file that nothing stops is ``ok``."""
     files, staged = screen_files(pieces, uploads, config, work)
-    findings = book.evaluate(staged.rows, book.checks(config, staged.destinations), work)
-    return apply_failures(files, findings.failures, work, otherwise="'ok'")
+    files, checks = together(
+        work.spark,
+        lambda: work.save(files, "screened"),
+        lambda: book.checks(config, staged.destinations),
+    )
+    findings = book.evaluate(sound_rows(files, staged), checks, work)
+    return apply_findings(files, findings, invalid_rules(config, checks), work, otherwise="'ok'")
+
+
+def sound_rows(files: DataFrame, staged: Staged) -> DataFrame:
+    """The staged rows without those of files that were refused while they were screened."""
+    refused = files.where("status IN ('bad_shape', 'repeated_ids')").select("upload_id")
+    return staged.rows.join(refused, "upload_id", "anti")
 
 
 def screen_files(
@@ -59,15 +74,21 @@ def screen_files(
     return screened.drop("fault"), staged
 
 
-def apply_failures(
-    files: DataFrame, failures: DataFrame, work: Workspace, otherwise: str
+def apply_findings(
+    files: DataFrame,
+    findings: Findings,
+    invalid: Iterable[tuple[int, int]],
+    work: Workspace,
+    otherwise: str,
 ) -> Checked:
     """Stop the sound files that have failing rows; the others get the status ``otherwise``."""
+    failures, files = findings.failures, with_skipped_rules(files, invalid, findings)
     failing = failures.groupBy("upload_id").agg(F.expr("count(DISTINCT row_no) AS failing_rows"))
     judged = files.join(failing, "upload_id", "left").withColumns(
         {
             "status": F.expr(f"coalesce(status, if(failing_rows > 0, 'violations', {otherwise}))"),
             "failing_rows": F.expr("if(status IS NULL, coalesce(failing_rows, 0), NULL)"),
+            "skipped_rules": F.expr("if(status IS NULL, skipped_rules, NULL)"),
         }
     )
     judged = work.save(judged, "judged")

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 from tests.model import bounds, jobs
@@ -18,11 +18,21 @@ def verify(name, model, result):
     if hasattr(bounds, name):
         getattr(bounds, name)(model, result)
         return
+    if name == "violation_report":
+        result = _with_whole_lists(result)
     if name in _ESSENCE:
         result = [(*row[:-1], _ESSENCE[name](row[-1])) for row in result]
     assert_same_rows(result, getattr(jobs, name)(model))
 
 
+def _with_whole_lists(report):
+    lists = defaultdict(list)
+    for *entry, piece, ids in sorted(report, key=lambda row: row.piece):
+        assert piece == len(lists[tuple(entry)])
+        lists[tuple(entry)].append(ids)
+    return [(*entry, pieces[0] and ", ".join(pieces)) for entry, pieces in lists.items()]
+
+
 def assert_same_rows(actual, expected):
     """Compare rows in any order. Floats may differ by rounding, and NaN equals NaN."""
     actual, expected = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))

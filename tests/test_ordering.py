@@ -1,6 +1,7 @@
 """Numbering, running values and graph steps give the same result however the work is cut up."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -51,7 +52,7 @@ def test_long_list_is_sorted_by_code_point(spark, work, monkeypatch):
     items = [*map(str, range(300)), *["7"] * 100, "😀", "\N{FULLWIDTH DIGIT NINE}", "a", "B", "1, 2"]
     rows = [(1, item) for item in items] + [(1, None), (2, "x"), (3, None)]
     table = local_table(spark, rows, "key INT, item STRING").repartition(3)
-    found = ordering.sorted_lists(table, ["key"], "item", work)
+    found = ordering.whole_lists(ordering.sorted_pieces(table, ["key"], "item", work), "items_text")
     assert rows_of(found) == [(1, ", ".join(sorted(items))), (2, "x")]
 
 
@@ -85,6 +86,21 @@ def test_chain_depths(spark, work, monkeypatch, task_links):
     assert rows_of(graphs.chain_depths(table, work)) == sorted(depths.items())
 
 
+def test_no_block_is_settled_twice(spark, work, monkeypatch):
+    monkeypatch.setattr(graphs, "TASK_LINKS", 20)
+    written, save = Counter(), work.save
+
+    def count_rows(rows, label):
+        written[label] += (saved := save(rows, label)).count()
+        return saved
+
+    work.save = count_rows
+    chain = spark.range(2, 42).selectExpr("id AS position", "id - 1 AS earlier")
+    assert graphs.chain_depths(chain, work).count() == written["depths"] == 40
+    claims = chain.selectExpr("position", "explode(array(position, earlier)) AS claim")
+    assert graphs.losing_claimants(claims, 80, work).count() == written["losers"] == 20
+
+
 @pytest.mark.parametrize("task_links", [150, 10_000])
 def test_long_chains_and_stars_are_connected(spark, work, monkeypatch, task_links):
     monkeypatch.setattr(graphs, "TASK_LINKS", task_links)
