@@ -123,9 +123,10 @@ def stream_import_restart(spark: SparkSession, folder: str, output: str | None =
 def concurrent_imports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Let the town and the county upsert their census files into the trees at the same time.
 
-    Who commits first is left to chance; the other is then judged again against that result. So
-    the result holds what is true of either order: each upload's status and how often it was
-    recorded, and the final table's numbers of rows, of primary keys and of repeated business keys.
+    Who commits first is left to chance; the other is then judged again against that result. Each
+    upload comes with the ``commit_no`` that settled it, its counts, and the number and a checksum
+    of the final trees that it wrote last, which show that the outcome is that of this serial order.
+    The last columns count the final table's rows, primary keys and repeated business keys.
     """
     register = Register(spark, folder)
     importer = register.importer(output, TREES)
@@ -140,15 +141,25 @@ def concurrent_imports(spark: SparkSession, folder: str, output: str | None = No
     rows, ids = trees.selectExpr("count(*)", "count(DISTINCT tree_id)").first()
     repeats = repeated_keys(trees, TREE_KEY, TREES.primary_key).count()
     totals = (f"{rows}L AS table_rows", f"{ids}L AS distinct_ids", f"{repeats}L AS repeated_keys")
-    return (
-        recorded_outcomes(tables)
-        .groupBy("upload_id", "user_login", "status")
-        .agg(F.expr("count(*) AS times_recorded"))
-        .selectExpr("*", *totals)
+    first_commit = recorded_outcomes(tables).agg(F.min("version")).first()[0] or 0
+    values = "concat_ws('|', genus, tree_code, leaf_type, height)"
+    checksum = f"sum(crc32({values})) AS values_checksum"
+    return _outcomes_with_rows(register, tables, TREES, checksum).selectExpr(
+        "upload_id",
+        "user_login",
+        f"version - {first_commit} + 1 AS commit_no",
+        "status",
+        "inserted",
+        "updated",
+        "rows_in_table",
+        "values_checksum",
+        *totals,
     )
 
 
-def _outcomes_with_rows(register: Register, tables: Snapshot, layer: Layer) -> DataFrame:
+def _outcomes_with_rows(
+    register: Register, tables: Snapshot, layer: Layer, *totals: str
+) -> DataFrame:
     written = register.with_last_write(tables, layer).groupBy("upload_id")
-    counts = written.agg(F.expr("count(*) AS rows_in_table"))
-    return recorded_outcomes(tables).join(counts, "upload_id", "left").fillna({"rows_in_table": 0})
+    counts = written.agg(*map(F.expr, ["count(*) AS rows_in_table", *totals]))
+    return recorded_outcomes(tables).join(counts, "upload_id", "left").fillna(0, counts.columns)

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadgate.catalog import Catalog
 from loadgate.config import Configuration, Layer, read_destinations, read_rules
 from loadgate.functions import lineage
 from loadgate.functions.formats import TIME, UUID
@@ -27,23 +28,26 @@ INSPECTIONS = Layer(
 FOOTWAYS = Layer("footways", "footway_id", "LINESTRING")
 GARDENS = Layer("gardens", "garden_id", "MULTIPOLYGON")
 LAYERS = (TREES, INSPECTIONS, FOOTWAYS, GARDENS)
+CATALOG = Catalog(LAYERS, lookups=("genera",))
 
 TREE_KEY = ("genus", "tree_code")
 TREE_CELLS = ("id_csv", "tree_code", "genus", "leaf_type", "height", "longitude", "latitude", "wkt")
 LEAF_TYPES = ("broad", "frond", "needle", "scale")
 CENSUS_SCOPES = ("town/census", "county/census")
+RULE_TABLES = ("field_rules", "trial_rules")
 STAGED_TABLES = ("staged_trees", "staged_inspections", "staged_shapes")
-LOOKUP_TABLES = ("genera",)
 
 
 class Register:
     """The register's tables in one folder. Each is opened only if a job needs it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = CATALOG):
         self.spark = prepare(spark)
-        self.targets = ParquetTables(spark, folder, (layer.name for layer in LAYERS))
-        self.lookups = ParquetTables(spark, folder, LOOKUP_TABLES)
-        inputs = ("uploads", "upload_lines", "destinations", "field_rules", *STAGED_TABLES)
+        self.layers = catalog.layers
+        keys = [layer.key for layer in catalog.layers]
+        self.targets = ParquetTables(spark, folder, keys, catalog.paths)
+        self.lookups = ParquetTables(spark, folder, catalog.lookups, catalog.paths)
+        inputs = ("uploads", "upload_lines", "destinations", *RULE_TABLES, *STAGED_TABLES)
         self.tables = ParquetTables(spark, folder, inputs)
 
     @property
@@ -73,7 +77,7 @@ class Register:
         return RuleBook(self.spark, self.lookups, self.targets)
 
     def target(self, layer: Layer) -> Target:
-        return Target(layer, self.targets[layer.name])
+        return Target(layer, self.targets[layer.key])
 
     def clean(self, staged_table: str) -> DataFrame:
         """A table of split uploads, with clean cells."""
@@ -112,37 +116,41 @@ class Register:
         """The warehouse in ``output``. Layers that it lacks start from the register's tables."""
 
         def adopt_layers(tables: Transaction) -> None:
-            new = [layer.name for layer in layers if layer.name not in tables]
+            new = [layer.key for layer in layers if layer.key not in tables]
             side_by_side(self.spark, lambda name: tables.adopt(name, self.targets.path(name)), new)
 
         warehouse = Warehouse(self.spark, self.output(output))
         warehouse.change(adopt_layers)
         return warehouse
 
-    def importer(self, output: str | None, only: Layer | None = None) -> Importer:
-        """An importer for all layers, or for one with the layers that its rules may read."""
-        layers = LAYERS
+    def importer(self, output: str | None, *only: Layer) -> Importer:
+        """An importer for all layers, or for some with the layers that their rules may read."""
+        layers = self.layers
         if only:
-            rules = (rule for rule in self.config.rules if rule.table == (only.schema, only.name))
+            tables = {layer.table for layer in only}
+            rules = (rule for rule in self.config.rules if rule.table in tables)
             texts = " ".join(f"{rule.rule_condition} {rule.join_table}" for rule in rules).lower()
-            layers = [layer for layer in LAYERS if layer == only or layer.name in texts]
+            layers = [layer for layer in layers if layer in only or layer.name.lower() in texts]
         return Importer(self.warehouse(output, *layers), self.config, layers, self.book)
 
+    def stored_id(self, layer: Layer, key: str) -> str:
+        """SQL for a primary key if its row was already in the register, and else for null."""
+        highest = self.targets[layer.key].selectExpr(f"max({layer.primary_key})").first()[0]
+        return f"if({'false' if highest is None else f'{key} <= {highest}'}, {key}, NULL)"
+
     def with_last_write(self, tables: Snapshot, layer: Layer) -> DataFrame:
         """A warehouse's table with what its lineage and keys say about the imports into it.
 
         ``upload_id`` and ``import_action`` name a row's last write, if the warehouse made one.
         ``stored_id`` is its primary key if the row was already in the register.
         """
-        highest = self.targets[layer.name].selectExpr(f"max({layer.primary_key})").first()[0]
-        is_stored = "false" if highest is None else f"{layer.primary_key} <= {highest}"
         own = f"if(contains({lineage.COLUMN}, {literal(tables.series)}), {lineage.parse()}, NULL)"
         return (
-            with_lineage_column(tables[layer.name])
+            with_lineage_column(tables[layer.key])
             .selectExpr("*", f"{own} AS lineage")
             .selectExpr(
                 "*",
-                f"if({is_stored}, {layer.primary_key}, NULL) AS stored_id",
+                f"{self.stored_id(layer, layer.primary_key)} AS stored_id",
                 f"{lineage.upload_of('lineage.import_temp_table', tables.series)} AS upload_id",
                 "lineage.action AS import_action",
             )

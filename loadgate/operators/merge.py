@@ -5,7 +5,7 @@ A batch has the struct ``sent`` and, for order and lineage, ``submitted_at``, ``
 no more of the stored files than it must.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -33,10 +33,14 @@ class UnfitCell(ValueError):
 
 @dataclass(frozen=True)
 class Changes:
-    """Whole rows of a target: those to add, and the new state of stored or added ones."""
+    """Whole rows of a target: those to add, and the new state of stored or added ones.
+
+    ``log`` has every single write, with the ``old`` and the ``new`` row apart from their lineage.
+    """
 
     added: DataFrame | None = None
     rewritten: DataFrame | None = None
+    log: DataFrame | None = None
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,20 +83,31 @@ def rewritten_row(target: Target, values: Mapping[str, str], series: str) -> str
     return struct_of(kept | dict(values) | {lineage.COLUMN: stamp})
 
 
+def logged_row(target: Target, value: Callable[[str], str]) -> str:
+    """A row as a change log holds it."""
+    return struct_of({name: value(name) for name in target.types if name != lineage.COLUMN})
+
+
 def stored_value(name: str) -> str:
     """A column of the stored row that ``with_matches`` has put beside a sent one."""
     return f"stored.{quoted(name)}"
 
 
-def with_matches(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each row of the batch and ``stored`` row with the same null-free key."""
+def with_matches(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """One row for each row of the batch and ``stored`` row with the same null-free key.
+
+    A ``left`` join also keeps the rows that match nothing.
+    """
     stored_key = [quoted(name) for name in key]
     row_key = [sent(name) for name in key]
     right = stored.where(is_complete(stored_key)).selectExpr(
         f"{exact_key(stored_key)} AS _exact", "struct(*) AS stored"
     )
-    left = batch.where(is_complete(row_key)).selectExpr("*", f"{exact_key(row_key)} AS _exact")
-    return look_up(left, right, ["_exact"], "inner").drop("_exact")
+    left = batch.where(is_complete(row_key)) if how == "inner" else batch
+    left = left.selectExpr("*", f"{exact_key(row_key)} AS _exact")
+    return look_up(left, right, ["_exact"], how).drop("_exact")
 
 
 def insert(
@@ -106,27 +121,25 @@ def update(
     target: Target, batch: DataFrame, key: Sequence[str], series: str, work: Workspace
 ) -> Changes:
     """Give stored rows the values of the last row with their key, if any of these differs."""
-    return Changes(rewritten=_rewritten(target, latest_rows(batch, key), key, series, work))
+    changed = with_matches(latest_rows(batch, key), target.rows, key).where(_differs(target, batch))
+    return Changes(rewritten=work.save(_rewritten(target, changed, series), "rewritten"))
 
 
 def upsert(
     target: Target, batch: DataFrame, key: Sequence[str], series: str, work: Workspace
 ) -> Changes:
     """Like ``update``, but a last row that matches nothing is added."""
-    return upsert_latest(target, work.save(latest_rows(batch, key), "latest"), key, series, work)
+    return upsert_latest(target, latest_rows(batch, key), key, series, work)
 
 
 def upsert_latest(
     target: Target, latest: DataFrame, key: Sequence[str], series: str, work: Workspace
 ) -> Changes:
     """``upsert`` for a batch that has at most one row for each null-free key."""
-    unknown = not_stored(latest, [*map(sent, key)], target.rows, [*map(quoted, key)])
-    added, rewritten = together(
-        work.spark,
-        lambda: _added(target, unknown, series, work),
-        lambda: _rewritten(target, latest, key, series, work),
-    )
-    return Changes(added, rewritten)
+    joined = with_matches(latest, target.rows, key, "left")
+    writes = work.save(joined.where(f"stored IS NULL OR {_differs(target, latest)}"), "writes")
+    added = _added(target, writes.where("stored IS NULL").drop("stored"), series, work)
+    return Changes(added, _rewritten(target, writes.where("stored IS NOT NULL"), series))
 
 
 def latest_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -143,14 +156,14 @@ def _added(target: Target, rows: DataFrame, series: str, work: Workspace) -> Dat
     return with_new_keys(rows, target, work).selectExpr(f"{row} AS row").select("row.*")
 
 
-def _rewritten(
-    target: Target, latest: DataFrame, key: Sequence[str], series: str, work: Workspace
-) -> DataFrame:
-    values = _sent_values(latest)
-    same = " AND ".join(target.same(name, stored_value(name), new) for name, new in values.items())
-    changed = with_matches(latest, target.rows, key).where(f"NOT ({same})")
-    rows = changed.selectExpr(f"{rewritten_row(target, values, series)} AS row").select("row.*")
-    return work.save(rows, "rewritten")
+def _differs(target: Target, batch: DataFrame) -> str:
+    same = (target.same(name, stored_value(name), new) for name, new in _sent_values(batch).items())
+    return f"NOT ({' AND '.join(same)})"
+
+
+def _rewritten(target: Target, matched: DataFrame, series: str) -> DataFrame:
+    row = rewritten_row(target, _sent_values(matched), series)
+    return matched.selectExpr(f"{row} AS row").select("row.*")
 
 
 def write_changes(transaction: Transaction, layer: Layer, changes: Changes) -> None:
@@ -158,7 +171,7 @@ def write_changes(transaction: Transaction, layer: Layer, changes: Changes) -> N
     added = [] if changes.added is None else [changes.added]
     if changes.rewritten is None:
         if added:
-            transaction.append(layer.name, changes.added)
+            transaction.append(layer.key, changes.added)
         return
     keys = changes.rewritten.selectExpr(f"{quoted(layer.primary_key)} AS _rewritten")
     is_rewritten = F.expr(f"{quoted(layer.primary_key)} = _rewritten")
@@ -167,7 +180,7 @@ def write_changes(transaction: Transaction, layer: Layer, changes: Changes) -> N
         kept = union_all([with_lineage_column(stored), *added]).join(keys, is_rewritten, "anti")
         return kept.unionByName(changes.rewritten)
 
-    transaction.rewrite(layer.name, lambda stored: stored.join(keys, is_rewritten, "semi"), change)
+    transaction.rewrite(layer.key, lambda stored: stored.join(keys, is_rewritten, "semi"), change)
 
 
 def append_cast_rows(
@@ -177,13 +190,13 @@ def append_cast_rows(
 
     The first unfit cell fails the write with ``UnfitCell``, and the table gains nothing.
     """
-    target = Target(layer, transaction[layer.name])
+    target = Target(layer, transaction[layer.key])
     complaint = "concat('Row ', row_no, ' of upload ', upload_id, ' is unfit in ', unfit_columns)"
     values = {name: quoted(name) for name in rows.columns}
     guarded = f"if(unfit_columns IS NULL, {added_row(target, values)}, raise_error({complaint}))"
     keyed = with_new_keys(rows, target, work, ROW_KEY).selectExpr(f"{guarded} AS row")
     try:
-        transaction.append(layer.name, keyed.select("row.*"))
+        transaction.append(layer.key, keyed.select("row.*"))
     except PySparkException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise

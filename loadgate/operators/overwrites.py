@@ -17,13 +17,13 @@ from loadgate.functions.conditions import SINCE
 from loadgate.functions.sqltext import quoted
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.keys import Key, exact_key, is_complete
-from loadgate.operators.merge import rewritten_row, stored_value, with_matches
+from loadgate.operators.merge import logged_row, rewritten_row, stored_value, with_matches
 from loadgate.operators.ordering import GroupOrder, in_group_order
 from loadgate.operators.staging import goes_to
 from loadgate.operators.target import Target, sent
 from loadgate.sources.workspace import Workspace
 
-# More stored rows than this with one id are a crowd, and are not paired with each of its writes.
+# More rows than this with one id are a crowd, and are not paired with each of its writes.
 CROWD_ROWS = 32
 
 
@@ -70,89 +70,138 @@ class Overwrites:
             for name in destination.overwritten_columns(target.layer):
                 writers[name].append(destination)
 
-        self._priors, after = {}, {}
-        differs, differs_from_prior, lacks_prior = [], [], []
-        for i, (name, group) in enumerate(writers.items()):
-            prior, writes_it, new = f"_prior_{i}", goes_to(group), sent(name)
+        self._writes_column = [goes_to(group) for group in writers.values()]
+        self._priors, before, after = {}, {}, {}
+        differs, differs_from_prior = [], []
+        for i, (name, writes_it) in enumerate(zip(writers, self._writes_column)):
+            prior, new = f"_prior_{i}", sent(name)
             # A value is boxed in an array, so that writing null differs from not writing.
             self._priors[prior] = f"if({writes_it}, array({new}), NULL)"
-            before = f"if({prior} IS NULL, {stored_value(name)}, {prior}[0])"
-            after[name] = f"if({writes_it}, {new}, {before})"
-            differs.append(f"{writes_it} AND NOT {target.same(name, before, new)}")
+            before[name] = f"if({prior} IS NULL, {stored_value(name)}, {prior}[0])"
+            after[name] = f"if({writes_it}, {new}, {before[name]})"
+            differs.append(f"{writes_it} AND NOT {target.same(name, before[name], new)}")
             repeats_prior = f"{prior} IS NULL OR {target.same(name, f'{prior}[0]', new)}"
             differs_from_prior.append(f"{writes_it} AND NOT ({repeats_prior})")
-            lacks_prior.append(f"{writes_it} AND {prior} IS NULL")
         self._differs = " OR ".join(differs)
         self._differs_from_prior = " OR ".join(differs_from_prior)
-        self._lacks_prior = " OR ".join(lacks_prior)
         self._row_after = rewritten_row(target, after, series)
-
-    def changes(self, writes: Mapping[Key, DataFrame], existing: DataFrame) -> DataFrame:
+        self._old_and_new = [
+            f"{logged_row(target, lambda name: values.get(name, stored_value(name)))} AS {side}"
+            for side, values in (("old", before), ("new", after))
+        ]
+
+    def changes(
+        self, writes: Mapping[Key, DataFrame], existing: DataFrame, one_by_one: bool = False
+    ) -> DataFrame:
         """The writes that change something, by ``upload_id``, with the number of rows ``updated``.
 
         The last change of each row has that ``row`` as it ends up. ``writes`` are given by the key
-        on which they match, and ``existing`` rows have the position since which they exist.
+        on which they match, and ``existing`` rows have the position since which they exist. If
+        asked for ``one_by_one``, every change of a row is listed with its ``old`` and ``new`` state.
         """
         found, paired = [], existing
-        for key in {item.match_key for item in self._destinations if not item.matches_one_row}:
+        shared_keys = {item.match_key for item in self._destinations if not item.matches_one_row}
+        for key in () if one_by_one else shared_keys:
             crowds = self._crowds(key, writes, existing)
             if crowds is not None:
                 found.append(self._crowd_changes(key, writes[key], crowds))
                 paired = paired.join(crowds, self._target.layer.primary_key, "anti")
+        shown = self._old_and_new if one_by_one else []
 
         def trace(pairs: DataFrame, order: GroupOrder) -> DataFrame:
-            return self._finish(order.look_back(pairs, latest=self._priors), order)
+            return self._finish(order.look_back(pairs, latest=self._priors), order, *shown)
 
         pairs = union_all([with_matches(rows, paired, key) for key, rows in writes.items()])
         pairs = pairs.where(f"stored.{SINCE} < position").selectExpr("*", self._row_key)
-        found.append(self._in_order(pairs, "row_key", trace))
+        # An upload writes a row at most once.
+        longest = self._queue_length
+        found.append(in_group_order(pairs, ["row_key"], ["position"], trace, self._work, longest))
         return self._work.save(union_all(found), "changes")
 
-    def _in_order(self, rows: DataFrame, group: str, compute) -> DataFrame:
-        # An upload writes a row, or an id, at most once.
-        return in_group_order(rows, [group], ["position"], compute, self._work, self._queue_length)
-
-    def _finish(self, pairs: DataFrame, order: GroupOrder) -> DataFrame:
+    def _finish(self, pairs: DataFrame, order: GroupOrder, *shown: str) -> DataFrame:
         counted = order.reversed().look_back(pairs.where(self._differs), totals={"later": "1"})
         row = f"if(later = 0, {self._row_after}, NULL) AS row"
-        return counted.selectExpr("upload_id", "1L AS updated", row)
+        return counted.selectExpr("upload_id", "1L AS updated", row, *shown)
 
     def _crowds(
         self, key: Key, writes: Mapping[Key, DataFrame], existing: DataFrame
     ) -> DataFrame | None:
-        """The stored rows that share their id with many others, and are written only by that id."""
+        """The rows that share their id with many others, and are overwritten only by that id."""
         parts = [*map(quoted, key)]
-        stored = existing.where(f"{SINCE} = 0 AND {is_complete(parts)}")
-        stored = stored.selectExpr("*", f"{exact_key(parts)} AS _id")
-        crowded = stored.groupBy("_id").count().where(f"count > {CROWD_ROWS}")
+        named = existing.where(is_complete(parts)).selectExpr("*", f"{exact_key(parts)} AS _id")
+        crowded = named.groupBy("_id").count().where(f"count > {CROWD_ROWS}")
         if crowded.isEmpty():
             return None
-        crowds = look_up(stored, crowded, ["_id"], "semi")
+        crowds = look_up(named, crowded, ["_id"], "semi")
         for other in set(writes) - {key}:
-            named = writes[other].selectExpr(f"{exact_key([*map(sent, other)])} AS _id").dropna()
+            sent_id = f"{exact_key([*map(sent, other)])} AS _id"
+            rivals = writes[other].selectExpr(sent_id, "position").dropna()
+            last = rivals.groupBy("_id").agg(F.max("position").alias("_last"))
             crowds = crowds.withColumn("_id", F.expr(exact_key([*map(quoted, other)])))
-            crowds = look_up(crowds, named.distinct(), ["_id"], "anti")
+            crowds = look_up(crowds, last, ["_id"]).where(f"coalesce(_last, 0) <= {SINCE}")
+            crowds = crowds.drop("_last")
         return self._work.save(crowds.drop("_id"), "crowds")
 
     def _crowd_changes(self, key: Key, writes: DataFrame, crowds: DataFrame) -> DataFrame:
         """Trace writes by id and not by row.
 
-        A write that differs from an earlier one of its id *sweeps*: it changes the whole crowd.
-        Only the last sweep, and the first write of each column, need to meet the single rows.
+        A write *covers* the rows that have seen an earlier write of each of its columns. They all
+        hold the same values, so it changes none of them or *sweeps* them all. A row only has to
+        meet the first write of each column after its birth, and each destination's last sweep.
         """
+        row_id = f"{exact_key([*map(quoted, key)])} AS id"
+        members = crowds.selectExpr(row_id, f"{SINCE} AS since", "struct(*) AS stored")
+        history = self._work.save(self._history(key, writes, members), "history")
+        cohorts, writes = history.where("born > 0"), history.where("born IS NULL")
+        sweeps = writes.where(f"covered > 0 AND ({self._differs_from_prior})")
+        last_sweeps = sweeps.groupBy("id", "destination_id").agg(
+            F.max("position").alias("position"), F.max("covered").alias("covered")
+        )
 
-        def trace(rows: DataFrame, order: GroupOrder) -> DataFrame:
-            seen = order.look_back(rows, latest=self._priors)
-            marked = seen.selectExpr("*", f"{self._differs_from_prior} AS sweeps")
-            return order.reversed().look_back(marked, totals={"later_sweeps": "int(sweeps)"})
+        def slots(is_wanted: Sequence[str]) -> str:
+            each = (
+                f"if({wanted}, array({i}, coalesce(_prior_at_{i}, 0)), NULL)"
+                for i, wanted in enumerate(is_wanted)
+            )
+            return f"explode(array_compact(array({', '.join(each)}))) AS slot"
+
+        awaited = cohorts.selectExpr("id", "position AS since", slots(["true"] * len(self._priors)))
+        filling = writes.selectExpr("id", "position", slots(self._writes_column))
+        first = awaited.join(filling, ["id", "slot"]).select("id", "since", "position").distinct()
+        last = cohorts.selectExpr("id", "position AS since", "alive")
+        last = look_up(last, last_sweeps, ["id"], "inner").where("alive < covered")
+        meetings = first.union(last.select(first.columns)).join(writes, ["id", "position"])
+        seen = {
+            prior: F.expr(f"if(_prior_at_{i} > since, {prior}, NULL)")
+            for i, prior in enumerate(self._priors)
+        }
+        pairs = look_up(members, meetings.withColumns(seen), ["id", "since"], "inner")
+        pairs = pairs.selectExpr("*", self._row_key)
+        met = self._finish(pairs, GroupOrder(["row_key"], ["position"]))
+        swept = sweeps.join(last_sweeps, ["id", "position"], "anti")
+        return met.union(swept.selectExpr("upload_id", "covered", "NULL"))
+
+    def _history(self, key: Key, writes: DataFrame, members: DataFrame) -> DataFrame:
+        """The writes of each crowd and the cohorts ``born`` into it, with what came before each.
+
+        That is the rows ``alive``, the last write of each column, and for a write the number of
+        rows that it has ``covered``, which are the eldest.
+        """
 
-        sizes = crowds.groupBy(F.expr(f"{exact_key([*map(quoted, key)])} AS id")).count()
+        def trace(events: DataFrame, order: GroupOrder) -> DataFrame:
+            latest, reach = dict(self._priors), ["alive"]
+            for i, writes_it in enumerate(self._writes_column):
+                latest[f"_prior_at_{i}"] = f"if({writes_it}, position, NULL)"
+                latest[f"_prior_alive_{i}"] = f"if({writes_it}, alive, NULL)"
+                reach.append(f"if({writes_it}, coalesce(_prior_alive_{i}, 0), NULL)")
+            counted = order.look_back(events, totals={"alive": "born"})
+            covered = f"least({', '.join(reach)}) AS covered"
+            return order.look_back(counted, latest=latest).selectExpr("*", covered)
+
+        cohorts = members.groupBy("id", F.expr("since AS position")).agg(F.expr("count(*) AS born"))
         named = writes.selectExpr("*", f"{exact_key([*map(sent, key)])} AS id")
-        history = self._in_order(look_up(named, sizes, ["id"], "inner"), "id", trace)
-        history = self._work.save(history, "history")
-        telling = history.where(f"if(sweeps, later_sweeps = 0, {self._lacks_prior})")
-        pairs = with_matches(telling, crowds, key).selectExpr("*", self._row_key)
-        swept = history.where("sweeps AND later_sweeps > 0")
-        return self._finish(pairs, GroupOrder(["row_key"], ["position"])).union(
-            swept.selectExpr("upload_id", "count", "NULL")
-        )
+        named = look_up(named, members.select("id").distinct(), ["id"], "semi")
+        events = named.unionByName(cohorts, allowMissingColumns=True)
+        events = events.selectExpr("*", "2 * position + nvl2(born, 1, 0) AS turn")
+        longest = 2 * self._queue_length + 1
+        return in_group_order(events, ["id"], ["turn"], trace, self._work, longest)

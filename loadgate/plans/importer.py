@@ -1,21 +1,24 @@
 """Import files into the tables of a warehouse, exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from loadgate.config import Configuration, Layer
+from loadgate.operators.reports import SKIPPED_RULES
 from loadgate.operators.rules import RuleBook
+from loadgate.plans.check import screen_files
 from loadgate.plans.queue import OUTCOMES, Queue
 from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Snapshot, Transaction, Warehouse
 from loadgate.sources.workspace import Workspace
 
 _OUTCOME = (
-    "upload_id BIGINT, submitted_at TIMESTAMP_NTZ, user_login STRING, table_name STRING, "
-    "missing_columns STRING, data_rows BIGINT, failing_rows BIGINT, status STRING, "
-    "inserted BIGINT, updated BIGINT, batch_name STRING, version INT"
+    "upload_id BIGINT, submitted_at TIMESTAMP_NTZ, user_login STRING, table_schema STRING, "
+    "table_name STRING, destination_id BIGINT, missing_columns STRING, data_rows BIGINT, "
+    f"failing_rows BIGINT, skipped_rules {SKIPPED_RULES}, status STRING, inserted BIGINT, "
+    "updated BIGINT, batch_name STRING, version INT"
 )
 
 
@@ -32,27 +35,57 @@ class Importer:
     never looked at again. So a run can be repeated after a crash, or race with another one.
 
     List a table among the ``layers`` before the tables whose rules read it; that lets one pass
-    settle them all.
+    settle them all. With ``logs_changes``, every write is also committed to ``change_log_of``.
     """
 
     warehouse: Warehouse
     config: Configuration
     layers: Sequence[Layer]
     book: RuleBook
+    logs_changes: bool = False
 
-    def run(self, pieces: DataFrame, uploads: DataFrame) -> Snapshot:
+    def run(
+        self,
+        pieces: DataFrame,
+        uploads: DataFrame,
+        also: Callable[[Transaction], None] = lambda transaction: None,
+    ) -> Snapshot:
         """Import the uploads in the order in which they were submitted.
 
-        If another writer commits first, they are judged again against its result.
+        What ``also`` writes is part of the same commit. If another writer commits first, the
+        uploads are judged again against its result, but not staged again.
         """
-        return self.warehouse.change(lambda transaction: self.write(transaction, pieces, uploads))
+        with Workspace(self.warehouse.spark) as work:
+            write = self._writer(pieces, uploads, work)
+
+            def apply(transaction: Transaction) -> None:
+                write(transaction)
+                also(transaction)
+
+            return self.warehouse.change(apply)
 
     def write(self, transaction: Transaction, pieces: DataFrame, uploads: DataFrame) -> None:
         """Do all of ``run`` but the commit. Until then no reader sees anything of it."""
-        if OUTCOMES in transaction:
-            uploads = uploads.join(transaction[OUTCOMES].select("upload_id"), "upload_id", "anti")
-            if uploads.isEmpty():
-                return
         with Workspace(transaction.spark) as work:
-            queue = Queue(pieces, uploads, self.config, self.layers, self.book, transaction, work)
-            queue.import_in_order()
+            self._writer(pieces, uploads, work)(transaction)
+
+    def _writer(
+        self, pieces: DataFrame, uploads: DataFrame, work: Workspace
+    ) -> Callable[[Transaction], None]:
+        """A function that imports the uploads that a transaction has no outcome of."""
+        files, staged = uploads, None
+
+        def write(transaction: Transaction) -> None:
+            nonlocal files, staged
+            unsettled = files
+            if OUTCOMES in transaction:
+                unsettled = files.join(transaction[OUTCOMES], "upload_id", "anti")
+                if unsettled.isEmpty():
+                    return
+            if staged is None:
+                files, staged = screen_files(pieces, unsettled, self.config, work)
+                unsettled = files
+            queue = Queue(unsettled, staged, self.config, self.layers, self.book, transaction, work)
+            queue.import_in_order(self.logs_changes)
+
+        return write

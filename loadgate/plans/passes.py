@@ -29,12 +29,12 @@ def find_barriers(
     """
     barriers, unsettled = defaultdict(list), set()
     for layer, destinations in writers.items():
-        unsettled.add((layer.schema, layer.name))
-        readers = [check for check in checks if layer.name in check.tables]
+        unsettled.add(layer.table)
+        readers = [check for check in checks if layer.key in check.tables]
         untraceable = [
             check
             for check in readers
-            if check.rule.table in unsettled or book.dated(check, [layer.name]) is None
+            if check.rule.table in unsettled or book.dated(check, [layer.key]) is None
         ]
         for earlier in destinations:
             later = {item.destination_id for item in destinations if _upsets(earlier, item, layer)}
@@ -86,4 +86,4 @@ def _notices(check: Check, writer: Destination, layer: Layer) -> bool:
     """Whether a rule may read a column, or the lineage, that a destination overwrites."""
     overwritten = writer.overwritten_columns(layer)
     columns = [*overwritten, lineage.COLUMN] if overwritten else []
-    return bool(conditions.mentioned_columns(check.rule.rule_condition, columns))
+    return bool(conditions.mentioned_columns(check.rule.spark_condition, columns))

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.config import Configuration, Destination, Layer, Table
+from loadgate.config import Configuration, Destination, Layer, Table, table_key
 from loadgate.functions import lineage
 from loadgate.functions.sqltext import quoted
 from loadgate.operators.checks import Check
@@ -23,12 +23,13 @@ from loadgate.operators.joins import union_all
 from loadgate.operators.keys import repeated_keys
 from loadgate.operators.merge import Changes, write_changes
 from loadgate.operators.ordering import number_rows
+from loadgate.operators.reports import SKIPPED_RULES, invalid_rules
 from loadgate.operators.routing import UPLOAD_ORDER
-from loadgate.operators.rules import RuleBook
+from loadgate.operators.rules import Findings, RuleBook
 from loadgate.operators.staging import Staged, goes_to
 from loadgate.operators.target import Target
 from loadgate.plans import passes
-from loadgate.plans.check import apply_failures, screen_files
+from loadgate.plans.check import apply_findings
 from loadgate.plans.table_merge import REFUSED_ROW, TableMerge
 from loadgate.session import Result, side_by_side, together
 from loadgate.sources.tables import local_table
@@ -40,14 +41,20 @@ OUTCOMES = "import_outcomes"
 RULE_FAILURES = "import_rule_failures"
 REFUSED_ROWS = "import_refused_rows"
 
-_REQUEST = ("upload_id", "submitted_at", "user_login", "table_name")
-_FACTS = (*_REQUEST, "missing_columns", "data_rows", "failing_rows")
+_REQUEST = ("upload_id", "submitted_at", "user_login", "table_schema", "table_name")
+_FINDINGS = ("destination_id", "missing_columns", "data_rows", "failing_rows", "skipped_rules")
+_FACTS = (*_REQUEST, *_FINDINGS)
 _NOT_ALLOWED = (
     "CASE WHEN check_or_import IS DISTINCT FROM 'import' THEN 'checked' "
     "WHEN coalesce(user_login, '') = '' THEN 'no_login' END"
 )
 
 
+def change_log_of(layer: Layer) -> str:
+    """The table that logs a layer's writes: ``upload_id``, ``import_action``, ``old``, ``new``."""
+    return f"import_changes.{layer.key}"
+
+
 @dataclass(frozen=True)
 class Settled:
     """What became of some uploads; valid for as long as the workspace is.
@@ -80,12 +87,12 @@ class _TablePass:
 
 
 class Queue:
-    """A queue of uploads, screened and staged. Call one of its two public methods, once."""
+    """A queue of uploads as ``screen_files`` leaves it. Call one of its two public methods, once."""
 
     def __init__(
         self,
-        pieces: DataFrame,
-        uploads: DataFrame,
+        files: DataFrame,
+        staged: Staged,
         config: Configuration,
         layers: Sequence[Layer],
         book: RuleBook,
@@ -95,13 +102,15 @@ class Queue:
         self._spark = work.spark
         self._work = work
         self._tables = tables
-        self._layers = {(item.schema, item.name): item for item in layers if item.name in tables}
+        self._layers = {item.table: item for item in layers if item.key in tables}
         self._book = book.with_targets(tables)
-        self._files, self._staged = screen_files(pieces, uploads, config, work)
+        self._files, self._staged = files, staged
         self._checks = self._book.checks(config, self._staged.destinations)
+        self._invalid = invalid_rules(config, self._checks)
+        self._logs_changes = False
         self._series: str | None = None
         self._length = 0
-        self._fixed_failures: DataFrame | None = None
+        self._fixed_findings: Findings | None = None
         self._moving_checks: list[Check] = []
         self._notes: dict[str, dict] = defaultdict(dict)
 
@@ -112,20 +121,21 @@ class Queue:
         done = self._one_pass(files.where("status IS NULL"), self._staged)
         return Settled.union([self._unsound(files), *(item.settled for item in done.values())])
 
-    def import_in_order(self) -> None:
+    def import_in_order(self, logs_changes: bool = False) -> None:
         """Import the uploads as if one after another, into tables that are a ``Transaction``.
 
-        The transaction also gets the record of what became of each upload.
+        The transaction also gets the record of what became of each upload and, if asked for,
+        of every write.
         """
         transaction: Transaction = self._tables
-        self._series = transaction.series
+        self._series, self._logs_changes = transaction.series, logs_changes
         by_table = _by_table(self._staged.destinations)
         writers = {
             layer: list(filter(self._target(table).suits, by_table[table]))
             for table, layer in self._layers.items()
             if table in by_table
         }
-        moving = {layer.name for layer in writers}
+        moving = {layer.key for layer in writers}
         self._moving_checks = [check for check in self._checks if moving.intersection(check.tables)]
         line_up = partial(number_rows, self._files, UPLOAD_ORDER, "position", self._work)
         files, self._length = self._start(line_up)
@@ -148,13 +158,12 @@ class Queue:
         """Line the files up while doing what doesn't depend on their order."""
         fixed = [check for check in self._checks if check not in self._moving_checks]
         groups = _by_table(self._staged.destinations).values()
-        lined_up, findings, *_ = together(
+        lined_up, self._fixed_findings, *_ = together(
             self._spark,
             line_up,
             partial(self._book.evaluate, self._staged.rows, fixed, self._work),
             *(partial(self._usable, group) for group in groups),
         )
-        self._fixed_failures = findings.failures
         return lined_up
 
     def _one_pass(
@@ -164,7 +173,8 @@ class Queue:
         pending, done = _by_table(staged.destinations), {}
         while pending:
             ready = [table for table in pending if not self._waits(table, pending)]
-            grown = {name: item.grown for (_, name), item in done.items() if item.grown is not None}
+            grown = {table_key(*table): item.grown for table, item in done.items()}
+            grown = {key: rows for key, rows in grown.items() if rows is not None}
             settle = partial(self._one_table, files, idle=idle, grown=grown)
             shares = [staged.only(pending.pop(table)) for table in ready]
             done.update(zip(ready, side_by_side(self._spark, settle, shares), strict=True))
@@ -172,7 +182,7 @@ class Queue:
 
     def _waits(self, table: Table, pending: Mapping[Table, object]) -> bool:
         order = [*self._layers, table]
-        earlier = {other[1] for other in order[: order.index(table)] if other in pending}
+        earlier = {table_key(*other) for other in order[: order.index(table)] if other in pending}
         own_checks = (check for check in self._moving_checks if check.rule.table == table)
         return any(earlier.intersection(check.tables) for check in own_checks)
 
@@ -185,9 +195,10 @@ class Queue:
     ) -> _TablePass:
         files = files.where(goes_to(staged.destinations))
         usable = self._usable([item for item in staged.destinations if item not in idle])
-        failures = union_all([self._fixed_failures, *self._moving_failures(files, staged, grown)])
+        moving = self._moving_findings(files, staged, grown)
+        findings = Findings.merge([self._fixed_findings, *moving])
         gates = f"coalesce({_NOT_ALLOWED}, if({goes_to(usable)}, NULL, 'bad_target'))"
-        checked = apply_failures(files, failures, self._work, otherwise=gates)
+        checked = apply_findings(files, findings, self._invalid, self._work, otherwise=gates)
         if not usable:
             return _TablePass(self._unmerged(checked.files, checked.failures))
 
@@ -195,7 +206,10 @@ class Queue:
         senders = admitted.select(*UPLOAD_ORDER, "position", "user_login")
         rows = Staged(staged.only(usable).rows.join(senders, "upload_id"), usable)
         merge = TableMerge(self._target(usable[0].table), rows, self._work)
-        merged = merge.in_order(self._series, self._length) if self._series else merge.each_alone()
+        if self._series:
+            merged = merge.in_order(self._series, self._length, self._logs_changes)
+        else:
+            merged = merge.each_alone()
         outcomes = checked.files.join(merged.outcomes, "upload_id", "left").selectExpr(
             *_FACTS,
             "coalesce(status, problem, 'imported') AS status",
@@ -205,12 +219,12 @@ class Queue:
         settled = Settled(outcomes, checked.failures, merged.refused_rows)
         return _TablePass(settled, usable, merged.changes, merged.grown)
 
-    def _moving_failures(
+    def _moving_findings(
         self, files: DataFrame, staged: Staged, grown: Mapping[str, DataFrame]
-    ) -> list[DataFrame]:
+    ) -> list[Findings]:
         """Run the rules that read a changing table, showing each upload what came before it."""
 
-        def evaluate(check: Check) -> DataFrame:
+        def evaluate(check: Check) -> Findings:
             # Growth that a check cannot trace has been put after its uploads by a cut.
             traced = {name: rows for name, rows in grown.items() if self._book.dated(check, [name])}
             check = self._book.dated(check, traced)
@@ -218,7 +232,7 @@ class Queue:
             if check.growing:
                 rows = rows.join(files.select("upload_id", "position"), "upload_id")
             book = self._book.with_targets(ChainMap(traced, self._tables))
-            return book.evaluate(rows, [check], self._work).failures
+            return book.evaluate(rows, [check], self._work)
 
         own = [check for check in self._moving_checks if check.is_for(staged.destinations)]
         return side_by_side(self._spark, evaluate, own)
@@ -261,21 +275,25 @@ class Queue:
         layer = self._layers[item.writers[0].table]
         before = self._notes_on(layer)
         write_changes(self._tables, layer, item.changes)
+        if item.changes.log is not None:
+            self._tables.append(change_log_of(layer), item.changes.log)
         for key in {other.duplicate_check_fields for other in self._staged.destinations}:
             if _uniqueness(key) in before and passes.keeps_unique(key, item.writers, layer):
                 self._notes_on(layer)[_uniqueness(key)] = before[_uniqueness(key)]
 
     def _notes_on(self, layer: Layer) -> dict:
         is_stored = isinstance(self._tables, Snapshot)
-        return self._tables.notes(layer.name) if is_stored else self._notes[layer.name]
+        return self._tables.notes(layer.key) if is_stored else self._notes[layer.key]
 
     def _target(self, table: Table) -> Target:
         layer = self._layers[table]
-        return Target(layer, self._tables[layer.name])
+        return Target(layer, self._tables[layer.key])
 
     def _unsound(self, files: DataFrame) -> Settled:
-        stopped = files.where("status IS NOT NULL").selectExpr("*", "bigint(NULL) AS failing_rows")
-        return self._unmerged(stopped, self._fixed_failures.limit(0))
+        stopped = files.where("status IS NOT NULL").selectExpr(
+            "*", "bigint(NULL) AS failing_rows", f"CAST(NULL AS {SKIPPED_RULES}) AS skipped_rules"
+        )
+        return self._unmerged(stopped, self._fixed_findings.failures.limit(0))
 
     def _unmerged(self, files: DataFrame, failures: DataFrame) -> Settled:
         outcomes = files.selectExpr(*_FACTS, "status", "0L AS inserted", "0L AS updated")

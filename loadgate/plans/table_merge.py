@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.config import Destination
-from loadgate.functions import formats
+from loadgate.functions import formats, lineage
 from loadgate.functions.conditions import SINCE
 from loadgate.functions.sqltext import quoted
 from loadgate.operators import keys
 from loadgate.operators.graphs import losing_claimants
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.keys import Key, exact_key, is_complete, loose_key
-from loadgate.operators.merge import Changes, added_row, with_new_keys
+from loadgate.operators.merge import Changes, added_row, logged_row, with_new_keys
 from loadgate.operators.overwrites import Overwrites, count_changes_alone
 from loadgate.operators.routing import SOURCE_ORDER
 from loadgate.operators.staging import Staged, cell_column, goes_to
@@ -94,9 +94,9 @@ class TableMerge:
             counts.append(count_changes_alone(self._target, item, writes, self._stored))
         return Merged(self._tally(counts), union_all(self._refused), Changes())
 
-    def in_order(self, series: str, queue_length: int) -> Merged:
+    def in_order(self, series: str, queue_length: int, logs_changes: bool = False) -> Merged:
         """Let the uploads, which must be of one pass, meet the table as earlier ones leave it."""
-        existing, counts = self._stored, []
+        existing, counts, log = self._stored, [], []
         added = rewritten = grown = None
         # All uploads that add rows in one pass do so under one key.
         for key, group in self._by_key("insert", "upsert").items():
@@ -106,15 +106,20 @@ class TableMerge:
             added, born = births.select("row.*"), births.selectExpr("row.*", f"position AS {SINCE}")
             existing, grown = existing.union(born), _since_always(self._target.rows).union(born)
             self._cancel_spoiled_updates(grown, key)
+            if logs_changes:
+                new = logged_row(self._target, lambda name: f"row.{quoted(name)}")
+                log.append(_logged(births, lineage.INSERTED, f"if(false, {new}, NULL)", new))
         self._refuse_unknown_ids(existing)
         if overwriters := self._overwriters():
             writes = {key: self._surviving(group) for key, group in _grouped(overwriters).items()}
             overwrites = Overwrites(self._target, overwriters, series, queue_length, self._work)
-            changes = overwrites.changes(writes, existing)
+            changes = overwrites.changes(writes, existing, logs_changes)
+            if logs_changes:
+                log.append(_logged(changes, lineage.UPDATED, "old", "new"))
             counts.append(changes.select("upload_id", "updated"))
             rewritten = changes.where("row IS NOT NULL").select("row.*")
-        refused = union_all(self._refused)
-        return Merged(self._tally(counts), refused, Changes(added, rewritten), grown)
+        written = Changes(added, rewritten, union_all(log) if log else None)
+        return Merged(self._tally(counts), union_all(self._refused), written, grown)
 
     @cached_property
     def _size(self) -> int:
@@ -273,5 +278,10 @@ def _grouped(destinations: Sequence[Destination]) -> dict[Key, list[Destination]
     return dict(groups)
 
 
+def _logged(writes: DataFrame, action: str, old: str, new: str) -> DataFrame:
+    columns = f"{action!r} AS import_action", f"{old} AS old", f"{new} AS new"
+    return writes.selectExpr("upload_id", *columns)
+
+
 def _since_always(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", f"0L AS {SINCE}")

@@ -1,5 +1,6 @@
 """Named tables: Parquet files in a folder, and small tables made from Python values."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -9,11 +10,24 @@ from pyspark.sql.types import StructType
 
 
 class ParquetTables(Mapping[str, DataFrame]):
-    """The tables ``<folder>/<name>.parquet``, each opened when it is first asked for."""
-
-    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str]):
+    """The tables ``<folder>/<name>.parquet``, each opened when it is first asked for.
+
+    ``paths`` has those that lie elsewhere, absolute or relative to the folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Iterable[str],
+        paths: Mapping[str, str] | None = None,
+    ):
         self._spark = spark
-        self._paths = {name: f"{folder}/{name}.parquet" for name in names}
+        given = {name: (paths or {}).get(name, f"{name}.parquet") for name in names}
+        self._paths = {
+            name: path if re.match(r"(\w+:)?/", path) else f"{folder}/{path}"
+            for name, path in given.items()
+        }
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:

@@ -1,6 +1,7 @@
 """What must hold of the jobs whose result is an estimate. Functions are named after their jobs."""
 
 import math
+import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -13,11 +14,24 @@ LEAF_TYPES = ("broad", "frond", "needle", "scale")
 
 
 def concurrent_imports(model, result):
-    targets, outcomes = model.load_in_order("trees", "town/census", "county/census")
-    trees = targets["trees"]
+    """Everything is as if the scopes had been imported in turn, in the order of their commits."""
+    targets, outcomes, commits = model.fresh_targets(), {}, {}
+    for row in sorted(result, key=lambda row: row.commit_no):
+        commits.setdefault(model.uploads[row.upload_id]["repository"], row.commit_no)
+    for repository, commit_no in commits.items():
+        _, found = model.load_in_order("trees", f"{repository}/census", targets=targets)
+        outcomes |= {key: (commit_no, *outcome[:3]) for key, outcome in found.items()}
+    assert set(outcomes) == set(model.load_in_order("trees", "town/census", "county/census")[1])
+
+    trees, checksums = targets["trees"].rows, defaultdict(list)
+    for tree in trees:
+        texts = (text for text in pick(tree, [*KEY, "leaf_type", "height"]) if text is not None)
+        checksums[tree.get("upload_id")].append(zlib.crc32("|".join(texts).encode()))
     repeats = sum(len(rows) > 1 for rows in model.stored["trees"].index(KEY).values())
-    size = len(trees.rows)
-    expected = [(key, outcome[0], 1, size, size, repeats) for key, outcome in outcomes.items()]
+    expected = [
+        (key, *outcome, len(checksums[key]), sum(checksums[key]), len(trees), len(trees), repeats)
+        for key, outcome in outcomes.items()
+    ]
     assert sorted((row.upload_id, *row[2:]) for row in result) == sorted(expected)
 
 
