@@ -4,8 +4,9 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from loadgate.catalog import read_catalog
 from loadgate.functions.cells import SEPARATORS
-from loadgate.jobs.register import Register
+from loadgate.jobs.register import CATALOG, Register
 from loadgate.plans.request import Request, handle
 from loadgate.session import session_builder
 
@@ -21,6 +22,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--login", help="who imports; it is stamped on every written row")
     parser.add_argument("--separator", default="comma", help=f"one of {', '.join(SEPARATORS)}")
     parser.add_argument("--register", required=True, help="the folder of configuration and layers")
+    parser.add_argument("--catalog", help="a JSON file of the register's layers and lookups")
     parser.add_argument("--warehouse", required=True, help="the folder that imports are written to")
     parser.add_argument("--report", required=True, help="a new folder for the full JSON report")
     return parser.parse_args(arguments)
@@ -42,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         separator_name=options.separator,
     )
     spark = session_builder().getOrCreate()
-    importer = Register(spark, options.register).importer(options.warehouse)
+    catalog = read_catalog(spark, options.catalog) if options.catalog else CATALOG
+    importer = Register(spark, options.register, catalog).importer(options.warehouse)
     answer = handle(request, importer, options.report)
     summary, status = answer.selectExpr(f"to_json(struct({_SUMMARY}))", "status").first()
     print(summary)

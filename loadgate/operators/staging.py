@@ -115,7 +115,8 @@ def stage_files(
     not the header's.
     """
     status = (
-        f"coalesce({refusal}, if(destination_id IS NULL, 'no_destination', {HEADER_PROBLEM}), "
+        f"coalesce({refusal}, if(destination_id IS NULL, 'no_destination', NULL), "
+        f"if(is_ambiguous, 'ambiguous_parts', {HEADER_PROBLEM}), "
         "if(data_rows = 0 OR size(array_distinct(header)) < size(header), 'bad_shape', NULL))"
     )
     routed = with_destination(uploads, config, HEADER_NEEDS)

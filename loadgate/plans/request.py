@@ -7,13 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.config import CRITERIA_TYPES
 from loadgate.functions.sqltext import literal
-from loadgate.operators.reports import summarize_ids, violation_report
+from loadgate.operators.reports import list_rules, rule_outcomes
 from loadgate.plans.check import check_uploads
 from loadgate.plans.importer import Importer
 from loadgate.plans.queue import OUTCOMES, REFUSED_ROWS, RULE_FAILURES
-from loadgate.sources.delimited import read_files
+from loadgate.plans.table_merge import REFUSED_ROW
+from loadgate.sources.delimited import parts_of, read_files
 from loadgate.sources.tables import local_table
 from loadgate.sources.workspace import Workspace
 
@@ -21,6 +21,7 @@ from loadgate.sources.workspace import Workspace
 MESSAGES = {
     "not_csv": "The name of the file doesn't end in .csv.",
     "no_destination": "This table cannot be loaded in this scope.",
+    "ambiguous_parts": "The folder must hold name.csv, name.1.csv and so on, and nothing else.",
     "no_header": "The file is empty.",
     "no_id_column": "The header lacks the column that identifies rows. Is the separator right?",
     "no_geometry_columns": "The header lacks a column that the geometry is built from.",
@@ -28,7 +29,7 @@ MESSAGES = {
     "bad_shape": "The file has no rows, repeats a header name, or has rows of another width.",
     "repeated_ids": "Several rows have the same id.",
     "violations": "Some rows break the rules; see the reports.",
-    "checked": "The file passes all checks. Nothing was loaded.",
+    "checked": "No check found a fault in the file. Nothing was loaded.",
     "no_login": "An import needs a login.",
     "bad_target": "The table is missing, lacks a column, or already repeats its business key.",
     "duplicates": "Some rows are already in the table, so none was loaded.",
@@ -37,6 +38,8 @@ MESSAGES = {
     "imported": "The file was loaded.",
 }
 
+SKIPPED_NOTE = " Some rules could not be applied; see the skipped rules."
+
 _UPLOAD = (
     "upload_id BIGINT, submitted_at TIMESTAMP_NTZ, user_login STRING, table_schema STRING, "
     "table_name STRING, repository STRING, project STRING, file_name STRING, "
@@ -62,11 +65,14 @@ class Request:
 def handle(request: Request, importer: Importer, report_folder: str) -> DataFrame:
     """Carry out a request, and write its outcome to a new folder as one line of JSON.
 
-    Returns the outcome as read back. Its lists of ids never pass through the calling process.
+    The line lists the rules that failed, by criteria type, and those that were ``skipped``. The
+    ids of all offending rows go to its subfolder ``rows``, one to a line, and never pass through
+    the calling process. Returns the outcome as read back.
     """
     spark = importer.warehouse.spark
     action = "import" if request.action == "import" else "check"
     upload_id = uuid.uuid4().int >> 65
+    first_part = next(iter(parts_of(spark, request.path)), request.path)
     upload = (
         upload_id,
         datetime.now(UTC).replace(tzinfo=None),
@@ -75,7 +81,7 @@ def handle(request: Request, importer: Importer, report_folder: str) -> DataFram
         request.table_name,
         request.repository,
         request.project,
-        request.path if request.file_name is None else request.file_name,
+        first_part if request.file_name is None else request.file_name,
         request.separator_name,
         action,
     )
@@ -90,37 +96,32 @@ def handle(request: Request, importer: Importer, report_folder: str) -> DataFram
                 for name in (OUTCOMES, RULE_FAILURES, REFUSED_ROWS)
             )
             outcome = outcome.selectExpr("*", "inserted + updated AS nb")
-            outcome = summarize_ids(refused, outcome, work)
         else:
             book = importer.book.with_targets(importer.warehouse.snapshot())
             checked = check_uploads(pieces, uploads, importer.config, book, work)
-            failures = checked.failures
-            outcome = checked.files.replace("ok", "checked", "status").selectExpr(
-                "*", "0L AS nb", "0L AS id_count", "string(NULL) AS ids_text"
-            )
-        answer = _answer(action, outcome, violation_report(failures, importer.config.rules, work))
+            failures, refused = checked.failures, local_table(spark, [], REFUSED_ROW)
+            outcome = checked.files.replace("ok", "checked", "status").selectExpr("*", "0L AS nb")
+        judged = rule_outcomes(outcome.where("failing_rows IS NOT NULL"), failures, importer.config)
+        answer = _answer(action, outcome, judged, refused)
+        offenders = failures.unionByName(refused, allowMissingColumns=True)
         answer.write.json(report_folder, ignoreNullFields=False)
+        offenders.drop("upload_id", "pairs").write.json(f"{report_folder}/rows")
     return spark.read.schema(answer.schema).json(report_folder)
 
 
-def _answer(action: str, outcome: DataFrame, violations: DataFrame) -> DataFrame:
-    entry = "struct(rule_id, rule_code, shown_label, nb_rows, nb_lines, ids_text)"
-    lists = (
-        f"sort_array(collect_list({entry}) FILTER (WHERE criteria_type = '{name}')) AS {name}"
-        for name in CRITERIA_TYPES
-    )
-    reports = violations.groupBy("upload_id").agg(*map(F.expr, lists))
+def _answer(action: str, outcome: DataFrame, rules: DataFrame, refused: DataFrame) -> DataFrame:
+    counts = refused.groupBy("upload_id").agg(F.expr("count(*) AS refused_count"))
     messages = ", ".join(f"{literal(status)}, {literal(text)}" for status, text in MESSAGES.items())
-    return outcome.join(reports, "upload_id", "left").selectExpr(
+    note = f"if(size(skipped_rules) > 0, {literal(SKIPPED_NOTE)}, '')"
+    summary = outcome.join(counts, "upload_id", "left").selectExpr(
         "upload_id",
         f"{literal(action)} AS action",
         "status",
         "int(failing_rows IS NOT NULL) AS status_check",
         "int(status = 'imported') AS status_import",
         "if(status = 'imported', nb, NULL) AS nb",
-        f"map({messages})[status] AS message",
+        f"concat(map({messages})[status], {note}) AS message",
         "missing_columns",
-        *(f"coalesce({name}, array()) AS {name}" for name in CRITERIA_TYPES),
-        "id_count AS refused_count",
-        "ids_text AS refused_ids",
+        "coalesce(refused_count, 0) AS refused_count",
     )
+    return list_rules(summary, rules)

@@ -7,13 +7,17 @@ An upload's file is named ``<upload_id>.csv``. A long one may go on in ``<upload
 ``<upload_id>.2.csv`` and so on, which start at a record and don't repeat the header.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loadgate.functions import cells
 from loadgate.functions.sqltext import literal, matches
 from loadgate.session import preferring
+from loadgate.sources.filesystem import FileSystem
 from loadgate.sources.workspace import Workspace
 
 # Files up to this size are read whole. Larger ones are read in splits by many tasks.
@@ -25,8 +29,6 @@ PIECE_LINES = 10_000
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "1024"}
 
 _FILE_NAME = literal(r"\A(-?[0-9]+)(?:\.([0-9]+))?\.csv\z")
-_UPLOAD_ID = f"try_cast(regexp_extract(_metadata.file_name, {_FILE_NAME}, 1) AS BIGINT)"
-_PART = f"coalesce(try_cast(regexp_extract(_metadata.file_name, {_FILE_NAME}, 2) AS BIGINT), 0)"
 
 # A line that starts outside quotes and ends inside a quoted cell.
 _LEAVES_CELL_OPEN = (
@@ -35,36 +37,100 @@ _LEAVES_CELL_OPEN = (
 )
 
 
-def read_files(path: str, work: Workspace, upload_id: int | None = None) -> DataFrame:
-    """The files at ``path`` as pieces: ``upload_id``, a sortable ``piece`` and its ``records``.
+def name_parts(file_name: str) -> tuple[str, str]:
+    """The ``upload_id`` and the ``part`` that a file's name stands for."""
+    upload_id, part = (
+        f"try_cast(regexp_extract({file_name}, {_FILE_NAME}, {n}) AS BIGINT)" for n in (1, 2)
+    )
+    return f"{upload_id} AS upload_id", f"coalesce({part}, 0) AS part"
+
+
+def read_files(
+    path: str | Sequence[str], work: Workspace, upload_id: int | None = None
+) -> DataFrame:
+    """Files and folders as pieces: ``upload_id``, a sortable ``piece`` and its ``records``.
 
-    With ``upload_id``, whatever lies at the path belongs to that upload, under any name. The
-    pieces are saved, so that each of what may be millions of small files is opened only once.
+    Paths are no patterns. With ``upload_id``, the one path is that upload's file under any name,
+    or a folder of its parts; see ``parts_of``. The pieces are saved, so that each of what may be
+    millions of small files is opened only once.
     """
     spark = work.spark
-    owner = _UPLOAD_ID if upload_id is None else f"{upload_id}L"
+    owner = name_parts("_metadata.file_name")
+    if upload_id is not None:
+        path, part = _readable_parts(path, work)
+        owner = f"{upload_id}L AS upload_id", f"{part} AS part"
+    # Two files that claim to be the same part still get different pieces.
+    owner = *owner, "xxhash64(_metadata.file_path) AS file"
     # The size filter prunes files before they are opened, so each is read one way only.
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     files = open_whole(spark.read, path)
-    pieces = whole_files(files.where(f"NOT {is_large}"), owner)
+    pieces = _whole_files(files.where(f"NOT {is_large}"), owner)
     if not files.where(is_large).isEmpty():
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-        pieces = pieces.unionByName(_cut_into_pieces(lines, owner, work))
+        lines = spark.read.text(_verbatim(path), lineSep="\n", recursiveFileLookup=True)
+        pieces = pieces.unionByName(_cut_into_pieces(lines.where(is_large), owner, work))
     with preferring(spark, SMALL_FILE_SETTINGS):
         return work.save(pieces, "pieces")
 
 
-def open_whole(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def parts_of(spark: SparkSession, path: str) -> dict[str, int]:
+    """The part number of each file of one upload, the first part first.
+
+    A folder must hold one file such as ``census.csv``, and otherwise only ``census.1.csv`` and so
+    on, apart from hidden files that don't end in .csv. Any other file is a first part too, which
+    makes the upload ambiguous.
+    """
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise FileNotFoundError(path)
+    if not files.is_folder(path):
+        return {path: 0}
+    names = [name for name in files.names(path) if name[0] not in "._" or name.endswith(".csv")]
+    stem, _, ending = min(names, key=len, default="").rpartition(".")
+    numbered = re.compile(rf"{re.escape(stem)}\.([0-9]+)\.{re.escape(ending)}")
+    found = {name: numbered.fullmatch(name) for name in sorted(names, key=len)}
+    return {f"{path}/{name}": int(match[1]) if match else 0 for name, match in found.items()}
+
+
+def _readable_parts(path: str, work: Workspace) -> tuple[list[str], str]:
+    """An upload's files, and SQL for their part. Those that Spark would skip are copied first."""
+    source, paths, cases = FileSystem(work.spark, path), [], []
+    for file, part in parts_of(work.spark, path).items():
+        name = file.rpartition("/")[2]
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*(?<!_)", name):
+            copy = work.folder("copy")
+            source.copy(file, FileSystem(work.spark, copy), copy)
+            file, name = copy, copy.rpartition("/")[2]
+        paths.append(file)
+        cases.append(f"{literal(name)}, {part}L")
+    return paths, f"map({', '.join(cases)})[_metadata.file_name]" if cases else "0L"
+
+
+def _verbatim(path: str | Sequence[str]) -> str | list[str]:
+    """Paths in which nothing is taken for a pattern."""
+    if isinstance(path, str):
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return list(map(_verbatim, path))
+
+
+def open_whole(reader: DataFrameReader | DataStreamReader, path: str | Sequence[str]) -> DataFrame:
     """One row for each non-empty file. This source opens a file far faster than the text source."""
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return reader.load(path, format="binaryFile", schema=schema, recursiveFileLookup=True)
+    return reader.load(_verbatim(path), "binaryFile", schema, recursiveFileLookup=True)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file, empty or not, as ``open_whole`` spells it. None is opened."""
+    jvm, files = spark._jvm, open_whole(spark.read, folder)
+    listed = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    uris = spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([a-z]+):///', '$1:/')"
+    return DataFrame(uris.toDF(), spark).selectExpr(f"{path} AS path")
 
 
-def whole_files(files: DataFrame, owner: str = _UPLOAD_ID) -> DataFrame:
-    """The pieces of files from ``open_whole``, in a batch or a stream."""
+def _whole_files(files: DataFrame, owner: Sequence[str]) -> DataFrame:
     text = f"if(part = 0, {cells.without_mark('raw')}, raw) AS text"
-    named = files.selectExpr(f"{owner} AS upload_id", f"{_PART} AS part", "string(content) AS raw")
-    return _as_pieces(named.selectExpr("upload_id", "array(part) AS piece", text))
+    named = files.selectExpr(*owner, "string(content) AS raw")
+    return _as_pieces(named.selectExpr("upload_id", "array(part, file) AS piece", text))
 
 
 def _as_pieces(texts: DataFrame) -> DataFrame:
@@ -76,13 +142,16 @@ def index_pieces(pieces: DataFrame, uploads: DataFrame) -> DataFrame:
     """The uploads, once for each of their pieces or once if they have none.
 
     Added are the file's ``header`` (null if it has no record) and ``data_rows``, and the piece's
-    ``records_before``. Exactly one row of every upload has ``is_first``.
+    ``records_before``. Exactly one row of every upload has ``is_first``. An upload
+    ``is_ambiguous`` if two of its files are the same part.
     """
     earlier = "PARTITION BY upload_id ORDER BY piece ROWS BETWEEN UNBOUNDED PRECEDING AND"
     whole = f"{earlier} UNBOUNDED FOLLOWING"
-    sizes = pieces.selectExpr(
+    before = "lag(piece) OVER (PARTITION BY upload_id ORDER BY piece) AS before"
+    sizes = pieces.selectExpr("*", before).selectExpr(
         "upload_id",
         "piece",
+        f"bool_or(piece[0] = before[0] AND piece[1] <> before[1]) OVER ({whole}) AS is_ambiguous",
         f"first(opening, true) OVER ({whole}) AS header",
         f"sum(record_count) OVER ({whole}) - 1 AS data_rows",
         f"sum(record_count) OVER ({earlier} 1 PRECEDING) AS records_before",
@@ -118,19 +187,18 @@ def data_rows(pieces: DataFrame, index: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _cut_into_pieces(source: DataFrame, owner: str, work: Workspace) -> DataFrame:
+def _cut_into_pieces(source: DataFrame, owner: Sequence[str], work: Workspace) -> DataFrame:
     """Regroup the lines of split files into pieces that start and end on a record.
 
     A task cannot know whether its split starts inside a quoted cell. So every run of lines is
     first traced for both cases; chaining the runs' end states then tells which case holds. The
     lines that continue a record from an earlier run are handed back to that run.
     """
-    file = ["upload_id", "part"]
+    file = ["upload_id", "part", "file"]
     opens = matches("value", _LEAVES_CELL_OPEN)
     stays_open = matches("concat('\"', value)", _LEAVES_CELL_OPEN)
     lines = source.selectExpr(
-        f"{owner} AS upload_id",
-        f"{_PART} AS part",
+        *owner,
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS line",
         "value",
@@ -160,7 +228,7 @@ def _cut_into_pieces(source: DataFrame, owner: str, work: Workspace) -> DataFram
         .where("starts_open")
         .selectExpr(*file, "run", "opened_in", "coalesce(closing_line, last_line) AS handed_back")
     )
-    home = "concat(array(part), if(line <= handed_back, opened_in, run)) AS piece"
+    home = "concat(array(part, file), if(line <= handed_back, opened_in, run)) AS piece"
     text = r"listagg(concat(value, '\n')) WITHIN GROUP (ORDER BY split_start, line) AS text"
     placed = lines.join(borders, [*file, "run"], "left")
     return _as_pieces(placed.groupBy("upload_id", F.expr(home)).agg(F.expr(text)))

@@ -7,7 +7,8 @@ class FileSystem:
     """The file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._package = spark._jvm.org.apache.hadoop.fs
+        self._path = self._package.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -17,6 +18,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder doesn't exist."""
         if not self.exists(folder):
@@ -29,6 +33,11 @@ class FileSystem:
     def rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 
+    def copy(self, source: str, other: "FileSystem", target: str) -> None:
+        """Copy a file to a new one, which may be on another file system."""
+        ends = self._fs, self._path(source), other._fs, self._path(target)
+        self._package.FileUtil.copy(*ends, False, False, self._fs.getConf())
+
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
