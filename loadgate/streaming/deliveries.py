@@ -16,6 +16,7 @@ from loadgate.sources.archive import restore_files
 from loadgate.sources.delimited import SMALL_FILE_SETTINGS
 from loadgate.sources.filesystem import FileSystem
 from loadgate.sources.workspace import Workspace
+from loadgate.streaming.inbox import ANY_AGE
 
 DELIVERIES = 3
 
@@ -35,7 +36,7 @@ class Deliveries:
         """Scatter a table's rows over the deliveries, and return the stream that gets them."""
         delivery = f"pmod(xxhash64({', '.join(key)}), {self._count}) AS delivery"
         table.selectExpr("*", delivery).write.partitionBy("delivery").parquet(self._outbox)
-        reader = self._work.spark.readStream.schema(table.schema)
+        reader = self._work.spark.readStream.schema(table.schema).options(**ANY_AGE)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def pack_files(self, uploads: DataFrame, lines: DataFrame) -> None:

@@ -1,15 +1,39 @@
-"""Import files as they arrive in a folder."""
+"""Import files as they arrive in a folder, losing none."""
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadgate.plans.importer import Importer
-from loadgate.sources.delimited import open_whole, whole_files
-from loadgate.sources.warehouse import Snapshot
+from loadgate.plans.importer import Importer, recorded_outcomes
+from loadgate.sources.delimited import list_files, name_parts, open_whole, read_files
+from loadgate.sources.tables import local_table
+from loadgate.sources.warehouse import Snapshot, Transaction
 from loadgate.sources.workspace import Workspace
 
+# The warehouse's tables of files that have been read, and of those that have not, with the reason.
+TAKEN_FILES = "inbox_taken_files"
+WAITING_FILES = "inbox_waiting_files"
+
+# By default, a file stream ignores a file that is a week older than the newest that it has seen.
+ANY_AGE = {"maxFileAge": "1000000d"}
+LOOK_EVERY = "30 seconds"
+
+_log = logging.getLogger(__name__)
+
+
+def waiting_files(tables: Snapshot) -> DataFrame:
+    """The ``path`` and ``upload_id`` of each file that has arrived but not been read, and why.
+
+    The ``reason`` is no_request or incomplete, which time may mend, or bad_name or too_late (its
+    upload was settled without it), which need a person.
+    """
+    if WAITING_FILES in tables:
+        return tables[WAITING_FILES]
+    return local_table(tables.spark, [], "path STRING, upload_id BIGINT, reason STRING")
+
 
 def import_stream(
     importer: Importer,
@@ -19,24 +43,68 @@ def import_stream(
 ) -> DataStreamWriter:
     """A stream writer that checks each new file under ``inbox``, and merges or rejects it.
 
-    Files are named as for ``read_files``. ``read_uploads`` is called in every step for the log of
-    requests, which must list an upload before its file arrives. A stream reads a file in one
-    task, so a huge upload should come in parts, in a folder that is moved to the inbox whole.
+    Files are named as for ``read_files``, and may be of any age and size. ``read_uploads`` is called
+    in every step for the log of requests. A file waits until its request is logged and its upload
+    is complete: until the first part is there and, if the log has a column ``parts``, that many
+    files. Waiting files are looked at in every step, also if nothing new has arrived.
 
-    All files that have arrived make one step, which imports them in upload order and commits
-    once; ``on_commit`` is then told, for instance to refresh a map. A step that is delivered
-    again finds its uploads settled and changes nothing.
+    A step imports all complete uploads in upload order and commits once; ``on_commit`` is then
+    told, for instance to refresh a map. A step that is delivered again changes nothing.
     """
     warehouse = importer.warehouse
     spark = warehouse.spark
 
-    def import_step(pieces: DataFrame, step: int) -> None:
+    def import_step(arrivals: DataFrame, step: int) -> None:
         with Workspace(spark) as work:
-            arrived = work.save(pieces, "arrived")
-            snapshot = importer.run(arrived, read_uploads().join(arrived, "upload_id", "semi"))
+            before, uploads = warehouse.snapshot(), read_uploads()
+            paths = work.save(arrivals.dropna(), "arrivals")
+            files = work.save(_sorted_out(spark, paths, inbox, uploads, before), "inbox")
+            due, waiting = files.where("reason IS NULL"), files.where("reason IS NOT NULL")
+            due_paths = [path for (path,) in due.select("path").collect()]
+            if not due_paths and waiting.subtract(waiting_files(before)).isEmpty():
+                return
+
+            def keep_books(transaction: Transaction) -> None:
+                transaction.append(TAKEN_FILES, due.select("path", "upload_id"))
+                if count := transaction.replace(WAITING_FILES, waiting).count():
+                    _log.warning("%d files have not been imported; see %s.", count, WAITING_FILES)
+
+            if due_paths:
+                complete = uploads.join(due, "upload_id", "semi")
+                snapshot = importer.run(read_files(due_paths, work), complete, also=keep_books)
+            else:
+                snapshot = warehouse.change(keep_books)
         if on_commit:
             on_commit(snapshot)
 
-    files = whole_files(open_whole(spark.readStream, inbox))
-    progress = f"{warehouse.root}/progress/inbox"
-    return files.writeStream.option("checkpointLocation", progress).foreachBatch(import_step)
+    new_files = open_whole(spark.readStream.options(**ANY_AGE), inbox).select("path")
+    heartbeat = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return (
+        new_files.union(heartbeat.selectExpr("string(NULL)"))
+        .writeStream.option("checkpointLocation", f"{warehouse.root}/progress/arrivals")
+        .trigger(processingTime=LOOK_EVERY)
+        .foreachBatch(import_step)
+    )
+
+
+def _sorted_out(
+    spark: SparkSession, arrivals: DataFrame, inbox: str, uploads: DataFrame, tables: Snapshot
+) -> DataFrame:
+    """All files that haven't been read, each with its ``reason`` to wait, or null if it is due."""
+    # A stream has no row for an empty file, whose sender is owed an answer all the same.
+    paths = arrivals.union(waiting_files(tables).select("path")).union(list_files(spark, inbox))
+    if TAKEN_FILES in tables:
+        paths = paths.join(tables[TAKEN_FILES], "path", "anti")
+    files = paths.distinct().selectExpr("path", *name_parts("substring_index(path, '/', -1)"))
+
+    promised = "coalesce(parts, 1)" if "parts" in uploads.columns else "1"
+    requests = uploads.selectExpr("upload_id", f"{promised} AS promised")
+    settled = recorded_outcomes(tables).selectExpr("upload_id", "true AS is_settled")
+    whole = "OVER (PARTITION BY upload_id)"
+    reason = f"""CASE
+        WHEN upload_id IS NULL THEN 'bad_name'
+        WHEN is_settled THEN 'too_late'
+        WHEN promised IS NULL THEN 'no_request'
+        WHEN min(part) {whole} > 0 OR count(*) {whole} < promised THEN 'incomplete' END"""
+    known = files.join(requests, "upload_id", "left").join(settled, "upload_id", "left")
+    return known.select("path", "upload_id", F.expr(reason).alias("reason"))

@@ -4,6 +4,7 @@ Files, logins and trees are made up.
 """
 
 import json
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -13,13 +14,18 @@ import pytest
 from loadgate.__main__ import main
 from loadgate.config import CRITERIA_TYPES, Configuration, Destination, Layer
 from loadgate.jobs import imports
+from loadgate.operators import overwrites
 from loadgate.operators.overwrites import CROWD_ROWS
 from loadgate.operators.rules import RuleBook
+from loadgate.plans import importer as importing
 from loadgate.plans.importer import Importer, recorded_outcomes
 from loadgate.plans.queue import REFUSED_ROWS
+from loadgate.sources import delimited
 from loadgate.sources.delimited import read_files
 from loadgate.sources.tables import local_table
 from loadgate.sources.warehouse import Warehouse, WriteConflict
+from loadgate.streaming.deliveries import catch_up
+from loadgate.streaming.inbox import import_stream, waiting_files
 from tests.awkward import TREE_FIELDS, TREE_KEY, configuration, write_tables
 from tests.helpers import rows_of
 from tests.model.compare import verify
@@ -129,6 +135,63 @@ def test_loser_of_a_race_is_judged_against_the_winner(importer, queue):
     assert rows_of(tables["posts"], "`post id`", "upload_id") == [(40, "old"), (41, "fast")]
 
 
+def test_racing_overwrites_end_in_a_serial_order_without_staging_twice(importer, queue, monkeypatch):
+    slow = queue({1: ("upsert", "7,old,1,2 8,slow,0,0")})
+    fast = queue({2: ("upsert", "7,fast,1,2 8,fast,0,0 9,fast,0,0")})
+    stagings, attempts, screen = [], [], importing.screen_files
+    monkeypatch.setattr(importing, "screen_files", lambda *a: stagings.append(a) or screen(*a))
+
+    def overtake(transaction):
+        attempts.append(transaction.version)
+        if len(attempts) == 1:
+            importer.run(*fast)
+
+    tables = importer.run(*slow, also=overtake)
+    assert (len(attempts), len(stagings)) == (2, 2)
+    assert rows_of(recorded_outcomes(tables), "upload_id", "inserted", "updated") == [
+        (1, 0, 2),
+        (2, 2, 1),
+    ]
+    assert rows_of(tables["posts"], "position", "upload_id") == [(7, "old"), (8, "slow"), (9, "fast")]
+
+
+def test_stream_loses_no_file(spark, importer, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 200)
+    inbox, requests = tmp_path / "in box [a+b]", {1: None, 3: 2, 4: None, 5: None, 6: None}
+    inbox.mkdir()
+
+    def read_uploads():
+        scope = "ana", None, "posts", "town", "insert", "a.csv", None, "import"
+        rows = [(n, datetime(2025, 1, n), *scope, parts) for n, parts in requests.items()]
+        return local_table(spark, rows, f"{UPLOADS}, parts INT")
+
+    def step(files):
+        for name, text in files.items():
+            (inbox / name).write_text(text)
+            if name == "4.csv":
+                os.utime(inbox / name, (0, 0))
+        catch_up(import_stream(importer, read_uploads, str(inbox)))
+        return rows_of(waiting_files(importer.warehouse.snapshot()), "upload_id", "reason")
+
+    def rows(first, count):
+        return "".join(f"{first + n},a,0,0\n" for n in range(count))
+
+    first = {f"{n}.csv": HEADER + rows(100 * n, 2) for n in (1, 2, 3)}
+    assert step(first) == [(2, "no_request"), (3, "incomplete")]
+    later = {"3.1.csv": rows(310, 3), "4.csv": HEADER + rows(400, 1), "1.1.csv": rows(110, 1)}
+    later |= {"5.csv": HEADER + rows(500, 60), "6.csv": "", "notes.txt": "x"}
+    assert step(later) == [(None, "bad_name"), (1, "too_late"), (2, "no_request")]
+    requests[2] = None
+    assert step({}) == [(None, "bad_name"), (1, "too_late")]
+
+    tables = importer.warehouse.snapshot()
+    imported = [(n, "imported", count) for n, count in enumerate([2, 2, 5, 1, 60], start=1)]
+    outcomes = rows_of(recorded_outcomes(tables), "upload_id", "status", "inserted")
+    assert outcomes == [*imported, (6, "no_header", 0)]
+    step({})
+    assert importer.warehouse.snapshot().version == tables.version
+
+
 def test_key_is_checked_again_after_a_foreign_write(spark, importer, queue):
     assert list(importer.run(*queue({1: ("upsert", "8,a,0,0")})).notes("posts").values()) == [True]
     change = importer.warehouse.begin()
@@ -138,7 +201,13 @@ def test_key_is_checked_again_after_a_foreign_write(spark, importer, queue):
     assert rows_of(recorded_outcomes(tables), "status") == [("bad_target",), ("imported",)]
 
 
-def test_many_updates_of_an_id_that_many_rows_share(spark, tmp_path):
+def test_many_updates_of_an_id_that_many_rows_share(spark, tmp_path, monkeypatch):
+    pairs, finish = [], overwrites.Overwrites._finish
+    monkeypatch.setattr(
+        overwrites.Overwrites,
+        "_finish",
+        lambda self, met, *rest: pairs.append(met.count()) or finish(self, met, *rest),
+    )
     chance = random.Random(1)
     tables = configuration() | {"field_rules": [], "uploads": [], "upload_lines": []}
     tables["trees"] = [
@@ -158,6 +227,10 @@ def test_many_updates_of_an_id_that_many_rows_share(spark, tmp_path):
             "",
         ]
         lines = [",".join([*TREE_FIELDS, "longitude", "latitude"]), ",".join(cells)]
+        if number % 10 == 5:
+            upload = (*upload[:5], "county", "census", *upload[7:])
+            added = (f"{n},TBD,,a,{chance.choice('12')}," for n in range(50))
+            lines = [",".join(["id_csv", *TREE_FIELDS, "wkt"]), *added]
         tables["uploads"].append(upload)
         tables["upload_lines"] += [(number, *line) for line in enumerate(lines)]
     write_tables(tmp_path, tables)
@@ -167,10 +240,12 @@ def test_many_updates_of_an_id_that_many_rows_share(spark, tmp_path):
         imports.import_files_update,
     ):
         verify(job.__name__, Model(tmp_path), job(spark, str(tmp_path)).collect())
+    assert max(pairs) < 4 * (3 * CROWD_ROWS + 6 * 50)
 
 
 def test_command_line(spark, tmp_path, capsys):
     rules = [("not_null", "genus IS NOT NULL"), ("format", "is_type(height, 'real')")]
+    rules += [("valid", "trunks > 1"), ("valid", "int(height) > 0")]
     write_tables(
         tmp_path,
         {
@@ -198,23 +273,75 @@ def test_command_line(spark, tmp_path, capsys):
     before = set(shared.iterdir())
 
     def call(name, rows, action, header=TREE_FIELDS):
-        file, report = tmp_path / f"{name}.csv", tmp_path / name
-        file.write_text("\n".join([";".join(header), *rows]))
-        options = f"--table trees --scope a/b --login ana --separator semicolon --action {action}"
-        folders = f"--register {tmp_path} --warehouse {tmp_path}/warehouse --report {report}"
-        code = main([str(file), *options.split(), *folders.split()])
-        (line,) = [line for part in report.glob("*.json") for line in part.read_text().splitlines()]
-        assert json.loads(capsys.readouterr().out).items() <= json.loads(line).items()
-        return code, json.loads(line)
-
-    code, answer = call("dirty", ["T2;;;tall", "T10;Ash;;2 m"], "whatever")
+        if rows:
+            (tmp_path / name).write_text("\n".join([";".join(header), *rows]))
+        options = f"--table trees --scope a/b --separator semicolon --action {action}"
+        return run_command(tmp_path, name, options, capsys)
+
+    code, answer, offenders = call("dirty.csv", ["T2;;;tall", "T10;Ash;;2 m"], "whatever")
     assert (code, answer["action"], answer["status"]) == (1, "check", "violations")
-    found = {kind: [rule["ids_text"] for rule in answer[kind]] for kind in CRITERIA_TYPES}
-    assert found == {"not_null": ["T2"], "format": ["T10, T2"], "valid": []}
-    code, answer = call("narrow", ["T2;Elm"], "import", header=TREE_FIELDS[:2])
+    found = {kind: [rule["rule_condition"] for rule in answer[kind]] for kind in CRITERIA_TYPES}
+    assert found == {"not_null": [rules[0][1]], "format": [rules[1][1]], "valid": []}
+    assert offenders == [(0, "T2"), (1, "T10"), (1, "T2")]
+    assert [rule["outcome"] for rule in answer["skipped"]] == ["invalid", "raises"]
+    _, answer, _ = call("narrow.csv", ["T2;Elm"], "import", header=TREE_FIELDS[:2])
     assert (answer["status"], answer["missing_columns"]) == ("missing_fields", "height, leaf_type")
-    code, answer = call("good", ["T2;Elm;;3", "T10;Ash;;2"], "import")
-    assert (code, answer["status"], answer["nb"]) == (0, "imported", 2)
-    code, answer = call("again", ["T2;Elm;;3", "T3;Ash;;2"], "import")
-    assert (code, answer["status"], answer["refused_ids"]) == (1, "duplicates", "T2")
+    code, answer, _ = call("_a.csv", ["T2;Elm;;3", "T10;Ash;;2"], "import")
+    assert (code, answer["status"], answer["nb"], len(answer["skipped"])) == (0, "imported", 2, 1)
+    code, answer, offenders = call("a[1].csv", ["T2;Elm;;3", "T3;Ash;;2"], "import")
+    assert (code, answer["status"], offenders) == (1, "duplicates", [("duplicates", "T2")])
+
+    (tmp_path / "parts").mkdir()
+    parts = {"": ";".join(TREE_FIELDS) + "\nT6;Elm;;1", ".2": "T5;Elm;;1", ".10": "T4;Elm;;1"}
+    for number, text in parts.items():
+        (tmp_path / f"parts/census.2025{number}.csv").write_text(text)
+    assert call("parts", None, "import")[1]["nb"] == 3
+    trees = rows_of(Warehouse(spark, f"{tmp_path}/warehouse").read("trees"), "tree_id", "tree_code")
+    assert [tree_code for _, tree_code in trees] == ["T2", "T10", "T6", "T5", "T4"]
+    (tmp_path / "parts/other census.csv").write_text(parts[""])
+    assert call("parts", None, "import")[1]["status"] == "ambiguous_parts"
     assert set(shared.iterdir()) == before
+
+
+def run_command(folder, name, options, capsys):
+    """The exit code, the JSON outcome, and the rule or problem and the id of each offending row."""
+
+    def read(place):
+        texts = (part.read_text() for part in place.glob("*.json"))
+        return [json.loads(line) for text in texts for line in text.splitlines()]
+
+    report = folder / f"report-{len(list(folder.iterdir()))}"
+    folders = f"--register {folder} --warehouse {folder}/warehouse --report {report}"
+    code = main([str(folder / name), "--login", "ana", *options.split(), *folders.split()])
+    (answer,) = read(report)
+    assert json.loads(capsys.readouterr().out).items() <= answer.items()
+    rows = read(report / "rows")
+    return code, answer, sorted((row.get("problem") or row["rule_id"], row["row_id"]) for row in rows)
+
+
+def test_command_line_imports_into_any_table_of_a_catalog(spark, tmp_path, capsys):
+    scope, fields = ("demo", "posts", "a", "b"), ["label", "zone", "metres"]
+    fits_zone = "o.zone <> t.zone OR double(metres) <= t.highest", "demo.zones"
+    configured = {
+        "destinations": [(1, *scope, "upsert", fields, "lonlat", "label", ["label"])],
+        "field_rules": [(1, *scope, "valid", "fits", "Too high", None, *fits_zone)],
+    }
+    write_tables(tmp_path, configured)
+    columns = "id INT, label STRING, zone STRING, metres DOUBLE, spot STRING"
+    for name in ("posts", "demo.posts"):
+        local_table(spark, [(4, "old", "a", 1.0, None)], columns).write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
+    local_table(spark, [("a", 3)], "zone STRING, highest INT").write.parquet(f"{tmp_path}/limits")
+    posts = {"name": "posts", "primary_key": "id", "geometry_kind": "POINT", "geometry_column": "spot"}
+    zones = {"schema": "demo", "name": "zones", "path": "limits"}
+    catalog = {"layers": [posts, posts | {"schema": "demo"}], "lookups": [zones]}
+    (tmp_path / "catalog.json").write_text(json.dumps(catalog))
+
+    options = f"--table demo.posts --scope a/b --action import --catalog {tmp_path}/catalog.json"
+    for metres, status in (("3.5", "violations"), ("2.50", "imported")):
+        (tmp_path / "new.csv").write_text(f"label,zone,metres,longitude,latitude\nP,a,{metres},1,2")
+        assert run_command(tmp_path, "new.csv", options, capsys)[1]["status"] == status
+    tables = Warehouse(spark, f"{tmp_path}/warehouse").snapshot()
+    assert rows_of(tables["demo.posts"], "id", "metres", "spot")[1:] == [(5, 2.5, "POINT(1.0 2.0)")]
+    assert tables["posts"].count() == 1
