@@ -30,9 +30,11 @@ def stream_import_files(spark: SparkSession, folder: str, output: str | None = N
 def stream_rule_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate inspections as they stream in, keeping failure counts per upload and rule."""
     register = Register(spark, folder)
-    counts = monitors.RuleCounts(register.warehouse(output), register.config, register.book)
     inspections = register.tables["staged_inspections"]
-    _feed(inspections, ROW_KEY, lambda rows: counts.writer(rows, register.uploads))
+    with Workspace(spark) as work:
+        book = register.book.keeping_lists(work)
+        counts = monitors.RuleCounts(register.warehouse(output), register.config, book)
+        _feed(inspections, ROW_KEY, lambda rows: counts.writer(rows, register.uploads))
     return counts.read()
 
 

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadgate.config import Configuration
 from loadgate.operators.reports import rule_texts
 from loadgate.operators.routing import SOURCE_ORDER, UPLOAD_ORDER
-from loadgate.operators.rules import RuleBook
+from loadgate.operators.rules import Findings, RuleBook
 from loadgate.operators.staging import ROW_KEY, clean_cells, stage_table
 from loadgate.session import prefer
-from loadgate.sources.warehouse import Warehouse
+from loadgate.sources.warehouse import Transaction, Warehouse
 from loadgate.sources.workspace import Workspace
 from loadgate.streaming.running import RunningTable
 
@@ -30,7 +30,14 @@ _STATE_ON_DISK = {
 
 
 class RuleCounts:
-    """The number of failing rows, and the first of them, per upload and rule."""
+    """The number of failing rows, and the first of them, per upload and rule.
+
+    A rule that raises in any step is broken for that whole upload. It then moves from the counts
+    to the table ``rule_skips``. Pass a book that is ``keeping_lists``, so that the tables behind
+    its ``IN`` lookups are read once and not in every step.
+    """
+
+    _COUNTS, _SKIPS, _KEY = "rule_counts", "rule_skips", ["upload_id", "rule_id"]
 
     def __init__(self, warehouse: Warehouse, config: Configuration, book: RuleBook):
         self._spark = warehouse.spark
@@ -38,10 +45,10 @@ class RuleCounts:
         self._book = book
         self._table = RunningTable(
             warehouse,
-            "rule_counts",
-            "upload_id BIGINT, rule_id BIGINT, nb_rows BIGINT, row_no BIGINT, raised BOOLEAN",
-            key=["upload_id", "rule_id"],
-            fold=["sum(nb_rows) AS nb_rows", "min(row_no) AS row_no", "max(raised) AS raised"],
+            self._COUNTS,
+            "upload_id BIGINT, rule_id BIGINT, nb_rows BIGINT, first_row_no BIGINT",
+            key=self._KEY,
+            fold=["sum(nb_rows) AS nb_rows", "min(first_row_no) AS first_row_no"],
         )
 
     def writer(self, rows: DataFrame, uploads: DataFrame) -> DataStreamWriter:
@@ -52,22 +59,29 @@ class RuleCounts:
                 _, staged = stage_table(work.save(step_rows, "step"), uploads, self._config, work)
                 checks = self._book.checks(self._config, staged.destinations)
                 found = self._book.evaluate(staged.rows, checks, work)
-                failed = found.failures.selectExpr(
-                    "upload_id", "rule_id", "1L AS nb_rows", "row_no", "false AS raised"
-                )
-                raised = found.skipped.selectExpr("upload_id", "rule_id", "0L", "NULL", "true")
-                self._table.add(self._table.fold(failed.union(raised)), step)
+                self._table.once(step, lambda transaction: self._take_in(transaction, found))
 
         return self._table.writer(rows, count_step)
 
+    def _take_in(self, transaction: Transaction, found: Findings) -> None:
+        if found.any_skipped:
+            known = transaction.get(self._SKIPS, found.skipped.limit(0))
+            skips = transaction.append(self._SKIPS, found.skipped.subtract(known))
+            if self._COUNTS in transaction:
+                transaction.rewrite(
+                    self._COUNTS,
+                    lambda counts: counts.join(skips, self._KEY, "semi"),
+                    lambda counts: counts.join(skips, self._KEY, "anti"),
+                )
+        failed = found.failures.selectExpr(*self._KEY, "1L AS nb_rows", "row_no AS first_row_no")
+        news = self._table.fold(failed)
+        if self._SKIPS in transaction:
+            news = news.join(transaction[self._SKIPS], self._KEY, "anti")
+        self._table.merge(transaction, news)
+
     def read(self) -> DataFrame:
-        """A rule that raised in any step is broken for that whole upload, and so is left out."""
-        return (
-            self._table.read()
-            .where("NOT raised")
-            .join(rule_texts(self._spark, self._config.rules), "rule_id")
-            .selectExpr("upload_id", "rule_id", "rule_code", "nb_rows", "row_no AS first_row_no")
-        )
+        named = self._table.read().join(rule_texts(self._spark, self._config.rules), "rule_id")
+        return named.select(*self._KEY, "rule_code", "nb_rows", "first_row_no")
 
 
 class RepeatedIds:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadgate.operators.joins import look_up
 from loadgate.sources.tables import local_table
-from loadgate.sources.warehouse import Warehouse
-
-# After this many steps, their partial results are folded into one.
-COMPACT_EVERY = 32
+from loadgate.sources.warehouse import Transaction, Warehouse
+from loadgate.sources.workspace import Workspace
 
 
 class RunningTable:
-    """A table with one row per ``key``, stored as partial results that ``fold`` combines.
+    """A warehouse table that has one row per ``key`` after every step.
 
-    A step appends only its own partial results, so its cost doesn't grow with the table. The
-    step's number is committed with them, which makes a step that is delivered again harmless.
+    ``fold`` combines a step's rows with the stored ones, of which only the files that hold one of
+    the step's keys are rewritten. The step's number is committed with them, which makes a step
+    that is delivered again harmless.
     """
 
     def __init__(
@@ -34,23 +34,37 @@ class RunningTable:
         snapshot = self._warehouse.snapshot()
         if self._name not in snapshot:
             return local_table(self._warehouse.spark, [], self._schema)
-        return self.fold(snapshot[self._name])
+        return snapshot[self._name]
 
     def fold(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy(*self._key).agg(*map(F.expr, self._fold))
 
-    def add(self, partials: DataFrame, step: int) -> None:
-        """Take in one step's partial results, unless that step is already in."""
-        transaction = self._warehouse.begin()
-        if step <= transaction.marks.get(self._name, -1):
-            # The step must still run, or a stateful stream would not save its state for it.
-            partials.write.format("noop").mode("append").save()
+    def merge(self, transaction: Transaction, news: DataFrame) -> None:
+        """Fold rows into the table. They are read twice, so they should be cheap to compute."""
+        if self._name not in transaction:
+            transaction.replace(self._name, self.fold(news))
             return
-        transaction.append(self._name, partials)
-        if len(transaction.paths(self._name)) > COMPACT_EVERY:
-            transaction.replace(self._name, self.fold(transaction[self._name]))
-        transaction.marks[self._name] = step
-        transaction.commit()
+        transaction.rewrite(
+            self._name,
+            lambda stored: look_up(stored, news.select(*self._key), self._key, "semi"),
+            lambda stored: self.fold(stored.unionByName(news)),
+        )
+
+    def once(self, step: int, apply: Callable[[Transaction], None]) -> None:
+        """Commit a step's changes, unless that step is already in."""
+
+        def apply_if_new(transaction: Transaction) -> None:
+            if step > transaction.marks.get(self._name, -1):
+                apply(transaction)
+                transaction.marks[self._name] = step
+
+        self._warehouse.change(apply_if_new)
+
+    def add(self, partials: DataFrame, step: int) -> None:
+        """Take in one step's rows. They are computed even in a replay, which saves its state."""
+        with Workspace(self._warehouse.spark) as work:
+            news = work.save(partials, "step")
+            self.once(step, lambda transaction: self.merge(transaction, news))
 
     def writer(
         self, stream: DataFrame, on_step: Callable[[DataFrame, int], None] | None = None

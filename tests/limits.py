@@ -9,5 +9,4 @@ TINY_LIMITS = {
     "loadgate.sources.archive.PART_LINES": 4,
     "loadgate.sources.delimited.PIECE_LINES": 2,
     "loadgate.sources.delimited.WHOLE_FILE_BYTES": 150,
-    "loadgate.streaming.running.COMPACT_EVERY": 1,
 }

@@ -57,6 +57,7 @@ def test_late_upload_overwrites_nothing(warehouse, uploads, deliver):
     latest = monitors.LatestValues(warehouse, ["code"], ["height"])
     for rows in ([(1, 1, "a", None)], [(2, 9, "a", "3"), (3, 1, "a", "unlisted")]):
         deliver(lambda stream: latest.writer(stream, uploads), rows)
+        assert warehouse.read("latest_values").count() == 1
     assert rows_of(latest.read(), "height", "upload_id", "rows_seen") == [(None, 1, 2)]
 
 
@@ -69,6 +70,8 @@ def test_rule_that_raises_later_takes_back_its_counts(spark, warehouse, uploads,
     assert rows_of(counts.read(), "upload_id", "nb_rows", "first_row_no") == [(1, 1, 4), (2, 1, 4)]
     deliver(lambda stream: counts.writer(stream, uploads), [(1, 3, "b", "11"), (2, 3, "b", "tall")])
     assert rows_of(counts.read(), "upload_id", "nb_rows", "first_row_no") == [(1, 2, 3)]
+    deliver(lambda stream: counts.writer(stream, uploads), [(1, 9, "c", "12"), (2, 9, "c", "12")])
+    assert rows_of(warehouse.read("rule_counts")) == [(1, 1, 3, 3)]
 
 
 def test_late_request_joins_two_sessions(warehouse, deliver):
