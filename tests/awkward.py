@@ -36,6 +36,9 @@ COLUMNS = {
     "unique_id_field duplicate_check_fields:list",
     "field_rules": f"rule_id:long {SCOPE} criteria_type rule_code rule_label rule_description "
     "rule_condition join_table",
+    "trial_rules": f"rule_id:long {SCOPE} criteria_type rule_code rule_label rule_description "
+    "rule_condition join_table quoted_names:bool",
+    "nation": "n_name",
     "genera": "genus leaf_type max_height:double",
     "trees": "tree_id:long geom:point height leaf_type genus tree_code planted_year:int "
     "import_metadata",
@@ -126,6 +129,16 @@ TANGLED_RULES = [
     ("trees town renaming", "valid", "CAST(o.genus AS DOUBLE) < t.max_height", "genera"),
     ("trees town recount", "valid", f"NOT EXISTS ({_LIMIT})", None),
 ]
+# Rules on trial: table, condition, join table, and whether double quotes enclose names.
+TRIAL_RULES = [
+    ("trees", '"genus" IS NOT NULL', None, True),
+    ("trees", 'genus <> "Ash"', None, None),
+    ("trees", "CAST(height AS INT) < 12", None, False),
+    ("trees", "o.tree_code <> t.tree_code OR o.height = t.height", "public.trees", False),
+    ("trees", "o.tree_code <> t.tree_code", "archive.trees", False),
+    ("trees", "o.height IN (SELECT height FROM public.trees s WHERE s.genus = o.genus)", None, None),
+    ("footways", "upper(trim(lit)) NOT IN (SELECT n_name FROM atlas.nation)", None, False),
+]
 
 SQUARE = "MULTIPOLYGON(((0 0,4 0,4 4,0 4,0 0),(1 1,3 1,3 3,1 3,1 1)),((3 3,9 3,9 9,3 3)))"
 AREAS = [SQUARE, SQUARE.lower().replace("4 4", "4.0  4"), "MULTIPOLYGON(((1 2,2 2,2 3,1 2)))"]
@@ -150,16 +163,22 @@ def write_tables(folder, tables):
 
 
 def configuration(tangled=False):
-    """The two configuration tables."""
+    """The configuration tables."""
     destinations = DESTINATIONS + TANGLED_DESTINATIONS * tangled
     rules = []
     for number, (scope, criteria_type, *test) in enumerate(RULES + TANGLED_RULES * tangled):
         names = [None if name == "*" else name for name in scope.split()]
         texts = f"code_{number % 11}", "label" * (number % 5), [None, "", "Why"][number % 3]
         rules.append((100 - 3 * number, "public", *names, criteria_type, *texts, *test))
+    trials = [
+        (100 - 3 * number, "public", table, None, None, "valid", "trial", "label", None, *test)
+        for number, (table, *test) in enumerate(TRIAL_RULES)
+    ]
     return {
         "destinations": [(i, "public", *d[0].split(), *d[1:]) for i, d in enumerate(destinations)],
         "field_rules": rules,
+        "trial_rules": trials,
+        "nation": [("NEVER",)],
     }
 
 

@@ -317,6 +317,31 @@ def skipped_rules(model):
                     yield upload["upload_id"], rule["rule_id"], rule["rule_code"], broken.args[0]
 
 
+def file_rule_outcomes(model):
+    texts = "rule_id rule_code rule_label rule_description rule_condition"
+    tables = {table: model.read(table) for table in ("field_rules", "trial_rules")}
+    for file in model.files:
+        status, rows, _ = model.check(file)
+        destination = model.destination(file)
+        for table, rules in tables.items() if status in ("ok", "violations") else ():
+            for rule in model.rules_of(destination, rules):
+                try:
+                    pairs = model.false_pairs(rule, rows, destination["kept"], model.stored)
+                    outcome, count = "failed" if pairs else "passed", len(failing(pairs))
+                except BrokenRule as broken:
+                    outcome, count = broken.args[0], None
+                yield file["upload_id"], table, *pick(rule, texts), outcome, count
+
+
+def import_change_log(model):
+    def values_of(row):
+        return *pick(row, "height leaf_type"), *(row.get("geom") or (None, None))
+
+    for old, new in model.load_in_order("trees")[0]["trees"].log:
+        changes = (value for pair in zip(values_of(old), values_of(new)) for value in pair)
+        yield *pick(new, f"{LAST_WRITE} stored_id tree_code genus"), *changes
+
+
 def _failures_of_type(model, table, criteria_type):
     for _, destination, _, rule, pairs in model.findings(table):
         if rule["criteria_type"] == criteria_type:

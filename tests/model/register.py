@@ -58,6 +58,8 @@ class Target:
         self.columns = table.column_names
         self.rows = table.to_pylist()
         self._indexes = {}
+        self.types = INSPECTION_TYPES if name == "inspections" else {}
+        self.log = []
         for row in self.rows:
             row["stored_id"] = row[PRIMARY_KEYS[name]]
             if name == "trees":
@@ -77,11 +79,14 @@ class Target:
 
     def add(self, sent, upload_id):
         self.rows.append({**sent, "upload_id": upload_id, "import_action": "I"})
+        self.log.append(({}, dict(self.rows[-1])))
 
     def overwrite(self, row, sent, upload_id):
         changed = {name for name in sent if not same(row.get(name), sent[name])}
         self._indexes = {k: v for k, v in self._indexes.items() if changed.isdisjoint(k[0])}
+        old = dict(row)
         row.update(sent, upload_id=upload_id, import_action="U")
+        self.log.append((old, dict(row)))
 
 
 def loosely(key):
@@ -156,11 +161,11 @@ class Model:
                 return item
         return None
 
-    def rules_of(self, destination):
+    def rules_of(self, destination, rules=None):
         return [
             rule
             for criteria_type in CRITERIA
-            for rule in self.rules
+            for rule in (self.rules if rules is None else rules)
             if rule["criteria_type"] == criteria_type
             and all(rule[name] in (None, destination[name]) for name in SCOPE)
         ]
@@ -172,17 +177,27 @@ class Model:
         cells.pop("", None)
         self._sql.register("sent_rows", pa.table({"__place": range(len(rows)), **cells}))
         self._sql.register("genera", self.genera)
+        if "nation" in text:
+            self._sql.register("atlas_nation", self.table("nation"))
         for name, target in targets.items():
             if name in text:
                 wanted = [column for column in target.columns if column in text] or ["stored_id"]
                 table = {column: [row.get(column) for row in target.rows] for column in wanted}
                 typed = {k: pa.array(v, None if any(v) else pa.string()) for k, v in table.items()}
                 self._sql.register(name, pa.table(typed))
-        # DuckDB rounds 6.5 to an integer where Spark raises an error.
-        strict = r"CAST(regexp_replace(\1, '[.e]', '!') AS INT)"
+        # DuckDB takes 6.5, 0x1F and 1_000 for integers where Spark raises an error.
+        strict = r"CAST(regexp_replace(\1, '[.eEx_]', '!') AS INT)"
         condition = re.sub(r"CAST\(([\w.]+) AS INT\)", strict, rule["rule_condition"])
+        # It also divides by zero, and takes a number for a predicate.
+        divisor = r"/ CAST(if(\1 = 0, '!', \1::TEXT) AS INT)"
+        condition = re.sub(r"/ (CAST\(.* AS INT\))", divisor, condition)
+        if re.fullmatch(r"length\(\w+\)", condition):
+            raise BrokenRule("invalid")
+        if not rule.get("quoted_names"):
+            condition = re.sub(r"('[^']*')|\"(\w*)\"", lambda m: m[1] or f"'{m[2]}'", condition)
         partner, join = ("t", f", {rule['join_table']} t") if rule["join_table"] else ("NULL", "")
         query = f"SELECT __place, {partner} FROM sent_rows o {join} WHERE NOT ({condition})"
+        query = re.sub(r'"?public"?\.', "", query).replace("atlas.", "atlas_")
         try:
             return [(rows[place], other) for place, other in self._sql.execute(query).fetchall()]
         except duckdb.ConversionException:
@@ -265,7 +280,7 @@ class Model:
         if max(map(len, target.index(key).values()), default=0) > 1:
             return "bad_target", 0, 0
 
-        types = INSPECTION_TYPES if target.name == "inspections" else {}
+        types = target.types
         typed = [{k: parse(row.get(k), types.get(k, str)) for k in fields + match} for row in rows]
         keys = [pick(row, match) for row in typed]
         if mode == "insert" and any(loosely(k) in target.index(key, loose=True) for k in keys):
@@ -295,11 +310,12 @@ class Model:
                 target.add(new, file["upload_id"])
         return "imported", len(additions), len(overwrites)
 
-    def load_in_order(self, table=None, *scopes):
+    def load_in_order(self, table=None, *scopes, targets=None):
         """Import files one after another. Returns the targets, and the outcomes by upload id."""
-        targets, outcomes = self.fresh_targets(), {}
+        targets, outcomes = targets or self.fresh_targets(), {}
         for file in self.files:
-            wanted = [("public", table, *scope.split("/")) for scope in scopes]
+            own = [pick(file, "repository project")]
+            wanted = [("public", table, *s) for s in [scope.split("/") for scope in scopes] or own]
             if table is None or pick(file, SCOPE) in wanted:
                 outcome = self.load(file, targets)
                 size = len(targets[file["table_name"]].rows) if outcome[0] == "imported" else None
