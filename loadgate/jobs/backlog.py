@@ -18,14 +18,16 @@ FREQUENT_SHARE = 0.015
 def overlapping_upload_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of uploads that touch the same trees; each group can be imported on its own."""
     rows = Register(spark, folder).clean("staged_trees")
-    return backlog.overlap_groups(rows, TREE_KEY, Workspace(spark))
+    with Workspace(spark) as work:
+        return work.keep(backlog.overlap_groups(rows, TREE_KEY, work))
 
 
 def import_waves(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest waves of uploads such that every tree still sees its uploads in order."""
     register = Register(spark, folder)
     rows = register.clean("staged_trees")
-    return backlog.schedule_waves(rows, register.uploads, "tree_code", Workspace(spark))
+    with Workspace(spark) as work:
+        return work.keep(backlog.schedule_waves(rows, register.uploads, "tree_code", work))
 
 
 def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:

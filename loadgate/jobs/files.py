@@ -12,9 +12,10 @@ from loadgate.sources.workspace import Workspace, write_table
 def read_delimited_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of every file as an array of text cells, numbered in file order."""
     register = Register(spark, folder)
-    pieces, uploads = register.open_files(register.file_uploads(), Workspace(spark))
-    rows = data_rows(pieces, index_pieces(pieces, uploads))
-    return rows.selectExpr(*ROW_KEY, "size(cells) AS cell_count", "cells")
+    with Workspace(spark) as work:
+        pieces, uploads = register.open_files(register.file_uploads(), work)
+        rows = data_rows(pieces, index_pieces(pieces, uploads))
+        return work.keep(rows.selectExpr(*ROW_KEY, "size(cells) AS cell_count", "cells"))
 
 
 def header_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,8 @@ def header_audit(spark: SparkSession, folder: str) -> DataFrame:
 def row_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Files without data, or with rows narrower or wider than their header."""
     register = Register(spark, folder)
-    return structure.audit_row_shapes(register.uploads, register.lines, Workspace(spark))
+    with Workspace(spark) as work:
+        return work.keep(structure.audit_row_shapes(register.uploads, register.lines, work))
 
 
 def detect_separator(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +40,8 @@ def detect_separator(spark: SparkSession, folder: str) -> DataFrame:
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that were sent again unchanged, and so need not be checked twice."""
     register = Register(spark, folder)
-    return structure.find_resent_files(register.uploads, register.lines, Workspace(spark))
+    with Workspace(spark) as work:
+        return work.keep(structure.find_resent_files(register.uploads, register.lines, work))
 
 
 def stage_tree_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -60,8 +63,9 @@ def normalize_cells(spark: SparkSession, folder: str) -> DataFrame:
 def project_import_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded trees as rules and loads see them: only the cells that their destination keeps."""
     register = Register(spark, folder)
-    _, staged = register.stage("staged_trees", register.routes, Workspace(spark))
-    return _tree_cells(staged, "destination_id", "row_id")
+    with Workspace(spark) as work:
+        _, staged = register.stage("staged_trees", register.routes, work)
+        return work.keep(_tree_cells(staged, "destination_id", "row_id"))
 
 
 def _tree_cells(staged: Staged, *leading: str) -> DataFrame:

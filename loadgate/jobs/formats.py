@@ -7,6 +7,7 @@ from loadgate.jobs.register import INSPECTIONS, Register
 from loadgate.operators import profiles
 from loadgate.operators.joins import union_all
 from loadgate.operators.staging import ROW_KEY
+from loadgate.sources.workspace import Workspace
 
 # The type names that format rules use. Money is none that a check knows, so everything fits it.
 PROFILED_TYPES = (*formats.FORMATS, "money")
@@ -66,7 +67,9 @@ def cast_to_target(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded inspections in the table's types, naming the cells that would abort a load."""
     register = Register(spark, folder)
     cast = profiles.cast_cells(register.clean("staged_inspections"), register.target(INSPECTIONS))
-    return profiles.with_upload_blocked(cast, "unfit_columns IS NOT NULL")
+    with Workspace(spark) as work:
+        cast = work.save(cast, "cast")
+        return work.keep(profiles.with_upload_blocked(cast, "unfit_columns IS NOT NULL"))
 
 
 def check_lenient_spellings(spark: SparkSession, folder: str) -> DataFrame:

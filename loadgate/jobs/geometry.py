@@ -60,14 +60,15 @@ def conform_geometry(spark: SparkSession, folder: str) -> DataFrame:
         *ROW_KEY, f"{geometry.kind('shape')} AS kind", f"{geometry.dimensions('shape')} AS width"
     )
     srid = "if(status = 'ok', layer_srid, NULL) AS srid"
-    judged = (
-        Workspace(spark)
-        .save(described, "shapes")
-        .join(register.uploads.join(layers, "table_name"), "upload_id")
-        .selectExpr("*", f"{geometry.conformity('kind', 'width', 'wanted_kind')} AS status")
-        .selectExpr(*ROW_KEY, "wanted_kind", "kind", "status", srid)
-    )
-    return with_upload_blocked(judged, "status IN ('wrong_kind', 'wrong_dimensions')")
+    is_fault = "status IN ('wrong_kind', 'wrong_dimensions')"
+    with Workspace(spark) as work:
+        judged = (
+            work.save(described, "shapes")
+            .join(register.uploads.join(layers, "table_name"), "upload_id")
+            .selectExpr("*", f"{geometry.conformity('kind', 'width', 'wanted_kind')} AS status")
+            .selectExpr(*ROW_KEY, "wanted_kind", "kind", "status", srid)
+        )
+        return work.keep(with_upload_blocked(judged, is_fault))
 
 
 def nearby_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,20 +77,22 @@ def nearby_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     trees = register.targets[TREES.name]
     unknown = not_stored(register.clean("staged_trees"), ["tree_code"], trees, ["tree_code"])
     sites = trees.selectExpr("tree_id AS site_id", "geom.x", "geom.y")
-    near = spatial.within_distance(_points(unknown, Workspace(spark)), sites, SAME_SPOT_DEGREES)
-    return near.selectExpr(*ROW_KEY, "near_sites AS near_trees", "site_id AS tree_id", "distance")
+    shown = "near_sites AS near_trees", "site_id AS tree_id", "distance"
+    with Workspace(spark) as work:
+        near = spatial.within_distance(_points(unknown, work), sites, SAME_SPOT_DEGREES)
+        return work.keep(near.selectExpr(*ROW_KEY, *shown))
 
 
 def rule_inside_garden(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded tree stands in a garden, in how many, and in which one first."""
-    register, work = Register(spark, folder), Workspace(spark)
+    register = Register(spark, folder)
     gardens = register.targets[GARDENS.name]
     polygonal = gardens.where(f"{geometry.kind('geom')} = '{GARDENS.geometry_kind}'")
     areas = spatial.parse_shapes(polygonal, "geom", ["garden_id AS area_id"])
-    covered = spatial.covering_areas(_points(register.clean("staged_trees"), work), areas, work)
-    return covered.selectExpr(
-        *ROW_KEY, "area_count AS garden_count", "area_id AS garden_id", "area_count > 0 AS passes"
-    )
+    shown = "area_count AS garden_count", "area_id AS garden_id", "area_count > 0 AS passes"
+    with Workspace(spark) as work:
+        covered = spatial.covering_areas(_points(register.clean("staged_trees"), work), areas, work)
+        return work.keep(covered.selectExpr(*ROW_KEY, *shown))
 
 
 def _points(rows: DataFrame, work: Workspace) -> DataFrame:

@@ -64,7 +64,7 @@ def missing_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def id_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The message for a cancelled import: per upload, its duplicate or missing ids, counted."""
-    register, work = Register(spark, folder), Workspace(spark)
+    register = Register(spark, folder)
     rows = _identified_trees(register)
     duplicates = _duplicates(register, rows).select("upload_id", "row_id").distinct()
     offenders = duplicates.union(_missing(register, rows).select("upload_id", "row_id"))
@@ -74,7 +74,8 @@ def id_summary(spark: SparkSession, folder: str) -> DataFrame:
         .join(register.tables["staged_trees"].select("upload_id").distinct(), "upload_id")
         .selectExpr("upload_id", f"if({_IS_INSERT}, 'duplicates', 'missing') AS check_name")
     )
-    return summarize_ids(work.save(offenders, "offenders"), uploads, work)
+    with Workspace(spark) as work:
+        return work.keep(summarize_ids(work.save(offenders, "offenders"), uploads, work))
 
 
 def first_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,9 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     timed = rows.join(register.uploads.select(*UPLOAD_ORDER), "upload_id")
     unknown = keys.not_stored(timed, TREE_KEY, target.rows, TREE_KEY)
     new = keys.one_row_per_key(unknown, TREE_KEY, SOURCE_ORDER).select(*SOURCE_ORDER)
-    return with_new_keys(new, target, Workspace(spark)).selectExpr(*ROW_KEY, "new_key AS tree_id")
+    with Workspace(spark) as work:
+        keyed = with_new_keys(new, target, work)
+        return work.keep(keyed.selectExpr(*ROW_KEY, "new_key AS tree_id"))
 
 
 def _identified_trees(register: Register) -> DataFrame:

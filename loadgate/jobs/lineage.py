@@ -86,4 +86,5 @@ def tree_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of each uploaded tree, with the upload that brought it and how long it held."""
     register = Register(spark, folder)
     rows = register.clean("staged_trees").join(register.uploads.select(*UPLOAD_ORDER), "upload_id")
-    return provenance.version_history(rows, TREE_KEY, ["height", "leaf_type"], Workspace(spark))
+    with Workspace(spark) as work:
+        return work.keep(provenance.version_history(rows, TREE_KEY, ["height", "leaf_type"], work))

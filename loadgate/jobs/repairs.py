@@ -35,7 +35,11 @@ def learn_column_roles(
     Files from before ``training_end`` teach, and the later ones get predictions. Files with
     ragged rows are left out, as their columns don't line up.
     """
-    register, work = Register(spark, folder), Workspace(spark)
+    with Workspace(spark) as work:
+        return work.keep(_column_roles(Register(spark, folder), training_end, work))
+
+
+def _column_roles(register: Register, training_end: str, work: Workspace) -> DataFrame:
     files = with_header(register.uploads.where(f"table_name = '{TREES.name}'"), register.lines)
     files = work.save(files.where("header IS NOT NULL"), "headers")
     rows = (
@@ -71,10 +75,11 @@ def learn_leaf_type(spark: SparkSession, folder: str) -> DataFrame:
 
     stored = with_band(register.targets[TREES.name])
     counts = learning.count_classes(stored, "leaf_type", LEAF_TYPES, ["genus", "height_band"])
-    counts = Workspace(spark).save(counts, "leaf-counts")
     uploaded = with_band(register.clean("staged_trees"))
-    suggested = learning.suggest_class(uploaded, counts, LEAF_TYPES, LEAF_EVIDENCE)
-    return suggested.select(*ROW_KEY, "leaf_type", "suggested", "confidence")
+    with Workspace(spark) as work:
+        counts = work.save(counts, "leaf-counts")
+        suggested = learning.suggest_class(uploaded, counts, LEAF_TYPES, LEAF_EVIDENCE)
+        return work.keep(suggested.select(*ROW_KEY, "leaf_type", "suggested", "confidence"))
 
 
 def learn_crown_rule(spark: SparkSession, folder: str) -> DataFrame:
