@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.llm.documents import long_array, unused_name
+from loadgate.llm.spans import let
 from loadgate.llm.tasks import create_file, runs, ship_library
 from loadgate.operators.joins import look_up
 from loadgate.sources.filesystem import FileSystem
@@ -62,7 +63,10 @@ def judge_urls(
     keys, found = _possible_keys(depths, lengths), unused_name(pages, "found")
     if size <= MAPPED_RULES:
         probe = _prober(_write_index(listed, size))
-        judged = parsed.withColumn(found, probe(keys, F.transform(keys, digest)))
+        # Spark cannot always plan a Python function whose arguments hold nested lambdas. A
+        # generator of one row keeps them apart.
+        asking = parsed.withColumn(found, F.explode(F.array(let(keys, _with_digests))))
+        judged = asking.withColumn(found, probe(f"{found}.keys", f"{found}.digests"))
     else:
         judged = look_up(parsed, _join_rules(parsed, keys, listed, found), ["host", "path"])
     blocks = F.col(f"{found}.blocks")
@@ -100,6 +104,10 @@ def _possible_keys(depths: list[int], lengths: list[int]) -> Column:
     return F.array_distinct(F.sort_array(F.flatten(nested), asc=False)["key"])
 
 
+def _with_digests(keys: Column) -> Column:
+    return F.struct(keys.alias("keys"), F.transform(keys, digest).alias("digests"))
+
+
 def _write_index(listed: DataFrame, size: int) -> list[str]:
     """Write one sorted file for each remainder of the digests, and hand them to the executors.
 
@@ -149,8 +157,7 @@ def _prober(names: list[str]):
             every = pa.StructArray.from_arrays([keys, pa.array(blocks)], ["key", "blocks"])
             yield every.take(pa.array(winners, mask=winners < 0))
 
-    # This keeps the optimiser from making one call for each field of the result.
-    return probe.asNondeterministic()
+    return probe
 
 
 def _search(rules: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, ...]:
