@@ -32,10 +32,11 @@ CANDIDATE = f"[A-Za-z0-9+/_-]{{{WINDOW},}}+={{0,2}}"
 
 # Candidates that are no secrets, however varied their characters are.
 ALLOW_LIST = (
-    # Names in camel case, and plain words and numbers
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z]{2,}+(?![a-z])|As|At|By|Id|In|Is|Of|On|To|[0-9]++|[_/+-])++=*$",
-    # Slugs, paths and constants
-    r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[_/+-]|$))++$",
+    # Names in camel case
+    r"^(?:(?:[A-Z]{1,5}+[a-z]{2,}+|[a-z]{3,}+|As|At|By|Id|In|Is|Of|On|To)[0-9]*+[_/+-]?+)++"
+    r"[A-Z]{0,5}+=*$",
+    # Plain words and numbers, slugs, paths and constants
+    r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[_/+=-]|$))++$",
     # UUIDs
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Integrity hashes of published files

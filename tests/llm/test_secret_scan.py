@@ -30,7 +30,11 @@ FRAGMENTS = [
     *["AKIA", "Q7ZP2M", "0f3a9c1e", "0f3a9c1e5b7d2468", "short", "😀", "\n", "\ufeff", "secret="],
 ]
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+PATTERNS = {
+    "assign": (ASSIGN, 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 HARMLESS = [
     "Donaudampfschifffahrtsgesellschaftskapitaen",
     "findAllCustomersByPostalCode2024",
@@ -91,7 +95,8 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
 )
 def test_random_keys_of_each_class_are_found(spark, alphabet):
     chance = random.Random(17)
-    found = scanned(spark, [f"use {''.join(chance.choices(alphabet, k=32))} now" for _ in range(200)])
+    keys = ("".join(chance.choices(alphabet, k=32)) for _ in range(200))
+    found = scanned(spark, [f"use {key} now" for key in keys])
     assert found.count([("entropy", 4, 36)]) >= 190
 
 
@@ -99,7 +104,8 @@ def test_allow_list_suppresses_only_entropy(spark):
     assert scanned(spark, HARMLESS) == [[]] * len(HARMLESS)
     assert scanned(spark, HARMLESS[5:6], []) == [[("entropy", 0, 34)]]
     key = "pub_Zq8Lm3Xv9Rt2Kp7Wn4Yb"
-    assert scanned(spark, [key, f"token={key}"], [*ALLOW_LIST, "^pub_"]) == [[], [("assign", 0, 30)]]
+    found = scanned(spark, [key, f"token={key}"], [*ALLOW_LIST, "^pub_"])
+    assert found == [[], [("assign", 0, 30)]]
 
 
 def test_long_texts_with_many_and_with_huge_secrets(spark):
@@ -108,7 +114,7 @@ def test_long_texts_with_many_and_with_huge_secrets(spark):
     blob = "".join(chance.choices(string.ascii_letters + string.digits, k=100_000))
     docs = documents(spark, [many, f"{LONG_TEXT} {blob}"]).withColumn("n_chars", F.lit(-1))
     expected = ["é ".join([MASK] * 5000), f"{LONG_TEXT} {MASK}"]
-    assert rows_of(redact_secrets(docs)) == [(n, text, len(text)) for n, text in enumerate(expected)]
+    assert rows_of(redact_secrets(docs)) == [(n, new, len(new)) for n, new in enumerate(expected)]
 
 
 def test_odd_rows_stay_as_they_are(spark, work):
