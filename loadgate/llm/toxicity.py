@@ -222,6 +222,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, stems = _terms(batch["text"].filter(groups == group))
             text = np.repeat(np.arange(len(words.counts)), words.counts)
             bit_before = np.uint64(1) << (np.roll(words.hashes, 1) >> 58)
+            bit_before[words.bounds[:-1][words.counts > 0]] = 1
             for is_stem, hashes in ((False, words.hashes), (True, stems)):
                 terms, term = np.unique(hashes, return_inverse=True)
                 contexts = np.zeros(len(terms), np.uint64)

@@ -83,7 +83,7 @@ def test_odd_rows_and_odd_items(spark, work):
     items = benchmark(spark, [(1, item), (1, item), (2, None), (None, ""), (3, "one id with")])
     leaks = find_leaks(docs, items, work)
     found = rows_of(leaks, "doc_id", "similarity", "start", "end")
-    assert [(dict(leaking)[n][start:end], share) for n, share, start, end in found] == [(copy, 1)] * 2
+    assert [(dict(leaking)[n][i:j], share) for n, share, i, j in found] == [(copy, 1)] * 2
     kept = with_clashing_columns(documents(spark, ODD_ROWS))
     assert rows_of(drop_contaminated(docs, leaks)) == rows_of(kept)
     assert find_leaks(docs.limit(0), items, work).isEmpty()

@@ -48,8 +48,9 @@ def texts():
     found += [f"{passage} {prose(chance, chance.randint(5, 90))}" for _ in range(60)]
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 3))
+    found += [*chain, "too short", "short too"]
     # These two share 8 of 10 shingles, which is just enough.
-    found += [*chain, " ".join("abcdefghijklm"), " ".join("BCDEFGHIJKLMN"), "too short", "short too"]
+    found += [" ".join("abcdefghijklm"), " ".join("BCDEFGHIJKLMN")]
     return chance.sample(found, len(found))
 
 

@@ -100,6 +100,7 @@ def test_held_out_accuracy(spark, data_dir):
     scores = jobs.toxicity_scores(spark, folder).where("held_out")
     judged = scores.join(jobs.corpus(spark, folder)["labels"], "doc_id")
     cases = ("toxic = 1 AND quality = 1", "toxic = 1", "toxic = 0")
-    ((readable, toxic, clean),) = rows_of(judged, *(f"avg(if({c}, predicted, NULL))" for c in cases))
+    shares = (f"avg(if({case}, predicted, NULL))" for case in cases)
+    ((readable, toxic, clean),) = rows_of(judged, *shares)
     # Some junk documents are labelled toxic although they hold no toxic word.
     assert readable > 0.97 and toxic > 0.9 and clean < 0.005
