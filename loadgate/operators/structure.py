@@ -12,7 +12,7 @@ from loadgate.functions import cells
 from loadgate.functions.sqltext import literal, name_list, occurrences
 from loadgate.operators.ordering import GroupOrder, in_group_order, slice_of
 from loadgate.operators.routing import UPLOAD_ORDER, with_destination, with_schema
-from loadgate.sources.archive import content_lines, content_with_uploads, file_uploads
+from loadgate.sources.archive import content_with_uploads, file_uploads
 from loadgate.sources.workspace import Workspace
 
 # The attributes of a destination that HEADER_PROBLEM reads.
@@ -101,25 +101,39 @@ def audit_row_shapes(uploads: DataFrame, lines: DataFrame, work: Workspace) -> D
 
 def detect_separators(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: the declared separator, and the one that every line holds equally often."""
+    # A byte-order mark only vanishes at the start of a file, which no task can know. So the few
+    # lines with one are counted both ways, and the wrong way is dropped after the one scan.
+    is_marked = f"startswith(line_text, {literal(cells.BYTE_ORDER_MARK)})"
+    ways = f"if({is_marked}, array(true, false), NULL)"
+    text = f"nullif(if(as_first, {cells.without_mark('line_text')}, line_text), '')"
     counted = (
-        content_lines(lines)
-        .selectExpr("upload_id", f"{cells.outside_quotes('line_text')} AS bare")
+        lines.withColumn("as_first", F.expr(f"explode_outer({ways})"))
+        .selectExpr("*", f"{text} AS content")
+        .selectExpr("*", f"{cells.outside_quotes('content')} AS bare")
         .selectExpr(
-            "upload_id",
+            "*",
             *(f"{occurrences('bare', mark)} AS {name}" for name, mark in cells.SEPARATORS.items()),
         )
     )
-    steady = counted.groupBy("upload_id").agg(
-        *(
-            F.expr(f"if(min({name}) = max({name}), nullif(min({name}), 0), NULL) AS {name}")
-            for name in cells.SEPARATORS
-        )
+    extremes = (
+        f"{end}({name}) AS {end}_{name}" for name in cells.SEPARATORS for end in ("min", "max")
+    )
+    equal_counts = (
+        f"if(min(min_{name}) = max(max_{name}), nullif(min(min_{name}), 0), NULL) AS {name}"
+        for name in cells.SEPARATORS
+    )
+    steady = (
+        counted.groupBy("upload_id", "as_first", F.expr("nvl2(as_first, line_no, NULL) AS marked"))
+        .agg(F.min("line_no").alias("line_no"), *map(F.expr, extremes))
+        .selectExpr("*", "line_no = min(line_no) OVER (PARTITION BY upload_id) AS is_first")
+        .where("coalesce(as_first = is_first, true)")
+        .groupBy("upload_id")
+        .agg(*map(F.expr, equal_counts))
     )
     most = f"greatest({', '.join(cells.SEPARATORS)})"
     best = " ".join(f"WHEN {name} THEN {literal(name)}" for name in cells.SEPARATORS)
     return (
-        file_uploads(uploads, lines)
-        .join(steady, "upload_id", "left")
+        uploads.join(steady, "upload_id")
         .selectExpr(
             "upload_id",
             f"{cells.declared_separator('separator_name')} AS declared",

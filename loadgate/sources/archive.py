@@ -9,8 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.functions.cells import BYTE_ORDER_MARK, without_mark
-from loadgate.functions.sqltext import literal
+from loadgate.functions.cells import without_mark
 from loadgate.operators.joins import look_up
 from loadgate.sources.filesystem import FileSystem
 
@@ -20,32 +19,15 @@ PART_LINES = 50_000
 
 def file_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The uploads that have archived lines, each with its ``first_line_no``."""
-    return uploads.join(_starts(lines), "upload_id")
-
-
-def content_lines(lines: DataFrame) -> DataFrame:
-    """Archived lines without the empty ones and without a byte-order mark at a file's start.
-
-    Only the few lines that start with a mark are joined with anything.
-    """
-    is_marked = f"startswith(line_text, {literal(BYTE_ORDER_MARK)})"
-    marked = _content(look_up(lines.where(is_marked), _starts(lines), ["upload_id"], "inner"))
-    plain = lines.where(f"NOT {is_marked} AND line_text <> ''")
-    return plain.unionByName(marked.drop("first_line_no"))
+    starts = lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
+    return uploads.join(starts, "upload_id")
 
 
 def content_with_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``content_lines`` of ``file_uploads``, with the uploads' columns."""
-    return _content(look_up(lines, uploads, ["upload_id"], "inner"))
-
-
-def _starts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("upload_id").agg(F.min("line_no").alias("first_line_no"))
-
-
-def _content(lines: DataFrame) -> DataFrame:
+    """The lines of ``file_uploads`` with their columns, less empty lines and a leading mark."""
     text = f"if(line_no = first_line_no, {without_mark('line_text')}, line_text)"
-    return lines.withColumn("line_text", F.expr(text)).where("line_text <> ''")
+    joined = look_up(lines, uploads, ["upload_id"], "inner")
+    return joined.withColumn("line_text", F.expr(text)).where("line_text <> ''")
 
 
 def restore_files(
