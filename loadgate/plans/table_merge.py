@@ -32,7 +32,7 @@ from loadgate.operators.routing import SOURCE_ORDER
 from loadgate.operators.staging import Staged, cell_column, goes_to
 from loadgate.operators.target import Target, sent
 from loadgate.session import together
-from loadgate.sources.tables import local_table
+from loadgate.sources.tables import estimated_bytes, local_table
 from loadgate.sources.workspace import Workspace
 
 # Why a merge can cancel an upload, the most important reason first.
@@ -43,6 +43,8 @@ REFUSED_ROW = "upload_id BIGINT, row_no BIGINT, row_id STRING, problem STRING"
 # at least NARROWING_RATIO times as large is filtered in one scan and never shuffled.
 NARROWING_ROWS = 2_000_000
 NARROWING_RATIO = 10
+# A target whose files are smaller than this is joined as it is, without being counted.
+NARROWING_BYTES = 32 * 1024 * 1024
 
 _NAMED_ROW = ("upload_id", "row_no", "row_id")
 
@@ -157,8 +159,10 @@ class TableMerge:
 
     def _narrowed_target(self) -> DataFrame:
         """The stored rows or, for a small batch, those among them that it may match."""
-        stored, size = self._target.rows, self._size
-        if size > NARROWING_ROWS or size * NARROWING_RATIO > stored.count():
+        stored = self._target.rows
+        if estimated_bytes(stored) < NARROWING_BYTES:
+            return stored
+        if self._size > NARROWING_ROWS or self._size * NARROWING_RATIO > stored.count():
             return stored
         match_keys = list(_grouped(self._destinations))
 

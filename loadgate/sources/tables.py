@@ -48,6 +48,11 @@ class ParquetTables(Mapping[str, DataFrame]):
         return len(self._paths)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark expects a table to weigh, from the sizes of its files. This runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A table of a few rows. Going through Arrow puts them in the plan, with no Python worker."""
     schema = StructType.fromDDL(ddl)
