@@ -121,20 +121,28 @@ def timestamp(cell: str, day_first: bool = False) -> str:
 
 
 def _named(kind: str, body: str) -> str:
-    return rf"\s*+{kind}{TAG}(?:\s*+EMPTY\s*+|{body})"
+    return rf"\s*+{kind}{TAG}{body}"
 
 
 def _brackets(depth: int) -> str:
     return r"\([^()]*+\)" if depth == 1 else rf"\((?:[^()]++|{_brackets(depth - 1)})*+\)"
 
 
-_LINE = geometry.NESTING["LINESTRING"]
-_PLAIN_AREA = rf"(?:\s*+POLYGON)?{geometry.NESTING['POLYGON']}"
+_LINE_KEYWORD = f"(?:{_named('LINESTRING', '')})?"
+_LINE = _LINE_KEYWORD + geometry.NESTING["LINESTRING"]
+_RING = _LINE_KEYWORD + bracketed(VERTEX, 4)
+_PLAIN_AREA = f"(?:{_named('POLYGON', '')})?{geometry.NESTING['POLYGON']}"
 _ARCS = _named("CIRCULARSTRING", rf"\s*+\({VERTEX}(?:,{VERTEX},{VERTEX})++\)\s*+")
 _COMPOUND = _named("COMPOUNDCURVE", bracketed(f"(?:{_LINE}|{_ARCS})"))
-_CURVED_AREA = _named("CURVEPOLYGON", bracketed(f"(?:{bracketed(VERTEX, 4)}|{_ARCS}|{_COMPOUND})"))
+_CURVED_AREA = _named("CURVEPOLYGON", bracketed(f"(?:{_RING}|{_ARCS}|{_COMPOUND})"))
+_EMPTY = _named(
+    "(?:CIRCULARSTRING|(?:COMPOUND|MULTI)CURVE|CURVEPOLYGON|(?:MULTI|POLYHEDRAL)SURFACE"
+    "|TRIANGLE|TIN)",
+    r"\s*+EMPTY\s*+",
+)
 _CURVES = "|".join(
     [
+        _EMPTY,
         _ARCS,
         _COMPOUND,
         _CURVED_AREA,
@@ -150,21 +158,44 @@ _FACETS = "|".join(
         _named("POLYHEDRALSURFACE", geometry.NESTING["MULTIPOLYGON"]),
     ]
 )
-_KEYWORD = rf"[A-Z]++{TAG}\s*+(?=\(|EMPTY)|EMPTY"
+# All vertices have equally many numbers, and no tag says otherwise.
 _UNIFORM = "|".join(
-    rf"(?:[\s(),]++|{NUMBER}(?:\s++{NUMBER}){{{more}}}\s*+(?=[,)])|{_KEYWORD})*+"
-    for more in (1, 2, 3)
+    rf"(?:[\s(),]++|{NUMBER}(?:\s++{NUMBER}){{{more}}}\s*+(?=[,)])"
+    rf"|EMPTY|[A-Z]++(?<!{other_tags})(?={TAG}\s*+(?:\(|EMPTY)))*+"
+    for more, other_tags in ((1, "[ZM]"), (2, "ZM"), (3, "Z|[^Z]M"))
 )
 _MEMBER = literal(rf"(?i)\b(?!GEOMETRYCOLLECTION|Z|M\b)[A-Z]++{TAG}\s*+(?:EMPTY|{_brackets(4)})")
 _MARK = r"\s*+#\s*+"
-_COLLECTION = literal("(?i)" + _named("GEOMETRYCOLLECTION", bracketed(_MARK)))
+_COLLECTION = literal("(?i)" + _named("GEOMETRYCOLLECTION", rf"(?:\s*+EMPTY|{bracketed(_MARK)})"))
 
 
-def wkt(cell: str) -> str:
-    """Also reads an ``SRID=n;`` prefix, which it drops, curves, surfaces and nested collections.
+def _each(text: str, pattern: str, name: str, test: str) -> str:
+    return f"forall(regexp_extract_all({text}, {literal('(?i)' + pattern)}), {name} -> {test})"
+
+
+def _same_place(text: str, one: str, other: str) -> str:
+    """Whether two vertices have equal x and y. Each is given by a pattern with {} in its place."""
+    x_and_y = rf"\s*+({NUMBER})\s++({NUMBER})[^(),]*+"
+
+    def number(pattern: str, axis: int) -> str:
+        found = f"regexp_extract({text}, {literal(pattern.format(x_and_y))}, {axis})"
+        return f"try_cast({found} AS DOUBLE)"
 
-    Curves are checked for nesting and numbers of vertices, but not for meeting at their ends.
-    """
+    return " AND ".join(f"{number(one, axis)} = {number(other, axis)}" for axis in (1, 2))
+
+
+def _ends_meet(text: str) -> str:
+    """Whether the parts of compound curves join up, and the rings of curved polygons close."""
+    joins = _same_place("joint", r"\A,{}", r"\({}\z")
+    joints = _each("curve", r"(,[^(),]++\)\s*+,[^(),]*+\([^(),]++)", "joint", joins)
+    closes = _same_place("ring", r"\({}", r",{}[\s)]++\z")
+    rings = _each("substr(area, 2)", f"({_brackets(2)})", "ring", closes)
+    curves = _each(text, rf"COMPOUNDCURVE{TAG}\s*+({_brackets(2)})", "curve", joints)
+    return f"{curves} AND " + _each(text, rf"CURVEPOLYGON{TAG}\s*+({_brackets(3)})", "area", rings)
+
+
+def wkt(cell: str) -> str:
+    """Also reads an ``SRID=n;`` prefix, which it drops, curves, surfaces and nested collections."""
     is_member = (
         f"{geometry.is_well_formed('member')} OR {matches('member', '(?i)' + _CURVES)} "
         f"OR {matches('member', '(?i)' + _FACETS)} AND {geometry.rings_close('member')}"
@@ -177,7 +208,8 @@ def wkt(cell: str) -> str:
     )
     is_sound = (
         f"{matches('body', '(?i)' + _UNIFORM)} AND {matches(folded, _MARK)} "
-        f"AND forall(regexp_extract_all(body, {_MEMBER}, 0), member -> {is_member})"
+        f"AND forall(regexp_extract_all(body, {_MEMBER}, 0), member -> {is_member}) "
+        f"AND {_ends_meet('body')}"
     )
     body = f"regexp_replace({cell}, '(?i)^SRID=[0-9]+;', '')"
     loose = _with(body, "body", f"CASE WHEN {is_sound} THEN body END")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.functions import formats, lenient
+from loadgate.functions.cells import clean
 from loadgate.jobs.register import INSPECTIONS, Register
 from loadgate.operators import profiles
 from loadgate.operators.joins import union_all
@@ -80,25 +81,20 @@ def check_lenient_spellings(spark: SparkSession, folder: str) -> DataFrame:
     register = Register(spark, folder)
 
     def check(table: str, column: str, type_name: str) -> DataFrame:
-        loose = f"if(fits_strictly, NULL, {lenient.SPELLINGS[type_name]('cell')}) AS respelled"
-        return (
-            register.clean(table)
-            .selectExpr(*ROW_KEY, f"{column} AS cell")
-            .selectExpr("*", f"{formats.FORMATS[type_name].fits('cell')} AS fits_strictly")
-            .selectExpr("*", loose)
-            .selectExpr(
-                *ROW_KEY,
-                f"'{column}' AS column_name",
-                f"'{type_name}' AS type_name",
-                "fits_strictly",
-                "fits_strictly OR respelled IS NOT NULL AS fits",
-                "respelled",
-            )
-        )
+        labels = f"'{column}' AS column_name", f"'{type_name}' AS type_name"
+        cells = register.clean(table).selectExpr(*ROW_KEY, *labels, f"{column} AS cell")
+        return profiles.read_loosely(cells, [type_name]).drop("cell")
 
     return union_all([check(*column) for column in LENIENT_COLUMNS])
 
 
+def check_loose_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Read dates, times and geometries as people write them, and give their plain spelling."""
+    cells = Register(spark, folder).tables["loose_cells"]
+    cells = cells.selectExpr("cell_id", "type_name", f"{clean('cell_text')} AS cell")
+    return profiles.read_loosely(cells, list(lenient.SPELLINGS))
+
+
 def _check(spark: SparkSession, folder: str, column: str, type_name: str) -> DataFrame:
     rows = Register(spark, folder).clean("staged_inspections")
     return profiles.check_column(rows, column, type_name)

@@ -47,8 +47,8 @@ class Register:
         keys = [layer.key for layer in catalog.layers]
         self.targets = ParquetTables(spark, folder, keys, catalog.paths)
         self.lookups = ParquetTables(spark, folder, catalog.lookups, catalog.paths)
-        inputs = ("uploads", "upload_lines", "destinations", *RULE_TABLES, *STAGED_TABLES)
-        self.tables = ParquetTables(spark, folder, inputs)
+        inputs = ("uploads", "upload_lines", "loose_cells", "destinations")
+        self.tables = ParquetTables(spark, folder, (*inputs, *RULE_TABLES, *STAGED_TABLES))
 
     @property
     def uploads(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.functions import formats
+from loadgate.functions import formats, lenient
 from loadgate.functions.sqltext import literal, names_where, quoted
 from loadgate.operators.joins import look_up
 from loadgate.operators.staging import ROW_KEY, cell_names
@@ -22,6 +22,23 @@ def check_column(rows: DataFrame, column: str, type_name: str) -> DataFrame:
     )
 
 
+def read_loosely(cells: DataFrame, type_names: Sequence[str]) -> DataFrame:
+    """Whether each ``cell`` fits its ``type_name`` strictly or loosely; any fits other types.
+
+    ``respelled`` is the plain spelling of a cell that only the looser ones accept.
+    """
+    strict = loose = ""
+    for name in type_names:
+        strict += f" WHEN {literal(name)} THEN {formats.FORMATS[name].fits('cell')}"
+        loose += f" WHEN {literal(name)} THEN {lenient.SPELLINGS[name]('cell')}"
+    fits = "fits_strictly OR respelled IS NOT NULL AS fits"
+    return (
+        cells.selectExpr("*", f"CASE type_name {strict} ELSE true END AS fits_strictly")
+        .selectExpr("*", f"if(fits_strictly, NULL, CASE type_name {loose} END) AS respelled")
+        .selectExpr("* EXCEPT (respelled)", fits, "respelled")
+    )
+
+
 def type_profile(rows: DataFrame, type_names: Sequence[str]) -> DataFrame:
     """Per column and type name: how many cells are null, how many fit and how many don't."""
     names = cell_names(rows)

@@ -8,6 +8,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -39,6 +40,7 @@ COLUMNS = {
     "trial_rules": f"rule_id:long {SCOPE} criteria_type rule_code rule_label rule_description "
     "rule_condition join_table quoted_names:bool",
     "nation": "n_name",
+    "loose_cells": "cell_id:long type_name cell_text",
     "genera": "genus leaf_type max_height:double",
     "trees": "tree_id:long geom:point height leaf_type genus tree_code planted_year:int "
     "import_metadata",
@@ -136,7 +138,7 @@ TRIAL_RULES = [
     ("trees", "CAST(height AS INT) < 12", None, False),
     ("trees", "o.tree_code <> t.tree_code OR o.height = t.height", "public.trees", False),
     ("trees", "o.tree_code <> t.tree_code", "archive.trees", False),
-    ("trees", "o.height IN (SELECT height FROM public.trees s WHERE s.genus = o.genus)", None, None),
+    ("trees", "o.height IN (SELECT height FROM public.trees WHERE genus = o.genus)", None, None),
     ("footways", "upper(trim(lit)) NOT IN (SELECT n_name FROM atlas.nation)", None, False),
 ]
 
@@ -190,6 +192,9 @@ class _Builder(random.Random):
         super().__init__(seed)
         self.tables = {name: [] for name in COLUMNS} | configuration(tangled)
         self.codes = 12
+        spelled = [None, " 7 Mar 24", *FITTING["wkt"], *UNFIT["wkt"], *UNFIT["date"]]
+        typed = product(["date", "time", "timestamp", "wkt", None], spelled)
+        self.tables["loose_cells"] = [(number, *cell) for number, cell in enumerate(typed)]
 
     def mostly(self, usual, odd, chance=0.06):
         return self.choice(odd if self.random() < chance else usual)

@@ -5,7 +5,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-from tests.model import values
+from tests.model import curves, values
 from tests.model.jobs import KEY, MAY, ROW, TREE_CELLS, failing, week_of
 from tests.model.register import grouped, loosely, pick
 from tests.model.values import parse
@@ -64,6 +64,19 @@ def check_lenient_spellings(model, result):
         assert row.type_name == "wkt" or values.fits(row.respelled, row.type_name)
 
 
+def check_loose_cells(model, result):
+    cells = [pick(row, "cell_id type_name cell_text") for row in model.read("loose_cells")]
+    cleaned = [(cell_id, type_name, values.clean(text)) for cell_id, type_name, text in cells]
+    assert sorted(row[:3] for row in result) == sorted(cleaned)
+    for row in result:
+        assert row.fits_strictly == values.fits(row.cell, row.type_name)
+        assert row.fits == (row.fits_strictly or row.respelled is not None)
+        if row.type_name == "wkt":
+            assert row.fits == (row.cell is None or curves.is_geometry(row.cell)), row.cell
+        else:
+            assert values.fits(row.respelled, row.type_name)
+
+
 def approx_key_cardinality(model, result):
     weeks = defaultdict(list)
     for row in model.in_source_order("staged_trees"):
