@@ -48,7 +48,7 @@ class Node:
         return own + [node for child in self.children for node in child.find(*kinds)]
 
     def rewritten(self, change: Callable[["Node"], str | None]) -> str:
-        """The text, in which the outermost nodes that ``change`` has a new text for are replaced."""
+        """The text, with the outermost nodes replaced that ``change`` has a new text for."""
         parts, at = ["(" * self._opened_before], self.start
         for node, text in sorted(self._changes(change), key=lambda found: found[0].start):
             parts += [self.source[at : node.start], f" {text} ", ")" * node._opened_before]

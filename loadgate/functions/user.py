@@ -69,8 +69,10 @@ def _catching(function: Callable) -> Callable | None:
         except Exception:
             if (middle := len(columns[0]) // 2) == 0:
                 return pd.DataFrame({"value": [None], "raised": True})
-        halves = (slice(middle), slice(middle, None))
-        parts = [on_batch(*(c.iloc[half].reset_index(drop=True) for c in columns)) for half in halves]
+        parts = [
+            on_batch(*(column.iloc[half].reset_index(drop=True) for column in columns))
+            for half in (slice(middle), slice(middle, None))
+        ]
         return pd.concat(parts, ignore_index=True)
 
     if kind == PythonEvalType.SQL_SCALAR_PANDAS_UDF:

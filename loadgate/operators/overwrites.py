@@ -97,7 +97,7 @@ class Overwrites:
 
         The last change of each row has that ``row`` as it ends up. ``writes`` are given by the key
         on which they match, and ``existing`` rows have the position since which they exist. If
-        asked for ``one_by_one``, every change of a row is listed with its ``old`` and ``new`` state.
+        asked for ``one_by_one``, every change of a row comes with its ``old`` and ``new`` state.
         """
         found, paired = [], existing
         shared_keys = {item.match_key for item in self._destinations if not item.matches_one_row}

@@ -87,7 +87,7 @@ class _TablePass:
 
 
 class Queue:
-    """A queue of uploads as ``screen_files`` leaves it. Call one of its two public methods, once."""
+    """Uploads as ``screen_files`` leaves them. Call one of its two public methods, once."""
 
     def __init__(
         self,

@@ -43,10 +43,10 @@ def import_stream(
 ) -> DataStreamWriter:
     """A stream writer that checks each new file under ``inbox``, and merges or rejects it.
 
-    Files are named as for ``read_files``, and may be of any age and size. ``read_uploads`` is called
-    in every step for the log of requests. A file waits until its request is logged and its upload
-    is complete: until the first part is there and, if the log has a column ``parts``, that many
-    files. Waiting files are looked at in every step, also if nothing new has arrived.
+    Files are named as for ``read_files``, and may be of any age and size. Every step calls
+    ``read_uploads`` for the log of requests. A file waits until its request is logged and its
+    upload is complete: until the first part is there and, if the log has a column ``parts``, that
+    many files. Waiting files are looked at in every step, also if nothing new has arrived.
 
     A step imports all complete uploads in upload order and commits once; ``on_commit`` is then
     told, for instance to refresh a map. A step that is delivered again changes nothing.

@@ -7,6 +7,8 @@ from loadgate.sources.workspace import Workspace
 
 pytest.register_assert_rewrite("tests.model")
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +18,8 @@ def spark(tmp_path_factory):
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with summer time, on which no result may depend.
         .config("spark.sql.session.timeZone", "Europe/Paris")

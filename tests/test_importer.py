@@ -135,7 +135,7 @@ def test_loser_of_a_race_is_judged_against_the_winner(importer, queue):
     assert rows_of(tables["posts"], "`post id`", "upload_id") == [(40, "old"), (41, "fast")]
 
 
-def test_racing_overwrites_end_in_a_serial_order_without_staging_twice(importer, queue, monkeypatch):
+def test_racing_overwrites_end_in_a_serial_order_and_stage_once(importer, queue, monkeypatch):
     slow = queue({1: ("upsert", "7,old,1,2 8,slow,0,0")})
     fast = queue({2: ("upsert", "7,fast,1,2 8,fast,0,0 9,fast,0,0")})
     stagings, attempts, screen = [], [], importing.screen_files
@@ -152,7 +152,8 @@ def test_racing_overwrites_end_in_a_serial_order_without_staging_twice(importer,
         (1, 0, 2),
         (2, 2, 1),
     ]
-    assert rows_of(tables["posts"], "position", "upload_id") == [(7, "old"), (8, "slow"), (9, "fast")]
+    posts = rows_of(tables["posts"], "position", "upload_id")
+    assert posts == [(7, "old"), (8, "slow"), (9, "fast")]
 
 
 def test_stream_loses_no_file(spark, importer, tmp_path, monkeypatch):
@@ -315,8 +316,8 @@ def run_command(folder, name, options, capsys):
     code = main([str(folder / name), "--login", "ana", *options.split(), *folders.split()])
     (answer,) = read(report)
     assert json.loads(capsys.readouterr().out).items() <= answer.items()
-    rows = read(report / "rows")
-    return code, answer, sorted((row.get("problem") or row["rule_id"], row["row_id"]) for row in rows)
+    rows = ((row.get("problem") or row["rule_id"], row["row_id"]) for row in read(report / "rows"))
+    return code, answer, sorted(rows)
 
 
 def test_command_line_imports_into_any_table_of_a_catalog(spark, tmp_path, capsys):
@@ -333,7 +334,7 @@ def test_command_line_imports_into_any_table_of_a_catalog(spark, tmp_path, capsy
             f"{tmp_path}/{name}.parquet"
         )
     local_table(spark, [("a", 3)], "zone STRING, highest INT").write.parquet(f"{tmp_path}/limits")
-    posts = {"name": "posts", "primary_key": "id", "geometry_kind": "POINT", "geometry_column": "spot"}
+    posts = dict(name="posts", primary_key="id", geometry_kind="POINT", geometry_column="spot")
     zones = {"schema": "demo", "name": "zones", "path": "limits"}
     catalog = {"layers": [posts, posts | {"schema": "demo"}], "lookups": [zones]}
     (tmp_path / "catalog.json").write_text(json.dumps(catalog))

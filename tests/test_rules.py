@@ -75,7 +75,7 @@ def run(book, table, work, *rules):
         ("left(genus, 1) IN (SELECT 'A' UNION SELECT 'E' FROM genera)", [(1, 2)]),
         ("NOT(genus IS NULL) IN (SELECT max(genus) IS NULL FROM genera) AND true", ROWS_WITH_GENUS),
         ("EXISTS (SELECT 1 FROM stored s WHERE s.genus = o.genus)", [(1, 2), (2, 2)]),
-        ("genus IS NULL OR Exists /* ( */ ((FROM stored WHERE genus = o.genus)) OR false", [(1, 2)]),
+        ("genus IS NULL OR Exists/*(*/((FROM stored WHERE genus = o.genus)) OR false", [(1, 2)]),
         ("try_cast(height AS INT) < (SELECT 2 * max(max_height) FROM genera)", [(1, 2), (2, 2)]),
         ("CASE WHEN '😀' > '' THEN upper(trim(genus)) IN (SELECT upper(genus) FROM stored) END", []),
         (
@@ -102,7 +102,7 @@ def test_only_false_fails(book, table, work, condition, failing):
 @pytest.mark.parametrize("correlation", ["", "AND o.`genus` || '' <=> o.genus"])
 def test_in_over_two_columns_has_three_values(spark, work, correlation):
     def is_in(probe, listed):
-        verdicts = [[None if None in (a, b) else a == b for a, b in zip(probe, row)] for row in listed]
+        verdicts = [[a and b and a == b for a, b in zip(probe, row)] for row in listed]
         possible = [verdict for verdict in verdicts if False not in verdict]
         return "true" if [True, True] in possible else "NULL" if possible else "false"
 
