@@ -21,11 +21,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from loadgate.llm.documents import whole_text
+from loadgate.session import prefer
 from loadgate.sources.filesystem import FileSystem
 from loadgate.sources.workspace import new_folder
 
 # About the most text that is worked on at once. A longer text is a slice by itself.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over on its way to a worker, all of it outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
@@ -33,6 +36,7 @@ _shipping = Lock()
 
 def ship_library(spark: SparkSession) -> None:
     """Let tasks import the library, also on executors that don't have it installed."""
+    prefer(spark, SMALL_BATCHES)
     with _shipping:
         if spark.sparkContext in _shipped:
             return
@@ -63,6 +67,8 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         for part in slices(batch["text"], size):
             yield batch[part]
+    # The worker lives on after its task, and would keep the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(spark: SparkSession, function: Callable[[pa.Array], list], returns: str) -> Column:

@@ -19,7 +19,7 @@ from loadgate.sources.filesystem import FileSystem
 # Ids travel between steps as byte strings of this type: ``np.frombuffer(ids, ID_TYPE)``.
 ID_TYPE = np.dtype("<u4")
 # The text that is best encoded in one call, and the most words that a worker remembers.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 128
