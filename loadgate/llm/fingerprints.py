@@ -12,6 +12,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.functions.sqltext import quoted
 from loadgate.llm.documents import broadcast_if_small, long_array, unused_name, whole_text
 from loadgate.llm.spans import let
 
@@ -58,7 +59,7 @@ def i_match(docs: DataFrame, lexicon: DataFrame, seed: int = 0) -> DataFrame:
     columns label the rows, so pass few; rows that are equal in all columns give one row. Terms are
     not shuffled if the rows are already partitioned by one of those columns.
     """
-    labels = [name for name in docs.columns if name.lower() not in ("text", "fingerprint")]
+    labels = [*map(quoted, docs.drop("text", "fingerprint").columns)]
     exact, word, term, terms = (unused_name(docs, n) for n in ("exact", "word", "term", "terms"))
     # Every row also gets the empty word, which keeps it in the result if it has no terms.
     words = docs.withColumn(exact, F.xxhash64(whole_text())).select(

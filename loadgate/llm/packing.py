@@ -115,14 +115,17 @@ def pack_pieces(
             batch = batch.append_column("sequence_id", pa.array(first_id + sequence))
             yield batch.append_column("offset", pa.array(offset))
 
-    pieces = pieces.drop("sequence_id", "offset")
+    # Not every name can pass through Arrow, so the columns that travel along are numbered.
+    names = pieces.drop("sequence_id", "offset").columns
+    plain = [n if n in ("doc_id", "piece", "length") else f"_{i}" for i, n in enumerate(names)]
+    pieces = pieces.drop("sequence_id", "offset").toDF(*plain)
     wave = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(waves))
     rest = F.xxhash64(*(name for name, kind in pieces.dtypes if "map<" not in kind))
     queued = pieces.repartition(tasks, "doc_id", "piece").sortWithinPartitions(
         wave, F.desc("length"), "doc_id", "piece", rest
     )
     placed = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long")))
-    return queued.mapInArrow(fill, placed.schema)
+    return queued.mapInArrow(fill, placed.schema).toDF(*names, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

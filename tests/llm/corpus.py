@@ -14,10 +14,10 @@ VOCABULARY = list(
 )
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
-# Names that operators use for their results or along the way.
+# Names that operators use for their results or along the way, and one that needs quoting.
 CLASHING = (
     "key _key node score passages judged found host rule secrets personal_data term word exact "
-    "piece ids offset rank count label size group"
+    "piece ids offset rank count label size group odd.name"
 ).split()
 
 

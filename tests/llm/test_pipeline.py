@@ -31,7 +31,8 @@ def failing_once(docs):
             if TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("This task is lost.")
 
-    return docs.mapInArrow(relay, docs.schema)
+    numbered = docs.toDF(*(f"_{i}" for i in range(len(docs.columns))))
+    return numbered.mapInArrow(relay, numbered.schema).toDF(*docs.columns)
 
 
 def test_stages_act_on_planted_cases_although_tasks_fail(spark, work, tmp_path):
