@@ -75,7 +75,7 @@ def run(book, table, work, *rules):
         ("left(genus, 1) IN (SELECT 'A' UNION SELECT 'E' FROM genera)", [(1, 2)]),
         ("NOT(genus IS NULL) IN (SELECT max(genus) IS NULL FROM genera) AND true", ROWS_WITH_GENUS),
         ("EXISTS (SELECT 1 FROM stored s WHERE s.genus = o.genus)", [(1, 2), (2, 2)]),
-        ("genus IS NULL OR Exists/*(*/((FROM stored WHERE genus = o.genus)) OR false", [(1, 2)]),
+        ("genus IS NULL OR Exists/*(*/((SELECT 1 FROM stored WHERE genus = o.genus))", [(1, 2)]),
         ("try_cast(height AS INT) < (SELECT 2 * max(max_height) FROM genera)", [(1, 2), (2, 2)]),
         ("CASE WHEN '😀' > '' THEN upper(trim(genus)) IN (SELECT upper(genus) FROM stored) END", []),
         (
