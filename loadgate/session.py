@@ -26,9 +26,6 @@ PREFERRED_SETTINGS = {
 # What can only be set when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Without a web page, nobody reads the long form of a plan that is printed after every stage.
-    "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every import runs the same few hundred stages, so their compiled code is worth keeping, in
     # one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
