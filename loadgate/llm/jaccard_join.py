@@ -5,8 +5,10 @@ and every group is compared exactly, so no link is reported on an estimate. A la
 into blocks whose pairs are tiles for separate tasks. A tile returns one row for each of its sets,
 with a count of links and a leader; pairs are never rows.
 
-Counting links takes all tiles of a group. Classes alone take far fewer: one block is compared with
-all others, and after that only the sets that it hasn't drawn into the group's largest class.
+Within a large group only the *strays* meet all blocks. If links are counted, these are the sets
+that lie far from the group's consensus; the others are provably all linked, so their links are a
+sum. Classes alone take fewer tiles still: one block is compared with all others, and the strays
+are the sets that it hasn't drawn into the group's largest class.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.llm.chosen_path import candidate_links
@@ -25,7 +27,14 @@ from loadgate.llm.documents import (
     unused_name,
     whole_text,
 )
-from loadgate.llm.shingles import SKETCH_TOKENS, leaders, overlaps, shingle_sets, sketches
+from loadgate.llm.shingles import (
+    SKETCH_TOKENS,
+    leaders,
+    near_consensus,
+    overlaps,
+    shingle_sets,
+    sketches,
+)
 from loadgate.llm.tasks import pack, ship_library, sliced
 from loadgate.operators.graphs import connected_groups
 from loadgate.operators.joins import look_up
@@ -34,6 +43,8 @@ from loadgate.sources.workspace import Workspace
 # About the most sets and shingles in a block. A task holds two blocks at a time.
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
+# The most sets of a large group that vote on its consensus. They affect the work, never the result.
+VOTERS = 15
 
 
 @dataclass(frozen=True)
@@ -81,16 +92,26 @@ def similar_documents(
     members = groups.join(sets.select("node", "first.key", "size", "copies"), "node")
     members = work.save(_in_blocks(members, ["group"]), "members")
 
-    def compare(dealt: DataFrame) -> DataFrame:
-        with_text = texts.join(broadcast_if_small(dealt), "key").dropDuplicates(["node"])
-        return work.save(_compare_tiles(with_text, similarity), "compared")
+    def with_text(dealt: DataFrame) -> DataFrame:
+        return texts.join(broadcast_if_small(dealt), "key").dropDuplicates(["node"])
 
-    last = "blocks - 1" if count_links else "if(block = 0, blocks - 1, 0)"
-    compared = compare(members.selectExpr("*", "0 AS faces_from", f"{last} AS faces_to"))
+    def compare(dealt: DataFrame) -> DataFrame:
+        return work.save(_compare_tiles(with_text(dealt), similarity), "compared")
+
+    crowds = members.where("blocks > 1")
+    has_crowds = not crowds.isEmpty()
+    dealt = members.selectExpr("*", "0 AS faces_from", "if(block = 0, blocks - 1, 0) AS faces_to")
+    if has_crowds and count_links:
+        sides = work.save(_far_from_consensus(with_text(_with_voters(crowds)), similarity), "sides")
+        sided = crowds.drop("block", "blocks").join(sides, "node")
+        dealt = dealt.where("blocks = 1").union(_strays_against_all(sided).select(dealt.columns))
+        compared = compare(work.save(dealt, "dealt")).union(_certain_links(sided))
+    else:
+        compared = compare(dealt)
     labels = connected_groups(compared.selectExpr("node", "leader AS other"), work)
-    if not (count_links or members.where("blocks > 1").isEmpty()):
-        unsettled = work.save(_strays_against_all(members.where("blocks > 1"), labels), "unsettled")
-        stars = compare(unsettled).selectExpr("node", "leader AS other")
+    if has_crowds and not count_links:
+        unsettled = _strays_against_all(_outside_largest_class(crowds, labels))
+        stars = compare(work.save(unsettled, "dealt")).selectExpr("node", "leader AS other")
         labels = connected_groups(stars.union(labels), work)
 
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
@@ -156,16 +177,49 @@ def _in_blocks(members: DataFrame, part: list[str]) -> DataFrame:
     return look_up(members, parts, part).select("*", block)
 
 
-def _strays_against_all(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Deal anew what lies beyond block 0, so that no two sets of a group's largest class meet.
+def _with_voters(crowds: DataFrame) -> DataFrame:
+    """Add ``is_voter``, true for the first few sets in block 0 of each group."""
+    place = F.row_number().over(Window.partitionBy("group", "block").orderBy("node"))
+    return crowds.withColumn("is_voter", (F.col("block") == 0) & (place <= VOTERS))
 
-    That class gets the blocks from 0 up, and the strays get those below 0.
-    """
-    labelled = members.where("block > 0").drop("block", "blocks").join(labels, "node", "left")
+
+def _far_from_consensus(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each ``node`` ``is_stray``. Voters visit every block, so all find one consensus."""
+
+    def judge(rows: pa.Table) -> pa.Table:
+        shingles, bounds = shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words)
+        is_voter, is_home = rows["is_voter"].to_numpy(), rows["is_home"]
+        is_near = near_consensus(shingles, bounds, is_voter, similarity.threshold)
+        return pa.table({"node": rows["node"], "is_stray": ~is_near}).filter(is_home)
+
+    visited = F.expr("explode(if(is_voter, sequence(0, blocks - 1), array(block)))")
+    visits = crowds.withColumn("visited", visited).selectExpr(
+        "group", "visited", "visited = block AS is_home", "is_voter", "node", "text"
+    )
+    return visits.groupBy("group", "visited").applyInArrow(judge, "node BIGINT, is_stray BOOLEAN")
+
+
+def _certain_links(sided: DataFrame) -> DataFrame:
+    """The ``links`` and the ``leader`` of sets near a consensus, among each other."""
+    near = sided.where("NOT is_stray")
+    totals = near.groupBy("group").agg(F.sum("copies").alias("n"), F.min("node").alias("leader"))
+    return look_up(near, totals, ["group"]).selectExpr("node", "n - copies AS links", "leader")
+
+
+def _outside_largest_class(crowds: DataFrame, labels: DataFrame) -> DataFrame:
+    """What lies beyond block 0, and whether it ``is_stray``: not in its group's largest class."""
+    labelled = crowds.where("block > 0").drop("block", "blocks").join(labels, "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     sizes = labelled.groupBy("group", "label").count()
     largest = sizes.groupBy("group").agg(F.expr("max_by(label, struct(count, label)) AS largest"))
-    sided = look_up(labelled, largest, ["group"]).selectExpr("*", "label <> largest AS is_stray")
+    return look_up(labelled, largest, ["group"]).selectExpr("*", "label <> largest AS is_stray")
+
+
+def _strays_against_all(sided: DataFrame) -> DataFrame:
+    """Deal groups anew, so that two sets only meet if one of them ``is_stray``.
+
+    Strays get the blocks below 0, and the others those from 0 up. A group without strays drops out.
+    """
     dealt = _in_blocks(sided, ["group", "is_stray"])
     extents = dealt.groupBy("group").agg(
         F.expr("-max(if(is_stray, blocks, 0)) AS faces_from"),

@@ -63,6 +63,23 @@ def overlaps(
     return counts
 
 
+def near_consensus(
+    shingles: np.ndarray, bounds: np.ndarray, is_voter: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Marks sets of which any two are sure to reach the Jaccard similarity ``threshold``.
+
+    The consensus is the shingles that most voters hold. Two sets share at least all of it that
+    neither misses, and their union is at most the consensus and the extras of both. A set is
+    marked if it uses up no more than half of the slack that the threshold leaves for this.
+    """
+    sizes = np.diff(bounds)
+    distinct, votes = np.unique(shingles[np.repeat(is_voter, sizes)], return_counts=True)
+    consensus = distinct[2 * votes > is_voter.sum()]
+    inside = np.add.reduceat(np.isin(shingles, consensus), bounds[:-1], dtype=np.int64)
+    missing, extra = len(consensus) - inside, sizes - inside
+    return missing + threshold * extra <= (1 - threshold) * len(consensus) / 2
+
+
 def leaders(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``size`` items, the lowest item that these links connect it with."""
     leader = np.arange(size)

@@ -4,11 +4,16 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from loadgate.llm import chosen_path, jaccard_join, jobs
 from loadgate.llm.chosen_path import Recall
 from loadgate.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
+from loadgate.llm.shingles import near_consensus
+from loadgate.llm.tasks import bounds_of
 from tests.helpers import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, with_clashing_columns
 
@@ -81,19 +86,50 @@ def test_crowd_never_becomes_pairs(spark, work):
     assert max(table.count() for table in saved) < 100 * len(crowd)
 
 
-def test_class_of_a_crowd_takes_one_tile_for_each_block(spark, work, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
-    chance, sizes, save = random.Random(20), Counter(), work.save
-    original = prose(chance, 200)
+@pytest.fixture
+def saved_rows(work):
+    """The number of rows that the workspace has saved, by label."""
+    sizes, save = Counter(), work.save
 
     def count_rows(rows, label):
         sizes[label] += (saved := save(rows, label)).count()
         return saved
 
     work.save = count_rows
+    return sizes
+
+
+def test_class_of_a_crowd_takes_one_tile_for_each_block(spark, work, monkeypatch, saved_rows):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
+    chance = random.Random(20)
+    original = prose(chance, 200)
     crowd = documents(spark, [edited(chance, original, 1) for _ in range(200)])
     assert set(rows_of(similar_documents(crowd, work, count_links=False), "class_id")) == {(0,)}
-    assert sizes["compared"] < 3 * 200
+    assert saved_rows["compared"] < 3 * 200
+
+
+def test_links_of_a_crowd_take_tiles_only_for_its_strays(spark, work, monkeypatch, saved_rows):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
+    chance = random.Random(21)
+    original = prose(chance, 200)
+    crowd = [edited(chance, original, 1 + n % 2) for n in range(300)]
+    crowd += [*crowd[:20], *(edited(chance, original, 3) for _ in range(5))]
+    found = similar_documents(documents(spark, crowd), work)
+    assert rows_of(found, "doc_id", "class_id", "n_links") == all_pairs(crowd)
+    assert 0 < saved_rows["compared"] < 2 * len(crowd)
+
+
+@given(
+    st.lists(st.tuples(st.sets(st.integers(0, 44), max_size=7), st.booleans()), min_size=1),
+    st.sampled_from([0.5, 0.8, 0.9, 1.0]),
+)
+def test_sets_near_any_consensus_are_linked(changes, threshold):
+    sets = [set(range(30)) ^ change for change, _ in changes]
+    flat = np.array([item for own in sets for item in sorted(own)], np.uint64)
+    is_voter = np.array([votes for _, votes in changes])
+    is_near = near_consensus(flat, bounds_of([*map(len, sets)]), is_voter, threshold)
+    for one, other in combinations((own for own, near in zip(sets, is_near) if near), 2):
+        assert len(one & other) / len(one | other) >= threshold
 
 
 def test_deeper_runs_need_more_repetitions():
