@@ -19,6 +19,8 @@ from loadgate.llm.tokens import ENCODE_BYTES, DocumentEncoder
 
 # Every task ends with a few half-empty sequences, so none is started for fewer pieces than this.
 TASK_PIECES = 10_000
+# About the most pieces that a task sorts, however few shuffle partitions the session has.
+MAX_TASK_PIECES = 500_000
 
 
 class OpenBins:
@@ -99,12 +101,14 @@ def pack_pieces(
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; other columns travel along. ``expected``
     is roughly their number, for which the number of documents will do; it only sizes the tasks.
     Each task meets its pieces in waves of about ``open_bins``, longest first within a wave, which
-    brings it close to best fit decreasing. Ties go by id, so the result doesn't depend on how the
+    brings it close to best fit decreasing. Pieces are dealt by a hash of all their columns, which
+    spreads those of a null or frequent id. Ties go by id, so the result doesn't depend on how the
     input is partitioned, and a task that is run again packs the same way.
     """
     spark = pieces.sparkSession
     ship_library(spark)
-    tasks = max(1, min(expected // TASK_PIECES, shuffle_partitions(spark)))
+    fewest = expected // MAX_TASK_PIECES + 1
+    tasks = max(fewest, min(expected // TASK_PIECES, shuffle_partitions(spark)))
     waves = max(1, math.ceil(expected / tasks / open_bins))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,11 +123,11 @@ def pack_pieces(
     names = pieces.drop("sequence_id", "offset").columns
     plain = [n if n in ("doc_id", "piece", "length") else f"_{i}" for i, n in enumerate(names)]
     pieces = pieces.drop("sequence_id", "offset").toDF(*plain)
-    wave = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(waves))
-    rest = F.xxhash64(*(name for name, kind in pieces.dtypes if "map<" not in kind))
-    queued = pieces.repartition(tasks, "doc_id", "piece").sortWithinPartitions(
-        wave, F.desc("length"), "doc_id", "piece", rest
-    )
+    content = F.xxhash64(*(name for name, kind in pieces.dtypes if "map<" not in kind))
+    queued = pieces.withColumn("content", content).repartition(tasks, "content")
+    queued = queued.sortWithinPartitions(
+        F.pmod("content", F.lit(waves)), F.desc("length"), "doc_id", "piece", "content"
+    ).drop("content")
     placed = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long")))
     return queued.mapInArrow(fill, placed.schema).toDF(*names, "sequence_id", "offset")
 

@@ -71,6 +71,15 @@ def test_pieces_hold_every_token_once(spark, monkeypatch):
     assert dict(rows_of(assemble_sequences(packed(3)), "sequence_id", "ids")) == sequences
 
 
+def test_tasks_grow_with_the_pieces_and_share_a_frequent_id(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_TASK_PIECES", 200)
+    pieces = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "id % 50 + 1 AS length", "id AS ids"
+    )
+    per_task = Counter(rows_of(pack_pieces(pieces, 3000, CAPACITY), "spark_partition_id()"))
+    assert per_task.total() == 3000 and max(per_task.values()) < 250
+
+
 def test_empty_table(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), DocumentEncoder(spark)), 0).isEmpty()
 
