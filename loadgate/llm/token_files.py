@@ -38,6 +38,8 @@ from loadgate.llm.tokens import ENCODE_BYTES, ID_TYPE, DocumentEncoder
 from loadgate.sources.filesystem import FileSystem
 
 BLOCK_BYTES = 1 << 17
+# The tokens that an average part holds at most, unless the caller says how many parts there are.
+PART_TOKENS = 1 << 29
 
 _MAGIC = b"SVB1"
 # The magic, then the numbers of documents, control bytes and data bytes.
@@ -73,8 +75,8 @@ def decode_values(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray
     return values[np.repeat(np.tile([True, False], len(counts)), lengths)]
 
 
-def ids_by_frequency(docs: DataFrame, encoder: DocumentEncoder) -> np.ndarray:
-    """All ids of the vocabulary, the most frequent in the documents first; ties go by id."""
+def id_counts(docs: DataFrame, encoder: DocumentEncoder) -> np.ndarray:
+    """How often each id of the vocabulary occurs in the documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(encoder.id_count, np.int64)
@@ -87,7 +89,7 @@ def ids_by_frequency(docs: DataFrame, encoder: DocumentEncoder) -> np.ndarray:
     totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(encoder.id_count, np.int64)
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
-    return np.argsort(-counts, kind="stable").astype(ID_TYPE)
+    return counts
 
 
 def write_token_files(
@@ -95,16 +97,19 @@ def write_token_files(
 ) -> None:
     """Write all documents to a new shared folder, in at most ``parts`` files of ascending ids.
 
-    ``parts`` defaults to the number of shuffle partitions. Texts are encoded twice, to count and
-    to write, so that only the compact form is ever shuffled. A null text is just the end id. Rows
-    that share an id are all written, the shorter first, and rows without an id come last.
+    ``parts`` defaults to the number of shuffle partitions, or to as many more as ``PART_TOKENS``
+    demands. Texts are encoded twice, to count and to write, so that only the compact form is ever
+    shuffled. Equally frequent ids are ranked by id. A null text is just the end id. Rows that
+    share an id are all written, the shorter first, and rows without an id come last.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
     folder = files.qualify(folder)
     if files.names(folder):
         raise FileExistsError(f"{folder} is not empty.")
-    ranked = ids_by_frequency(docs, encoder)
+    counts = id_counts(docs, encoder)
+    parts = parts or max(shuffle_partitions(spark), int(counts.sum()) // PART_TOKENS + 1)
+    ranked = np.argsort(-counts, kind="stable").astype(ID_TYPE)
     files.write_bytes(f"{folder}/ranks.bin", ranked.tobytes())
     rank_of = np.argsort(ranked).astype(ID_TYPE)
 
@@ -115,7 +120,7 @@ def write_token_files(
             yield pa.record_batch(columns, names=["doc_id", "n_tokens", "control", "data"])
 
     schema = "doc_id BIGINT, n_tokens BIGINT, control BINARY, data BINARY"
-    ends = range_ends(docs, parts or shuffle_partitions(spark))
+    ends = range_ends(docs, parts)
     ordered = (
         texts_of(docs)
         .mapInArrow(encode, schema)
