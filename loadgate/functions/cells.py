@@ -17,7 +17,7 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # whole even when its sender declared the wrong one.
 OPENING_QUOTE = rf'(?<![^\n{"".join(SEPARATORS.values())}])"'
 
-_RECORD = rf'(?:[^"\r\n]++|{OPENING_QUOTE}{QUOTED_TEXT}"?|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]++|{OPENING_QUOTE}{QUOTED_TEXT}"|"|\r(?!\n))++'
 
 
 def clean(cell: str) -> str:
@@ -36,7 +36,10 @@ def declared_separator(separator_name: str) -> str:
 
 
 def split_records(text: str) -> str:
-    """The non-empty records of a text. They end at LF or CRLF, except inside a quoted cell."""
+    """The non-empty records of a text. They end at LF or CRLF, except inside a quoted cell.
+
+    A quote that is never closed is plain text, so it doesn't swallow the records after it.
+    """
     return (
         f"if(contains({text}, '\"') OR contains({text}, '\\r'), "
         f"regexp_extract_all({text}, {literal(_RECORD)}, 0), "

@@ -192,7 +192,8 @@ def _cut_into_pieces(source: DataFrame, owner: Sequence[str], work: Workspace) -
 
     A task cannot know whether its split starts inside a quoted cell. So every run of lines is
     first traced for both cases; chaining the runs' end states then tells which case holds. The
-    lines that continue a record from an earlier run are handed back to that run.
+    lines that continue a record from an earlier run are handed back to that run. No record goes
+    on beyond the line of the file's last lone quote, as a cell that is open there never closes.
     """
     file = ["upload_id", "part", "file"]
     opens = matches("value", _LEAVES_CELL_OPEN)
@@ -204,6 +205,7 @@ def _cut_into_pieces(source: DataFrame, owner: Sequence[str], work: Workspace) -
         "value",
         f"contains(value, '\"') AND {opens} AS if_closed",
         f"NOT contains(value, '\"') OR {stays_open} AS if_open",
+        f"contains(value, '\"') AND NOT {matches('value', cells.QUOTED_TEXT)} AS has_lone_quote",
     ).selectExpr("*", f"array(split_start, line DIV {PIECE_LINES}) AS run")
     lines = work.save(lines, "lines")
     runs = (
@@ -213,10 +215,13 @@ def _cut_into_pieces(source: DataFrame, owner: Sequence[str], work: Workspace) -
             F.expr("max_by(if_closed, line) AS if_closed"),
             F.expr("max_by(if_open, line) AS if_open"),
             F.expr("min(if(if_open, NULL, line)) AS closing_line"),
+            F.expr("max(if(has_lone_quote, line, NULL)) AS quote_line"),
             F.expr("max(line) AS last_line"),
         )
     )
     before = f"OVER (PARTITION BY {', '.join(file)} ORDER BY run)"
+    quote_run = f"max(nvl2(quote_line, run, NULL)) OVER (PARTITION BY {', '.join(file)})"
+    handed_back = f"coalesce(closing_line, if(run < {quote_run}, last_line, quote_line))"
     borders = (
         _trace_quotes(runs, file, "run")
         .selectExpr("*", f"lag(if_closed, 1, false) {before} AS starts_open")
@@ -224,9 +229,10 @@ def _cut_into_pieces(source: DataFrame, owner: Sequence[str], work: Workspace) -
             "*",
             "lag(if(NOT starts_open OR closing_line < last_line, run, NULL)) IGNORE NULLS "
             f"{before} AS opened_in",
+            f"{handed_back} AS handed_back",
         )
         .where("starts_open")
-        .selectExpr(*file, "run", "opened_in", "coalesce(closing_line, last_line) AS handed_back")
+        .select(*file, "run", "opened_in", "handed_back")
     )
     home = "concat(array(part, file), if(line <= handed_back, opened_in, run)) AS piece"
     text = r"listagg(concat(value, '\n')) WITHIN GROUP (ORDER BY split_start, line) AS text"

@@ -57,6 +57,29 @@ def test_stray_quote_swallows_no_line(tmp_path, work, reading):
     assert rows == [(9, 1, ['5" nail', "1"]), (9, 2, ["plank", "2"]), (9, 3, ['7" nail', "3"])]
 
 
+def test_quote_that_never_closes_swallows_no_line(tmp_path, work, reading):
+    later = [[f"row {n}", ""] for n in range(200)]
+    text = 'item,note\nnail,"bent\n' + "".join(f'{item},""\n' for item, _ in later)
+    (tmp_path / "1.csv").write_text(text)
+    _, rows = read(tmp_path, work, {1: None})
+    assert [cells for *_, cells in rows] == [["nail", '"bent'], *later]
+    ((longest,),) = rows_of(read_files(str(tmp_path), work), "max(record_count)")
+    assert longest <= delimited.PIECE_LINES
+
+
+def test_any_quoting_reads_the_same_whole_and_split(tmp_path, work, monkeypatch):
+    chance, separators = random.Random(5), dict.fromkeys(range(150))
+    # Made-up files whose quotes follow no rule.
+    for upload_id in separators:
+        weights = [6, 4, 6, upload_id % 4 + 0.2, 1, 0.3]
+        text = "".join(chance.choices(["a", ",", "\n", '"', '""', '","'], weights, k=90))
+        (tmp_path / f"{upload_id}.csv").write_text(text)
+    whole = read(tmp_path, work, separators)
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(delimited, "PIECE_LINES", 3)
+    assert read(tmp_path, work, separators) == whole
+
+
 def test_quotes_that_enclose_no_cell_are_kept(spark):
     records = ['"a";"";"b",c""d', '"a",,"",",",', '"open,x']
     found = evaluate(spark, records, split_cells("cell", "'comma'"))
