@@ -1,13 +1,15 @@
 """Find benchmark items in training text, also where they were edited: seed, then align.
 
-One pass counts in how many documents each n-gram of the benchmark occurs. A second joins the rare
-ones to the documents, and aligns each item with the words around its hits (Smith and Waterman,
-1981). No text is shuffled: the benchmark goes to the documents, in blocks of bounded size.
+Every n-gram of the benchmark is a seed, however many documents hold it, so what is found in one
+document never depends on the others. Each item is aligned with the words around its hits (Smith and
+Waterman, 1981), unless an upper bound on the score rules them out. No text is shuffled: the
+benchmark goes to the documents, in blocks of bounded size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from loadgate.sources.workspace import Workspace
 MATCH, MISMATCH, GAP = 2, -1, -1
 # About the most benchmark text that is broadcast at once.
 BLOCK_BYTES = 8 << 20
+# About the most pairs of a hit and an item that are held at once.
+BATCH_PAIRS = 1 << 18
 
 _LEAK = pa.schema(
     {
@@ -48,8 +52,6 @@ class LeakSearch:
     min_similarity: float = 0.5
     min_words: int = 6
     enough_words: int = 13
-    # A seed may occur in this share of all documents, beyond what copies of its item explain.
-    rare_share: float = 1e-4
 
     def needed_score(self, n_words: int) -> float:
         return MATCH * min(max(self.min_similarity * n_words, self.min_words), self.enough_words)
@@ -76,6 +78,19 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, in
     return best >> 32, best % unit, end - 1
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """What no local alignment exceeds: the best stretch's score if word order didn't matter."""
+    wanted, miss = set(item.tolist()), max(MISMATCH, GAP)
+    score = best = 0
+    for word in passage.tolist():
+        if word in wanted:
+            score = max(score, 0) + MATCH
+            best = max(best, score)
+        else:
+            score += miss
+    return min(best, MATCH * len(item))
+
+
 class _Block:
     """Some benchmark items, and for each of their n-grams the items that it is a seed of."""
 
@@ -84,38 +99,30 @@ class _Block:
         words = split_words(items["text"].combine_chunks(), Split.LETTERS_AND_DIGITS)
         self._words, self._bounds = words.hashes, words.bounds
         grams, first = words.ngrams(search.seed_words)
-        self._index(grams, first)
-
-    def _index(self, grams: np.ndarray, first: np.ndarray) -> None:
-        order = np.argsort(grams, kind="stable")
-        self.grams, self._first = HashSet(grams), first[order]
-        self._uses = np.append(np.searchsorted(grams[order], self.grams.hashes), len(grams))
-        self._item = np.searchsorted(self._bounds, self._first, "right") - 1
+        self._grams = HashSet(grams)
+        uses = np.unique(np.searchsorted(self._grams.hashes, grams) << 32 | words.text_of(first))
+        self._uses, self._item = bounds_of(np.bincount(uses >> 32)), uses % (1 << 32)
 
-    def keep_rare(self, frequencies: np.ndarray, n_docs: int) -> None:
-        """Drop the seeds that are much more frequent than their item's median n-gram.
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The words at which a seed starts, and its item, in batches of whole items.
 
-        So every item keeps at least half of its seeds, even if most documents hold a copy of it.
+        A phrase that many items and many texts share makes too many pairs to hold at once.
         """
-        gram, _ = runs(np.diff(self._uses))
-        seen = frequencies[gram]
-        sizes = np.bincount(self._item, minlength=len(self._ids))
-        middle = (bounds_of(sizes)[:-1] + sizes // 2)[self._item]
-        medians = seen[np.lexsort((seen, self._item))][middle]
-        is_rare = seen <= 2 * medians + 10 + self._search.rare_share * n_docs
-        self._index(self.grams.hashes[gram[is_rare]], self._first[is_rare])
-
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The words at which an indexed n-gram starts, and which n-gram it is."""
         grams, first = words.ngrams(self._search.seed_words)
-        which, gram = self.grams.find(grams)
-        return first[which], gram
-
-    def _windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        which, gram = self._grams.find(grams)
+        at = first[which[np.argsort(gram)]]
+        seen, counts = np.unique(gram, return_counts=True)
+        seed, step = runs(self._uses[seen + 1] - self._uses[seen])
+        item = self._item[self._uses[seen[seed]] + step]
+        order = np.argsort(item)
+        item, starts, counts = item[order], bounds_of(counts)[seed[order]], counts[seed[order]]
+        batch = bounds_of(counts)[np.searchsorted(item, item)] // BATCH_PAIRS
+        for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(batch)) + 1):
+            use, step = runs(counts[part])
+            yield at[starts[part[use]] + step], item[part[use]]
+
+    def _windows(self, words: Words, at: np.ndarray, item: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Text, item and range of words for each cluster of hits, with room for insertions."""
-        at, gram = self.hits(words)
-        hit, step = runs(np.diff(self._uses)[gram])
-        at, item = at[hit], self._item[self._uses[gram[hit]] + step]
         order = np.lexsort((at, item))
         at, item = at[order], item[order]
         text, reach = words.text_of(at), 2 * np.diff(self._bounds)[item]
@@ -128,16 +135,23 @@ class _Block:
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], dict]:
         """The best alignment of each text and item that has one which is good enough."""
         words, found = split_words(texts, Split.LETTERS_AND_DIGITS), {}
-        for text, item, low, high in self._windows(words):
+
+        @lru_cache(maxsize=256)
+        def align(item: int, window: bytes) -> tuple[int, int, int]:
             wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
-            passage, needed = words.hashes[low:high], self._search.needed_score(len(wanted))
-            present = set(passage.tolist())
-            if MATCH * sum(word in present for word in wanted.tolist()) < needed:
-                continue
-            score, first, last = local_alignment(wanted, passage)
+            passage = np.frombuffer(window, np.uint64)
+            if score_bound(wanted, passage) < self._search.needed_score(len(wanted)):
+                return 0, 0, 0
+            return local_alignment(wanted, passage)
+
+        windows = (window for hits in self._hits(words) for window in self._windows(words, *hits))
+        for text, item, low, high in windows:
+            n_words = int(self._bounds[item + 1] - self._bounds[item])
+            needed = self._search.needed_score(n_words)
+            score, first, last = align(item, words.hashes[low:high].tobytes())
             if score >= needed and score > found.get((text, item), {"score": 0})["score"]:
                 span = words.span(text, low + first, low + last)
-                leak = (self._ids[item], score, score / (MATCH * len(wanted)), *span)
+                leak = (self._ids[item], score, score / (MATCH * n_words), *span)
                 found[text, item] = dict(zip(_LEAK.names, leak))
         return found
 
@@ -158,10 +172,8 @@ def find_leaks(
     blocks = math.ceil(size / BLOCK_BYTES)
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     texts, found = texts_of(docs).withColumn("key", row_key()), []
-    n_docs = texts.count()
     for index in range(blocks):
         block = _Block(items.where(number == index).toArrow(), search)
-        block.keep_rare(_frequencies(texts, block), n_docs)
         found.append(work.save(_align(texts, block), "leaks"))
     return union_all(found)
 
@@ -171,26 +183,6 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return filter_by_key(docs, leaks, "anti")
 
 
-def _frequencies(texts: DataFrame, block: _Block) -> np.ndarray:
-    """For each n-gram of the block, the number of documents that hold it."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(block), len(block.grams.hashes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in sliced(batches):
-            words = split_words(batch["text"], Split.LETTERS_AND_DIGITS)
-            at, gram = shared.value.hits(words)
-            np.add.at(counts, np.unique(gram << 32 | words.text_of(at)) >> 32, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"gram": seen, "n": counts[seen]})
-
-    partial = texts.select("text").mapInArrow(count, "gram BIGINT, n BIGINT")
-    totals = partial.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(size, np.int64)
-    frequencies[totals["gram"].to_numpy()] = totals["n"].to_numpy()
-    return frequencies
-
-
 def _align(texts: DataFrame, block: _Block) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 

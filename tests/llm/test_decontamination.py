@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from loadgate.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     local_alignment,
+    score_bound,
 )
 from loadgate.sources.tables import local_table
 from tests.helpers import rows_of
@@ -45,6 +47,21 @@ def test_alignment_equals_the_full_table(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[first : last + 1])
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert plain_score(item, passage) <= score_bound(np.array(item), np.array(passage))
+
+
+def test_batches_of_hits_change_nothing(monkeypatch):
+    chance = random.Random(11)
+    items = [f"which of the following {prose(chance, 25)}" for _ in range(30)]
+    texts = pa.array([f"{prose(chance, 9)} {edited(chance, item, 3)}" for item in items])
+    block = decontamination._Block(pa.table({"item_id": range(30), "text": items}), LeakSearch())
+    whole = block.leaks(texts)
+    monkeypatch.setattr(decontamination, "BATCH_PAIRS", 7)
+    assert block.leaks(texts) == whole and set(whole) == {(n, n) for n in range(30)}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700])
 def test_edited_copies_are_found_as_by_brute_force(spark, work, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
@@ -75,6 +92,25 @@ def test_item_in_most_documents_is_found_and_its_stock_phrase_is_not(spark, work
     assert rows_of(leaks, "doc_id") == [(n,) for n in range(300) if n % 3]
 
 
+@pytest.mark.parametrize("kind", ["edited", "half", "one seed"])
+def test_copy_is_found_however_often_it_is_repeated(spark, work, kind):
+    chance = random.Random(10)
+    item = prose(chance, 40).split()
+    # Made-up corruptions of the item, each of which leaves under half of its seeds.
+    copy = {
+        "edited": ["other" if n % 5 == 4 else word for n, word in enumerate(item)],
+        "half": item[:20],
+        "one seed": ["other" if n and n % 3 == 0 else word for n, word in enumerate(item)],
+    }[kind]
+    passage = " ".join(copy)
+    texts = [passage] * 1000 + [f"{prose(chance, 9)} {passage} x{n}" for n in range(1000)]
+    docs = documents(spark, texts + [prose(chance, 60) for _ in range(200)])
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(item))]), work)
+    found = rows_of(leaks, "doc_id", "score")
+    assert len(found) == len(texts)
+    assert found == [(n, plain_score(item, text.split())) for n, text in enumerate(texts)]
+
+
 def test_odd_rows_and_odd_items(spark, work):
     item = "How many moons has the fifth planet from the sun"
     copy = "HOW many moons,\nhas the fifth planet from the Sun"
