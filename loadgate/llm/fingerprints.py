@@ -7,6 +7,7 @@ the edits that miss their subset (Kołcz, Chowdhury and Alspector, 2004). The su
 a quarter, an eighth of it and so on, so that some survive in documents of any length.
 """
 
+import math
 import random
 
 from pyspark.sql import Column, DataFrame
@@ -18,26 +19,69 @@ from loadgate.llm.spans import let
 
 # There are this many subsets of each size, and the smallest hold 2 ** -LEVELS of the lexicon.
 SUBSETS_PER_LEVEL, LEVELS = 6, 12
-# Fewer lexicon terms don't identify a document; such a one is known by its exact text.
+# Fewer lexicon terms don't identify a document; such a one is known by all of its own terms.
 MIN_TERMS = 4
+# Copies are recognised by this many of their three-word runs, of which a quarter must be shared.
+SKETCH_RUNS = 16
 
 
-def _terms() -> Column:
-    """The distinct runs of letters and digits of the text, in lower case."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(words)
+def _words() -> Column:
+    """The runs of letters and digits of the text, in lower case."""
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _terms(words: Column) -> Column:
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _sketch(words: Column) -> Column:
+    """The lowest hashes of three-word runs, in order. Near copies have most of them in common."""
+    hashes = F.transform(
+        words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+    )
+    return F.slice(F.array_distinct(F.sort_array(hashes)), 1, SKETCH_RUNS)
+
+
+def _copy_group(split: DataFrame, min_rows: float) -> Column:
+    """A number that over ``min_rows`` exact or near copies of some ``words`` share, else null.
+
+    The driver gets at most ``SKETCH_RUNS`` hashes for every ``min_rows`` rows.
+    """
+    sketch = _sketch(F.col("words"))
+    counted = split.select(F.explode(sketch).alias("run")).groupBy("run").count()
+    common = [run for run, _ in counted.where(F.col("count") > min_rows).collect()]
+
+    def group(own: Column) -> Column:
+        shared = F.filter(own, lambda run: run.isin(common))
+        return let(shared, lambda runs: F.when(4 * F.size(runs) >= F.size(own), F.get(runs, 0)))
+
+    return let(sketch, group) if common else F.lit(None).cast("long")
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 9.0) -> DataFrame:
     """The ``term`` hash and ``idf``, ln(rows / rows with the term), of the terms within the band.
 
-    All rows are counted, repeated ones each time. A term of one row only is never in the lexicon.
-    However large the corpus, it has at most ``exp(max_idf)`` times the terms of an average row.
+    Copies don't make stop words: a term below ``min_idf`` is rated again, with each large group of
+    exact or near copies as one row. Large is over two rows, and over a tenth of the rows that a
+    term may be in. A term of one row only is never in the lexicon. However large the corpus, it has
+    at most ``exp(max_idf)`` times the terms of an average row.
     """
     n_docs = docs.count()
-    terms = docs.select(F.explode(_terms()).alias("word")).select(F.xxhash64("word").alias("term"))
-    counted = terms.groupBy("term").count().where("count > 1")
-    rated = counted.select("term", F.ln(F.lit(n_docs) / F.col("count")).alias("idf"))
+    split = docs.select(_words().alias("words"))
+    group = _copy_group(split, max(n_docs * math.exp(-min_idf) / 10, 2)).alias("group")
+    # Every row also gets a null term, whose counts are those of the whole corpus.
+    own = F.array_append(_terms(F.col("words")), F.lit(None).cast("long")).alias("terms")
+    terms = split.select(group, own).select("group", F.explode("terms").alias("term"))
+    once = F.when(F.col("group").isNull(), F.col("count")).otherwise(1)
+    by_group = terms.groupBy("term", "group").count()
+    counts = F.sum("count").alias("rows"), F.sum(once).alias("groups")
+    counted = by_group.groupBy("term").agg(*counts).where("rows > 1")
+    total = counted.agg(F.max("groups").alias("n_groups"))
+    by_rows, by_groups = F.ln(F.lit(n_docs) / F.col("rows")), F.expr("ln(n_groups / groups)")
+    idf = F.when(by_rows >= min_idf, by_rows).otherwise(F.least(by_groups, F.lit(max_idf)))
+    # A plain filter on the null term would be pushed down, and the texts then be counted twice.
+    idf = F.when(F.col("term").isNotNull(), idf)
+    rated = counted.crossJoin(F.broadcast(total)).select("term", idf.alias("idf"))
     return rated.where(F.col("idf").between(min_idf, max_idf))
 
 
@@ -55,29 +99,29 @@ def i_match(docs: DataFrame, lexicon: DataFrame, seed: int = 0) -> DataFrame:
     """Replace ``text`` by its ``fingerprint``: hex signatures joined by hyphens.
 
     The first signature covers the whole saved ``lexicon``; that of a subset without terms of the
-    document is empty. Equal texts have equal fingerprints, and null is the empty text. The other
-    columns label the rows, so pass few; rows that are equal in all columns give one row. Terms are
-    not shuffled if the rows are already partitioned by one of those columns.
+    document is empty. A text with too few lexicon terms is signed by all of its terms, and one
+    without any term by its characters. Equal texts have equal fingerprints, and null is the empty
+    text. The other columns label the rows, so pass few; rows that are equal in all columns give one
+    row. Terms are not shuffled if the rows are already partitioned by one of those columns.
     """
     labels = [*map(quoted, docs.drop("text", "fingerprint").columns)]
-    exact, word, term, terms = (unused_name(docs, n) for n in ("exact", "word", "term", "terms"))
-    # Every row also gets the empty word, which keeps it in the result if it has no terms.
-    words = docs.withColumn(exact, F.xxhash64(whole_text())).select(
-        *labels, exact, F.explode(F.array_append(_terms(), "")).alias(word)
-    )
+    names = ("exact", "own", "word", "term", "terms")
+    exact, own, word, term, terms = (unused_name(docs, name) for name in names)
+    hashed = docs.withColumns({exact: F.xxhash64(whole_text()), own: _terms(_words())})
+    # A text's first row also carries all of its terms, and is there even if it has none.
+    rows = F.inline(F.arrays_zip(own, F.array(own))).alias(word, own)
+    words = hashed.select(*labels, exact, rows)
     known = broadcast_if_small(lexicon.select(F.col("term").alias(term)))
-    found = words.join(known, _spread_hash(word, exact) == F.col(term), "left")
-    found = found.where(F.col(term).isNotNull() | (F.col(word) == ""))
-    gathered = found.groupBy(*labels, exact).agg(F.sort_array(F.collect_set(term)).alias(terms))
-    kept = F.when(F.size(terms) >= MIN_TERMS, F.col(terms)).otherwise(F.array(exact))
+    found = words.join(known, F.coalesce(word, exact) == F.col(term), "left")
+    found = found.where(F.col(term).isNotNull() | F.col(own).isNotNull())
+    gathered = found.groupBy(*labels, exact).agg(
+        F.collect_set(term).alias(terms), F.first(own, ignorenulls=True).alias(own)
+    )
+    kept = F.when(F.size(terms) >= MIN_TERMS, F.col(terms)).when(F.size(own) > 0, F.col(own))
+    kept = F.sort_array(kept.otherwise(F.array(exact)))
     return gathered.select(*labels, let(kept, lambda t: _signatures(t, seed)).alias("fingerprint"))
 
 
-def _spread_hash(word: str, exact: str) -> Column:
-    """The hash of a word. That of the empty word differs by text, so that it is no hot join key."""
-    return F.when(F.col(word) == "", F.bitwise_not(exact)).otherwise(F.xxhash64(word))
-
-
 def _signatures(terms: Column, seed: int) -> Column:
     def signature(mask: Column, value: Column) -> Column:
         return let(

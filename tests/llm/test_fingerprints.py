@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from statistics import mean
 
 import pytest
 import xxhash
@@ -67,6 +68,39 @@ def test_order_case_stop_words_and_typos_change_nothing(spark, texts, lexicon):
     assert len(set(rows_of(i_match(documents(spark, variants), lexicon), "fingerprint"))) == 1
 
 
+def likeness_to_next(prints):
+    following = prints.selectExpr("doc_id - 1 AS doc_id", "fingerprint AS next")
+    near = likeness(F.col("fingerprint"), F.col("next")).alias("near")
+    return [near for _, near in rows_of(prints.join(following, "doc_id").select("doc_id", near))]
+
+
+@pytest.mark.parametrize("edits, least", [(1, 0.9), (20, 0.5)])
+def test_near_copies_in_a_third_of_the_rows_are_alike(spark, work, edits, least):
+    chance = random.Random(14)
+    original, copies = prose(chance, 300), []
+    # Made-up near copies, whose new words are of middling frequency.
+    for _ in range(300):
+        parts = original.split()
+        for place in chance.sample(range(len(parts)), edits):
+            parts[place] = chance.choice(VOCABULARY[1000:])
+        copies.append(" ".join(parts))
+    docs = documents(spark, copies + [prose(chance, 300) for _ in range(600)])
+    lexicon = work.save(idf_lexicon(docs), "lexicon")
+    near = likeness_to_next(i_match(docs, lexicon))
+    assert mean(near[:299]) > least and mean(near[299:]) < 0.05
+    variants = documents(spark, [original, f"{VOCABULARY[0]} {original} qqqzzz"])
+    assert likeness_to_next(i_match(variants, lexicon)) == [1]
+    assert lexicon.where(F.col("term") == F.xxhash64(F.lit(VOCABULARY[0]))).isEmpty()
+
+
+def test_texts_with_few_lexicon_terms_are_known_by_their_own(spark, lexicon):
+    terms = [f"unknown{n}" for n in range(80)]
+    variants = [terms[:40], reversed(terms[:40]), terms[1:41], terms[41:]]
+    prints = i_match(documents(spark, map(" ".join, variants)), lexicon)
+    reordered, one_apart, unrelated = likeness_to_next(prints)
+    assert reordered == 1 and 0.8 < one_apart < 1 and unrelated == 0
+
+
 def test_odd_rows(spark, work):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     lexicon = work.save(idf_lexicon(docs), "lexicon")
