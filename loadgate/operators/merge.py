@@ -7,25 +7,31 @@ no more of the stored files than it must.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loadgate.config import Layer
 from loadgate.functions import lineage
 from loadgate.functions.sqltext import quoted
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.keys import exact_key, is_complete, not_stored, one_row_per_key
+from loadgate.operators.keysets import IntegerSet
 from loadgate.operators.ordering import number_rows
 from loadgate.operators.routing import SOURCE_ORDER
 from loadgate.operators.staging import ROW_KEY
 from loadgate.operators.target import Target, sent, struct_of, with_lineage_column
 from loadgate.session import together
-from loadgate.sources.tables import local_table
+from loadgate.sources.tables import estimated_bytes, local_table
 from loadgate.sources.warehouse import Transaction
 from loadgate.sources.workspace import Workspace
 
+# A table whose files are smaller than this is joined with its rewritten keys as they are.
+PLAIN_REWRITE_BYTES = 8 * 1024 * 1024
+
 
 class UnfitCell(ValueError):
     """A write met a cell that doesn't fit its column."""
@@ -173,14 +179,23 @@ def write_changes(transaction: Transaction, layer: Layer, changes: Changes) -> N
         if added:
             transaction.append(layer.key, changes.added)
         return
-    keys = changes.rewritten.selectExpr(f"{quoted(layer.primary_key)} AS _rewritten")
-    is_rewritten = F.expr(f"{quoted(layer.primary_key)} = _rewritten")
-
-    def change(stored: DataFrame) -> DataFrame:
-        kept = union_all([with_lineage_column(stored), *added]).join(keys, is_rewritten, "anti")
-        return kept.unionByName(changes.rewritten)
-
-    transaction.rewrite(layer.key, lambda stored: stored.join(keys, is_rewritten, "semi"), change)
+    table, key = transaction[layer.key], quoted(layer.primary_key)
+    keys = changes.rewritten.selectExpr(f"{key} AS _rewritten")
+    is_numbered = isinstance(keys.schema[0].dataType, IntegralType)
+    with Workspace(transaction.spark) as work:
+        if is_numbered and estimated_bytes(table) >= PLAIN_REWRITE_BYTES:
+            rewritten = IntegerSet(changes.rewritten, key, work)
+            affected, unaffected = rewritten.members, rewritten.others
+        else:
+            is_rewritten = F.expr(f"{key} = _rewritten")
+            affected = methodcaller("join", keys, is_rewritten, "semi")
+            unaffected = methodcaller("join", keys, is_rewritten, "anti")
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = unaffected(union_all([with_lineage_column(stored), *added]))
+            return kept.unionByName(changes.rewritten)
+
+        transaction.rewrite(layer.key, affected, change)
 
 
 def append_cast_rows(

@@ -2,6 +2,7 @@
 
 TINY_LIMITS = {
     "loadgate.operators.graphs.TASK_LINKS": 8,
+    "loadgate.operators.merge.PLAIN_REWRITE_BYTES": 0,
     "loadgate.operators.ordering.SLICE_ROWS": 2,
     "loadgate.operators.overwrites.CROWD_ROWS": 0,
     "loadgate.operators.spatial.EDGES_PER_BAND": 2,
