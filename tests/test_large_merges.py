@@ -2,13 +2,18 @@
 
 import pytest
 
-from loadgate.config import Layer
-from loadgate.operators import keysets, merge
+from loadgate.config import Destination, Layer
+from loadgate.operators import keysets, merge, ordering
+from loadgate.operators.staging import Staged
+from loadgate.operators.target import Target
+from loadgate.plans import table_merge
 from loadgate.sources import warehouse, workspace
 from loadgate.sources.tables import local_table
 from tests.helpers import rows_of
 
 POSTS = Layer("posts", "post_id")
+LOADS = ("code", "state"), "none", "code", ("code",)
+UPSERT = Destination(1, "public", "posts", "town", "survey", "upsert", *LOADS)
 
 
 @pytest.fixture(autouse=True)
@@ -36,6 +41,29 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def posts(spark, count):
+    return spark.range(count).selectExpr(
+        "id AS post_id", "concat('P', id) AS code", "'old' AS state", "'{}' AS import_metadata"
+    )
+
+
+def send(stored, codes, work, destination=UPSERT, layer=POSTS):
+    """Merge one upload of one row for each code, with its position as the new state."""
+    uploads = local_table(work.spark, enumerate(codes, 1), "upload_id BIGINT, cell_code STRING")
+    rows = uploads.selectExpr(
+        "*",
+        "string(upload_id) AS cell_state",
+        "cell_code AS row_id",
+        "1L AS row_no",
+        "1L AS destination_id",
+        "upload_id AS position",
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS submitted_at",
+        "'ana' AS user_login",
+    )
+    merging = table_merge.TableMerge(Target(layer, stored), Staged(rows, [destination]), work)
+    return merging.in_order("series", len(codes), logs_changes=True)
+
+
 @pytest.mark.parametrize("words", [100, 0])
 def test_rewrite_shuffles_no_stored_row_if_its_keys_fit_a_broadcast(
     spark, tmp_path, monkeypatch, written, words
@@ -52,3 +80,14 @@ def test_rewrite_shuffles_no_stored_row_if_its_keys_fit_a_broadcast(
     merge.write_changes(tables, POSTS, merge.Changes(rewritten=rows(changed, "new")))
     assert rows_of(tables["posts"]) == rows_of(rows(changed, "new").union(rows(kept, "old")))
     assert ("Exchange hashpartitioning" in plan_of(written["posts"])) == (words == 0)
+
+
+@pytest.mark.parametrize("different", [40, 1])
+def test_long_queue_is_searched_for_hot_rows_only_if_a_key_is_frequent(
+    spark, work, monkeypatch, written, different
+):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 10)
+    merged = send(posts(spark, 50), [f"P{n % different}" for n in range(40)], work)
+    last = {n % different: str(n + 1) for n in range(40)}
+    assert rows_of(merged.changes.rewritten, "post_id", "state") == sorted(last.items())
+    assert ("hot-groups" in written) == (different == 1)
