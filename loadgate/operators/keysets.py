@@ -4,6 +4,8 @@ The wanted keys are aggregated into 64-bit words, which are few enough to be bro
 keys themselves are not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from loadgate.sources.workspace import Workspace
 
 # The most words that are broadcast.
 BROADCAST_WORDS = 2_000_000
+# Eight hashes to a word, with three bits each, let about 4 % of all other hashes through.
+HASHES_PER_WORD = 8
+BITS_PER_HASH = 3
 
 
 class IntegerSet:
@@ -39,3 +44,33 @@ class IntegerSet:
     def _where(self, rows: DataFrame, test: str) -> DataFrame:
         joined = rows.join(self._words, self._word == F.col("_word"), "left")
         return joined.where(test).drop("_word", "_bits")
+
+
+def likely_matches(
+    rows: DataFrame, hashes: Sequence[str], wanted: DataFrame, at_most: int, work: Workspace
+) -> DataFrame:
+    """All rows for which one of the 64-bit ``hashes`` is wanted, and some others.
+
+    ``wanted`` has ``at_most`` rows of one ``hash``. They go into a Bloom filter of bounded size,
+    which lets more other rows through once it is full, but never loses a match.
+    """
+    count = min(at_most // HASHES_PER_WORD + 1, BROADCAST_WORDS)
+
+    def word(value: str) -> str:
+        return f"shiftrightunsigned({value}, {6 * BITS_PER_HASH}) % {count}"
+
+    def mask(value: str) -> str:
+        picks = (f"int(shiftright({value}, {6 * i}) & 63)" for i in range(BITS_PER_HASH))
+        return f"({' | '.join(f'shiftleft(1L, {pick})' for pick in picks)})"
+
+    words = wanted.groupBy(F.expr(f"{word('hash')} AS word"))
+    words = work.save(words.agg(F.expr(f"bit_or({mask('hash')}) AS bits")), "hash-words")
+    hits, helpers = [], []
+    for i, value in enumerate(hashes):
+        own, place, bits = f"_hash_{i}", f"_word_{i}", f"_bits_{i}"
+        found = F.broadcast(words.toDF(place, bits))
+        rows = rows.selectExpr("*", f"{value} AS {own}")
+        rows = rows.join(found, F.expr(f"{word(own)} = {place}"), "left")
+        hits.append(f"({mask(own)} & ~coalesce({bits}, 0L)) = 0")
+        helpers += own, place, bits
+    return rows.where(" OR ".join(hits)).drop(*helpers)

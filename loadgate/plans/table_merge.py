@@ -26,6 +26,7 @@ from loadgate.operators import keys
 from loadgate.operators.graphs import losing_claimants
 from loadgate.operators.joins import look_up, union_all
 from loadgate.operators.keys import Key, exact_key, is_complete, loose_key
+from loadgate.operators.keysets import likely_matches
 from loadgate.operators.merge import Changes, added_row, logged_row, with_new_keys
 from loadgate.operators.overwrites import Overwrites, count_changes_alone
 from loadgate.operators.routing import SOURCE_ORDER
@@ -39,12 +40,11 @@ from loadgate.sources.workspace import Workspace
 PROBLEMS = ("bad_target", "duplicates", "missing_ids", "merge_failed")
 REFUSED_ROW = "upload_id BIGINT, row_no BIGINT, row_id STRING, problem STRING"
 
-# A batch of at most this many rows has the 8-byte hashes of its keys broadcast, so that a target
-# at least NARROWING_RATIO times as large is filtered in one scan and never shuffled.
-NARROWING_ROWS = 2_000_000
-NARROWING_RATIO = 10
+# A target with at least this many rows for each row of the batch is filtered by the batch's keys in
+# one scan, so that the rows that no upload names are never shuffled.
+NARROWING_RATIO = 0.25
 # A target whose files are smaller than this is joined as it is, without being counted.
-NARROWING_BYTES = 32 * 1024 * 1024
+NARROWING_BYTES = 8 * 1024 * 1024
 
 _NAMED_ROW = ("upload_id", "row_no", "row_id")
 
@@ -157,27 +157,29 @@ class TableMerge:
             if not self._is_text(name) and any(name in item.kept_columns for item in group)
         }
 
+    def _key_text(self, name: str) -> str:
+        """A part of a sent key, as the duplicate check reads it."""
+        return f"coalesce(string({sent(name)}), {self._raw_keys().get(name, 'NULL')})"
+
     def _narrowed_target(self) -> DataFrame:
-        """The stored rows or, for a small batch, those among them that it may match."""
+        """The stored rows or, of a large table, those among them that the batch may match."""
         stored = self._target.rows
-        if estimated_bytes(stored) < NARROWING_BYTES:
+        if estimated_bytes(self._target.rows) < NARROWING_BYTES:
             return stored
-        if self._size > NARROWING_ROWS or self._size * NARROWING_RATIO > stored.count():
+        if self._size * NARROWING_RATIO > stored.count():
             return stored
-        match_keys = list(_grouped(self._destinations))
-
-        def each_hash(value: Callable[[str], str]) -> str:
-            def part(name: str) -> str:
-                # Loosely equal keys must have equal hashes too.
-                return f"if(string({value(name)}) = '', NULL, {value(name)})"
-
-            hashes = (f"xxhash64({', '.join(map(part, key))})" for key in match_keys)
-            return f"explode(array({', '.join(hashes)})) AS _hash"
 
-        wanted = F.broadcast(self._rows.selectExpr(each_hash(sent)))
-        hit = stored.selectExpr("*", each_hash(quoted)).join(wanted, "_hash", "semi").drop("_hash")
-        if len(match_keys) > 1:
-            hit = hit.dropDuplicates([self._target.layer.primary_key])
+        def hashed(key: Key, value: Callable[[str], str]) -> str:
+            # Loosely equal keys must have equal hashes too, and so must the two zeros of a float.
+            texts = (f"coalesce(string({value(name)}), '')" for name in key)
+            parts = (f"if({text} = '-0.0', '0.0', {text})" for text in texts)
+            return f"xxhash64({', '.join(parts)})"
+
+        groups = _grouped(self._destinations)
+        own = (f"WHEN {goes_to(groups[key])} THEN {hashed(key, self._key_text)}" for key in groups)
+        wanted = self._rows.selectExpr(f"CASE {' '.join(own)} END AS hash")
+        hashes = [hashed(key, quoted) for key in groups]
+        hit = likely_matches(stored, hashes, wanted, self._size, self._work)
         return self._work.save(hit, "narrowed")
 
     def _failing_uploads(self) -> DataFrame:
@@ -198,9 +200,7 @@ class TableMerge:
         self, key: Key, inserts: list[Destination], upserts: list[Destination]
     ) -> DataFrame:
         """The rows of inserts with their loose key as ``claim``, and since when it is ``held``."""
-        raw = self._raw_keys()
-        parts = [f"coalesce(string({sent(name)}), {raw.get(name, 'NULL')})" for name in key]
-        claim = f"{loose_key(parts)} AS claim"
+        claim = f"{loose_key([*map(self._key_text, key)])} AS claim"
         holders = self._stored.selectExpr(f"{loose_key([*map(quoted, key)])} AS claim", SINCE)
         holders = holders.union(self._surviving(upserts).selectExpr(claim, "position"))
         claims = self._rows.where(goes_to(inserts)).selectExpr(*_NAMED_ROW, "position", claim)

@@ -1,8 +1,11 @@
 """A merge into a large table moves no more than it needs. Posts and logins are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from loadgate.config import Destination, Layer
+from loadgate.functions.formats import UUID
 from loadgate.operators import keysets, merge, ordering
 from loadgate.operators.staging import Staged
 from loadgate.operators.target import Target
@@ -20,6 +23,7 @@ UPSERT = Destination(1, "public", "posts", "town", "survey", "upsert", *LOADS)
 def as_if_large(monkeypatch, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(merge, "PLAIN_REWRITE_BYTES", 0)
+    monkeypatch.setattr(table_merge, "NARROWING_BYTES", 0)
 
 
 @pytest.fixture
@@ -91,3 +95,24 @@ def test_long_queue_is_searched_for_hot_rows_only_if_a_key_is_frequent(
     last = {n % different: str(n + 1) for n in range(40)}
     assert rows_of(merged.changes.rewritten, "post_id", "state") == sorted(last.items())
     assert ("hot-groups" in written) == (different == 1)
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(100, 130), (1, 300)])
+def test_large_batch_meets_its_matches_and_few_other_rows(
+    spark, work, monkeypatch, written, words, most_rows
+):
+    monkeypatch.setattr(keysets, "BROADCAST_WORDS", words)
+    merged = send(posts(spark, 300), [f"P{n}" for n in range(0, 300, 3)], work)
+    assert rows_of(merged.changes.rewritten, "post_id") == [(n,) for n in range(0, 300, 3)]
+    assert written["narrowed"].count() <= most_rows
+
+
+def test_narrowing_keeps_the_duplicate_of_an_unfit_key(spark, work):
+    insert, layer = replace(UPSERT, import_type="insert"), replace(POSTS, formats={"code": UUID})
+    merged = send(posts(spark, 50), ["P7"], work, insert, layer)
+    assert rows_of(merged.outcomes, "problem") == [("duplicates",)]
+
+
+def test_narrowing_takes_both_zeros_for_one_key(spark, work):
+    stored = posts(spark, 1).selectExpr("* EXCEPT (code)", "double('-0.0') AS code")
+    assert rows_of(send(stored, ["0"], work).changes.rewritten, "post_id") == [(0,)]
