@@ -20,6 +20,19 @@ def look_up(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "l
     return rows.withColumns(packed).join(right, list(packed), how).drop(*packed)
 
 
+def join_on(
+    rows: DataFrame, key: Sequence[str], others: DataFrame, other_key: Sequence[str], how: str
+) -> DataFrame:
+    """Join on keys that are SQL over each side's own column names. A null matches nothing.
+
+    As in ``look_up``, a hash of the key leads the sort and gives both sides a shuffle that can be
+    split. Here it stands only in the condition, so that no row carries a hash or a second copy of
+    its key through the shuffle. That suits long keys, most of which differ.
+    """
+    sides = ([f"xxhash64({', '.join(parts)})", *parts] for parts in (key, other_key))
+    return rows.join(others, F.expr(" AND ".join(map("({}) = ({})".format, *sides))), how)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The union by name of one or more DataFrames, as a balanced tree that is cheap to analyse."""
     if len(frames) == 1:

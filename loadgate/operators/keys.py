@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.sqltext import quoted
-from loadgate.operators.joins import look_up
+from loadgate.operators.joins import join_on, look_up
 
 # The names of the columns that make up a key.
 Key = tuple[str, ...]
@@ -101,9 +101,9 @@ def not_stored(
 
     Knowing that the stored key ``is_unique`` saves a shuffle of it.
     """
-    held = stored.where(is_complete(stored_key)).selectExpr(f"{exact_key(stored_key)} AS _exact")
-    keyed = rows.selectExpr("*", f"{exact_key(row_key)} AS _exact")
-    return look_up(keyed, held if is_unique else held.distinct(), ["_exact"], "anti").drop("_exact")
+    names = [f"_held_{i}" for i in range(len(stored_key))]
+    held = stored.where(is_complete(stored_key)).selectExpr(*stored_key).toDF(*names)
+    return join_on(rows, row_key, held if is_unique else held.distinct(), names, "anti")
 
 
 def one_row_per_key(

@@ -17,8 +17,8 @@ from pyspark.sql.types import IntegralType
 from loadgate.config import Layer
 from loadgate.functions import lineage
 from loadgate.functions.sqltext import quoted
-from loadgate.operators.joins import look_up, union_all
-from loadgate.operators.keys import exact_key, is_complete, not_stored, one_row_per_key
+from loadgate.operators.joins import join_on, look_up, union_all
+from loadgate.operators.keys import is_complete, not_stored, one_row_per_key
 from loadgate.operators.keysets import IntegerSet
 from loadgate.operators.ordering import number_rows
 from loadgate.operators.routing import SOURCE_ORDER
@@ -106,14 +106,8 @@ def with_matches(
 
     A ``left`` join also keeps the rows that match nothing.
     """
-    stored_key = [quoted(name) for name in key]
-    row_key = [sent(name) for name in key]
-    right = stored.where(is_complete(stored_key)).selectExpr(
-        f"{exact_key(stored_key)} AS _exact", "struct(*) AS stored"
-    )
-    left = batch.where(is_complete(row_key)) if how == "inner" else batch
-    left = left.selectExpr("*", f"{exact_key(row_key)} AS _exact")
-    return look_up(left, right, ["_exact"], how).drop("_exact")
+    right = stored.where(is_complete([*map(quoted, key)])).selectExpr("struct(*) AS stored")
+    return join_on(batch, [*map(sent, key)], right, [*map(stored_value, key)], how)
 
 
 def insert(

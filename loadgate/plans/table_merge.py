@@ -24,7 +24,7 @@ from loadgate.functions.conditions import SINCE
 from loadgate.functions.sqltext import quoted
 from loadgate.operators import keys
 from loadgate.operators.graphs import losing_claimants
-from loadgate.operators.joins import look_up, union_all
+from loadgate.operators.joins import join_on, look_up, union_all
 from loadgate.operators.keys import Key, exact_key, is_complete, loose_key
 from loadgate.operators.keysets import likely_matches
 from loadgate.operators.merge import Changes, added_row, logged_row, with_new_keys
@@ -204,7 +204,7 @@ class TableMerge:
         holders = self._stored.selectExpr(f"{loose_key([*map(quoted, key)])} AS claim", SINCE)
         holders = holders.union(self._surviving(upserts).selectExpr(claim, "position"))
         claims = self._rows.where(goes_to(inserts)).selectExpr(*_NAMED_ROW, "position", claim)
-        return look_up(claims, holders.groupBy("claim").agg(F.min(SINCE).alias("held")), ["claim"])
+        return _with_earliest(claims, holders, "claim", SINCE, "held")
 
     def _refuse_duplicates_in_order(self, key: Key) -> None:
         """Cancel the inserts that find one of their keys in the table when their turn comes."""
@@ -217,9 +217,8 @@ class TableMerge:
         rivals = claims.join(hopeless, "upload_id", "anti")
         losers = losing_claimants(rivals, self._size, self._work)
         winners = rivals.join(losers, "position", "anti")
-        won = winners.groupBy("claim").agg(F.min("position").alias("won"))
-        late = look_up(claims, won, ["claim"]).where("least(held, won) < position")
-        self._refuse(late, "duplicates")
+        decided = _with_earliest(claims, winners, "claim", "position", "won")
+        self._refuse(decided.where("least(held, won) < position"), "duplicates")
 
     def _unknown_rows(self, key: Key, group: Sequence[Destination]) -> DataFrame:
         rows, stored_key = self._surviving(group), [*map(quoted, key)]
@@ -257,11 +256,10 @@ class TableMerge:
         """Cancel the updates that don't find one of their ids when their turn comes."""
         for (name,), group in self._by_key("update").items():
             known = existing.selectExpr(f"{quoted(name)} AS id", SINCE).where("id IS NOT NULL")
-            held = known.groupBy("id").agg(F.min(SINCE).alias("held"))
             named = self._rows.where(f"{goes_to(group)} AND row_id IS NOT NULL")
             named = named.selectExpr(*_NAMED_ROW, "position", f"{sent(name)} AS id")
-            unknown = look_up(named, held, ["id"]).where("held IS NULL OR held > position")
-            self._refuse(unknown, "missing_ids")
+            found = _with_earliest(named, known, "id", SINCE, "held")
+            self._refuse(found.where("held IS NULL OR held > position"), "missing_ids")
 
     def _tally(self, counts: Sequence[DataFrame]) -> DataFrame:
         events = self._cancelled.selectExpr("*", "0L AS inserted", "0L AS updated")
@@ -282,6 +280,14 @@ def _grouped(destinations: Sequence[Destination]) -> dict[Key, list[Destination]
     return dict(groups)
 
 
+def _with_earliest(
+    rows: DataFrame, holders: DataFrame, key: str, turn: str, name: str
+) -> DataFrame:
+    """Add the lowest ``turn`` among the holders of each row's key, or null, as ``name``."""
+    earliest = holders.groupBy(F.col(key).alias("_holder")).agg(F.min(turn).alias(name))
+    return join_on(rows, [key], earliest, ["_holder"], "left").drop("_holder")
+
+
 def _logged(writes: DataFrame, action: str, old: str, new: str) -> DataFrame:
     columns = f"{action!r} AS import_action", f"{old} AS old", f"{new} AS new"
     return writes.selectExpr("upload_id", *columns)

@@ -1,5 +1,6 @@
 """A merge into a large table moves no more than it needs. Posts and logins are made up."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -7,12 +8,13 @@ import pytest
 from loadgate.config import Destination, Layer
 from loadgate.functions.formats import UUID
 from loadgate.operators import keysets, merge, ordering
+from loadgate.operators.joins import join_on
 from loadgate.operators.staging import Staged
 from loadgate.operators.target import Target
 from loadgate.plans import table_merge
 from loadgate.sources import warehouse, workspace
 from loadgate.sources.tables import local_table
-from tests.helpers import rows_of
+from tests.helpers import final_plan, rows_of
 
 POSTS = Layer("posts", "post_id")
 LOADS = ("code", "state"), "none", "code", ("code",)
@@ -116,3 +118,29 @@ def test_narrowing_keeps_the_duplicate_of_an_unfit_key(spark, work):
 def test_narrowing_takes_both_zeros_for_one_key(spark, work):
     stored = posts(spark, 1).selectExpr("* EXCEPT (code)", "double('-0.0') AS code")
     assert rows_of(send(stored, ["0"], work).changes.rewritten, "post_id") == [(0,)]
+
+
+def shuffled_columns(rows, capsys):
+    """The column names that go into each shuffle of a query."""
+    rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+
+def test_matching_shuffles_no_copy_or_hash_of_the_key(spark, capsys):
+    batch = posts(spark, 5).selectExpr("struct(code, state) AS sent")
+    matched = merge.with_matches(batch, posts(spark, 9), ["code", "state"])
+    assert shuffled_columns(matched, capsys) == [["sent"], ["stored"]]
+    assert rows_of(matched, "stored.post_id") == [(n,) for n in range(5)]
+
+
+def test_join_on_splits_a_hot_key(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
+    counts = rows.groupBy("key").count().toDF("other", "count")
+    assert "skew=true" in final_plan(join_on(rows, ["key"], counts, ["other"], "left"))
