@@ -106,7 +106,8 @@ class TableMerge:
             births = self._births(key, group, series)
             counts.append(births.selectExpr("upload_id", "1L AS inserted"))
             added, born = births.select("row.*"), births.selectExpr("row.*", f"position AS {SINCE}")
-            existing, grown = existing.union(born), _since_always(self._target.rows).union(born)
+            existing = existing.union(self._matchable(born))
+            grown = _since_always(self._target.rows).union(born)
             self._cancel_spoiled_updates(grown, key)
             if logs_changes:
                 new = logged_row(self._target, lambda name: f"row.{quoted(name)}")
@@ -161,9 +162,14 @@ class TableMerge:
         """A part of a sent key, as the duplicate check reads it."""
         return f"coalesce(string({sent(name)}), {self._raw_keys().get(name, 'NULL')})"
 
+    def _matchable(self, rows: DataFrame) -> DataFrame:
+        """Rows of the target without their lineage, which a write replaces and no log holds."""
+        is_key = any(lineage.COLUMN in item.match_key for item in self._destinations)
+        return rows if is_key else rows.drop(lineage.COLUMN)
+
     def _narrowed_target(self) -> DataFrame:
         """The stored rows or, of a large table, those among them that the batch may match."""
-        stored = self._target.rows
+        stored = self._matchable(self._target.rows)
         if estimated_bytes(self._target.rows) < NARROWING_BYTES:
             return stored
         if self._size * NARROWING_RATIO > stored.count():
@@ -231,8 +237,9 @@ class TableMerge:
         for name in {name for item in group for name in item.written_columns(layer)}:
             writes_it = goes_to(item for item in group if name in item.written_columns(layer))
             values[name] = f"if({writes_it}, {sent(name)}, {layer.defaults.get(name, 'NULL')})"
-        unknown = self._unknown_rows(key, group)
-        first = keys.one_row_per_key(unknown, [*map(sent, key)], SOURCE_ORDER)
+        needed = *SOURCE_ORDER, "position", "user_login", "destination_id", "sent"
+        unknown = self._unknown_rows(key, group).select(*needed)
+        first = keys.one_row_per_key(unknown, [*map(sent, key)], SOURCE_ORDER).select(*needed)
         return with_new_keys(first, self._target, self._work).selectExpr(
             "upload_id", "position", f"{added_row(self._target, values, series)} AS row"
         )

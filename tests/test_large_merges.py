@@ -144,3 +144,15 @@ def test_join_on_splits_a_hot_key(spark, settings):
     rows = spark.range(20_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
     counts = rows.groupBy("key").count().toDF("other", "count")
     assert "skew=true" in final_plan(join_on(rows, ["key"], counts, ["other"], "left"))
+
+
+def test_change_log_is_traced_without_old_lineage_or_row_ids(spark, work, written):
+    merged = send(posts(spark, 50), ["P1", "new", "P1", "new"], work)
+    assert rows_of(merged.changes.log, "upload_id", "new.post_id", "old.state", "new.state") == [
+        (1, 1, "old", "1"),
+        (2, 50, None, "2"),
+        (3, 1, "1", "3"),
+        (4, 50, "2", "4"),
+    ]
+    assert "import_metadata#" not in plan_of(written["changes"])
+    assert "row_id" not in written["new_key"].columns
