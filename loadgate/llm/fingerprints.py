op8_fingerprints: gather rare terms instead of lexicon terms

Symptom: Signing 0.51 GB of texts spilled 441 MB, all in the stage that regroups terms by text.
Evidence: That aggregate sorts one row per lexicon term, about 214 a text, and its largest task held 454 MB of execution memory; a text has only about 24 rare terms.
Fix: The lexicon can list its stop words, which i_match drops in place; it gathers only the terms that the lexicon lacks and subtracts them, giving the same fingerprints.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1462 -> 1293 s, shuffle 1.32 -> 1.32 GB, spill 1.69 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 67 -> 54 s, peak JVM execution memory of a task 149 -> 149 MB; at 6 GB of input CPU 10614 -> 9871 s, shuffle 12.61 -> 12.61 GB, spill 18.99 -> 0.00 GB, read 18.14 -> 18.15 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 835 -> 750 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -58,13 +58,18 @@ def _copy_group(split: DataFrame, min_rows: float) -> Column:
     return let(sketch, group) if common else F.lit(None).cast("long")
 
 
-def idf_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 9.0) -> DataFrame:
+def idf_lexicon(
+    docs: DataFrame, min_idf: float = 3.0, max_idf: float = 9.0, with_stop_words: bool = False
+) -> DataFrame:
     """The ``term`` hash and ``idf``, ln(rows / rows with the term), of the terms within the band.
 
     Copies don't make stop words: a term below ``min_idf`` is rated again, with each large group of
     exact or near copies as one row. Large is over two rows, and over a tenth of the rows that a
     term may be in. A term of one row only is never in the lexicon. However large the corpus, it has
     at most ``exp(max_idf)`` times the terms of an average row.
+
+    ``with_stop_words`` also lists the terms below the band, marked by ``is_stop``, which saves
+    ``i_match`` most of its memory. They are at most ``exp(min_idf)`` times an average row's terms.
     """
     n_docs = docs.count()
     split = docs.select(_words().alias("words"))
@@ -82,6 +87,8 @@ def idf_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 9.0) ->
     # A plain filter on the null term would be pushed down, and the texts then be counted twice.
     idf = F.when(F.col("term").isNotNull(), idf)
     rated = counted.crossJoin(F.broadcast(total)).select("term", idf.alias("idf"))
+    if with_stop_words:
+        return rated.where(F.col("idf") <= max_idf).withColumn("is_stop", F.col("idf") < min_idf)
     return rated.where(F.col("idf").between(min_idf, max_idf))
 
 
@@ -103,25 +110,39 @@ def i_match(docs: DataFrame, lexicon: DataFrame, seed: int = 0) -> DataFrame:
     without any term by its characters. Equal texts have equal fingerprints, and null is the empty
     text. The other columns label the rows, so pass few; rows that are equal in all columns give one
     row. Terms are not shuffled if the rows are already partitioned by one of those columns.
+
+    Gathering terms by text sorts a row for each of them. So it is the terms outside the lexicon
+    that are gathered, and taken away. They are few if the lexicon comes ``with_stop_words``.
     """
     labels = [*map(quoted, docs.drop("text", "fingerprint").columns)]
-    names = ("exact", "own", "word", "term", "terms")
-    exact, own, word, term, terms = (unused_name(docs, name) for name in names)
+    names = ("exact", "own", "word", "term", "rare", "terms")
+    exact, own, word, term, rare, terms = (unused_name(docs, name) for name in names)
+    band, stop_words = _without_stop_words(lexicon)
     hashed = docs.withColumns({exact: F.xxhash64(whole_text()), own: _terms(_words())})
     # A text's first row also carries all of its terms, and is there even if it has none.
-    rows = F.inline(F.arrays_zip(own, F.array(own))).alias(word, own)
+    rows = F.inline(F.arrays_zip(F.array_except(own, stop_words), F.array(own))).alias(word, own)
     words = hashed.select(*labels, exact, rows)
-    known = broadcast_if_small(lexicon.select(F.col("term").alias(term)))
+    known = broadcast_if_small(band.select(F.col("term").alias(term)))
     found = words.join(known, F.coalesce(word, exact) == F.col(term), "left")
-    found = found.where(F.col(term).isNotNull() | F.col(own).isNotNull())
+    found = found.where(F.col(term).isNull() | F.col(own).isNotNull())
     gathered = found.groupBy(*labels, exact).agg(
-        F.collect_set(term).alias(terms), F.first(own, ignorenulls=True).alias(own)
+        F.collect_set(F.when(F.col(term).isNull(), F.col(word))).alias(rare),
+        F.first(own, ignorenulls=True).alias(own),
     )
+    gathered = gathered.withColumn(terms, F.array_except(own, F.concat(stop_words, rare)))
     kept = F.when(F.size(terms) >= MIN_TERMS, F.col(terms)).when(F.size(own) > 0, F.col(own))
     kept = F.sort_array(kept.otherwise(F.array(exact)))
     return gathered.select(*labels, let(kept, lambda t: _signatures(t, seed)).alias("fingerprint"))
 
 
+def _without_stop_words(lexicon: DataFrame) -> tuple[DataFrame, Column]:
+    """A lexicon's terms within the band, and the stop words that it lists as a constant array."""
+    if "is_stop" not in lexicon.columns:
+        return lexicon, long_array([])
+    listed = lexicon.where("is_stop").select("term").collect()
+    return lexicon.where("NOT is_stop"), long_array([row.term for row in listed])
+
+
 def _signatures(terms: Column, seed: int) -> Column:
     def signature(mask: Column, value: Column) -> Column:
         return let(

@@ -101,6 +101,32 @@ def test_texts_with_few_lexicon_terms_are_known_by_their_own(spark, lexicon):
     assert reordered == 1 and 0.8 < one_apart < 1 and unrelated == 0
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_listing_stop_words_changes_no_fingerprint(
+    spark, work, monkeypatch, texts, lexicon, broadcast_rows
+):
+    monkeypatch.setattr("loadgate.llm.documents.BROADCAST_ROWS", broadcast_rows)
+    listed = work.save(idf_lexicon(documents(spark, texts), with_stop_words=True), "listed")
+    assert rows_of(listed.where("NOT is_stop").drop("is_stop")) == rows_of(lexicon)
+    only_stop_words = " ".join(VOCABULARY[:9])
+    docs = documents(spark, [*texts[:20], only_stop_words, f"qqqzzz {texts[0]}", *ODD_ROWS])
+    assert rows_of(i_match(docs, listed)) == rows_of(i_match(docs, lexicon))
+    assert i_match(docs.limit(0), listed.limit(0)).isEmpty()
+
+
+def test_only_rare_terms_are_gathered(spark, work, settings, texts):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    docs = documents(spark, texts)
+    prints = i_match(docs, work.save(idf_lexicon(docs, with_stop_words=True), "lexicon"))
+    prints.collect()
+    step = prints._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Filter":
+        step = step.children().head()
+    counts = Counter(term for text in texts for term in set(text.split()))
+    rare = sum(count == 1 for count in counts.values())
+    assert rare <= step.metrics().apply("numOutputRows").value() <= rare + len(texts)
+
+
 def test_odd_rows(spark, work):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     lexicon = work.save(idf_lexicon(docs), "lexicon")
