@@ -53,6 +53,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is so small that Spark joins it without shuffling the other side."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A table of a few rows. Going through Arrow puts them in the plan, with no Python worker."""
     schema = StructType.fromDDL(ddl)
