@@ -170,9 +170,12 @@ class TableMerge:
     def _narrowed_target(self) -> DataFrame:
         """The stored rows or, of a large table, those among them that the batch may match."""
         stored = self._matchable(self._target.rows)
-        if estimated_bytes(self._target.rows) < NARROWING_BYTES:
+        weight = estimated_bytes(self._target.rows)
+        if weight < NARROWING_BYTES:
             return stored
-        if self._size * NARROWING_RATIO > stored.count():
+        # The target is only counted if the sizes of the files don't already show the ratio.
+        is_light = weight < NARROWING_RATIO * estimated_bytes(self._rows)
+        if is_light and self._size * NARROWING_RATIO > stored.count():
             return stored
 
         def hashed(key: Key, value: Callable[[str], str]) -> str:

@@ -109,6 +109,21 @@ def test_large_batch_meets_its_matches_and_few_other_rows(
     assert written["narrowed"].count() <= most_rows
 
 
+def test_target_that_outweighs_the_batch_is_read_once(spark, work):
+    read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stored = posts(spark, 5000)
+    update = replace(UPSERT, import_type="update")
+    merged = send(stored.mapInArrow(tally, stored.schema), ["P7", None, "P7"], work, update)
+    assert rows_of(merged.changes.rewritten, "post_id", "state") == [(7, "3")]
+    assert read.value == 5000
+
+
 def test_narrowing_keeps_the_duplicate_of_an_unfit_key(spark, work):
     insert, layer = replace(UPSERT, import_type="insert"), replace(POSTS, formats={"code": UUID})
     merged = send(posts(spark, 50), ["P7"], work, insert, layer)
