@@ -139,7 +139,8 @@ def stage_files(
     )
     gained = ("destination_id", "data_rows", *findings)
     files = index.where("is_first").select(*uploads.columns, *gained)
-    return files, Staged(work.save(rows, "staged"), destinations)
+    rows = work.save_by(rows, "staged", "destination_id", len(destinations))
+    return files, Staged(rows, destinations)
 
 
 def _destinations_in(rows: DataFrame, config: Configuration) -> list[Destination]:

@@ -75,7 +75,8 @@ class TableMerge:
         self._destinations = staged.destinations
         self._work = work
         carried = [*SOURCE_ORDER, "position", "user_login", "destination_id", "row_id"]
-        self._rows = work.save(target.cast(staged, *carried, *self._raw_keys().values()), "typed")
+        typed = target.cast(staged, *carried, *self._raw_keys().values())
+        self._rows = work.save_by(typed, "typed", "destination_id", len(self._destinations))
         self._cancelled, stored = together(work.spark, self._failing_uploads, self._narrowed_target)
         self._stored = _since_always(stored)
         self._refused = [local_table(work.spark, [], REFUSED_ROW)]

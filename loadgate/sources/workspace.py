@@ -5,10 +5,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadgate.session import is_local
+from loadgate.session import is_local, prefer
 from loadgate.sources.filesystem import FileSystem
 
 _SETTING = "spark.checkpoint.dir"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# The most folders that a table is split into. Each task writes one file to each of them.
+MAX_FOLDERS = 16
+# What the open files of a task may buffer in all: as much as Parquet allows a single one.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -47,6 +53,20 @@ class Workspace:
         """Compute rows once. This cuts their lineage and tells later joins their true size."""
         return write_table(rows, self.folder(label), self.spark)
 
+    def save_by(self, rows: DataFrame, label: str, column: str, values: int) -> DataFrame:
+        """``save`` with a folder for each value of a column, so that a filter on it skips the rest.
+
+        The column has at most so many ``values``. Too many would give tiny files, and stay mixed.
+        """
+        if not 1 < values <= MAX_FOLDERS:
+            return self.save(rows, label)
+        # This spares the tasks a sort. It stays set, as a write in another thread may rely on it.
+        prefer(rows.sparkSession, {_OPEN_FILES: str(MAX_FOLDERS + 1)})
+        path = self.folder(label)
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES // values)
+        writer.partitionBy(column).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write a result beside the workspace, where it stays readable after the run has ended."""
         return write_table(rows, new_folder(self.spark, "result"), self.spark)
