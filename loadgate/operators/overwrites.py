@@ -31,12 +31,18 @@ CROWD_ROWS = 32
 def count_changes_alone(
     target: Target, destination: Destination, writes: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """For one destination's writes, each alone: ``upload_id`` and the rows ``updated``."""
+    """For writes like one destination's, each alone: ``upload_id`` and the rows ``updated``.
+
+    An upsert, which must not repeat a key, has ``inserted`` a row by each write that matches none.
+    """
     key, columns = destination.match_key, destination.overwritten_columns(target.layer)
     if destination.matches_one_row:
         same = " AND ".join(target.same(name, stored_value(name), sent(name)) for name in columns)
-        changed = with_matches(writes, stored, key).where(f"NOT ({same})")
-        return changed.selectExpr("upload_id", "1L AS updated")
+        is_new = f"{stored_value(key[0])} IS NULL"
+        paired = with_matches(writes, stored, key, "left" if destination.adds_rows else "inner")
+        return paired.where(f"{is_new} OR NOT ({same})").selectExpr(
+            "upload_id", f"if({is_new}, 1L, 0L) AS inserted", f"if({is_new}, 0L, 1L) AS updated"
+        )
 
     # The rows with the write's id, less those that also have its values. This forms no pairs.
     def sides(value) -> tuple[str, str]:

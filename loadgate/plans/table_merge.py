@@ -86,15 +86,21 @@ class TableMerge:
         for key, group in self._by_key("insert").items():
             self._refuse(self._claims(key, group, []).where("held < position"), "duplicates")
         self._refuse_unknown_ids(self._stored)
-        counts = []
-        for key, group in self._by_key("insert", "upsert").items():
+        counts, overwriters = [], self._overwriters()
+        # Those that also overwrite find their new rows in the join that finds the changed ones.
+        adders = [item for item in self._destinations if item.adds_rows and item not in overwriters]
+        for key, group in _grouped(adders).items():
             parts = [*map(sent, key)]
             identity = exact_key(parts), f"if({is_complete(parts)}, NULL, row_no)"
             new = self._unknown_rows(key, group).selectExpr("upload_id", *identity).distinct()
             counts.append(new.selectExpr("upload_id", "1L AS inserted"))
-        for item in self._overwriters():
-            writes = self._surviving([item])
-            counts.append(count_changes_alone(self._target, item, writes, self._stored))
+        alike = defaultdict(list)
+        for item in overwriters:
+            columns = frozenset(item.overwritten_columns(self._target.layer))
+            alike[item.import_type, item.match_key, item.matches_one_row, columns].append(item)
+        for group in alike.values():
+            writes = self._surviving(group)
+            counts.append(count_changes_alone(self._target, group[0], writes, self._stored))
         return Merged(self._tally(counts), union_all(self._refused), Changes())
 
     def in_order(self, series: str, queue_length: int, logs_changes: bool = False) -> Merged:
