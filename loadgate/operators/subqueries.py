@@ -202,15 +202,18 @@ class Respelling:
         several = f"(SELECT count({distinct}struct(_value)) {rows}) > 1"
         return _unless([*errors, several], f"(SELECT any_value(_value) {rows})")
 
-    def _listed(self, subquery: Node, columns: str) -> tuple[str, str]:
-        """Note a fixed subquery's distinct rows. Returns them, and the position that sees them."""
+    def _listed(self, subquery: Node, columns: str) -> tuple[str, str | None]:
+        """Note a fixed subquery's distinct rows. Returns them, and the position that sees them.
+
+        A list that doesn't grow needs no position, so its first row shows that it is not empty.
+        """
         plain = _PlainQuery.of(subquery)
         if plain and self.tables[plain.table] in self.growing:
             items = ", ".join([*map(self.of, plain.items), SINCE])
             test = self.of(plain.test) if plain.test else "true"
             query, position = f"(SELECT {items} FROM {self._source(plain)} WHERE {test})", POSITION
         else:
-            query, position = f"(SELECT *, 0L FROM {self._as_written(subquery)})", "1"
+            query, position = f"(SELECT *, 0L FROM {self._as_written(subquery)})", None
         named = f"{query} AS _found({columns}, {SINCE})"
         self.lists.append(f"SELECT {columns}, min({SINCE}) AS {SINCE} FROM {named} GROUP BY ALL")
         return f"_list_{len(self.lists) - 1}", position
